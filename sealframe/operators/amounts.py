@@ -1,0 +1,26 @@
+"""Pay amounts of stored records."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sealframe.functions.values import to_amount
+from sealframe.keys.keyring import Keyring
+from sealframe.operators.protect import OnError, decrypt
+from sealframe.operators.tuning import fence
+
+
+def with_amount(records: DataFrame, keyring: Keyring, drop_keyless: bool = False) -> DataFrame:
+    """Replace the stored `salary` by its `amount`, or by null if it holds no number.
+
+    Salaries that are still stored in clear count too, just as a reader sees them through the mask.
+    """
+    texts = decrypt(records, ["salary"], keyring, OnError.PASSTHROUGH, drop_keyless)
+    return fence(texts.withColumn("amount", to_amount(F.col("salary"))).drop("salary"))
+
+
+def with_opened_number(
+    stored: DataFrame, sealed: str, name: str, number_type: str, keyring: Keyring
+) -> DataFrame:
+    """Add, beside a sealed column, the number that it decrypts to."""
+    texts = decrypt(stored.withColumn(name, F.col(sealed)), [name], keyring)
+    return texts.withColumn(name, F.col(name).try_cast(number_type))

@@ -1,0 +1,86 @@
+"""Row filters and column masks that are attached to a table rather than to a query.
+
+Readers get a session of their own, in which a table's name resolves to what they may see of it and
+nothing names the vault, the secrets or a decryption function. Apache Spark has no access control
+below that level, so the storage system must keep readers from the key location, and whoever can run
+their own code in the application is an administrator.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sealframe.keys.store import KeyStore
+from sealframe.operators.governed import mask, mask_by_grant, owned_by
+from sealframe.operators.protect import OnError
+from sealframe.operators.tuning import fence
+from sealframe.sources.tables import Table
+
+
+@dataclass(frozen=True)
+class TablePolicy:
+    """The rules for reading the table at `location`, a `Table` or plain Parquet.
+
+    `row_owner` is the column that must equal the reader, or None to show all rows. `masked` columns
+    are decrypted in every visible row, with `on_error` for values that don't decrypt.
+    `masked_by_grant` columns are decrypted only in scopes granted to the reader. `scope` is the
+    scope of all rows, or None if each row names its own.
+    """
+
+    location: str
+    row_owner: str | None = None
+    masked: Sequence[str] = ()
+    masked_by_grant: Sequence[str] = ()
+    on_error: OnError = OnError.PASSTHROUGH
+    scope: str | None = None
+
+
+class PolicyCatalog:
+    """Named tables with their policies, stored beside the keys."""
+
+    def __init__(self, spark: SparkSession, key_location: str):
+        self.spark = spark
+        self._key_location = key_location
+        self._policies = Table(spark, f"{key_location}/table_policies", "name string, policy string")
+
+    def attach(self, name: str, policy: TablePolicy) -> None:
+        """Set a table's policy, replacing any earlier one."""
+        entry = self.spark.range(1, numPartitions=1).select(
+            F.lit(name).alias("name"), F.lit(json.dumps(asdict(policy))).alias("policy")
+        )
+        if self._policies.exists():
+            entry = entry.union(self._policies.read().where(F.col("name") != name))
+        self._policies.replace(entry)
+
+    def policies(self) -> dict[str, TablePolicy]:
+        """Return the policy of each table in the catalog."""
+        entries = self._policies.read().collect()
+        return {entry["name"]: TablePolicy(**json.loads(entry["policy"])) for entry in entries}
+
+    def read(self, name: str, reader: str | None = None) -> DataFrame:
+        """Return what a reader, or else the session's user, may see of a table."""
+        return self._governed(self.spark, self.policies()[name], reader)
+
+    def session_for(self, reader: str | None = None) -> SparkSession:
+        """Open a session in which all tables, as they are now, obey their policies for a reader."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.runSQLOnFiles", "false")
+        for name, policy in self.policies().items():
+            self._governed(session, policy, reader).createOrReplaceTempView(name)
+        return session
+
+    def _governed(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
+        store, table = KeyStore(session, self._key_location), Table(session, policy.location)
+        rows = table.read() if table.exists() else session.read.parquet(policy.location)
+        keyring = store.keyring(policy.scope)
+        if policy.row_owner is not None:
+            rows = owned_by(rows, reader, policy.row_owner)
+        if policy.masked:
+            rows = mask(rows, policy.masked, keyring, policy.on_error)
+        if policy.masked_by_grant:
+            masked = mask_by_grant(rows, policy.masked_by_grant, keyring, store.acls.read(), reader)
+            rows = masked.drop("granted")
+        return fence(rows)

@@ -1,0 +1,67 @@
+"""What a reader gets to see: row filters and decrypting column masks.
+
+Filter first and mask last, so that hidden rows are never decrypted. A mask ends in a fence: a
+condition that the reader adds, even one that raises errors to probe for values, only ever meets
+what the reader may see. Where `reader` is None, the session's user is looked up on each read.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sealframe.keys.grants import granted_scopes
+from sealframe.keys.keyring import Keyring, opened
+from sealframe.operators.joins import join, lookup
+from sealframe.operators.protect import OnError, decrypt
+from sealframe.operators.tuning import fence
+
+
+def owned_by(rows: DataFrame, reader: str | None, owner: str = "manager_email") -> DataFrame:
+    """Keep the rows that name exactly this reader as their owner. The filter reaches the scan."""
+    return rows.where(F.col(owner) == (F.session_user() if reader is None else F.lit(reader)))
+
+
+def managed_by(rows: DataFrame, manager_map: DataFrame, reader: str | None) -> DataFrame:
+    """Keep, once each, the rows of the employees whom the manager map gives to the reader."""
+    employees = owned_by(manager_map, reader).select("employee_id").distinct()
+    return lookup(rows, employees, "employee_id", "semi").select(rows.columns)
+
+
+def with_own_mappings(rows: DataFrame, manager_map: DataFrame, reader: str | None) -> DataFrame:
+    """Pair rows with each row of the manager map that gives their employee to the reader."""
+    return join(rows, owned_by(manager_map, reader), "employee_id")
+
+
+def with_allowed(requests: DataFrame, manager_map: DataFrame) -> DataFrame:
+    """Add `allowed`: whether the manager map gives a request's `employee_id` to its `principal`."""
+    pair = ["principal", "employee_id"]
+    accesses = manager_map.withColumnRenamed("manager_email", "principal").select(pair).distinct()
+    decided = lookup(requests, accesses.withColumn("allowed", F.lit(True)), pair)
+    return decided.select(*requests.columns, F.isnotnull("allowed").alias("allowed"))
+
+
+def mask(
+    rows: DataFrame,
+    columns: Iterable[str],
+    keyring: Keyring,
+    on_error: OnError = OnError.PASSTHROUGH,
+) -> DataFrame:
+    """Decrypt columns of the visible rows for a reader, who gets no key."""
+    return fence(decrypt(rows, columns, keyring, on_error))
+
+
+def mask_by_grant(
+    rows: DataFrame, columns: Iterable[str], keyring: Keyring, acls: DataFrame, reader: str | None
+) -> DataFrame:
+    """Decrypt columns only in scopes granted to the reader, show null elsewhere, and add `granted`.
+
+    Keys of other scopes never meet the rows, so nothing can decrypt what isn't granted.
+    """
+    if keyring.fixed_scope is not None:
+        raise ValueError("masking by grant needs rows that name their own scope")
+    scopes = granted_scopes(acls, reader).withColumn("granted", F.lit(True))
+    granted_keys = Keyring(scopes.join(keyring.keys, "secret_scope", "left"))
+    revealed = {name: opened(name) for name in columns}
+    masked = granted_keys.attach(rows).withColumns({**revealed, "granted": F.isnotnull("granted")})
+    return fence(masked.select(*rows.columns, "granted"))

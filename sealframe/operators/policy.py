@@ -1,0 +1,70 @@
+"""Protecting many columns of any type by one policy that travels with the table.
+
+The rules and the original types are kept in the columns' metadata, which Parquet stores with the
+data. Policy and data are therefore written in one step and can't drift apart.
+"""
+
+import json
+from collections.abc import Iterable
+from dataclasses import asdict
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import DataType, StructType
+
+from sealframe.functions.values import from_plaintext
+from sealframe.keys.keyring import Keyring
+from sealframe.operators.protect import ColumnRule, OnError, as_rules, decrypt, encrypt, map_leaves
+
+_POLICY = "sealframe.policy"
+
+
+def protect(
+    rows: DataFrame,
+    policy: Iterable[str | ColumnRule],
+    keyring: Keyring,
+    drop_keyless: bool = False,
+) -> DataFrame:
+    """Encrypt the columns that a policy names, and record how `restore` gets them back.
+
+    A policy that names a missing or an already protected column is refused before anything runs.
+    """
+    rules = as_rules(policy)
+    original_types = stored_policy(rows.schema)
+    as_rules([*original_types, *rules])
+
+    def note_type(rule: ColumnRule, value: Column, data_type: DataType) -> Column:
+        original_types[rule] = data_type
+        return value
+
+    protected = encrypt(rows, rules, keyring, drop_keyless=drop_keyless)
+    for name in map_leaves(rows.schema, rules, note_type):
+        entries = [
+            {"rule": asdict(rule), "type": data_type.simpleString()}
+            for rule, data_type in original_types.items()
+            if rule.path.split(".")[0] == name
+        ]
+        protected = protected.withMetadata(name, {_POLICY: json.dumps(entries)})
+    return protected
+
+
+def stored_policy(schema: StructType) -> dict[ColumnRule, DataType]:
+    """Return the rules of a protected table, each with the original type of its values."""
+    return {
+        ColumnRule(**entry["rule"]): DataType.fromDDL(entry["type"])
+        for field in schema
+        for entry in json.loads(field.metadata.get(_POLICY, "[]"))
+    }
+
+
+def restore(stored: DataFrame, keyring: Keyring, on_error: OnError = OnError.FAIL) -> DataFrame:
+    """Decrypt a table from `protect` and give its columns their original types back."""
+    original_types = stored_policy(stored.schema)
+    rules = list(original_types)
+    if not rules:
+        raise ValueError("the table carries no policy")
+    texts = decrypt(stored, rules, keyring, on_error)
+
+    def typed(rule: ColumnRule, text: Column, _: DataType) -> Column:
+        return from_plaintext(text, original_types[rule])
+
+    return texts.withColumns(map_leaves(texts.schema, rules, typed))

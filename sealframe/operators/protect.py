@@ -1,0 +1,165 @@
+"""Encrypting and decrypting columns, including fields inside structs and lists.
+
+Both are one join to the keyring and one projection, on batch and streaming DataFrames alike.
+"""
+
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from enum import StrEnum
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StructType
+
+from sealframe.functions.cipher import from_base64, open_bytes, seal_bytes, to_base64
+from sealframe.functions.nonces import derived_iv
+from sealframe.functions.values import to_plaintext
+from sealframe.keys.keyring import KEY, Keyring
+
+
+class Nonce(StrEnum):
+    """Where the IV of a sealed value comes from.
+
+    RANDOM: drawn for each value. Equal values look different.
+    DERIVED: a keyed hash of the value. Every run gives the same ciphertext, and equal values of
+        one scope and column name can be searched, grouped and joined without a key.
+    STORED: the scope's one stored iv. This is unsafe in GCM; use it only to match existing data.
+    """
+
+    RANDOM = "random"
+    DERIVED = "derived"
+    STORED = "stored"
+
+
+class OnError(StrEnum):
+    """What a value that doesn't decrypt becomes: null, the value as stored, or an error."""
+
+    NULL = "null"
+    PASSTHROUGH = "passthrough"
+    FAIL = "fail"
+
+
+@dataclass(frozen=True)
+class ColumnRule:
+    """How one column is protected.
+
+    `path` is a column or a dotted path into structs; lists on the way are treated element by
+    element. `bound_to` names a clear column that identifies the row: the value then opens only in
+    that row and column. With `binary`, it is stored as bytes, a quarter smaller than base64.
+    """
+
+    path: str
+    nonce: Nonce = Nonce.RANDOM
+    bound_to: str | None = None
+    binary: bool = False
+
+    def __post_init__(self):
+        if Nonce(self.nonce) == Nonce.STORED and self.bound_to is not None:
+            raise ValueError("a value sealed with the stored iv can't be bound to its row")
+
+
+LeafMapper = Callable[[ColumnRule, Column, DataType], Column]
+
+
+def encrypt(
+    rows: DataFrame,
+    columns: Iterable[str | ColumnRule],
+    keyring: Keyring,
+    nonce: Nonce = Nonce.RANDOM,
+    drop_keyless: bool = False,
+) -> DataFrame:
+    """Seal columns in place, each row under its scope's key. `nonce` applies to plain names.
+
+    Null stays null. A row without a usable scope gets nulls, or is left out with `drop_keyless`.
+    """
+    rules = as_rules(columns, nonce)
+    if any(rule.nonce == Nonce.DERIVED for rule in rules):
+        keyring = keyring.with_iv_keys()
+    sealed = map_leaves(rows.schema, rules, _seal_leaf)
+    return keyring.attach(rows, drop_keyless=drop_keyless).withColumns(sealed).select(rows.columns)
+
+
+def decrypt(
+    rows: DataFrame,
+    columns: Iterable[str | ColumnRule],
+    keyring: Keyring,
+    on_error: OnError = OnError.NULL,
+    drop_keyless: bool = False,
+) -> DataFrame:
+    """Open sealed columns in place, as text. One layer comes off, and null stays null."""
+
+    def open_leaf(rule: ColumnRule, stored: Column, data_type: DataType) -> Column:
+        return opened_leaf(rule, stored, data_type, OnError(on_error))
+
+    opened = map_leaves(rows.schema, as_rules(columns), open_leaf)
+    return keyring.attach(rows, drop_keyless=drop_keyless).withColumns(opened).select(rows.columns)
+
+
+def as_rules(columns: Iterable[str | ColumnRule], nonce: Nonce = Nonce.RANDOM) -> list[ColumnRule]:
+    """Turn plain names into rules, and refuse rules that contradict each other."""
+    rules = [ColumnRule(c, nonce) if isinstance(c, str) else c for c in columns]
+    paths = [rule.path for rule in rules]
+    if len(set(paths)) < len(paths):
+        raise ValueError(f"a column is named twice in {paths}")
+    if any(rule.bound_to in paths for rule in rules):
+        raise ValueError("the column that identifies a row must stay clear")
+    return rules
+
+
+def map_leaves(schema: StructType, rules: list[ColumnRule], mapper: LeafMapper) -> dict[str, Column]:
+    """Return the top-level columns with `mapper` applied to every value that a rule names."""
+    columns: dict[str, Column] = {}
+    for rule in rules:
+        name, *path = rule.path.split(".")
+        data_type = _field_type(schema, name, rule)
+        value = columns[name] if name in columns else F.col(name)
+        columns[name] = _map_path(value, data_type, path, rule, mapper)
+    return columns
+
+
+def opened_leaf(rule: ColumnRule, stored: Column, data_type: DataType, on_error: OnError) -> Column:
+    """Return the text that one stored value opens to under the attached key."""
+    sealed = stored if isinstance(data_type, BinaryType) else from_base64(stored)
+    text = open_bytes(sealed, F.col(f"{KEY}.dek"), _aad(rule)).cast("string")
+    if on_error == OnError.PASSTHROUGH:
+        return F.coalesce(text, to_base64(stored) if isinstance(data_type, BinaryType) else stored)
+    if on_error == OnError.FAIL:
+        error = F.raise_error(f"a value of {rule.path} does not decrypt")
+        return F.coalesce(text, F.when(stored.isNotNull(), error))
+    return text
+
+
+def _seal_leaf(rule: ColumnRule, value: Column, data_type: DataType) -> Column:
+    plaintext, aad, iv = to_plaintext(value, data_type), _aad(rule), None
+    if rule.nonce == Nonce.STORED:
+        iv = F.col(f"{KEY}.iv")
+    elif rule.nonce == Nonce.DERIVED:
+        iv = derived_iv(F.col(f"{KEY}.iv_key"), rule.path, aad, plaintext)
+    sealed = seal_bytes(plaintext, F.col(f"{KEY}.dek"), aad, iv)
+    return sealed if rule.binary else to_base64(sealed)
+
+
+def _aad(rule: ColumnRule) -> Column:
+    aad = F.col(f"{KEY}.aad")
+    if rule.bound_to is None:
+        return aad
+    place = F.concat_ws("", F.lit(f"|{rule.path}|"), F.col(rule.bound_to).cast("string"))
+    return F.concat(aad, place.cast("binary"))
+
+
+def _map_path(
+    value: Column, data_type: DataType, path: list[str], rule: ColumnRule, mapper: LeafMapper
+) -> Column:
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda item: _map_path(item, data_type.elementType, path, rule, mapper))
+    if not path:
+        return mapper(rule, value, data_type)
+    name, *rest = path
+    field = _map_path(value[name], _field_type(data_type, name, rule), rest, rule, mapper)
+    return value.withField(name, field)
+
+
+def _field_type(parent: DataType, name: str, rule: ColumnRule) -> DataType:
+    if not isinstance(parent, StructType) or name not in parent.fieldNames():
+        raise ValueError(f"the table has no column {rule.path}")
+    return parent[name].dataType

@@ -1,0 +1,41 @@
+"""Encryption for SQL users, as named functions that take no key."""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from sealframe.keys.keyring import KEY, Keyring
+from sealframe.keys.vault import keks_in_force
+
+
+def register_sql_functions(puts: DataFrame, vault: DataFrame, scope: str, prefix: str = "") -> None:
+    """Define three functions in the session, replacing earlier definitions.
+
+    - `encrypt(text)` seals a text with the scope's dek, iv and aad.
+    - `decrypt(text)` opens such a text, and returns any other text unchanged.
+    - `unwrap_key(wrapped, kek_name)` opens a secret under a name's active KEK, or raises.
+
+    Their names start with `prefix`, so several scopes can be offered at once. The definitions hold
+    no key: they look it up in two temporary views, once per query. Whoever uses the session can
+    read these views, so give plain readers a `PolicyCatalog` session instead.
+    """
+    if not re.fullmatch(r"([A-Za-z_][A-Za-z0-9_]*)?", prefix):
+        raise ValueError(f"{prefix!r} can't start the name of a function")
+    keks_view, key_view = f"{prefix}sealframe_keks", f"{prefix}sealframe_key"
+    keks_in_force(vault).select("key_name", "key").createOrReplaceTempView(keks_view)
+    Keyring.unwrap(puts, vault, scope).keys.createOrReplaceTempView(key_view)
+
+    kek = f"(SELECT max(key) FROM {keks_view} WHERE key_name = kek_name)"
+    key = f"(SELECT {KEY} FROM {key_view})"
+    decoded = "try_to_binary(regexp_replace(stored, '[^A-Za-z0-9+/=]+', ''), 'base64')"
+    sealed = f"aes_encrypt(clear_text, {key}.dek, 'GCM', 'NONE', {key}.iv, {key}.aad)"
+    opened = f"try_aes_decrypt({decoded}, {key}.dek, 'GCM', 'NONE', {key}.aad)"
+    bodies = {
+        "encrypt(clear_text STRING)": f"replace(base64({sealed}), chr(13) || chr(10))",
+        "decrypt(stored STRING)": f"coalesce(string({opened}), stored)",
+        "unwrap_key(stored STRING, kek_name STRING)": f"string(aes_decrypt({decoded}, {kek}))",
+    }
+    for signature, body in bodies.items():
+        vault.sparkSession.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{signature} RETURNS STRING RETURN {body}"
+        )
