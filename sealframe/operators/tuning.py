@@ -50,13 +50,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fence(rows: DataFrame) -> DataFrame:
-    """Keep later conditions from being moved below this point of the plan.
+    """Keep later conditions from reaching below this point of the plan.
 
     Spark moves conditions down by copying the expressions that they refer to. That would repeat a
     decryption, or let a reader's condition meet rows hidden from them. It never moves one past a
-    non-deterministic filter, such as this one, which keeps every row.
+    non-deterministic filter, such as this one, which keeps every row. Spark also lets a condition
+    name a column that was dropped earlier, such as a key, unless an alias stands in between.
     """
-    return rows.where("spark_partition_id() >= 0")
+    return rows.where("spark_partition_id() >= 0").alias("fenced")
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
