@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sealframe.sources import files
 from sealframe.sources.schemas import SCHEMAS
 
 
@@ -25,6 +26,8 @@ def read_stream(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow an input table as a stream of the files that arrive in it."""
+    if not files.exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(f"there is no table at {table_path(data_dir, name)}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
