@@ -3,11 +3,11 @@
 from sealframe.keys.keyring import Keyring
 from sealframe.keys.rotation import rotate
 from sealframe.keys.store import KeyStore
-from sealframe.operators.catalog import PolicyCatalog, TablePolicy
-from sealframe.operators.governed import managed_by, mask, mask_by_grant, owned_by
-from sealframe.operators.policy import protect, restore
-from sealframe.operators.protect import ColumnRule, Nonce, OnError, decrypt, encrypt
-from sealframe.operators.sql_functions import register_sql_functions
+from sealframe.protection.catalog import PolicyCatalog, TablePolicy
+from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, encrypt
+from sealframe.protection.governed import managed_by, mask, mask_by_grant, owned_by
+from sealframe.protection.policy import protect, restore
+from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.sources.tables import Table
 
 __all__ = [

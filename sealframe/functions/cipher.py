@@ -13,7 +13,10 @@ ColumnOrName = Column | str
 IV_BYTES = 12
 
 # Base64 digits of the shortest sealed value, an IV and a tag around nothing.
-_FEWEST_DIGITS = 38
+FEWEST_DIGITS = 38
+
+# What is skipped when a stored text is decoded, such as line breaks.
+NOT_BASE64 = "[^A-Za-z0-9+/=]+"
 
 # An empty IV asks Spark to draw a random one. Spark still takes such a call for deterministic and
 # may evaluate it twice, with two results; deriving the empty IV from the partition id forbids that.
@@ -56,8 +59,8 @@ def from_base64(text: ColumnOrName) -> Column:
     """Decode a stored text, ignoring characters outside base64; null if it can't be sealed."""
     base64 = F.lit("base64")
     as_stored = F.try_to_binary(text, base64)
-    cleaned = F.try_to_binary(F.regexp_replace(text, "[^A-Za-z0-9+/=]+", ""), base64)
-    return F.when(F.octet_length(text) >= _FEWEST_DIGITS, F.coalesce(as_stored, cleaned))
+    cleaned = F.try_to_binary(F.regexp_replace(text, NOT_BASE64, ""), base64)
+    return F.when(F.octet_length(text) >= FEWEST_DIGITS, F.coalesce(as_stored, cleaned))
 
 
 def is_well_formed(text: ColumnOrName) -> Column:
@@ -67,7 +70,7 @@ def is_well_formed(text: ColumnOrName) -> Column:
     """
     line = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
     padded = F.pmod(F.octet_length(line), 4) == 0
-    return padded & line.rlike(rf"\A[A-Za-z0-9+/]{{{_FEWEST_DIGITS},}}+={{0,2}}\z")
+    return padded & line.rlike(rf"\A[A-Za-z0-9+/]{{{FEWEST_DIGITS},}}+={{0,2}}\z")
 
 
 def iv_of(sealed: ColumnOrName) -> Column:

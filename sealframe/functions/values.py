@@ -33,6 +33,11 @@ def to_amount(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,10}\z"), text.try_cast("bigint"))
 
 
+def is_principal(name: Column, principal: str | None) -> Column:
+    """Tell whether a name is exactly that of the principal, or else of the session's user."""
+    return name == (F.session_user() if principal is None else F.lit(principal))
+
+
 def utc_day(instant: ColumnOrName) -> Column:
     """Return the UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

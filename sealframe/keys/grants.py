@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealframe.functions.values import is_principal
 from sealframe.operators.changes import latest
 from sealframe.operators.graph import clean_links, reach
 from sealframe.operators.joins import lookup
@@ -23,8 +24,8 @@ def live_grants(acls: DataFrame) -> DataFrame:
 
 def granted_scopes(acls: DataFrame, principal: str | None) -> DataFrame:
     """Return the scopes on which a principal, or else the session's user, holds a live grant."""
-    holder = F.session_user() if principal is None else F.lit(principal)
-    return live_grants(acls.where(F.col("principal") == holder)).select("secret_scope")
+    own_entries = acls.where(is_principal(F.col("principal"), principal))
+    return live_grants(own_entries).select("secret_scope")
 
 
 def only_users(rows: DataFrame, column: str, memberships: DataFrame) -> DataFrame:

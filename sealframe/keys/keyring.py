@@ -12,8 +12,8 @@ from sealframe.functions.cipher import ColumnOrName, fingerprint, seal, unseal
 from sealframe.functions.nonces import iv_key
 from sealframe.keys.secrets import SECRET_BYTES, UNWRAPPED, unwrap, unwrap_with_any
 from sealframe.keys.vault import enabled_keks, keks_in_force
-from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import spread
+from sealframe.operators.joins import prefilter, shuffled_lookup
+from sealframe.operators.tuning import is_small, spread
 from sealframe.sources.inputs import read_key_tables
 
 # The column that holds a scope's secrets, a struct of the binary fields dek, iv and aad.
@@ -27,11 +27,11 @@ def unwrap_scopes(puts: DataFrame, vault: DataFrame, any_enabled: bool = False)
     `any_enabled` under any enabled one, and have the right lengths. Otherwise it is 'incomplete',
     has 'no_active_kek', or its status is 'unwrap_failed'.
     """
-    # Grouping by scope alone lets the second grouping reuse this shuffle, which sees only wrapped text.
+    put = "(put_time, put_id, kek_name, string_value)"
     last_puts = ", ".join(
-        f"'{name}', max(if(secret_key = '{name}', (put_time, put_id, kek_name, string_value), NULL))"
-        for name in SECRET_BYTES
+        f"'{name}', max(if(secret_key = '{name}', {put}, NULL))" for name in SECRET_BYTES
     )
+    # Both groupings are by scope, so they share one shuffle, which sees only wrapped text.
     current = (
         puts.groupBy("secret_scope")
         .agg(F.expr(f"map({last_puts}) AS puts"))
@@ -72,6 +72,7 @@ class Keyring:
 
     keys: DataFrame
     fixed_scope: str | None = None
+    source: DataFrame | None = None
 
     @classmethod
     def unwrap(
@@ -81,24 +82,49 @@ class Keyring:
         if scope is not None:
             puts = puts.where(F.col("secret_scope") == scope)
         scopes = unwrap_scopes(puts, vault, any_enabled)
-        return cls(scopes.where(F.isnotnull(KEY)).select("secret_scope", KEY), scope)
+        return cls(scopes.where(f"{KEY} IS NOT NULL").drop("status"), scope)
 
     def attach(self, rows: DataFrame, drop_keyless: bool = False) -> DataFrame:
-        """Add each row's `KEY`. Rows without a usable scope get null, or are left out."""
-        rows = spread(rows)
-        if self.fixed_scope is None:
-            return lookup(rows, self.keys, "secret_scope", "inner" if drop_keyless else "left")
-        keyed = rows.withColumn(KEY, self.fixed_key())
-        return keyed.where(F.isnotnull(KEY)) if drop_keyless else keyed
+        """Add each row's `KEY`. Rows without a usable scope get null, or are left out.
+
+        The rows come back spread evenly over the cores, ready for the cipher.
+        """
+        if self.fixed_scope is not None:
+            keyed = spread(rows, self.source).withColumn(KEY, self.fixed_key())
+            return keyed.where(F.isnotnull(KEY)) if drop_keyless else keyed
+        how = "inner" if drop_keyless else "left"
+        if is_small(self.keys):
+            return spread(rows, self.source).join(F.broadcast(self.keys), "secret_scope", how)
+        # The hint keeps Spark from going back to the input's partitions once it has shuffled.
+        return shuffled_lookup(rows, self.keys.hint("merge"), "secret_scope", how, self.source)
 
     def fixed_key(self) -> Column:
         """Return the key of the fixed scope, or null if that isn't usable, as a subquery."""
         return self.keys.select(KEY).scalar()
 
-    def beside(self, other: "Keyring", name: str) -> "Keyring":
-        """Let `attach` also add another keyring's keys as `name`, in the same join to the data."""
-        others = other.keys.withColumnRenamed(KEY, name)
-        return Keyring(self.keys.join(others, "secret_scope", "full"))
+    def narrowed_to(self, rows: DataFrame) -> "Keyring":
+        """Skip unwrapping most scopes that these rows don't name.
+
+        One manager's records, or one batch of a stream, then don't pay for every tenant's keys.
+        """
+        if self.fixed_scope is not None:
+            return self
+        return replace(self, keys=prefilter(self.keys, rows, "secret_scope"))
+
+    def balanced_on(self, source: DataFrame) -> "Keyring":
+        """Have `attach` judge size and hot scopes by the table that costly rows derive from."""
+        return replace(self, source=source)
+
+    def beside(self, per_scope: DataFrame) -> "Keyring":
+        """Let `attach` also add the columns of a table with one row per scope, in the same join."""
+        both = self.keys.unionByName(per_scope, allowMissingColumns=True)
+        # Unlike after an outer join, Spark can still estimate the size of this.
+        columns = [F.expr(f"first({c}, true) AS {c}") for c in both.columns if c != "secret_scope"]
+        return replace(self, keys=both.groupBy("secret_scope").agg(*columns))
+
+    def keys_as(self, name: str) -> DataFrame:
+        """Return the keys under another column name, to be put `beside` another keyring."""
+        return self.keys.withColumnRenamed(KEY, name)
 
     def dek_fingerprints(self) -> DataFrame:
         """Return each `secret_scope` with the `fingerprint` of its data key."""

@@ -10,7 +10,7 @@ from sealframe.functions.cipher import from_base64, open_bytes, seal
 from sealframe.functions.entropy import random_code, random_key
 from sealframe.operators.changes import latest, next_id
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once
 
 # The secrets of a scope, and the length of each in bytes.
 SECRET_BYTES = {"dek": 32, "iv": 12, "aad": 8}
@@ -40,7 +40,7 @@ def wrap(secrets: DataFrame, keks: DataFrame) -> DataFrame:
     This sets `string_value` and `kek_version`. Rows without a value or such a KEK are left out.
     """
     targets = keks.selectExpr("key_name AS kek_name", "key_version AS kek_version", "key AS _kek")
-    opened = secrets.where(F.isnotnull(UNWRAPPED)).drop("kek_version")
+    opened = evaluate_once(secrets.drop("kek_version"), UNWRAPPED).where(F.isnotnull(UNWRAPPED))
     paired = lookup(opened, targets, "kek_name", "inner")
     return paired.withColumn("string_value", seal(UNWRAPPED, "_kek")).drop(UNWRAPPED, "_kek")
 
@@ -65,7 +65,7 @@ def unwrap(puts: DataFrame, keks: DataFrame) -> DataFrame:
     """
     named = keks.selectExpr("key_name AS kek_name", "key_version AS tried_version", "key AS _kek")
     value = open_bytes(from_base64("string_value"), "_kek")
-    return fence(lookup(puts, named, "kek_name").withColumn(UNWRAPPED, value).drop("_kek"))
+    return lookup(puts, named, "kek_name").withColumn(UNWRAPPED, value).drop("_kek")
 
 
 def unwrap_with_any(puts: DataFrame, keks: DataFrame) -> DataFrame:
@@ -85,4 +85,5 @@ def unwrap_with_any(puts: DataFrame, keks: DataFrame) -> DataFrame:
         return F.coalesce(opened, open_bytes(from_base64("string_value"), kek["key"]))
 
     value = F.aggregate(recorded_first, F.lit(None).cast("binary"), first_that_opens)
-    return fence(lookup(puts, versions, "kek_name").withColumn(UNWRAPPED, value).drop("_keks"))
+    opened = lookup(puts, versions, "kek_name").withColumn(UNWRAPPED, value)
+    return evaluate_once(opened.drop("_keks"), UNWRAPPED)

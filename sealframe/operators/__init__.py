@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks of the jobs."""
+"""General DataFrame operators that the jobs are built from. None of them knows about keys."""

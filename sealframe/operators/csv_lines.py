@@ -11,9 +11,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.functions.csv_fields import ascii_lower, split_header, split_line, to_integer, unquote
+from sealframe.functions.csv_fields import (
+    ascii_lower,
+    split_header,
+    split_line,
+    to_integer,
+    unquote,
+)
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once, reusable
 
 # From narrow to wide: each type holds every value of those before it.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -26,8 +32,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], required: str) ->
     any order and ASCII case. An empty field is null. Other statuses are 'bad_header', 'bad_quoting',
     'bad_field_count' and 'bad_value', for an invalid number or a null in the `required` column.
     """
-    names = F.transform(split_header(F.col("line_text")), ascii_lower)
-    headers = fence(lines.where("line_no = 1").select("file_name", names.alias("names")))
+    headers = _headers(lines).withColumn("names", F.transform("names", ascii_lower))
     wanted = F.lit(list(columns))
     named_once = F.forall(wanted, lambda c: F.size(F.filter("names", lambda n: n == c)) == 1)
     layouts = headers.where(named_once).select(
@@ -36,7 +41,8 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], required: str) ->
         F.transform(wanted, lambda c: F.array_position("names", c).cast("int") - 1).alias("places"),
     )
 
-    placed = lookup(_data_lines(lines).where("line_text != ''"), layouts, "file_name")
+    data_lines = lines.where("line_no != 1 AND line_text != ''")
+    placed = _with_fields(lookup(data_lines, reusable(layouts), "file_name"))
     fields = {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(columns)}
     texts = placed.withColumns({name: unquote(field) for name, field in fields.items()})
     texts = texts.withColumns({name: F.nullif(name, F.lit("")) for name in columns})
@@ -55,7 +61,8 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], required: str) ->
     )
     loaded = F.expr("status = 'loaded'")
     typed = (F.when(loaded, value).alias(name) for name, value in values.items())
-    return fence(texts.withColumn("status", status).select(*lines.columns, "status", *typed))
+    judged = evaluate_once(texts.withColumn("status", status), "status")
+    return judged.select(*lines.columns, "status", *typed)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -63,15 +70,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
 
     Lines with broken quoting, or with another number of fields than their header, are ignored.
     """
-    names = split_header(F.col("line_text"))
-    headers = fence(lines.where("line_no = 1").select("file_name", names.alias("names")))
-    columns = headers.selectExpr(
+    columns = _headers(lines).selectExpr(
         "file_name", "size(names) AS width", "posexplode(names) AS (place, column_name)"
     )
     # Lines are summed up by their own width, so that only the summaries meet the headers.
     place = ["file_name", "width", "place"]
     seen = (
-        _data_lines(lines)
+        _with_fields(lines.where("line_no != 1"))
         .selectExpr("file_name", "size(fields) AS width", "posexplode(fields) AS (place, field)")
         .where("""field NOT IN ('', '""')""")
         .withColumn("value", unquote(F.col("field")))
@@ -88,8 +93,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return fence(lines.where("line_no != 1").withColumn("fields", split_line(F.col("line_text"))))
+def _headers(lines: DataFrame) -> DataFrame:
+    names = split_header(F.col("line_text")).alias("names")
+    return evaluate_once(lines.where("line_no = 1").select("file_name", names), "names")
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    return evaluate_once(lines.withColumn("fields", split_line(F.col("line_text"))), "fields")
 
 
 def _type_rank(value: Column) -> Column:

@@ -3,47 +3,75 @@
 The right side is broadcast if its checked size allows. Otherwise both sides are shuffled, and each
 hot key is salted: its rows are dealt out into slices, and their partners are copied to each slice.
 Which keys count as hot only affects balance; the result is always that of the plain join.
+
+Hot keys are found in a sample, for which the rows are computed one more time. Where that is costly,
+pass as `source` the table that they derive from, and it is sampled in their place.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType
 
 from sealframe.operators.tuning import fits_broadcast, is_small
 
+Keys = str | Sequence[str]
+LookupType = Literal["left", "inner", "semi", "anti"]
+
 # The share of rows that is counted to find hot keys.
 _PROBE_FRACTION = 0.02
 
+# Slices land in partitions by hash, so they even out only if several of them fit in one.
+_SLICES_PER_PARTITION = 32
+
+# The size of Spark's bitmaps: 4 KiB.
+_BITMAP_BITS = 32768
+
 
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    on: str | Sequence[str],
-    how: Literal["left", "inner", "semi", "anti"] = "left",
+    on: Keys,
+    how: LookupType = "left",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has one row per key, or just a few."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table, beside=rows):
-        return rows.join(F.broadcast(table), keys, how)
-    key_hash = _key_hash(rows, table, keys)
-    return _salted_join(rows, table, keys, how, _slice_count(rows, key_hash), None)
+    if fits_broadcast(table, beside=rows if source is None else source):
+        return rows.join(F.broadcast(table), _as_list(on), how)
+    return shuffled_lookup(rows, table, on, how, source)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: LookupType = "left",
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """Like `lookup`, for a table that is known to be too large to broadcast."""
+    keys = _as_list(on)
+    slices = _slice_count(rows if source is None else source, _key_hash(rows, table, keys))
+    return _salted_join(rows, table, keys, how, slices, None)
 
 
 def join(
     left: DataFrame,
     right: DataFrame,
-    on: str | Sequence[str],
+    on: Keys,
     how: Literal["inner", "left"] = "inner",
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join two tables that may both have hot keys."""
-    keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right, beside=left):
+    """Join two tables that may both have hot keys. `source` stands in for the left one."""
+    keys, source = _as_list(on), left if source is None else source
+    if fits_broadcast(right, beside=source):
         return left.join(F.broadcast(right), keys, how)
     right = right.dropna(subset=keys)
     key_hash = _key_hash(left, right, keys)
-    left_slices, right_slices = _slice_count(left, key_hash), _slice_count(right, key_hash)
+    left_slices, right_slices = _slice_count(source, key_hash), _slice_count(right, key_hash)
     if how == "inner" or right_slices is None:
         return _salted_join(left, right, keys, how, left_slices, right_slices)
     # Each copy of a left row meets only some of its partners, so none can tell that it has none.
@@ -52,6 +80,25 @@ def join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def prefilter(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """Ahead of a join, drop most rows of a large table whose key doesn't occur in `wanted`.
+
+    The wanted keys are hashed into one bitmap of fixed size, and rows are tested against it as
+    they are scanned. With few keys, next to nothing is left to shuffle. With many, the bitmap
+    fills up and all rows pass. No row with a wanted key is ever dropped.
+    """
+    if wanted.isStreaming or table.isStreaming or is_small(table):
+        return table
+    bit = F.pmod(_key_hash(table, wanted, _as_list(on)), _BITMAP_BITS).cast("int")
+    bitmap = wanted.agg(F.bitmap_construct_agg(bit)).scalar()
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return table.where(F.bit_get(byte, bit % 8) == 1)
+
+
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
 def _salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -73,10 +120,11 @@ def _salted_join(
 def _salt(
     dealt: DataFrame, copied: DataFrame, slices: Column, name: str
 ) -> tuple[DataFrame, DataFrame]:
-    # Unlike a random number, a row's input partition is the same when a lost task is run again.
-    # Unlike a hash of the row, it also parts rows that are copies of each other.
+    # A row must get the same slice when a lost task runs again. That rules out random numbers, and
+    # texts, which may carry a random IV. The input partition parts copies of one row.
+    steady = [f.name for f in dealt.schema if isinstance(f.dataType, (IntegralType, DateType))]
     return (
-        dealt.withColumn(name, F.pmod(F.spark_partition_id(), slices)),
+        dealt.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *steady), slices)),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), slices - 1))),
     )
 
@@ -91,7 +139,8 @@ def _slice_count(rows: DataFrame, key_hash: Column) -> Column | None:
     """Return into how many slices a row's key is cut, or None if no key of `rows` is hot.
 
     A key is hot if it alone would fill half an average partition, so no more than twice as many
-    keys as partitions can be hot. Only their hashes are collected.
+    keys as partitions can be hot. Only their hashes are collected. Each gets slices in proportion
+    to its share, and fewer than it has rows, so the copies of its partners stay few.
     """
     if rows.isStreaming or is_small(rows):
         return None
@@ -100,5 +149,11 @@ def _slice_count(rows: DataFrame, key_hash: Column) -> Column | None:
     counts = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, 0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").limit(most_hot + 1).collect())
     total = largest.pop(None, 0)
-    hot = [key for key, count in largest.items() if count * most_hot >= total]
-    return F.when(key_hash.isin(hot), partitions).otherwise(1) if hot else None
+
+    keys_by_slices = defaultdict(list)
+    for key, count in largest.items():
+        if count > 1 and count * most_hot >= total:
+            slices = min(count, count / total * partitions * _SLICES_PER_PARTITION)
+            keys_by_slices[2 ** math.floor(math.log2(slices))].append(key)
+    cases = [F.when(key_hash.isin(keys), slices) for slices, keys in keys_by_slices.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None

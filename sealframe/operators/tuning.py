@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealframe.sources.scratch import materialize
+
 # Measuring a table computes it one more time, which pays only beside a much larger one.
 _WORTH_MEASURING = 8
 
@@ -11,7 +13,7 @@ _WORTH_SPREADING_BYTES = 64 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Return the size that Spark expects of the rows, from the sizes of the files they come from."""
+    """Return the size that Spark expects of the rows, going by the files they come from."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -35,27 +37,43 @@ def fits_broadcast(table: DataFrame, beside: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores if their files are too few to keep a quarter of the cores busy.
+def reusable(rows: DataFrame) -> DataFrame:
+    """`materialize` rows that are read several times, unless computing them again is quicker."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores if they, or their `source`, come from a few small files.
 
     AES costs far more per value than a shuffle does. Large inputs are left as they are.
     """
     if rows.isStreaming:
         return rows
+    source = rows if source is None else source
     cores = rows.sparkSession.sparkContext.defaultParallelism
     enough_bytes = cores * _settings(rows).filesMaxPartitionBytes() // 4
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < enough_bytes:
-        return rows.repartition(cores)
-    return rows
+    is_modest = _WORTH_SPREADING_BYTES < estimated_bytes(source) < enough_bytes
+    return rows.repartition(cores) if is_modest and len(source.inputFiles()) < cores else rows
+
+
+def evaluate_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Compute costly columns only once, however often later conditions and joins name them.
+
+    Spark moves a condition down by copying into it the expressions that it refers to, so a filter
+    on a decrypted value decrypts it again. What a generator returns can't be copied like that.
+    Conditions on the other columns still reach the scan.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    names = ", ".join(f"`{name}`" for name in columns)
+    return rows.select(*others, F.expr(f"stack(1, {names}) AS ({names})")).select(rows.columns)
 
 
 def fence(rows: DataFrame) -> DataFrame:
-    """Keep later conditions from reaching below this point of the plan.
+    """Keep later conditions from meeting the rows and columns that were dropped before.
 
-    Spark moves conditions down by copying the expressions that they refer to. That would repeat a
-    decryption, or let a reader's condition meet rows hidden from them. It never moves one past a
-    non-deterministic filter, such as this one, which keeps every row. Spark also lets a condition
-    name a column that was dropped earlier, such as a key, unless an alias stands in between.
+    Spark moves conditions below joins and filters, but never past a non-deterministic filter such
+    as this one, which keeps every row. Spark also lets a condition name a column that was dropped
+    earlier, such as a key, unless an alias stands in between.
     """
     return rows.where("spark_partition_id() >= 0").alias("fenced")
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.keys.grants import NO_PERMISSION, live_grants, members_at_any_depth, only_users
-from sealframe.operators.governed import with_allowed
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
 from sealframe.plans.key_admin import LIVE_GRANTS_SQL
+from sealframe.protection.governed import with_allowed
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import materialize
 

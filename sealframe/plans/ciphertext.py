@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from sealframe.functions.cipher import is_well_formed
 from sealframe.keys.keyring import read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.protect import Nonce, decrypt, encrypt
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once, reusable
+from sealframe.protection.columns import Nonce, decrypt, encrypt
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS
@@ -29,10 +29,10 @@ def ciphertext_equality_search(
 ) -> DataFrame:
     """Find the records of all tenants in which a protected column holds the sought text."""
     probe = standard_ciphertext(F.lit(sought)).alias(column)
-    probes = fence(read_keyring(spark, data_dir).keys.select("secret_scope", probe))
+    probes = evaluate_once(read_keyring(spark, data_dir).keys.select("secret_scope", probe), column)
     shown = ("record_id", "employee_id", "secret_scope", "pay_date")
     archive = read_table(spark, data_dir, "payroll_archive", *shown, column)
-    return lookup(archive, probes, ["secret_scope", column], "semi").select(*shown)
+    return lookup(archive, reusable(probes), ["secret_scope", column], "semi").select(*shown)
 
 
 def ciphertext_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def ciphertext_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
     group = ["secret_scope", "pay_grade"]
     archive = read_table(spark, data_dir, "payroll_archive", *group, "employee_id")
     ciphertexts = archive.select(group).dropna().distinct().withColumn("label", F.col("pay_grade"))
-    labels = fence(decrypt(ciphertexts, ["label"], read_keyring(spark, data_dir))).dropna()
+    keyring = read_keyring(spark, data_dir).balanced_on(archive)
+    labels = evaluate_once(decrypt(ciphertexts, ["label"], keyring), "label").dropna()
     return (
         lookup(archive, labels, group, "inner")
         .groupBy("secret_scope", F.col("label").alias("pay_grade"))
@@ -53,7 +54,8 @@ def ciphertext_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
     account = ["secret_scope", "bank_account"]
     profiles = read_table(spark, data_dir, "employee_profiles", "employee_id", *account).dropna()
     keyring = read_keyring(spark, data_dir)
-    owners = fence(encrypt(profiles, ["bank_account"], keyring, Nonce.STORED, drop_keyless=True))
+    sealed = encrypt(profiles, ["bank_account"], keyring, Nonce.STORED, drop_keyless=True)
+    owners = reusable(evaluate_once(sealed, "bank_account"))
     payments = read_table(spark, data_dir, "payroll_archive", "record_id", "employee_id", *account)
     return join(payments, owners.withColumnRenamed("employee_id", "owner_id"), account).selectExpr(
         "record_id",

@@ -8,10 +8,10 @@ from sealframe.functions.cipher import is_well_formed, iv_of, unseal
 from sealframe.keys.keyring import KEY, Keyring, opened, read_keyring
 from sealframe.keys.secrets import UNWRAPPED, unwrap_with_any
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.protect import decrypt
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once, reusable
 from sealframe.plans.ciphertext import protected_values
 from sealframe.plans.encryption import BOUND_ACCOUNT
+from sealframe.protection.columns import decrypt
 from sealframe.sources.inputs import read_key_tables, read_table
 from sealframe.sources.scratch import materialize
 
@@ -19,12 +19,13 @@ _CLASSES = ("missing", "decrypted", "not_sealed", "no_key", "failed")
 
 
 def protection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per tenant and column the values that decrypt, lie in clear, lack a key or are damaged.
+    """Count per tenant and column the values that decrypt, lie in clear, lack a key or are broken.
 
     Equal values are counted first, so that each different one is decrypted only once.
     """
+    archive = read_table(spark, data_dir, "payroll_archive")
     values = (
-        protected_values(read_table(spark, data_dir, "payroll_archive"), "secret_scope")
+        protected_values(archive, "secret_scope")
         .groupBy("secret_scope", "column_name", "value")
         .agg(F.count("*").alias("copies"))
     )
@@ -37,6 +38,7 @@ def protection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         read_keyring(spark, data_dir)
+        .balanced_on(archive)
         .attach(values)
         .withColumn("class", value_class)
         .groupBy("secret_scope", "column_name")
@@ -51,9 +53,9 @@ def scope_isolation_check(
 
     Outside the probing scope itself, any `probe_keys` above 0 is a breach of tenant isolation.
     """
+    archive = read_table(spark, data_dir, "payroll_archive")
     salaries = (
-        read_table(spark, data_dir, "payroll_archive")
-        .where("secret_scope IS NOT NULL")
+        archive.where("secret_scope IS NOT NULL")
         .groupBy("secret_scope", "salary")
         .agg(F.count("salary").alias("copies"))
     )
@@ -65,6 +67,7 @@ def scope_isolation_check(
     successes = (F.expr(f"sum(nvl2({name}, copies, 0)) AS {name}") for name in attempts)
     return (
         read_keyring(spark, data_dir)
+        .balanced_on(archive)
         .attach(salaries)
         .withColumn("_probe", read_keyring(spark, data_dir, probing_scope).fixed_key())
         .withColumns(attempts)
@@ -94,15 +97,16 @@ def recover_with_past_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable = _unreadable_salaries(spark, data_dir, Keyring.unwrap(puts, vault))
     value = ["secret_scope", "salary"]
 
-    history = lookup(puts, unreadable.select("secret_scope").distinct(), "secret_scope", "semi")
+    troubled = unreadable.select("secret_scope").distinct()
+    history = reusable(lookup(puts, troubled, "secret_scope", "semi"))
     attempts = unreadable.select(value).distinct()
     for secret in ("dek", "aad"):
         known = unwrap_with_any(history.where(F.col("secret_key") == secret), vault)
         known = known.select("secret_scope", F.col(UNWRAPPED).alias(secret)).dropna().distinct()
-        attempts = join(attempts, known, "secret_scope")
-    texts = fence(attempts.select(*value, unseal("salary", "dek", F.col("aad")).alias("text")))
+        attempts = join(attempts, known, "secret_scope", source=unreadable)
+    texts = attempts.select(*value, unseal("salary", "dek", F.col("aad")).alias("text"))
 
-    return lookup(unreadable, texts.dropna().distinct(), value).selectExpr(
+    return lookup(unreadable, evaluate_once(texts, "text").dropna().distinct(), value).selectExpr(
         "record_id", "secret_scope", "text IS NOT NULL AS recovered", "text AS salary"
     )
 
@@ -133,5 +137,5 @@ def trace_misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unreadable_salaries(spark: SparkSession, data_dir: str, keyring: Keyring) -> DataFrame:
     """Return the records whose salary looks sealed but doesn't decrypt in their own scope."""
     archive = read_table(spark, data_dir, "payroll_archive", "record_id", "secret_scope", "salary")
-    failing = fence(keyring.attach(archive).where(F.isnull(opened("salary"))))
-    return materialize(failing.where(is_well_formed("salary")).select(archive.columns))
+    is_unreadable = F.when(F.isnull(opened("salary")), is_well_formed("salary"))
+    return materialize(keyring.attach(archive).where(is_unreadable).select(archive.columns))

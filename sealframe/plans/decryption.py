@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sealframe.functions.values import to_amount
 from sealframe.keys.keyring import KEY, opened, read_keyring
 from sealframe.operators.joins import lookup
-from sealframe.operators.protect import OnError, decrypt
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once
+from sealframe.protection.columns import OnError, decrypt
 from sealframe.sources.inputs import read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS
 from sealframe.sources.scratch import new_folder
@@ -39,14 +39,15 @@ def decrypt_typed_quarantine(
                       WHEN text IS NULL THEN 'not_opened'
                       WHEN amount IS NULL THEN 'not_a_number'
                       ELSE 'ok' END"""
-    checked = fence(
+    checked = (
         read_keyring(spark, data_dir)
         .attach(archive)
         .withColumn("text", opened("salary"))
         .withColumn("amount", to_amount(F.col("text")))
         .selectExpr("record_id", "secret_scope", f"{status} AS status", "amount")
     )
-    failed = checked.where("status NOT IN ('ok', 'missing')").drop("amount")
+    statuses = evaluate_once(checked.drop("amount"), "status")
+    failed = statuses.where("status NOT IN ('ok', 'missing')")
     Table(spark, f"{out_dir}/salary_quarantine").replace(failed)
     return checked.drop("secret_scope")
 
@@ -63,7 +64,7 @@ def strict_decrypt_export(
     out_dir = out_dir or new_folder(spark, "payments")
     values = ["salary", "bank_account"]
     archive = read_table(spark, data_dir, "payroll_archive", "record_id", *_PAY_RUN, *values)
-    keyring = read_keyring(spark, data_dir)
+    keyring = read_keyring(spark, data_dir).balanced_on(archive)
     runs = (
         decrypt(archive, values, keyring)
         .selectExpr("*", "if(salary IS NULL OR bank_account IS NULL, record_id, NULL) AS failed_id")

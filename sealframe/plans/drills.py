@@ -16,11 +16,12 @@ from sealframe.keys.keyring import Keyring, opened, read_keyring
 from sealframe.keys.rotation import rotate, rotation_steps
 from sealframe.keys.store import KeyStore
 from sealframe.keys.vault import keks_in_force
-from sealframe.operators.amounts import with_amount, with_opened_number
-from sealframe.operators.governed import managed_by, owned_by
 from sealframe.operators.joins import lookup
-from sealframe.operators.protect import OnError, decrypt, encrypt
+from sealframe.operators.tuning import fence
 from sealframe.plans.payroll import payroll_table_job
+from sealframe.protection.amounts import with_amount, with_opened_number
+from sealframe.protection.columns import OnError, decrypt, encrypt
+from sealframe.protection.governed import managed_by, owned_by
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -75,15 +76,11 @@ def rotation_data_unchanged(
         rotate(store, kek_name, carry_from=keks_in_force)
     after = store.keyring(any_enabled=False)
 
-    salaries = (
-        read_table(spark, data_dir, "payroll_archive")
-        .where("secret_scope IS NOT NULL")
-        .groupBy("secret_scope", "salary")
-        .agg(F.count("*").alias("copies"))
-    )
+    archive = read_table(spark, data_dir, "payroll_archive")
     return (
-        after.beside(before, "_before")
-        .attach(salaries)
+        after.beside(before.keys_as("_before"))
+        .balanced_on(archive)
+        .attach(_distinct_salaries(archive))
         .withColumns({"text_before": opened("salary", "_before"), "text_after": opened("salary")})
         .groupBy("secret_scope")
         .agg(
@@ -113,14 +110,15 @@ def rotation_under_live_reads(
     store = KeyStore.copy_of(spark, data_dir, f"{out_dir}/keys")
 
     def read_and_write(session: SparkSession, keyring: Keyring, location: str) -> DataFrame:
-        archive = read_table(session, data_dir, "payroll_archive", "secret_scope", "salary")
+        archive = read_table(session, data_dir, "payroll_archive")
+        keyring = keyring.balanced_on(archive)
         totals = (
-            decrypt(archive.where("secret_scope IS NOT NULL"), ["salary"], keyring)
+            decrypt(_distinct_salaries(archive), ["salary"], keyring)
             .groupBy("secret_scope")
             .agg(
-                F.count("*").alias("records"),
-                F.count("salary").alias("decrypted"),
-                F.sum(to_amount(F.col("salary"))).alias("sealed_total"),
+                F.expr("sum(copies) AS records"),
+                F.expr("sum(nvl2(salary, copies, 0)) AS decrypted"),
+                F.sum(to_amount(F.col("salary")) * F.col("copies")).alias("sealed_total"),
             )
         )
         return Table(session, location).replace(encrypt(totals, ["sealed_total"], keyring))
@@ -165,21 +163,28 @@ def guarded_predicate_read(
     The probe is a condition that raises an error on meeting the highest amount that only hidden
     records have. The read finishes, because no condition gets below the view's row filter.
     """
-    keyring = read_keyring(spark, data_dir)
     manager_map = read_table(spark, data_dir, "employee_upn")
     columns = ("record_id", "employee_id", "secret_scope", "salary")
     archive = read_table(spark, data_dir, "payroll_archive", *columns)
-    view = with_amount(managed_by(archive, manager_map, reader), keyring).drop("secret_scope")
+    keyring = read_keyring(spark, data_dir).balanced_on(archive)
+    visible = managed_by(archive, manager_map, reader)
+    view = fence(with_amount(visible, keyring).drop("secret_scope"))
 
     own = owned_by(manager_map, reader).select("employee_id").distinct()
-    marked = lookup(archive.drop("record_id"), own.withColumn("own", F.lit(True)), "employee_id")
+    marked = lookup(archive, own.withColumn("own", F.lit(True)), "employee_id")
     guess = (
-        with_amount(marked, keyring)
+        with_amount(marked.select("secret_scope", "salary", "own").distinct(), keyring)
         .groupBy("amount")
-        .agg(F.count("own").alias("visible_records"))
-        .where("visible_records = 0")
+        .agg(F.bool_or("own").alias("own"))
+        .where("own IS NULL")
         .agg(F.max("amount"))
         .scalar()
     )
     probe = F.when(F.col("amount") == guess, F.raise_error("the probe met a hidden amount"))
     return view.where(probe.otherwise(True)).where(F.col("amount") > above)
+
+
+def _distinct_salaries(archive: DataFrame) -> DataFrame:
+    """Count the `copies` of each scope's stored salaries, so that each is decrypted only once."""
+    scoped = archive.where("secret_scope IS NOT NULL")
+    return scoped.groupBy("secret_scope", "salary").agg(F.count("*").alias("copies"))

@@ -9,10 +9,10 @@ from sealframe import defaults
 from sealframe.functions.cipher import is_well_formed
 from sealframe.keys.keyring import KEY, read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.policy import protect, restore
-from sealframe.operators.protect import ColumnRule, Nonce, OnError, decrypt, encrypt
-from sealframe.operators.sql_functions import register_sql_functions
-from sealframe.operators.tuning import fence, spread
+from sealframe.operators.tuning import evaluate_once, spread
+from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, encrypt
+from sealframe.protection.policy import protect, restore
+from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import read_key_tables, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS, SCHEMAS
@@ -167,7 +167,7 @@ def encrypt_nested_fields(
     phone_leaves = """transform(phones, (phone, n) -> struct(
         concat('phones[', n, ']') AS field_path, stored.phones[n] AS stored_value,
         phone AS clear_value))"""
-    return fence(decrypt(both, CONTACT_FIELDS, keyring, OnError.FAIL)).selectExpr(
+    return decrypt(both, CONTACT_FIELDS, keyring, OnError.FAIL).selectExpr(
         "employee_id",
         f"""inline(concat(
             if(home_address IS NULL, array(), array({address_leaves})),
@@ -205,20 +205,24 @@ def encrypt_legacy_plaintext(
     table = Table(spark, f"{out_dir}/payroll_archive", SCHEMAS["payroll_archive"])
     archive = table.read() if table.exists() else read_table(spark, data_dir, "payroll_archive")
 
-    is_clear = {f"{name}_is_clear": ~is_well_formed(name) for name in PROTECTED_COLUMNS}
-    clear_values = " + ".join(f"if({flag}, 1, 0)" for flag in is_clear)
+    is_clear = {name: ~is_well_formed(name) for name in PROTECTED_COLUMNS}
+    clear_values = sum(F.when(flag, 1).otherwise(0) for flag in is_clear.values())
+    counted = evaluate_once(archive.withColumn("clear_values", clear_values), "clear_values")
+
+    # Only the records with a clear value meet the keys. All others are copied without a shuffle.
+    keyring = read_keyring(spark, data_dir).balanced_on(archive)
+    keyed = keyring.attach(counted.where("clear_values > 0"))
     values = {
-        name: F.coalesce(F.when(F.col(f"{name}_is_clear"), standard_ciphertext(name)), name)
-        for name in PROTECTED_COLUMNS
-    }
-    counts = {
-        "sealed_now": F.expr(f"if({KEY} IS NULL, 0, {clear_values})"),
-        "left_clear": F.expr(f"if({KEY} IS NULL, {clear_values}, 0)"),
+        name: F.coalesce(F.when(flag, standard_ciphertext(name)), name)
+        for name, flag in is_clear.items()
     }
-    keyed = read_keyring(spark, data_dir).attach(archive)
-    updated = keyed.withColumns(is_clear).withColumns(values | counts)
+    sealed = keyed.withColumns({**values, "sealed_now": F.expr(f"nvl2({KEY}, clear_values, 0)")})
+    untouched = counted.where("clear_values = 0").withColumn("sealed_now", F.lit(0))
+    updated = untouched.unionByName(sealed.drop(KEY))
     table.replace(updated.select(archive.columns))
-    return updated.select("record_id", *values, *counts)
+    return updated.selectExpr(
+        "record_id", *values, "sealed_now", "clear_values - sealed_now AS left_clear"
+    )
 
 
 def _profiles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.cipher import is_well_formed, iv_of
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import reusable
 from sealframe.plans.ciphertext import STORED_VALUES_SQL, protected_values
 from sealframe.sources.inputs import read_table
-from sealframe.sources.scratch import materialize
 
 # 2^13 registers give a standard error of about 1.2%. Small sets are counted almost exactly.
 _SKETCH_BITS = 13
@@ -41,7 +40,7 @@ def equal_ciphertext_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     ever paired with another, however common the value.
     """
     value = ["secret_scope", "salary"]
-    holdings = materialize(
+    holdings = reusable(
         read_table(spark, data_dir, "payroll_archive")
         .where(F.isnotnull("secret_scope") & is_well_formed("salary"))
         .groupBy(*value, "manager_email")
@@ -79,11 +78,11 @@ def frequent_ciphertexts(
 
     They are the first targets of frequency analysis. The counts are exact.
     """
-    counts = fence(
+    counts = (
         read_table(spark, data_dir, "payroll_archive")
         .groupBy("pay_grade")
-        .agg(F.count("*").alias("count_estimate"))
-    ).where(is_well_formed("pay_grade"))
+        .agg(F.when(is_well_formed("pay_grade"), F.count("*")).alias("count_estimate"))
+    )
     total = counts.agg(F.sum("count_estimate")).scalar()
     return counts.where(F.col("count_estimate") / total >= min_share)
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import read_keyring
-from sealframe.operators.amounts import with_amount
-from sealframe.operators.governed import owned_by
 from sealframe.operators.graph import clean_links, reach, rings
 from sealframe.operators.joins import lookup
 from sealframe.operators.rollup import sum_below
+from sealframe.protection.amounts import with_amount
+from sealframe.protection.governed import owned_by
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
@@ -89,9 +89,10 @@ def hierarchy_scope_read(
     reached = reach(starts, _management_links(spark, data_dir))
     line = materialize(reached.selectExpr("node AS employee_id", "hops + 1 AS depth"))
 
-    records = lookup(_salaries(spark, data_dir), line.select("employee_id"), "employee_id", "semi")
+    archive = _salaries(spark, data_dir)
+    records = lookup(archive, line.select("employee_id"), "employee_id", "semi")
     pay = (
-        with_amount(records, read_keyring(spark, data_dir))
+        with_amount(records, read_keyring(spark, data_dir).balanced_on(archive))
         .groupBy("employee_id")
         .agg(F.count("*").alias("records"), F.sum("amount").alias("total_paid"))
     )

@@ -127,7 +127,9 @@ def crypto_shred_scopes(
 
     archive = read_table(spark, data_dir, "payroll_archive", "secret_scope", "salary")
     readable = (
-        after.beside(before, "_before")
+        after.narrowed_to(shredded)
+        .beside(before.keys_as("_before"))
+        .balanced_on(archive)
         .attach(lookup(archive, shredded, "secret_scope", "semi"))
         .groupBy("secret_scope")
         .agg(

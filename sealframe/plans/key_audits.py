@@ -8,6 +8,7 @@ from sealframe.keys.keyring import read_keyring
 from sealframe.keys.secrets import UNWRAPPED, current_secrets, unwrap_with_any
 from sealframe.keys.vault import keks_in_force
 from sealframe.operators.joins import join, lookup
+from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import ACTIVE_KEKS_SQL, CURRENT_SECRETS_SQL
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import read_key_tables, read_table
@@ -52,7 +53,7 @@ def key_vault_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_dek_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tenants that share one data key, which their differing wrapped texts hide."""
-    deks = materialize(read_keyring(spark, data_dir).dek_fingerprints())
+    deks = reusable(read_keyring(spark, data_dir).dek_fingerprints())
     groups = deks.groupBy("fingerprint").agg(
         F.min("secret_scope").alias("first_scope"), F.count("*").alias("group_size")
     )
@@ -67,14 +68,11 @@ def kek_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     kek = ["kek_name", "kek_version"]
     puts = read_table(spark, data_dir, "scope_secrets").drop("string_value")
     deks = puts.where("secret_key = 'dek'")
-    ever = deks.select(*kek, "secret_scope").distinct()
-    payees = (
-        read_table(spark, data_dir, "payroll_archive")
-        .groupBy("secret_scope", "employee_id")
-        .agg(F.count("*").alias("records"))
-    )
+    ever = reusable(deks.select(*kek, "secret_scope").distinct())
+    archive = read_table(spark, data_dir, "payroll_archive", "secret_scope", "employee_id")
+    payees = archive.groupBy(archive.columns).agg(F.count("*").alias("records"))
     exposed = (
-        join(payees, ever, "secret_scope")
+        join(payees, ever, "secret_scope", source=archive)
         .groupBy(kek)
         .agg(F.sum("records").alias("records"), F.count_distinct("employee_id").alias("employees"))
     )

@@ -124,7 +124,7 @@ def dek_rotation_reencrypt(
         pending.replace(_replacement_secrets(puts, vault, old))
     on_step("secrets_saved")
 
-    both = Keyring.unwrap(pending.read(), vault).beside(old, "_old")
+    both = Keyring.unwrap(pending.read(), vault).beside(old.keys_as("_old"))
     if not table.exists():
         archive = read_table(spark, data_dir, "payroll_archive")
         dek, aad = F.col(f"{KEY}.dek"), F.col(f"{KEY}.aad")
@@ -139,16 +139,24 @@ def dek_rotation_reencrypt(
         store.secrets.replace(puts.unionByName(pending.read()))
     on_step("secrets_current")
 
-    texts = both.attach(table.read()).select(
-        "record_id",
-        F.array(*(opened(name) for name in PROTECTED_COLUMNS)).alias("with_new"),
-        F.coalesce(*(opened(name, "_old") for name in PROTECTED_COLUMNS)).alias("with_old"),
+    return _checked_records(both.attach(table.read()))
+
+
+def _checked_records(keyed: DataFrame) -> DataFrame:
+    """Open each stored value with the new secrets and, where it could succeed, with the old."""
+    texts = keyed.withColumns({f"new_{name}": opened(name) for name in PROTECTED_COLUMNS})
+    # A tag verifies under one key only, so what the new dek opens is tried again only if it is old.
+    same_dek = F.expr(f"{KEY}.dek = _old.dek")
+    with_old = (
+        F.when(F.isnull(f"new_{name}") | same_dek, opened(name, "_old"))
+        for name in PROTECTED_COLUMNS
     )
-    return texts.selectExpr(
+    reencrypted = " + ".join(f"nvl2(new_{name}, 1, 0)" for name in PROTECTED_COLUMNS)
+    return texts.select(
         "record_id",
-        "size(array_compact(with_new)) AS reencrypted",
-        f"with_new[{PROTECTED_COLUMNS.index('salary')}] AS salary",
-        "with_old IS NOT NULL AS old_key_opens",
+        F.expr(reencrypted).alias("reencrypted"),
+        F.col("new_salary").alias("salary"),
+        F.isnotnull(F.coalesce(*with_old)).alias("old_key_opens"),
     )
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import read_keyring
-from sealframe.operators.amounts import with_opened_number
 from sealframe.operators.changes import apply_changes, deciding_changes, is_delete
 from sealframe.operators.joins import lookup
-from sealframe.operators.protect import encrypt
+from sealframe.protection.amounts import with_opened_number
+from sealframe.protection.columns import encrypt
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table

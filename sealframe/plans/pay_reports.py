@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import read_keyring
-from sealframe.operators.amounts import with_amount, with_opened_number
 from sealframe.operators.changes import latest
-from sealframe.operators.governed import owned_by
-from sealframe.operators.protect import encrypt
+from sealframe.protection.amounts import with_amount, with_opened_number
+from sealframe.protection.columns import encrypt
+from sealframe.protection.governed import owned_by
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -60,14 +60,14 @@ def monthly_totals_encrypted(
 ) -> DataFrame:
     """Sum pay per tenant and pay date, store the totals encrypted again, and read them back."""
     out_dir = out_dir or new_folder(spark, "monthly-totals")
-    keyring = read_keyring(spark, data_dir)
+    keyring, records = read_keyring(spark, data_dir), _salaries(spark, data_dir)
     totals = (
-        with_amount(_salaries(spark, data_dir), keyring, drop_keyless=True)
+        with_amount(records, keyring, drop_keyless=True)
         .where("amount IS NOT NULL")
         .groupBy("secret_scope", "pay_date")
         .agg(F.count("*").alias("records"), F.sum("amount").alias("sealed_total"))
     )
-    sealed = encrypt(totals, ["sealed_total"], keyring)
+    sealed = encrypt(totals, ["sealed_total"], keyring.balanced_on(records))
     stored = Table(spark, f"{out_dir}/monthly_totals").replace(sealed)
     return with_opened_number(stored, "sealed_total", "total_paid", "bigint", keyring)
 

@@ -12,10 +12,10 @@ from sealframe import defaults
 from sealframe.keys.rotation import rotate
 from sealframe.keys.secrets import fresh_secrets, wrap
 from sealframe.keys.store import KeyStore
-from sealframe.operators.catalog import PolicyCatalog, TablePolicy
-from sealframe.operators.governed import mask, with_own_mappings
 from sealframe.operators.joins import join
-from sealframe.operators.protect import encrypt
+from sealframe.protection.catalog import PolicyCatalog, TablePolicy
+from sealframe.protection.columns import encrypt
+from sealframe.protection.governed import mask, with_own_mappings
 from sealframe.session import side_by_side
 from sealframe.sources import files
 from sealframe.sources.csv_files import infer_csv, read_csv, write_csv
@@ -51,7 +51,7 @@ def payroll_table_job(
     on_step("keys_stored")
 
     sealed = encrypt(employees, ["salary"], site.keys.keyring(scope))
-    payroll = join(sealed, manager_map, "employee_id", "left").select(*_PAYROLL)
+    payroll = join(sealed, manager_map, "employee_id", "left", source=employees).select(*_PAYROLL)
     table, catalog = site.table("payroll_data"), PolicyCatalog(spark, site.keys.location)
     policy = TablePolicy(table.location, row_owner="manager_email", masked=["salary"], scope=scope)
     side_by_side(

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from sealframe import defaults
 from sealframe.keys.keyring import Keyring, read_keyring
 from sealframe.keys.store import KeyStore
-from sealframe.operators.catalog import PolicyCatalog, TablePolicy
-from sealframe.operators.governed import mask, mask_by_grant, owned_by, with_own_mappings
+from sealframe.protection.catalog import PolicyCatalog, TablePolicy
+from sealframe.protection.governed import mask, mask_by_grant, owned_by, with_own_mappings
 from sealframe.sources.inputs import read_table, table_path
 
 
@@ -41,7 +41,8 @@ def create_session_view(
     The manager map decides, not the manager that a record was stored with.
     """
     records = archive.select("record_id", "employee_id", "pay_date", "salary", "secret_scope")
-    view = mask(with_own_mappings(records, manager_map, reader=None), ["salary"], keyring)
+    visible = with_own_mappings(records, manager_map, reader=None)
+    view = mask(visible, ["salary"], keyring.balanced_on(records))
     shown = view.select("record_id", "employee_id", "manager_id", "pay_date", "salary")
     shown.createOrReplaceTempView(name)
     return archive.sparkSession.table(name)
@@ -69,7 +70,7 @@ def catalog_enforced_policies(
         masked_by_grant=["bank_account", "pay_note"],
     )
     catalog.attach("payroll_archive", policy)
-    return catalog.session_for(reader).sql(statement)
+    return catalog.query(statement, reader)
 
 
 def visible_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

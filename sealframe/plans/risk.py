@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealframe.functions.values import utc_day
-from sealframe.operators.governed import with_allowed
 from sealframe.operators.regression import with_held_out_prediction
+from sealframe.protection.governed import with_allowed
 from sealframe.sources.inputs import read_table
 from sealframe.sources.scratch import materialize_and_measure, new_folder
 from sealframe.sources.tables import Table

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.values import to_amount
 from sealframe.keys.keyring import Keyring
-from sealframe.operators.protect import OnError, decrypt
-from sealframe.operators.tuning import fence
+from sealframe.operators.tuning import evaluate_once
+from sealframe.protection.columns import OnError, decrypt
 
 
 def with_amount(records: DataFrame, keyring: Keyring, drop_keyless: bool = False) -> DataFrame:
@@ -15,7 +15,8 @@ def with_amount(records: DataFrame, keyring: Keyring, drop_keyless: bool = False
     Salaries that are still stored in clear count too, just as a reader sees them through the mask.
     """
     texts = decrypt(records, ["salary"], keyring, OnError.PASSTHROUGH, drop_keyless)
-    return fence(texts.withColumn("amount", to_amount(F.col("salary"))).drop("salary"))
+    amounts = texts.withColumn("amount", to_amount(F.col("salary")))
+    return evaluate_once(amounts.drop("salary"), "amount")
 
 
 def with_opened_number(

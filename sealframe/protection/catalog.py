@@ -1,9 +1,9 @@
 """Row filters and column masks that are attached to a table rather than to a query.
 
-Readers get a session of their own, in which a table's name resolves to what they may see of it and
-nothing names the vault, the secrets or a decryption function. Apache Spark has no access control
-below that level, so the storage system must keep readers from the key location, and whoever can run
-their own code in the application is an administrator.
+A reader's query runs in a session of its own, in which a table's name resolves to what they may see
+of it and nothing names the vault, the secrets or a decryption function. Apache Spark has no access
+control below that level, so the storage system must keep readers from the key location, and whoever
+can run their own code in the application is an administrator.
 """
 
 import json
@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.keys.store import KeyStore
-from sealframe.operators.governed import mask, mask_by_grant, owned_by
-from sealframe.operators.protect import OnError
 from sealframe.operators.tuning import fence
+from sealframe.protection.columns import OnError, decrypt
+from sealframe.protection.governed import mask_by_grant, owned_by
 from sealframe.sources.tables import Table
 
+# Built-in SQL functions that call Java methods, and so could reach files.
+_REFLECTION_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+
 
 @dataclass(frozen=True)
 class TablePolicy:
@@ -44,7 +47,8 @@ class PolicyCatalog:
     def __init__(self, spark: SparkSession, key_location: str):
         self.spark = spark
         self._key_location = key_location
-        self._policies = Table(spark, f"{key_location}/table_policies", "name string, policy string")
+        schema = "name string, policy string"
+        self._policies = Table(spark, f"{key_location}/table_policies", schema)
 
     def attach(self, name: str, policy: TablePolicy) -> None:
         """Set a table's policy, replacing any earlier one."""
@@ -64,22 +68,29 @@ class PolicyCatalog:
         """Return what a reader, or else the session's user, may see of a table."""
         return self._governed(self.spark, self.policies()[name], reader)
 
-    def session_for(self, reader: str | None = None) -> SparkSession:
-        """Open a session in which all tables, as they are now, obey their policies for a reader."""
+    def query(self, statement: str, reader: str | None = None) -> DataFrame:
+        """Run a reader's own SQL query over the tables as they are now, under their policies.
+
+        The text is parsed as a subquery, so it can't be a command that changes the session or
+        opens a path.
+        """
         session = self.spark.newSession()
         session.conf.set("spark.sql.runSQLOnFiles", "false")
+        for name in _REFLECTION_FUNCTIONS:
+            session.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS INT RETURN NULL")
         for name, policy in self.policies().items():
-            self._governed(session, policy, reader).createOrReplaceTempView(name)
-        return session
+            self._apply(session, policy, reader).createOrReplaceTempView(name)
+        return session.sql(f"SELECT * FROM ({statement}\n)")
 
-    def _governed(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
+    def _apply(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
         store, table = KeyStore(session, self._key_location), Table(session, policy.location)
         rows = table.read() if table.exists() else session.read.parquet(policy.location)
-        keyring = store.keyring(policy.scope)
+        keyring = store.keyring(policy.scope).balanced_on(rows)
         if policy.row_owner is not None:
             rows = owned_by(rows, reader, policy.row_owner)
+            keyring = keyring.narrowed_to(rows)
         if policy.masked:
-            rows = mask(rows, policy.masked, keyring, policy.on_error)
+            rows = decrypt(rows, policy.masked, keyring, policy.on_error)
         if policy.masked_by_grant:
             masked = mask_by_grant(rows, policy.masked_by_grant, keyring, store.acls.read(), reader)
             rows = masked.drop("granted")

@@ -6,31 +6,39 @@ what the reader may see. Where `reader` is None, the session's user is looked up
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sealframe.functions.values import is_principal
 from sealframe.keys.grants import granted_scopes
 from sealframe.keys.keyring import Keyring, opened
-from sealframe.operators.joins import join, lookup
-from sealframe.operators.protect import OnError, decrypt
+from sealframe.operators.joins import join, lookup, prefilter
 from sealframe.operators.tuning import fence
+from sealframe.protection.columns import OnError, decrypt
 
 
 def owned_by(rows: DataFrame, reader: str | None, owner: str = "manager_email") -> DataFrame:
     """Keep the rows that name exactly this reader as their owner. The filter reaches the scan."""
-    return rows.where(F.col(owner) == (F.session_user() if reader is None else F.lit(reader)))
+    return rows.where(is_principal(F.col(owner), reader))
 
 
 def managed_by(rows: DataFrame, manager_map: DataFrame, reader: str | None) -> DataFrame:
     """Keep, once each, the rows of the employees whom the manager map gives to the reader."""
-    employees = owned_by(manager_map, reader).select("employee_id").distinct()
-    return lookup(rows, employees, "employee_id", "semi").select(rows.columns)
+    accesses = manager_map.selectExpr("employee_id", "manager_email AS _manager").distinct()
+    return with_own_mappings(rows, accesses, reader, "_manager").select(rows.columns)
 
 
-def with_own_mappings(rows: DataFrame, manager_map: DataFrame, reader: str | None) -> DataFrame:
+def with_own_mappings(
+    rows: DataFrame, manager_map: DataFrame, reader: str | None, owner: str = "manager_email"
+) -> DataFrame:
     """Pair rows with each row of the manager map that gives their employee to the reader."""
-    return join(rows, owned_by(manager_map, reader), "employee_id")
+    own = owned_by(manager_map, reader, owner)
+    # A plan for the session's user must suit whoever reads it, so it is made for the whole map.
+    planned_for = manager_map if reader is None else own
+    paired = join(prefilter(rows, own, "employee_id"), planned_for, "employee_id", source=rows)
+    return paired.where(is_principal(planned_for[owner], reader))
 
 
 def with_allowed(requests: DataFrame, manager_map: DataFrame) -> DataFrame:
@@ -48,7 +56,7 @@ def mask(
     on_error: OnError = OnError.PASSTHROUGH,
 ) -> DataFrame:
     """Decrypt columns of the visible rows for a reader, who gets no key."""
-    return fence(decrypt(rows, columns, keyring, on_error))
+    return fence(decrypt(rows, columns, keyring.narrowed_to(rows), on_error))
 
 
 def mask_by_grant(
@@ -60,8 +68,8 @@ def mask_by_grant(
     """
     if keyring.fixed_scope is not None:
         raise ValueError("masking by grant needs rows that name their own scope")
-    scopes = granted_scopes(acls, reader).withColumn("granted", F.lit(True))
-    granted_keys = Keyring(scopes.join(keyring.keys, "secret_scope", "left"))
+    marked = keyring.beside(granted_scopes(acls, reader).withColumn("granted", F.lit(True)))
+    granted = replace(marked, keys=marked.keys.where("granted"))
     revealed = {name: opened(name) for name in columns}
-    masked = granted_keys.attach(rows).withColumns({**revealed, "granted": F.isnotnull("granted")})
+    masked = granted.attach(rows).withColumns({**revealed, "granted": F.isnotnull("granted")})
     return fence(masked.select(*rows.columns, "granted"))

@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 
 from sealframe.functions.values import from_plaintext
 from sealframe.keys.keyring import Keyring
-from sealframe.operators.protect import ColumnRule, OnError, as_rules, decrypt, encrypt, map_leaves
+from sealframe.protection.columns import ColumnRule, OnError, as_rules, decrypt, encrypt, map_leaves
 
 _POLICY = "sealframe.policy"
 

@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
+from sealframe.functions.cipher import FEWEST_DIGITS, NOT_BASE64
 from sealframe.keys.keyring import KEY, Keyring
 from sealframe.keys.vault import keks_in_force
 
@@ -27,9 +28,11 @@ def register_sql_functions(puts: DataFrame, vault: DataFrame, scope: str, prefix
 
     kek = f"(SELECT max(key) FROM {keks_view} WHERE key_name = kek_name)"
     key = f"(SELECT {KEY} FROM {key_view})"
-    decoded = "try_to_binary(regexp_replace(stored, '[^A-Za-z0-9+/=]+', ''), 'base64')"
+    cleaned = f"regexp_replace(stored, '{NOT_BASE64}', '')"
+    decoded = f"coalesce(try_to_binary(stored, 'base64'), try_to_binary({cleaned}, 'base64'))"
+    candidate = f"if(octet_length(stored) >= {FEWEST_DIGITS}, {decoded}, NULL)"
     sealed = f"aes_encrypt(clear_text, {key}.dek, 'GCM', 'NONE', {key}.iv, {key}.aad)"
-    opened = f"try_aes_decrypt({decoded}, {key}.dek, 'GCM', 'NONE', {key}.aad)"
+    opened = f"try_aes_decrypt({candidate}, {key}.dek, 'GCM', 'NONE', {key}.aad)"
     bodies = {
         "encrypt(clear_text STRING)": f"replace(base64({sealed}), chr(13) || chr(10))",
         "decrypt(stored STRING)": f"coalesce(string({opened}), stored)",

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from sealframe import defaults
 from sealframe.keys.keyring import Keyring, read_keyring, unwrap_scopes
 from sealframe.keys.secrets import SECRET_BYTES, current_secrets
-from sealframe.operators.amounts import with_opened_number
 from sealframe.operators.changes import deciding_changes, is_delete
-from sealframe.operators.joins import lookup
-from sealframe.operators.protect import encrypt
+from sealframe.operators.joins import lookup, prefilter
+from sealframe.protection.amounts import with_opened_number
+from sealframe.protection.columns import encrypt
 from sealframe.sources.inputs import read_stream, read_table
 from sealframe.sources.schemas import SCHEMAS
-from sealframe.sources.scratch import new_folder
+from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import MergedTable, Table
 from sealframe.streaming.runner import run_available, unseen
 
@@ -41,11 +41,14 @@ def stream_encrypt_ingest(
     def store(batch: DataFrame, batch_id: int) -> None:
         tenants = read_table(spark, data_dir, "employee_profiles", "employee_id", "secret_scope")
         changes = (
-            lookup(unseen(batch, landing, "change_id", "changed_at"), tenants, "employee_id")
+            lookup(batch, prefilter(tenants, batch, "employee_id"), "employee_id")
             .fillna({"secret_scope": default_scope})
             .withColumn("has_salary", F.isnotnull("salary"))
         )
-        landed = landing.append(_sealed(changes, read_keyring(spark, data_dir)), batch_id)
+        scopes = materialize(changes.select("secret_scope"))
+        keyring = read_keyring(spark, data_dir).narrowed_to(scopes).balanced_on(scopes)
+        new = unseen(changes, landing, "change_id", "changed_at")
+        landed = landing.append(_sealed(new, keyring), batch_id)
         failures = landed.where("has_salary AND stored_salary IS NULL")
         unsealed.append(failures.select("change_id", "secret_scope"), batch_id)
 
@@ -74,7 +77,8 @@ def stream_merge_changes(
     table = MergedTable(stored, deciding_changes)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(_sealed(batch, read_keyring(spark, data_dir, scope)), batch_id)
+        keyring = read_keyring(spark, data_dir, scope)
+        table.merge(_sealed(deciding_changes(batch), keyring), batch_id)
 
     run_available(read_stream(spark, data_dir, "employee_changes", files_per_batch), out_dir, store)
     state = ("first_name", "last_name", "manager_id", "manager_email", "stored_salary")

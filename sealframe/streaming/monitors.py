@@ -7,9 +7,9 @@ from sealframe import defaults
 from sealframe.functions.values import utc_day, utc_hour
 from sealframe.keys.keyring import read_keyring
 from sealframe.operators.changes import latest
-from sealframe.operators.governed import managed_by, mask, with_allowed
-from sealframe.operators.protect import decrypt
 from sealframe.plans.access_audits import ROW_READ_DECISIONS_SQL
+from sealframe.protection.columns import decrypt
+from sealframe.protection.governed import managed_by, mask, with_allowed
 from sealframe.sources.inputs import read_stream, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import MergedTable, Table
@@ -39,7 +39,7 @@ def stream_governed_read(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         visible = managed_by(batch, read_table(spark, data_dir, "employee_upn"), reader)
-        shown = mask(visible, ["salary"], read_keyring(spark, data_dir))
+        shown = mask(visible, ["salary"], read_keyring(spark, data_dir).balanced_on(batch))
         feed.append(shown.drop("secret_scope"), batch_id)
 
     archive = read_stream(spark, data_dir, "payroll_archive", files_per_batch)
@@ -71,7 +71,8 @@ def stream_decrypt_failures(
     table = MergedTable(Table(spark, f"{out_dir}/daily_checks", _DAILY_CHECKS), add_up)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        counts = decrypt(batch, ["salary"], read_keyring(spark, data_dir)).selectExpr(
+        keyring = read_keyring(spark, data_dir).narrowed_to(batch)
+        counts = decrypt(batch, ["salary"], keyring).selectExpr(
             "written_day",
             "secret_scope",
             "1L AS checked",
