@@ -41,8 +41,8 @@ def members_at_any_depth(principals: DataFrame, memberships: DataFrame) -> DataF
     named = principals.select("principal").distinct()
     groups = named.join(_groups(memberships, "principal"), "principal", "semi")
     starts = groups.selectExpr("principal AS origin", "principal AS node")
-    reached = reach(starts, clean_links(memberships, "group_name", "member_name"))
-    return reached.where("hops > 0").selectExpr("origin AS principal", "node AS member_name", "hops")
+    reached = reach(starts, clean_links(memberships, "group_name", "member_name")).where("hops > 0")
+    return reached.selectExpr("origin AS principal", "node AS member_name", "hops")
 
 
 def _groups(memberships: DataFrame, column: str) -> DataFrame:

@@ -13,8 +13,8 @@ from sealframe.functions.nonces import iv_key
 from sealframe.keys.secrets import SECRET_BYTES, UNWRAPPED, unwrap, unwrap_with_any
 from sealframe.keys.vault import enabled_keks, keks_in_force
 from sealframe.operators.joins import prefilter, shuffled_lookup
-from sealframe.operators.tuning import is_small, spread
-from sealframe.sources.inputs import read_key_tables
+from sealframe.operators.tuning import fits_broadcast, is_small, spread
+from sealframe.sources.inputs import Folders, read_key_tables
 
 # The column that holds a scope's secrets, a struct of the binary fields dek, iv and aad.
 KEY = "_key"
@@ -68,11 +68,13 @@ class Keyring:
 
     `keys` has one row per usable `secret_scope`, with its `KEY`. A row of data gets the key of its
     own `secret_scope`, unless the keyring has a `fixed_scope`, whose key then serves every row.
+    The last two fields only steer the join; see `balanced_on` and `narrowed_to`.
     """
 
     keys: DataFrame
     fixed_scope: str | None = None
     source: DataFrame | None = None
+    is_narrowed: bool = False
 
     @classmethod
     def unwrap(
@@ -89,14 +91,17 @@ class Keyring:
 
         The rows come back spread evenly over the cores, ready for the cipher.
         """
+        source = rows if self.source is None else self.source
         if self.fixed_scope is not None:
-            keyed = spread(rows, self.source).withColumn(KEY, self.fixed_key())
+            keyed = spread(rows, source).withColumn(KEY, self.fixed_key())
             return keyed.where(F.isnotnull(KEY)) if drop_keyless else keyed
         how = "inner" if drop_keyless else "left"
-        if is_small(self.keys):
-            return spread(rows, self.source).join(F.broadcast(self.keys), "secret_scope", how)
+        # Narrowed keys aren't measured, since in a view their number depends on who reads it.
+        fits = is_small(self.keys) if self.is_narrowed else fits_broadcast(self.keys, source)
+        if fits:
+            return spread(rows, source).join(F.broadcast(self.keys), "secret_scope", how)
         # The hint keeps Spark from going back to the input's partitions once it has shuffled.
-        return shuffled_lookup(rows, self.keys.hint("merge"), "secret_scope", how, self.source)
+        return shuffled_lookup(rows, self.keys.hint("merge"), "secret_scope", how, source)
 
     def fixed_key(self) -> Column:
         """Return the key of the fixed scope, or null if that isn't usable, as a subquery."""
@@ -109,7 +114,7 @@ class Keyring:
         """
         if self.fixed_scope is not None:
             return self
-        return replace(self, keys=prefilter(self.keys, rows, "secret_scope"))
+        return replace(self, keys=prefilter(self.keys, rows, "secret_scope"), is_narrowed=True)
 
     def balanced_on(self, source: DataFrame) -> "Keyring":
         """Have `attach` judge size and hot scopes by the table that costly rows derive from."""
@@ -137,7 +142,7 @@ class Keyring:
         return replace(self, keys=self.keys.withColumn(KEY, extended))
 
 
-def read_keyring(spark: SparkSession, data_dir: str, scope: str | None = None) -> Keyring:
+def read_keyring(spark: SparkSession, data_dir: Folders, scope: str | None = None) -> Keyring:
     """Build a keyring from the tables `scope_secrets` and `key_vault` of a data folder."""
     return Keyring.unwrap(*read_key_tables(spark, data_dir), scope)
 
@@ -148,5 +153,5 @@ def opened(column: str, key: str = KEY) -> Column:
 
 
 def standard_ciphertext(text: ColumnOrName) -> Column:
-    """Seal a text in the existing format: with the dek, the one iv and the aad of the attached key."""
+    """Seal a text in the existing format: with the attached key's dek, one iv and aad."""
     return seal(text, f"{KEY}.dek", F.col(f"{KEY}.aad"), F.col(f"{KEY}.iv"))

@@ -64,11 +64,11 @@ def repair(store: KeyStore) -> DataFrame:
         .drop(UNWRAPPED)
     )
     broken = checked.where("tried_version IS NOT NULL AND NOT opens")
-    rewrapped = wrap(unwrap_with_any(broken, vault), active).withColumn("outcome", F.lit("rewrapped"))
+    rewrapped = wrap(unwrap_with_any(broken, vault), active)
     restored = _last_sound_puts(broken.join(rewrapped, _SECRET, "anti"), puts, active)
-    restored = restored.withColumn("outcome", F.lit("restored"))
-    columns = [*puts.columns, "outcome"]
-    repairs = materialize(rewrapped.select(columns).union(restored.select(columns)))
+    rewrapped = rewrapped.selectExpr(*puts.columns, "'rewrapped' AS outcome")
+    restored = restored.selectExpr(*puts.columns, "'restored' AS outcome")
+    repairs = materialize(rewrapped.union(restored))
     store.put_secrets(repairs)
 
     repaired = repairs.selectExpr(*_SECRET, "outcome", "put_id AS source_put_id")
@@ -83,7 +83,7 @@ def repair(store: KeyStore) -> DataFrame:
 
 
 def _last_sound_puts(broken: DataFrame, puts: DataFrame, active: DataFrame) -> DataFrame:
-    """Return each broken secret's latest put that opens under the KEK which the secret names now."""
+    """Return each broken secret's latest put that opens under the KEK which it names now."""
     wanted = broken.selectExpr(*_SECRET, "kek_name", "put_time AS broken_since")
     history = lookup(puts.drop("kek_name", "kek_version"), wanted, _SECRET, "inner")
     sound = unwrap(history, active).where(F.isnotnull(UNWRAPPED)).drop(UNWRAPPED)

@@ -1,21 +1,24 @@
 """The stored key tables of one environment."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.keys.grants import granted_scopes
 from sealframe.keys.keyring import Keyring
-from sealframe.keys.secrets import as_puts
-from sealframe.keys.vault import METADATA_COLUMNS, new_keks, with_disabled
+from sealframe.keys.secrets import as_puts, fresh_secrets, wrap
+from sealframe.keys.vault import METADATA_COLUMNS, keks_in_force, new_keks, with_disabled
 from sealframe.operators.changes import next_id
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.schemas import SCHEMAS
-from sealframe.sources.scratch import new_folder
+from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
 
+# What it takes to unwrap a secret.
+KEY_TABLES = ("key_vault", "scope_secrets")
+
 
 class KeyStore:
     """The vault, the wrapped secrets and the grants, in a location apart from the data.
@@ -34,17 +37,20 @@ class KeyStore:
 
     @classmethod
     def copy_of(
-        cls, spark: SparkSession, data_dir: str, location: str | None, with_acls: bool = False
+        cls,
+        spark: SparkSession,
+        data_dir: Folders,
+        location: str | None,
+        tables: Sequence[str] = KEY_TABLES,
     ) -> "KeyStore":
-        """Open a store, by default a new one, and copy in the key tables that it lacks."""
+        """Open a store, by default a new one, and copy in those of the `tables` that it lacks."""
         store = cls(spark, location or new_folder(spark, "keys"))
 
         def copy(name: str) -> None:
             if not store._table(name).exists():
                 store._table(name).replace(read_table(spark, data_dir, name))
 
-        names = ["key_vault", "scope_secrets", *(["scope_acls"] if with_acls else [])]
-        side_by_side(spark, *(partial(copy, name) for name in names))
+        side_by_side(spark, *(partial(copy, name) for name in tables))
         return store
 
     def keyring(self, scope: str | None = None, any_enabled: bool = True) -> Keyring:
@@ -67,6 +73,11 @@ class KeyStore:
         """Create an empty vault, replacing any earlier one."""
         self.vault.replace(self.vault.empty())
 
+    def add_kek(self, name: str, replace: bool = False) -> DataFrame:
+        """Like `add_keks`, for one name."""
+        names = self.spark.range(1, numPartitions=1).select(F.lit(name).alias("key_name"))
+        return self.add_keks(names, replace)
+
     def add_keks(self, names: DataFrame, replace: bool = False) -> DataFrame:
         """Add a fresh enabled version for each `key_name`, and return the new rows as stored."""
         if replace:
@@ -86,10 +97,9 @@ class KeyStore:
         return self.secrets.append(as_puts(wrapped, self.secrets.read_or_empty()))
 
     def grant_read(self, scopes: DataFrame, principal: str, replace: bool = False) -> DataFrame:
-        """Grant READ on each `secret_scope` that the principal can't read yet."""
+        """Grant READ on each `secret_scope`, and return the new entries as stored."""
         history = self.acls.empty() if replace else self.acls.read_or_empty()
-        ungranted = scopes.join(granted_scopes(history, principal), "secret_scope", "anti")
-        entries = ungranted.select(
+        entries = scopes.select(
             next_id(history, "acl_id").alias("acl_id"),
             "secret_scope",
             F.lit(principal).alias("principal"),
@@ -99,5 +109,23 @@ class KeyStore:
         )
         return self.acls.replace(entries) if replace else self.acls.append(entries)
 
+    def provision(self, rows: DataFrame, kek_name: str, grantee: str) -> DataFrame:
+        """Give fresh secrets and a READ grant to each `secret_scope` of the rows that has none.
+
+        Return the new puts. There are none unless `kek_name` has an active KEK.
+        """
+        kek = keks_in_force(self.vault.read().where(F.col("key_name") == kek_name))
+        known = self.secrets.read_or_empty().select("secret_scope").distinct()
+        new_scopes = materialize(
+            rows.select("secret_scope")
+            .distinct()
+            .join(known, "secret_scope", "anti")
+            .withColumn("kek_name", kek.select("key_name").scalar())
+            .dropna()
+        )
+        # A scope stops being new once it has secrets. They come last, so a restart misses no grant.
+        self.grant_read(new_scopes, grantee)
+        return self.put_secrets(wrap(fresh_secrets(new_scopes), kek))
+
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.location}/{name}", SCHEMAS[name])

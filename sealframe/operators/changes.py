@@ -11,11 +11,11 @@ from sealframe.operators.joins import lookup
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep the row of each key that comes last by `order`.
 
-    This is an aggregate rather than a window, so a key with many rows is reduced before the shuffle.
+    This is an aggregate, not a window, so a key with many rows is reduced before the shuffle.
     """
     others = [name for name in rows.columns if name not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order))
-    return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*").select(rows.columns)
+    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*").select(rows.columns)
 
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:

@@ -29,8 +29,10 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], required: str) ->
     """Give each non-empty data line a `status` and, if that is 'loaded', its typed columns.
 
     `columns` maps names to 'string', 'int' or 'bigint'. The header must name each exactly once, in
-    any order and ASCII case. An empty field is null. Other statuses are 'bad_header', 'bad_quoting',
-    'bad_field_count' and 'bad_value', for an invalid number or a null in the `required` column.
+    any order and ASCII case. An empty field is null.
+
+    The other statuses are 'bad_header', 'bad_quoting', 'bad_field_count' and 'bad_value', which
+    stands for an invalid number or a null in the `required` column.
     """
     headers = _headers(lines).withColumn("names", F.transform("names", ascii_lower))
     wanted = F.lit(list(columns))

@@ -1,9 +1,9 @@
 """Following links, such as manager to employee or group to member, to any depth.
 
-Links are rows of `source` and `target`; they may repeat, hold nulls and form rings. Each pass of a
-loop takes several steps in one Spark job and writes its result to the shared folder, so plans stay
-short and a lost executor costs one pass at most. Only ids are written. The joins inside a pass are
-inner joins between two fresh shuffles, which is the shape in which adaptive execution splits hubs.
+Links are rows of `source` and `target`; they may repeat and form rings. Each pass of the search
+takes several steps in one query and writes its result to the shared folder, so plans stay short and
+a lost executor costs one pass at most. Only ids are written. The joins inside a pass are inner
+joins between two fresh shuffles, which is the shape in which adaptive execution splits hubs.
 """
 
 from functools import reduce
@@ -15,7 +15,7 @@ from sealframe.operators.joins import join, lookup
 from sealframe.session import side_by_side
 from sealframe.sources.scratch import materialize, materialize_and_measure
 
-_STEPS_PER_PASS = 4
+STEPS_PER_PASS = 4
 
 # A search that has taken this many steps of one length tries steps of twice that length.
 _STEPS_BEFORE_DOUBLING = 16
@@ -27,6 +27,11 @@ def clean_links(rows: DataFrame, source: str, target: str) -> DataFrame:
     return links.where("source IS NOT NULL AND target IS NOT NULL")
 
 
+def leading_onward(links: DataFrame) -> DataFrame:
+    """Keep the links whose target has links of its own."""
+    return lookup(links, links.selectExpr("source AS target").distinct(), "target", "semi")
+
+
 def reach(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Search breadth first from many origins at once.
 
@@ -34,10 +39,9 @@ def reach(starts: DataFrame, links: DataFrame) -> DataFrame:
     `origin` reaches, with the fewest `hops`. Nodes that lead nowhere, as most employees and users
     do, stay out of the loop and are added by one last join.
     """
-    onward = lookup(links, links.selectExpr("source AS target").distinct(), "target", "semi")
     steps, reached = side_by_side(
         links.sparkSession,
-        lambda: materialize(onward.where("source != target").distinct()),
+        lambda: materialize(leading_onward(links).where("source != target").distinct()),
         lambda: materialize(starts.selectExpr("origin", "node", "0 AS hops").distinct()),
     )
     # Everything up to `depth` hops is in `reached`, and `steps` spans exactly `stride` links.
@@ -48,53 +52,19 @@ def reach(starts: DataFrame, links: DataFrame) -> DataFrame:
         frontier = reached.where(F.col("hops") > depth - stride)
         unseen = _walk(frontier, steps, stride).join(reached, ["origin", "node"], "anti")
         found, farthest = materialize_and_measure(unseen, F.max("hops"))
-        reached, depth = reached.unionByName(found), depth + _STEPS_PER_PASS * stride
+        reached, depth = reached.unionByName(found), depth + STEPS_PER_PASS * stride
     beyond = join(reached, links.withColumnRenamed("source", "node"), "node")
     last_step = beyond.selectExpr("origin", "target AS node", "hops + 1 AS hops")
     return _nearest(reached.unionByName(last_step))
 
 
-def rings(links: DataFrame) -> DataFrame:
-    """Find the nodes that reach themselves, for links between bigint ids.
-
-    The result has `node`, `ring_id` and `ring_size`. A ring is a strongly connected component, named
-    by its smallest id. Every node learns the lowest label above it and below it. Where the two are
-    equal, the node lies in one ring with the label's owner. Other nodes can share a ring only if
-    they agree in both labels, so all other links are cut and the rest is searched again. No step
-    holds more than one row per link, however large a ring is.
-    """
-    members = links.where("source = target").selectExpr(
-        "source AS node", "xxhash64(source) AS label", "true AS loops"
-    )
-    open_links, remaining = _without_loose_ends(links.where("source != target"))
-    while remaining:
-        labels = _lowest_labels(open_links)
-        settled = labels.where("above = below")
-        members = members.union(settled.selectExpr("node", "above AS label", "false AS loops"))
-        unsettled = labels.where("above != below")
-        agreeing = lookup(
-            lookup(open_links, unsettled.withColumnRenamed("node", "source"), "source", "inner"),
-            unsettled.withColumnRenamed("node", "target"),
-            ["target", "above", "below"],
-            "semi",
-        )
-        open_links, remaining = _without_loose_ends(agreeing.select("source", "target"))
-
-    members = members.groupBy("node").agg(F.min("label").alias("label"), F.max("loops").alias("loops"))
-    found = members.groupBy("label").agg(
-        F.min("node").alias("ring_id"), F.count("*").alias("ring_size"), F.max("loops").alias("loops")
-    )
-    true_rings = found.where("ring_size > 1 OR loops")
-    return lookup(members, true_rings, "label", "inner").select("node", "ring_id", "ring_size")
-
-
 def _walk(frontier: DataFrame, steps: DataFrame, stride: int) -> DataFrame:
     """Return where the frontier gets to within one pass."""
     steps = steps.withColumnRenamed("source", "node")
+    moved = ("origin", "target AS node", f"hops + {stride} AS hops")
     visited = []
-    for _ in range(_STEPS_PER_PASS):
-        moved = frontier.join(steps, "node")
-        frontier = _nearest(moved.selectExpr("origin", "target AS node", f"hops + {stride} AS hops"))
+    for _ in range(STEPS_PER_PASS):
+        frontier = _nearest(frontier.join(steps, "node").selectExpr(*moved))
         visited.append(frontier)
     return _nearest(reduce(DataFrame.unionByName, visited))
 
@@ -112,49 +82,6 @@ def _doubling_is_cheap(steps: DataFrame) -> bool:
 
 
 def _doubled(steps: DataFrame) -> DataFrame:
-    first, second = steps.withColumnRenamed("target", "via"), steps.withColumnRenamed("source", "via")
+    first = steps.withColumnRenamed("target", "via")
+    second = steps.withColumnRenamed("source", "via")
     return join(first, second, "via").select("source", "target").distinct()
-
-
-def _without_loose_ends(links: DataFrame) -> tuple[DataFrame, int]:
-    """Drop links from a node that nothing leads to, or to one that leads nowhere; count the rest."""
-    entered = lookup(links, links.selectExpr("target AS source").distinct(), "source", "semi")
-    inner = lookup(entered, links.selectExpr("source AS target").distinct(), "target", "semi")
-    return materialize_and_measure(inner.select("source", "target").distinct(), F.count("*"))
-
-
-def _lowest_labels(links: DataFrame) -> DataFrame:
-    """Return each `node` with the lowest label `above` and `below` it, its own included.
-
-    A node's label is the 64-bit hash of its id, which is one-to-one and scatters the low labels.
-    """
-    carriers = materialize(
-        links.selectExpr(
-            """stack(6,
-                true, source, target,  true, source, source,  true, target, target,
-                false, target, source, false, source, source, false, target, target
-            ) AS (downward, node, receiver)"""
-        ).distinct()
-    )
-    labels = carriers.where("node = receiver").selectExpr("downward", "node", "xxhash64(node) AS label")
-    while True:
-        for _ in range(_STEPS_PER_PASS):
-            labels = (
-                labels.join(carriers, ["downward", "node"])
-                .groupBy("downward", "receiver")
-                .agg(
-                    F.expr("min(label) AS label"),
-                    F.expr("min(label) < min(if(node = receiver, label, NULL)) AS fell"),
-                )
-                .withColumnRenamed("receiver", "node")
-            )
-        labels, still_falling = materialize_and_measure(labels, F.bool_or("fell"))
-        if not still_falling:
-            return labels.groupBy("node").agg(
-                F.expr("min(if(downward, label, NULL)) AS above"),
-                F.expr("min(if(downward, NULL, label)) AS below"),
-            )
-        # Taking over the label of the label's owner lets labels cross long chains in few passes.
-        owners = labels.selectExpr("downward", "xxhash64(node) AS label", "label AS lower")
-        labels = lookup(labels, owners, ["downward", "label"], "inner")
-        labels = labels.selectExpr("downward", "node", "lower AS label")

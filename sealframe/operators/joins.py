@@ -40,8 +40,11 @@ def lookup(
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be hot, to a table that has one row per key, or just a few."""
-    if fits_broadcast(table, beside=rows if source is None else source):
+    source = rows if source is None else source
+    if fits_broadcast(table, beside=source):
         return rows.join(F.broadcast(table), _as_list(on), how)
+    if is_small(source):
+        return rows.join(table, _as_list(on), how)
     return shuffled_lookup(rows, table, on, how, source)
 
 
@@ -71,7 +74,8 @@ def join(
         return left.join(F.broadcast(right), keys, how)
     right = right.dropna(subset=keys)
     key_hash = _key_hash(left, right, keys)
-    left_slices, right_slices = _slice_count(source, key_hash), _slice_count(right, key_hash)
+    left_slices = None if is_small(source) else _slice_count(source, key_hash)
+    right_slices = _slice_count(right, key_hash)
     if how == "inner" or right_slices is None:
         return _salted_join(left, right, keys, how, left_slices, right_slices)
     # Each copy of a left row meets only some of its partners, so none can tell that it has none.
@@ -142,7 +146,7 @@ def _slice_count(rows: DataFrame, key_hash: Column) -> Column | None:
     keys as partitions can be hot. Only their hashes are collected. Each gets slices in proportion
     to its share, and fewer than it has rows, so the copies of its partners stay few.
     """
-    if rows.isStreaming or is_small(rows):
+    if rows.isStreaming:
         return None
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_hot = 2 * partitions

@@ -2,23 +2,24 @@
 
 With second managers and rings, adding up the children's sums would count people twice, and listing
 all pairs of a node and someone below it would be quadratic in a ring. So each ring is first merged
-into one *unit*. Units with one parent are then summed into that parent's team, and only the teams,
-and the few units with several parents, are carried up to their ancestors.
+into one *unit*. Units with one parent are then summed into that parent's *team*, and only these
+teams, and the few units with several parents, are carried up to their ancestors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.operators.graph import reach, rings
+from sealframe.operators.graph import reach
 from sealframe.operators.joins import lookup
+from sealframe.operators.rings import rings
 from sealframe.sources.scratch import materialize
 
 
 def sum_below(links: DataFrame, amounts: DataFrame) -> DataFrame:
     """Return each source `node` with the `people` whom it reaches, and their total `amount`.
 
-    `amounts` has rows of `node` and `amount`. Everyone counts once, and no node for itself. Only
-    the shape of the hierarchy is written to the shared folder, never an amount.
+    `amounts` has rows of `node` and `amount`, and is computed once. Everyone counts once, and no
+    node for itself. Only the hierarchy's shape is written to the shared folder, never an amount.
     """
     ring_of = materialize(rings(links).select("node", "ring_id"))
     between_units = _with_unit(_with_unit(links, "target", ring_of), "source", ring_of)
@@ -28,32 +29,40 @@ def sum_below(links: DataFrame, amounts: DataFrame) -> DataFrame:
         .distinct()
     )
     # A unit is carried up from its only parent, where it already counts, or else from itself.
-    departures = upward.groupBy(F.col("source").alias("node_unit")).agg(
+    teams = upward.groupBy(F.col("source").alias("node_unit")).agg(
         F.expr("if(count(*) = 1, min(target), min(source)) AS origin"),
         F.expr("if(count(*) = 1, 0, 1) AS counts_from"),
     )
-    ancestors = reach(departures.selectExpr("origin", "origin AS node"), upward)
+    ancestors = reach(teams.selectExpr("origin", "origin AS node"), upward)
 
-    nodes = (
-        links.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
-        .unionByName(amounts, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("is_source").alias("is_source"), F.expr("coalesce(sum(amount), 0) AS amount"))
-        .where("is_source IS NOT NULL")
-        .withColumn("people", F.lit(1))
-    )
-    nodes = _with_unit(nodes, "node", ring_of)
+    nodes = _with_unit(_own_amounts(links, amounts), "node", ring_of)
     units = _summed(nodes, "node_unit")
-    carried = _summed(units.join(departures, "node_unit"), "origin", "counts_from")
+    carried = _summed(units.join(teams, "node_unit"), "origin", "counts_from")
     arrived = ancestors.join(carried, "origin").where("hops >= counts_from")
     at_or_below = _summed(units.union(arrived.select("node", "people", "amount")), "node_unit")
 
     sources = nodes.where("is_source").selectExpr("node", "node_unit", "amount AS own_amount")
-    return lookup(sources, at_or_below, "node_unit", "inner").selectExpr(
+    # Only a large ring makes a unit hot, so the rings are sampled instead of the amounts.
+    ring_units = ring_of.withColumnRenamed("ring_id", "node_unit")
+    return lookup(sources, at_or_below, "node_unit", "inner", source=ring_units).selectExpr(
         "node", "people - 1 AS people", "amount - own_amount AS amount"
     )
 
 
+def _own_amounts(links: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Return each linked `node` with its own `amount`, and whether it `is_source` of a link."""
+    ends = links.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
+    # Later joins would add the null check to only some uses, which then couldn't share one shuffle.
+    return (
+        ends.unionByName(amounts, allowMissingColumns=True)
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.max("is_source").alias("is_source"), F.expr("coalesce(sum(amount), 0) AS amount"))
+        .where("is_source IS NOT NULL")
+        .withColumn("people", F.lit(1))
+    )
+
+
 def _with_unit(rows: DataFrame, column: str, ring_of: DataFrame) -> DataFrame:
     """Add `<column>_unit`: the id of the node's ring, or else the node itself."""
     joined = lookup(rows, ring_of.withColumnRenamed("node", column), column)

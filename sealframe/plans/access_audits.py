@@ -6,21 +6,49 @@ from pyspark.sql import functions as F
 from sealframe.keys.grants import NO_PERMISSION, live_grants, members_at_any_depth, only_users
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
+from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import LIVE_GRANTS_SQL
 from sealframe.protection.governed import with_allowed
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import materialize
 
 _GRANT = ["secret_scope", "principal"]
 
 
-def authorize_row_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def authorize_row_reads(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Decide, by the manager map as it stands, which logged requests for a row are allowed."""
     requests = _requests(spark, data_dir, "read_row", "employee_id")
     return with_allowed(requests, read_table(spark, data_dir, "employee_upn")).distinct()
 
 
-def acl_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_row_owners(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Show where the managers stored with the archive have fallen behind the manager map.
+
+    A row filter on the stored manager keeps showing `stale_records` to a principal who no longer
+    manages the employee, and hides `missed_records` from one who does. Principals with neither are
+    left out.
+    """
+    access = ["employee_id", "manager_email"]
+    archive = read_table(spark, data_dir, "payroll_archive")
+    shown = reusable(archive.groupBy(access).agg(F.count("*").alias("shown")))
+    per_employee = shown.groupBy("employee_id").agg(F.sum("shown").alias("due"))
+    accesses = read_table(spark, data_dir, "employee_upn", *access)
+    due = lookup(accesses, per_employee, "employee_id", "inner")
+    return (
+        shown.unionByName(due, allowMissingColumns=True)
+        .where("manager_email IS NOT NULL")
+        .groupBy(access)
+        .agg(F.expr("coalesce(max(shown), 0) AS shown"), F.expr("coalesce(max(due), 0) AS due"))
+        .where("shown != due")
+        .groupBy("manager_email")
+        .agg(
+            F.expr("sum(greatest(shown - due, 0)) AS stale_records"),
+            F.expr("sum(greatest(due - shown, 0)) AS missed_records"),
+        )
+    )
+
+
+def acl_change_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show what each change of access did, and how many principals then held the scope."""
     order = ["put_time", "acl_id"]
     kind = f"""CASE WHEN permission = previous_permission THEN 'unchanged'
@@ -39,7 +67,7 @@ def acl_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def grant_usage_review(spark: SparkSession, data_dir: str) -> DataFrame:
+def grant_usage_review(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how often each user's own live grant has been used since it was given, if at all."""
     memberships = read_table(spark, data_dir, "group_members")
     grants = live_grants(only_users(_entries(spark, data_dir), "principal", memberships))
@@ -57,7 +85,7 @@ def grant_usage_review(spark: SparkSession, data_dir: str) -> DataFrame:
     return grants.join(usage, _GRANT, "left").fillna({"secret_reads": 0})
 
 
-def effective_scope_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def effective_scope_readers(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Expand live grants through nested groups to every user who can read each scope's secrets.
 
     `hops` is 0 for a user's own grant, and else the fewest membership links to a granted group.
@@ -75,7 +103,7 @@ def effective_scope_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def secret_reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
+def secret_reads_without_grant(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the requests for secrets that no grant covered at that moment, even through groups.
 
     The `reason` is 'withdrawn' if one of the principal's identities had an entry by then, and else
@@ -107,11 +135,11 @@ def secret_reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncovered.selectExpr(*requests.columns, reason)
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return read_table(spark, data_dir, "scope_acls").drop("put_by")
 
 
-def _requests(spark: SparkSession, data_dir: str, action: str, *columns: str) -> DataFrame:
+def _requests(spark: SparkSession, data_dir: Folders, action: str, *columns: str) -> DataFrame:
     log = read_table(spark, data_dir, "access_log").where(F.col("action_name") == action)
     return log.select("log_id", "principal", *columns)
 
@@ -125,6 +153,24 @@ FROM access_log
 WHERE action_name = 'read_row'
 """
 
+STALE_ROW_OWNERS_SQL = """
+WITH shown AS (
+    SELECT record_id, manager_email FROM payroll_archive
+), due AS (
+    SELECT record_id, employee_upn.manager_email
+    FROM payroll_archive JOIN employee_upn USING (employee_id)
+), differences AS (
+    SELECT *, true AS stale FROM (FROM shown EXCEPT FROM due)
+    UNION ALL
+    SELECT *, false FROM (FROM due EXCEPT FROM shown)
+)
+SELECT manager_email, count(*) FILTER (stale) AS stale_records,
+       count(*) FILTER (NOT stale) AS missed_records
+FROM differences
+WHERE manager_email IS NOT NULL
+GROUP BY manager_email
+"""
+
 ACL_CHANGES_SQL = """
 WITH entries AS (
     SELECT *, lag(permission, 1, 'NONE') OVER (

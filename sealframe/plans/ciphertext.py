@@ -13,7 +13,7 @@ from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import evaluate_once, reusable
 from sealframe.protection.columns import Nonce, decrypt, encrypt
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -25,7 +25,7 @@ def protected_values(archive: DataFrame, *kept: str) -> DataFrame:
 
 
 def ciphertext_equality_search(
-    spark: SparkSession, data_dir: str, *, sought: str = "G4", column: str = "pay_grade"
+    spark: SparkSession, data_dir: Folders, *, sought: str = "G4", column: str = "pay_grade"
 ) -> DataFrame:
     """Find the records of all tenants in which a protected column holds the sought text."""
     probe = standard_ciphertext(F.lit(sought)).alias(column)
@@ -35,21 +35,24 @@ def ciphertext_equality_search(
     return lookup(archive, reusable(probes), ["secret_scope", column], "semi").select(*shown)
 
 
-def ciphertext_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count records and employees per tenant and pay grade, decrypting each ciphertext once."""
+def ciphertext_group_count(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Count records and employees per tenant and pay grade, revealing only the labels.
+
+    Records are counted on their ciphertext first, so a grade is decrypted once per employee.
+    """
     group = ["secret_scope", "pay_grade"]
     archive = read_table(spark, data_dir, "payroll_archive", *group, "employee_id")
-    ciphertexts = archive.select(group).dropna().distinct().withColumn("label", F.col("pay_grade"))
-    keyring = read_keyring(spark, data_dir).balanced_on(archive)
-    labels = evaluate_once(decrypt(ciphertexts, ["label"], keyring), "label").dropna()
+    counted = archive.dropna(subset=group).groupBy(archive.columns).count()
+    labelled = decrypt(counted, ["pay_grade"], read_keyring(spark, data_dir).balanced_on(archive))
     return (
-        lookup(archive, labels, group, "inner")
-        .groupBy("secret_scope", F.col("label").alias("pay_grade"))
-        .agg(F.count("*").alias("records"), F.count_distinct("employee_id").alias("employees"))
+        evaluate_once(labelled, "pay_grade")
+        .where("pay_grade IS NOT NULL")
+        .groupBy(group)
+        .agg(F.sum("count").alias("records"), F.count_distinct("employee_id").alias("employees"))
     )
 
 
-def ciphertext_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def ciphertext_account_join(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Match payments to the owners of their bank accounts, to spot pay sent to someone else's."""
     account = ["secret_scope", "bank_account"]
     profiles = read_table(spark, data_dir, "employee_profiles", "employee_id", *account).dropna()
@@ -65,7 +68,7 @@ def ciphertext_account_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shared_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_account_groups(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find, without keys, the bank accounts into which several employees of a tenant are paid."""
     return (
         read_table(spark, data_dir, "payroll_archive")
@@ -82,7 +85,7 @@ def shared_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ciphertext_to_binary(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store the archive with binary instead of base64 ciphertext, and report the bytes saved.
 

@@ -4,21 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe import defaults
-from sealframe.functions.cipher import is_well_formed, iv_of, unseal
+from sealframe.functions.cipher import is_well_formed, unseal
 from sealframe.keys.keyring import KEY, Keyring, opened, read_keyring
-from sealframe.keys.secrets import UNWRAPPED, unwrap_with_any
-from sealframe.operators.joins import join, lookup
-from sealframe.operators.tuning import evaluate_once, reusable
 from sealframe.plans.ciphertext import protected_values
 from sealframe.plans.encryption import BOUND_ACCOUNT
 from sealframe.protection.columns import decrypt
-from sealframe.sources.inputs import read_key_tables, read_table
-from sealframe.sources.scratch import materialize
+from sealframe.sources.inputs import Folders, read_table
 
 _CLASSES = ("missing", "decrypted", "not_sealed", "no_key", "failed")
 
 
-def protection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def protection_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count per tenant and column the values that decrypt, lie in clear, lack a key or are broken.
 
     Equal values are counted first, so that each different one is decrypted only once.
@@ -47,7 +43,7 @@ def protection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scope_isolation_check(
-    spark: SparkSession, data_dir: str, *, probing_scope: str = defaults.SCOPE
+    spark: SparkSession, data_dir: Folders, *, probing_scope: str = defaults.SCOPE
 ) -> DataFrame:
     """Count each tenant's salaries that open with its secrets, without its AAD, and with another's.
 
@@ -85,57 +81,3 @@ def check_bound_accounts(stored: DataFrame, keyring: Keyring) -> DataFrame:
     return decrypt(both, [BOUND_ACCOUNT], keyring).selectExpr(
         "employee_id", "sealed_account", "bank_account IS NOT NULL AS intact", "bank_account"
     )
-
-
-def recover_with_past_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover unreadable salaries with any dek and aad that their own scope ever had.
-
-    Past secrets are opened under disabled KEKs too, which stay disabled. Only the history of scopes
-    with an unreadable salary is unwrapped, and each different value is tried only once.
-    """
-    puts, vault = read_key_tables(spark, data_dir)
-    unreadable = _unreadable_salaries(spark, data_dir, Keyring.unwrap(puts, vault))
-    value = ["secret_scope", "salary"]
-
-    troubled = unreadable.select("secret_scope").distinct()
-    history = reusable(lookup(puts, troubled, "secret_scope", "semi"))
-    attempts = unreadable.select(value).distinct()
-    for secret in ("dek", "aad"):
-        known = unwrap_with_any(history.where(F.col("secret_key") == secret), vault)
-        known = known.select("secret_scope", F.col(UNWRAPPED).alias(secret)).dropna().distinct()
-        attempts = join(attempts, known, "secret_scope", source=unreadable)
-    texts = attempts.select(*value, unseal("salary", "dek", F.col("aad")).alias("text"))
-
-    return lookup(unreadable, evaluate_once(texts, "text").dropna().distinct(), value).selectExpr(
-        "record_id", "secret_scope", "text IS NOT NULL AS recovered", "text AS salary"
-    )
-
-
-def trace_misfiled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records that were encrypted with another tenant's secrets, and name that tenant.
-
-    A value in the existing format begins with its scope's iv. So candidates come from a join on the
-    iv rather than from trying every key, and scopes that share all their secrets are tried as one.
-    """
-    keyring = read_keyring(spark, data_dir)
-    unreadable = _unreadable_salaries(spark, data_dir, keyring)
-    owners = keyring.keys.groupBy(KEY).agg(
-        F.min("secret_scope").alias("first_scope"), F.count("*").alias("scopes")
-    )
-    candidates = join(
-        unreadable.withColumn("iv", iv_of(F.unbase64("salary"))),
-        owners.withColumn("iv", F.col(f"{KEY}.iv")),
-        "iv",
-    )
-    return (
-        candidates.where(F.isnotnull(opened("salary")))
-        .groupBy("record_id", "secret_scope")
-        .agg(F.min("first_scope").alias("true_scope"), F.sum("scopes").alias("fitting_scopes"))
-    )
-
-
-def _unreadable_salaries(spark: SparkSession, data_dir: str, keyring: Keyring) -> DataFrame:
-    """Return the records whose salary looks sealed but doesn't decrypt in their own scope."""
-    archive = read_table(spark, data_dir, "payroll_archive", "record_id", "secret_scope", "salary")
-    is_unreadable = F.when(F.isnull(opened("salary")), is_well_formed("salary"))
-    return materialize(keyring.attach(archive).where(is_unreadable).select(archive.columns))

@@ -8,7 +8,7 @@ from sealframe.keys.keyring import KEY, opened, read_keyring
 from sealframe.operators.joins import lookup
 from sealframe.operators.tuning import evaluate_once
 from sealframe.protection.columns import OnError, decrypt
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -16,7 +16,7 @@ from sealframe.sources.tables import Table
 _PAY_RUN = ["secret_scope", "pay_date"]
 
 
-def decrypt_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
+def decrypt_passthrough(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Decrypt all protected columns, and return any value that doesn't decrypt as it is stored."""
     columns = ("record_id", "secret_scope", *PROTECTED_COLUMNS)
     archive = read_table(spark, data_dir, "payroll_archive", *columns)
@@ -25,7 +25,7 @@ def decrypt_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decrypt_typed_quarantine(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Decrypt salaries to numbers, giving null and a `status` instead of ciphertext on failure.
 
@@ -53,7 +53,7 @@ def decrypt_typed_quarantine(
 
 
 def strict_decrypt_export(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Export pay runs for payment, all or nothing, and return the verdict on each run.
 

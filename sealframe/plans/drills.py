@@ -22,7 +22,7 @@ from sealframe.plans.payroll import payroll_table_job
 from sealframe.protection.amounts import with_amount, with_opened_number
 from sealframe.protection.columns import OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, owned_by
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -42,7 +42,7 @@ def stop_after(last_step: str) -> Callable[[str], None]:
 
 
 def payroll_job_restart(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Stop a rerun of the table job at its worst moment, start it again, and return all its rows.
 
@@ -63,7 +63,7 @@ def payroll_job_restart(
 
 def rotation_data_unchanged(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     kek_name: str = defaults.KEK_NAME,
     rotations: int = 2,
@@ -94,7 +94,7 @@ def rotation_data_unchanged(
 
 def rotation_under_live_reads(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     kek_name: str = defaults.KEK_NAME,
     out_dir: str | None = None,
@@ -156,7 +156,11 @@ def rotation_under_live_reads(
 
 
 def guarded_predicate_read(
-    spark: SparkSession, data_dir: str, *, reader: str | None = defaults.READER, above: int = 5000
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    reader: str | None = defaults.READER,
+    above: int = 5000,
 ) -> DataFrame:
     """Filter a manager's view on decrypted pay, together with a probe that fishes for hidden pay.
 

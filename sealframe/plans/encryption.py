@@ -14,7 +14,7 @@ from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, en
 from sealframe.protection.policy import protect, restore
 from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import read_key_tables, read_table
+from sealframe.sources.inputs import Folders, read_key_tables, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS, SCHEMAS
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
@@ -34,7 +34,11 @@ BOUND_ACCOUNT = ColumnRule("bank_account", bound_to="employee_id")
 
 
 def encrypt_salaries(
-    spark: SparkSession, data_dir: str, *, scope: str = defaults.SCOPE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    scope: str = defaults.SCOPE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Store all employees with their salary encrypted under one scope, in the existing format."""
     out_dir = out_dir or new_folder(spark, "salaries")
@@ -44,7 +48,7 @@ def encrypt_salaries(
 
 
 def encrypt_per_scope(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store the payroll of all tenants, with managers, and each salary under its own tenant's key.
 
@@ -77,7 +81,7 @@ def encrypt_per_scope(
 
 
 def encrypt_notes_random_iv(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store HR notes sealed with a fresh IV each, and return them as stored and as read back."""
     out_dir = out_dir or new_folder(spark, "notes")
@@ -90,7 +94,7 @@ def encrypt_notes_random_iv(
 
 
 def encrypt_searchable(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store national ids sealed so that equal ones still match within a tenant.
 
@@ -108,7 +112,7 @@ def encrypt_searchable(
 
 
 def encrypt_bound_accounts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store bank accounts sealed so that each opens only in its own employee's row and column."""
     out_dir = out_dir or new_folder(spark, "bound-accounts")
@@ -119,7 +123,7 @@ def encrypt_bound_accounts(
 
 def multi_column_policy(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     policy: Sequence[str] = PROFILE_POLICY,
     out_dir: str | None = None,
@@ -146,7 +150,7 @@ def multi_column_policy(
 
 
 def encrypt_nested_fields(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Store street, postcode and phones sealed in place, inside their struct and list.
 
@@ -176,7 +180,7 @@ def encrypt_nested_fields(
 
 
 def sql_crypto_functions(
-    spark: SparkSession, data_dir: str, *, scope: str = defaults.SCOPE
+    spark: SparkSession, data_dir: Folders, *, scope: str = defaults.SCOPE
 ) -> DataFrame:
     """Offer `encrypt`, `decrypt` and `unwrap_key` to SQL, and apply them to employees' names."""
     register_sql_functions(*read_key_tables(spark, data_dir), scope)
@@ -193,7 +197,7 @@ def sql_crypto_functions(
 
 
 def encrypt_legacy_plaintext(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Encrypt the values that still lie in clear in a half-protected archive, and none twice.
 
@@ -225,5 +229,5 @@ def encrypt_legacy_plaintext(
     )
 
 
-def _profiles(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _profiles(spark: SparkSession, data_dir: Folders, *columns: str) -> DataFrame:
     return read_table(spark, data_dir, "employee_profiles", "employee_id", "secret_scope", *columns)

@@ -1,19 +1,19 @@
 """What the stored ciphertext gives away to someone who holds no key."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sealframe.functions.cipher import is_well_formed, iv_of
 from sealframe.operators.joins import lookup
 from sealframe.operators.tuning import reusable
 from sealframe.plans.ciphertext import STORED_VALUES_SQL, protected_values
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 
 # 2^13 registers give a standard error of about 1.2%. Small sets are counted almost exactly.
 _SKETCH_BITS = 13
 
 
-def nonce_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def nonce_reuse_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the tenants whose ciphertext uses one IV for different values, which breaks GCM.
 
     Mere repeats of one value are no reuse. `exposed_values` counts the values with a reused IV.
@@ -33,7 +33,7 @@ def nonce_reuse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def equal_ciphertext_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def equal_ciphertext_exposure(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count the hidden salaries that each manager could learn by matching raw ciphertext.
 
     For each value that a manager sees, these are all its records less their own. So no record is
@@ -41,8 +41,7 @@ def equal_ciphertext_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     value = ["secret_scope", "salary"]
     holdings = reusable(
-        read_table(spark, data_dir, "payroll_archive")
-        .where(F.isnotnull("secret_scope") & is_well_formed("salary"))
+        _sealed_salaries(spark, data_dir)
         .groupBy(*value, "manager_email")
         .agg(F.count("*").alias("own"))
     )
@@ -58,7 +57,41 @@ def equal_ciphertext_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_ciphertext_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def keystream_exposure(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Count the hidden salaries that each manager could work out because their IV is reused.
+
+    Values under one key and IV are masked by the same bytes. Whoever knows one of them, both sealed
+    and in clear, can therefore read all the others that are no longer, without any key.
+    """
+    stream, sealed = ["secret_scope", "iv"], F.unbase64("salary")
+    holdings = reusable(
+        _sealed_salaries(spark, data_dir)
+        .withColumns({"iv": iv_of(sealed), "length": F.octet_length(sealed)})
+        .groupBy(*stream, "length", "manager_email")
+        .agg(F.count("*").alias("own"))
+    )
+    # An IV has one row per length here, however many values it has.
+    up_to_this_length = Window.partitionBy(stream).orderBy("length")
+    readable = holdings.groupBy(*stream, "length").agg(
+        F.sum(F.sum("own")).over(up_to_this_length).alias("total")
+    )
+    known = (
+        holdings.where("manager_email IS NOT NULL")
+        .groupBy(*stream, "manager_email")
+        .agg(F.sum("own").alias("own"), F.max("length").alias("length"))
+    )
+    return (
+        lookup(known, readable, [*stream, "length"], "inner", source=holdings)
+        .groupBy("manager_email")
+        .agg(
+            F.sum("own").alias("own_records"),
+            F.count("*").alias("known_ivs"),
+            F.expr("sum(total - own) AS exposed_records"),
+        )
+    )
+
+
+def approx_ciphertext_cardinality(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate how many different ciphertexts each tenant's columns hold; few invite guessing."""
     sketch = F.hll_sketch_agg("value", _SKETCH_BITS)
     return (
@@ -72,7 +105,7 @@ def approx_ciphertext_cardinality(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def frequent_ciphertexts(
-    spark: SparkSession, data_dir: str, *, min_share: float = 0.005
+    spark: SparkSession, data_dir: Folders, *, min_share: float = 0.005
 ) -> DataFrame:
     """Find the pay-grade ciphertexts that make up at least `min_share` of all sealed ones.
 
@@ -87,7 +120,12 @@ def frequent_ciphertexts(
     return counts.where(F.col("count_estimate") / total >= min_share)
 
 
-def _sealed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sealed_salaries(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    archive = read_table(spark, data_dir, "payroll_archive")
+    return archive.where(F.isnotnull("secret_scope") & is_well_formed("salary"))
+
+
+def _sealed_values(spark: SparkSession, data_dir: Folders) -> DataFrame:
     archive = read_table(spark, data_dir, "payroll_archive").where("secret_scope IS NOT NULL")
     return protected_values(archive, "secret_scope").where(is_well_formed("value"))
 
@@ -122,6 +160,26 @@ FROM known
 GROUP BY manager_email
 """
 
+KEYSTREAM_EXPOSURE_SQL = f"""{STORED_VALUES_SQL}, taken AS (
+    SELECT manager_email, secret_scope, left(line, 16) AS iv, octet_length(bytes) AS length
+    FROM sealed_values
+    WHERE column_name = 'salary' AND secret_scope IS NOT NULL
+), known AS (
+    SELECT manager_email, secret_scope, iv, max(length) AS longest, count(*) AS own
+    FROM taken
+    WHERE manager_email IS NOT NULL
+    GROUP BY ALL
+)
+SELECT manager_email, sum(own)::BIGINT AS own_records, count(*) AS known_ivs,
+       sum((SELECT count(*) FROM taken
+            WHERE taken.secret_scope = known.secret_scope AND taken.iv = known.iv
+              AND taken.length <= known.longest
+              AND taken.manager_email IS DISTINCT FROM known.manager_email))::BIGINT
+           AS exposed_records
+FROM known
+GROUP BY manager_email
+"""
+
 FREQUENT_CIPHERTEXTS_SQL = f"""{STORED_VALUES_SQL}
 SELECT value AS pay_grade, count(*) AS count_estimate
 FROM sealed_values

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import read_keyring
-from sealframe.operators.graph import clean_links, reach, rings
+from sealframe.operators.graph import clean_links, reach
 from sealframe.operators.joins import lookup
+from sealframe.operators.rings import rings
 from sealframe.operators.rollup import sum_below
 from sealframe.protection.amounts import with_amount
 from sealframe.protection.governed import owned_by
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
 
@@ -31,7 +32,7 @@ _ISSUES = {
 
 
 def manager_map_validation(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """List per employee the faults that would hide, double or over-expose their salary.
 
@@ -72,13 +73,13 @@ def manager_map_validation(
     return checked.where("applies").drop("applies")
 
 
-def management_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+def management_cycles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find rings in the manager map, through which employees see their own or a superior's pay."""
     return rings(_management_links(spark, data_dir)).withColumnRenamed("node", "employee_id")
 
 
 def hierarchy_scope_read(
-    spark: SparkSession, data_dir: str, *, reader: str | None = defaults.READER
+    spark: SparkSession, data_dir: Folders, *, reader: str | None = defaults.READER
 ) -> DataFrame:
     """Show a manager the total pay of everyone in their whole reporting line, by depth.
 
@@ -99,7 +100,7 @@ def hierarchy_scope_read(
     return line.join(pay, "employee_id", "left").fillna({"records": 0})
 
 
-def hierarchy_salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def hierarchy_salary_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Roll pay up the management chain: headcount and cost below every manager, at any depth."""
     links = _management_links(spark, data_dir)
     amounts = with_amount(_salaries(spark, data_dir), read_keyring(spark, data_dir))
@@ -112,11 +113,11 @@ def hierarchy_salary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _management_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _management_links(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return clean_links(read_table(spark, data_dir, "employee_upn"), "manager_id", "employee_id")
 
 
-def _salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _salaries(spark: SparkSession, data_dir: Folders) -> DataFrame:
     archive = read_table(spark, data_dir, "payroll_archive").where("employee_id IS NOT NULL")
     return archive.select("employee_id", "secret_scope", "salary")
 

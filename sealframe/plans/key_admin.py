@@ -7,16 +7,18 @@ from sealframe import defaults
 from sealframe.functions.cipher import fingerprint
 from sealframe.keys.grants import NO_PERMISSION, current_entries, live_grants
 from sealframe.keys.keyring import KEY, Keyring, opened, unwrap_scopes
-from sealframe.keys.secrets import current_secrets, fresh_secrets, wrap
-from sealframe.keys.store import KeyStore
+from sealframe.keys.secrets import current_secrets
+from sealframe.keys.store import KEY_TABLES, KeyStore
 from sealframe.keys.vault import keks_in_force
 from sealframe.operators.joins import lookup
-from sealframe.sources.inputs import read_key_tables, read_table
+from sealframe.sources.inputs import Folders, find_table, read_key_tables, read_table
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import MergedTable, Table
 
 
-def key_vault_setup(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def key_vault_setup(
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+) -> DataFrame:
     """Create a new environment's vault with a first KEK for every key name in use.
 
     An earlier vault in `out_dir` is replaced. The result is the stored metadata, without keys.
@@ -27,7 +29,7 @@ def key_vault_setup(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     return store.metadata()
 
 
-def active_keks(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_keks(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show the metadata of the KEK in force for every key name, or nulls if none is enabled."""
     vault = read_table(spark, data_dir, "key_vault").drop("key")
     names = vault.select("key_name").distinct()
@@ -36,7 +38,7 @@ def active_keks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unwrap_scope_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def unwrap_scope_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Unwrap the secrets of all scopes and say which are usable, showing only a fingerprint."""
     scopes = unwrap_scopes(*read_key_tables(spark, data_dir))
     secrets = F.concat(f"{KEY}.dek", f"{KEY}.iv", f"{KEY}.aad")
@@ -45,7 +47,7 @@ def unwrap_scope_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provision_scope_keys(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     kek_name: str = defaults.KEK_NAME,
     grantee: str = defaults.GRANTEE,
@@ -55,25 +57,16 @@ def provision_scope_keys(
 
     The result is the secrets added. Nothing is added unless `kek_name` has an active KEK.
     """
-    store = KeyStore.copy_of(spark, data_dir, out_dir)
+    earlier_grants = ["scope_acls"] if find_table(spark, data_dir, "scope_acls") else []
+    store = KeyStore.copy_of(spark, data_dir, out_dir, [*KEY_TABLES, *earlier_grants])
     profiles = read_table(spark, data_dir, "employee_profiles", "secret_scope")
     archive = read_table(spark, data_dir, "payroll_archive", "secret_scope")
-    kek = keks_in_force(store.vault.read().where(F.col("key_name") == kek_name))
-    new_scopes = materialize(
-        profiles.union(archive)
-        .distinct()
-        .join(store.secrets.read().select("secret_scope").distinct(), "secret_scope", "anti")
-        .withColumn("kek_name", kek.select("key_name").scalar())
-        .dropna()
-    )
-    # A scope stops being new once it has secrets. They come last, so a restart misses no grant.
-    store.grant_read(new_scopes, grantee)
-    added = store.put_secrets(wrap(fresh_secrets(new_scopes), kek))
+    added = store.provision(profiles.union(archive), kek_name, grantee)
     return added.select("secret_scope", "secret_key", "kek_name", "kek_version", "string_value")
 
 
 def upsert_scope_secrets(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 2, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, deliveries: int = 2, out_dir: str | None = None
 ) -> DataFrame:
     """Merge puts into a stored table of secrets in which the last write wins, and return it.
 
@@ -92,7 +85,7 @@ def upsert_scope_secrets(
 
 
 def upsert_scope_grants(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Apply all grants and withdrawals, and store who may read each scope's secrets now."""
     out_dir = out_dir or new_folder(spark, "grants")
@@ -102,7 +95,7 @@ def upsert_scope_grants(
 
 
 def crypto_shred_scopes(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Make offboarded tenants' records unreadable by dropping their secrets; no data is rewritten.
 

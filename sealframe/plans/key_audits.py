@@ -3,23 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealframe.functions.cipher import fingerprint
-from sealframe.keys.keyring import read_keyring
+from sealframe.functions.cipher import BASE64_DIGITS, fingerprint
+from sealframe.keys.keyring import Keyring, read_keyring
 from sealframe.keys.secrets import UNWRAPPED, current_secrets, unwrap_with_any
 from sealframe.keys.vault import keks_in_force
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import ACTIVE_KEKS_SQL, CURRENT_SECRETS_SQL
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import read_key_tables, read_table
+from sealframe.sources.inputs import Folders, read_key_tables, read_table
 from sealframe.sources.scratch import materialize, materialize_and_measure, new_folder
 from sealframe.sources.tables import Table
 
-_KEY_CHARACTER = "[A-Za-z0-9+/]"
-_OTHER_CHARACTER = "[^A-Za-z0-9+/]"
+_KEY_CHARACTER = f"[{BASE64_DIGITS}]"
+_OTHER_CHARACTER = f"[^{BASE64_DIGITS}]"
 
 
-def key_vault_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_vault_health(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Validate the vault against the current secrets, without unwrapping any.
 
     Per key name this shows missing or doubled enabled rows, repeated versions, keys that occur in
@@ -51,7 +51,7 @@ def key_vault_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(dependents, "key_name", "full").fillna(0).fillna(False)
 
 
-def shared_dek_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_dek_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the tenants that share one data key, which their differing wrapped texts hide."""
     deks = reusable(read_keyring(spark, data_dir).dek_fingerprints())
     groups = deks.groupBy("fingerprint").agg(
@@ -60,7 +60,27 @@ def shared_dek_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(deks, groups.where("group_size > 1"), "fingerprint", "inner").drop("fingerprint")
 
 
-def kek_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_key_ages(spark: SparkSession, data_dir: Folders, *, max_age_days: int = 730) -> DataFrame:
+    """Show since when each usable scope has had its data key, and whether that is `overdue`.
+
+    The time of the current put says little, because rotating a KEK puts the same data key again.
+    So the whole history is unwrapped, and the first of the `puts` with that very key counts.
+    """
+    puts, vault = read_key_tables(spark, data_dir)
+    dek = ["secret_scope", "fingerprint"]
+    history = (
+        unwrap_with_any(puts.where("secret_key = 'dek'"), vault)
+        .withColumn("fingerprint", fingerprint(UNWRAPPED))
+        .groupBy(dek)
+        .agg(F.min("put_time").alias("in_use_since"), F.count("*").alias("puts"))
+    )
+    current = Keyring.unwrap(puts, vault).dek_fingerprints()
+    deadline = F.current_timestamp() - F.make_dt_interval(hours=F.lit(24 * max_age_days))
+    overdue = F.col("in_use_since") < deadline
+    return current.join(history, dek).drop("fingerprint").withColumn("overdue", overdue)
+
+
+def kek_impact_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Size the damage if a KEK version leaks: the tenants, records and employees behind it.
 
     Rotating a KEK leaves data keys as they are, so every scope that it ever wrapped counts.
@@ -81,7 +101,9 @@ def kek_impact_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scopes.join(now, kek, "left").join(exposed, kek, "left").fillna(0)
 
 
-def key_leak_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def key_leak_scan(
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+) -> DataFrame:
     """Find KEKs and data keys, current or past, that were pasted into logged SQL statements.
 
     The result is the statements with a hit, redacted. `access_log` is a redacted copy of the whole
@@ -118,7 +140,7 @@ def key_leak_scan(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
     )
 
 
-def _key_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _key_owners(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Return the `fingerprint` and `length` of every known key, with its `vault_id` or scope."""
     puts, vault = read_key_tables(spark, data_dir)
     keks = vault.selectExpr("id AS vault_id", f"binary(key) AS {UNWRAPPED}")

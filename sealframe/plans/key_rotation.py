@@ -14,7 +14,7 @@ from sealframe.keys.secrets import as_puts, current_secrets, fresh_secrets, unwr
 from sealframe.keys.store import KeyStore
 from sealframe.keys.vault import METADATA_COLUMNS, enabled_keks, keks_in_force
 from sealframe.operators.joins import lookup
-from sealframe.sources.inputs import read_key_tables, read_table
+from sealframe.sources.inputs import Folders, as_folders, read_key_tables, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS, SCHEMAS
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 
 def kek_rotation_job(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Rotate every KEK: add a version, re-wrap its secrets, and disable the older versions.
 
@@ -43,7 +43,7 @@ def kek_rotation_job(
 
 
 def kek_rotation_resume(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Finish or undo rotations that stopped midway, and return what became of each secret."""
     return repair(KeyStore.copy_of(spark, data_dir, out_dir))
@@ -51,7 +51,7 @@ def kek_rotation_resume(
 
 def rewrap_scope_secrets(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     kek_name: str = defaults.KEK_NAME,
     out_dir: str | None = None,
@@ -76,17 +76,18 @@ def rewrap_scope_secrets(
 
 
 def disable_superseded_keks(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Disable the KEK versions that a rotation left enabled, once no current secret needs them.
 
     The result is the vault's metadata afterwards, with whether each row `changed` now.
     """
-    store = KeyStore.copy_of(spark, data_dir, out_dir)
+    store = KeyStore.copy_of(spark, data_dir, out_dir, ["key_vault"])
     vault = store.vault.read()
+    puts = read_table(spark, [store.location, *as_folders(data_dir)], "scope_secrets")
     left_over = enabled_keks(vault).join(keks_in_force(vault).select("id"), "id", "anti")
     candidates = left_over.selectExpr("key_name AS kek_name", "id", "key")
-    tried = lookup(current_secrets(store.secrets.read()), candidates, "kek_name", "inner")
+    tried = lookup(current_secrets(puts), candidates, "kek_name", "inner")
     needed = tried.where(unseal("string_value", "key").isNotNull()).select("id").distinct()
     store.disable_keks(left_over.join(needed, "id", "anti"))
 
@@ -101,7 +102,7 @@ def disable_superseded_keks(
 
 def dek_rotation_reencrypt(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     out_dir: str | None = None,
     on_step: Callable[[str], None] = log.info,

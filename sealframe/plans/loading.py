@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sealframe.operators.csv_lines import infer_columns, parse_lines
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -19,7 +19,7 @@ _MANAGER_COLUMNS = {"manager_id": "bigint", "employee_id": "bigint", "manager_em
 
 
 def load_employee_csv(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered employee files into a typed table, and return its rows.
 
@@ -42,7 +42,7 @@ def load_employee_csv(
 
 
 def load_manager_csv(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Load the delivered manager-map files into a typed table, and return each line's status.
 
@@ -66,11 +66,11 @@ def load_manager_csv(
     )
 
 
-def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_inference(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Infer each delivered file's columns and types from all its lines, to show drift early."""
     return infer_columns(read_table(spark, data_dir, "staged_lines"))
 
 
-def _delivered_for(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _delivered_for(spark: SparkSession, data_dir: Folders, table: str) -> DataFrame:
     lines = read_table(spark, data_dir, "staged_lines")
     return lines.where(F.col("file_name").startswith(f"{table}/"))

@@ -9,7 +9,7 @@ from sealframe.operators.changes import apply_changes, deciding_changes, is_dele
 from sealframe.operators.joins import lookup
 from sealframe.protection.amounts import with_opened_number
 from sealframe.protection.columns import encrypt
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -17,7 +17,11 @@ _CHANGE = ("employee_id", "change_id", "change_type", "changed_at")
 
 
 def merge_employee_changes(
-    spark: SparkSession, data_dir: str, *, scope: str = defaults.SCOPE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    scope: str = defaults.SCOPE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Merge the change feed into the encrypted payroll table, and return that, also decrypted.
 
@@ -43,7 +47,7 @@ def merge_employee_changes(
 
 
 def manager_access_changes(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Merge reassignments into the manager map, and list who gains or loses sight of whom."""
     out_dir = out_dir or new_folder(spark, "manager-map")

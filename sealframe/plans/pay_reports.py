@@ -9,7 +9,7 @@ from sealframe.operators.changes import latest
 from sealframe.protection.amounts import with_amount, with_opened_number
 from sealframe.protection.columns import encrypt
 from sealframe.protection.governed import owned_by
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -17,7 +17,7 @@ from sealframe.sources.tables import Table
 _QUANTILE_ACCURACY = 1000
 
 
-def team_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_salary_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give every manager yearly pay statistics over exactly the records that they may see."""
     records = _salaries(spark, data_dir, "manager_email").where("manager_email IS NOT NULL")
     return (
@@ -35,7 +35,7 @@ def team_salary_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_pay_per_employee(
-    spark: SparkSession, data_dir: str, *, reader: str | None = defaults.READER
+    spark: SparkSession, data_dir: Folders, *, reader: str | None = defaults.READER
 ) -> DataFrame:
     """Show a manager each employee's latest pay and its change from the pay before.
 
@@ -56,7 +56,7 @@ def latest_pay_per_employee(
 
 
 def monthly_totals_encrypted(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Sum pay per tenant and pay date, store the totals encrypted again, and read them back."""
     out_dir = out_dir or new_folder(spark, "monthly-totals")
@@ -72,7 +72,7 @@ def monthly_totals_encrypted(
     return with_opened_number(stored, "sealed_total", "total_paid", "bigint", keyring)
 
 
-def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_salary_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the median, the 90th and the 99th percentile of pay per date, across all tenants."""
     quantiles = F.percentile_approx("amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
@@ -84,6 +84,6 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _salaries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _salaries(spark: SparkSession, data_dir: Folders, *columns: str) -> DataFrame:
     needed = ("secret_scope", "pay_date", "salary")
     return read_table(spark, data_dir, "payroll_archive", *needed, *columns)

@@ -17,9 +17,8 @@ from sealframe.protection.catalog import PolicyCatalog, TablePolicy
 from sealframe.protection.columns import encrypt
 from sealframe.protection.governed import mask, with_own_mappings
 from sealframe.session import side_by_side
-from sealframe.sources import files
 from sealframe.sources.csv_files import infer_csv, read_csv, write_csv
-from sealframe.sources.inputs import read_table, table_path
+from sealframe.sources.inputs import Folders, find_file, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -30,7 +29,7 @@ _PAYROLL = ("employee_id", "first_name", "last_name", "manager_id", "manager_ema
 
 def payroll_table_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     scope: str = defaults.SCOPE,
     kek_name: str = defaults.KEK_NAME,
@@ -68,7 +67,7 @@ def payroll_table_job(
 
 def payroll_view_job(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     scope: str = defaults.SCOPE,
     kek_name: str = defaults.KEK_NAME,
@@ -115,7 +114,7 @@ class _Site:
         return Table(self.spark, f"{self.data_location}/{name}")
 
     def prepare(
-        self, data_dir: str, scope: str, kek_name: str, grantee: str
+        self, data_dir: Folders, scope: str, kek_name: str, grantee: str
     ) -> tuple[DataFrame, DataFrame]:
         """Load employees and manager map, and only then replace the keys that older data needs."""
         self._refuse_foreign_scopes(scope)
@@ -129,7 +128,7 @@ class _Site:
         )
         side_by_side(
             self.spark,
-            lambda: self._replace_keys(scopes),
+            lambda: self._replace_keys(scopes, kek_name),
             lambda: self.keys.grant_read(scopes, grantee, replace=True),
         )
         return employees, manager_map
@@ -138,15 +137,15 @@ class _Site:
         for kek in self.keys.metadata().collect():
             log.info("vault row: %s", kek.asDict())
 
-    def _load(self, data_dir: str, name: str) -> DataFrame:
-        """Load a delivered `<name>.csv`, or stage the Parquet table as CSV files and load those."""
-        if files.exists(self.spark, table_path(data_dir, name)):
+    def _load(self, data_dir: Folders, name: str) -> DataFrame:
+        """Load a delivered `<name>.csv`, or else stage the table as CSV files and load those."""
+        if delivered := find_file(self.spark, data_dir, f"{name}.csv"):
+            rows = infer_csv(self.spark, delivered)
+        else:
             source = read_table(self.spark, data_dir, name)
             staged = f"{self.data_location}/staged/{name}-{uuid.uuid4().hex}"
             write_csv(source, staged)
             rows = read_csv(self.spark, staged, source.schema)
-        else:
-            rows = infer_csv(self.spark, f"{data_dir}/{name}.csv")
         return self.table(name).replace(rows)
 
     def _refuse_foreign_scopes(self, scope: str) -> None:
@@ -154,6 +153,6 @@ class _Site:
         if secrets.exists() and not secrets.read().where(F.col("secret_scope") != scope).isEmpty():
             raise ValueError(f"other scopes would lose their keys in {self.keys.location}")
 
-    def _replace_keys(self, scopes: DataFrame) -> None:
-        keks = self.keys.add_keks(scopes.selectExpr("kek_name AS key_name"), replace=True)
-        self.keys.put_secrets(wrap(fresh_secrets(scopes), keks), replace=True)
+    def _replace_keys(self, scopes: DataFrame, kek_name: str) -> None:
+        kek = self.keys.add_kek(kek_name, replace=True)
+        self.keys.put_secrets(wrap(fresh_secrets(scopes), kek), replace=True)

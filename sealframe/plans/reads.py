@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import Keyring, read_keyring
-from sealframe.keys.store import KeyStore
+from sealframe.keys.store import KEY_TABLES, KeyStore
 from sealframe.protection.catalog import PolicyCatalog, TablePolicy
 from sealframe.protection.governed import mask, mask_by_grant, owned_by, with_own_mappings
-from sealframe.sources.inputs import read_table, table_path
+from sealframe.sources.inputs import Folders, read_table, table_location
 
 
 def masked_filtered_read(
-    spark: SparkSession, data_dir: str, *, reader: str | None = defaults.READER
+    spark: SparkSession, data_dir: Folders, *, reader: str | None = defaults.READER
 ) -> DataFrame:
     """Read the archive as a manager: their own records only, with the salary decrypted."""
     shown = ("record_id", "employee_id", "manager_id", "manager_email", "pay_date")
@@ -22,7 +22,7 @@ def masked_filtered_read(
 
 
 def column_mask_by_grant(
-    spark: SparkSession, data_dir: str, *, principal: str | None = defaults.GRANTEE
+    spark: SparkSession, data_dir: Folders, *, principal: str | None = defaults.GRANTEE
 ) -> DataFrame:
     """Show every record, but reveal salary and account only in scopes granted to the principal."""
     values = ["salary", "bank_account"]
@@ -50,7 +50,7 @@ def create_session_view(
 
 def catalog_enforced_policies(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     reader: str | None = defaults.READER,
     statement: str = "SELECT * FROM payroll_archive",
@@ -61,10 +61,10 @@ def catalog_enforced_policies(
     To any statement, the table has only the reader's records. Their salary and pay grade are
     decrypted, and their account and note only in scopes on which the reader holds a grant.
     """
-    store = KeyStore.copy_of(spark, data_dir, out_dir, with_acls=True)
+    store = KeyStore.copy_of(spark, data_dir, out_dir, [*KEY_TABLES, "scope_acls"])
     catalog = PolicyCatalog(spark, store.location)
     policy = TablePolicy(
-        table_path(data_dir, "payroll_archive"),
+        table_location(spark, data_dir, "payroll_archive"),
         row_owner="manager_email",
         masked=["salary", "pay_grade"],
         masked_by_grant=["bank_account", "pay_note"],
@@ -73,7 +73,7 @@ def catalog_enforced_policies(
     return catalog.query(statement, reader)
 
 
-def visible_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def visible_row_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count what the row filter shows to each principal. The null row is what nobody sees."""
     return (
         read_table(spark, data_dir, "payroll_archive")
@@ -86,7 +86,7 @@ def visible_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payroll_preview(spark: SparkSession, data_dir: str, *, records: int = 5) -> DataFrame:
+def payroll_preview(spark: SparkSession, data_dir: Folders, *, records: int = 5) -> DataFrame:
     """Preview the newest records as they lie at rest, without mask or key."""
     columns = ("record_id", "employee_id", "manager_id", "manager_email", "salary")
     archive = read_table(spark, data_dir, "payroll_archive", *columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sealframe.functions.values import utc_day
 from sealframe.operators.regression import with_held_out_prediction
 from sealframe.protection.governed import with_allowed
-from sealframe.sources.inputs import read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import materialize_and_measure, new_folder
 from sealframe.sources.tables import Table
 
@@ -33,7 +33,7 @@ _TOLERANCE = 2
 
 
 def salary_inference_risk(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
 ) -> DataFrame:
     """Predict each salary from the columns left clear, to judge whether encrypting it is enough.
 
@@ -72,7 +72,7 @@ def salary_inference_risk(
 
 
 def unusual_reader_scores(
-    spark: SparkSession, data_dir: str, *, alert_score: float = 10.0
+    spark: SparkSession, data_dir: Folders, *, alert_score: float = 10.0
 ) -> DataFrame:
     """Score each principal's days by how far their requests exceed that principal's other days.
 

@@ -1 +1 @@
-"""Applying keys to tables: encrypted columns, row filters, masks and the policies that name them."""
+"""Applying keys to tables: encrypted columns, row filters, masks and their policies."""

@@ -17,6 +17,7 @@ from sealframe.keys.store import KeyStore
 from sealframe.operators.tuning import fence
 from sealframe.protection.columns import OnError, decrypt
 from sealframe.protection.governed import mask_by_grant, owned_by
+from sealframe.sources.inputs import read_location
 from sealframe.sources.tables import Table
 
 # Built-in SQL functions that call Java methods, and so could reach files.
@@ -66,25 +67,28 @@ class PolicyCatalog:
 
     def read(self, name: str, reader: str | None = None) -> DataFrame:
         """Return what a reader, or else the session's user, may see of a table."""
-        return self._governed(self.spark, self.policies()[name], reader)
+        return self._apply(self.spark, self.policies()[name], reader)
 
     def query(self, statement: str, reader: str | None = None) -> DataFrame:
         """Run a reader's own SQL query over the tables as they are now, under their policies.
 
-        The text is parsed as a subquery, so it can't be a command that changes the session or
-        opens a path.
+        The text is parsed as a subquery, so it can't be a command that changes the session. It
+        can't read a path, call a Java method or start a script either.
         """
         session = self.spark.newSession()
         session.conf.set("spark.sql.runSQLOnFiles", "false")
         for name in _REFLECTION_FUNCTIONS:
-            session.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}() RETURNS INT RETURN NULL")
+            session.udf.register(name, lambda *_: None)
         for name, policy in self.policies().items():
             self._apply(session, policy, reader).createOrReplaceTempView(name)
-        return session.sql(f"SELECT * FROM ({statement}\n)")
+        query = f"SELECT * FROM ({statement}\n)"
+        result = session.sql(query)
+        if "transform" in statement.lower() and _starts_a_script(session, query):
+            raise PermissionError("a reader's query must not start a script")
+        return result
 
     def _apply(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
-        store, table = KeyStore(session, self._key_location), Table(session, policy.location)
-        rows = table.read() if table.exists() else session.read.parquet(policy.location)
+        store, rows = KeyStore(session, self._key_location), read_location(session, policy.location)
         keyring = store.keyring(policy.scope).balanced_on(rows)
         if policy.row_owner is not None:
             rows = owned_by(rows, reader, policy.row_owner)
@@ -95,3 +99,7 @@ class PolicyCatalog:
             masked = mask_by_grant(rows, policy.masked_by_grant, keyring, store.acls.read(), reader)
             rows = masked.drop("granted")
         return fence(rows)
+
+
+def _starts_a_script(session: SparkSession, query: str) -> bool:
+    return "ScriptTransformation" in session.sql(f"EXPLAIN EXTENDED {query}").first()["plan"]

@@ -6,6 +6,7 @@ Both are one join to the keyring and one projection, on batch and streaming Data
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,10 +88,7 @@ def decrypt(
     drop_keyless: bool = False,
 ) -> DataFrame:
     """Open sealed columns in place, as text. One layer comes off, and null stays null."""
-
-    def open_leaf(rule: ColumnRule, stored: Column, data_type: DataType) -> Column:
-        return opened_leaf(rule, stored, data_type, OnError(on_error))
-
+    open_leaf = partial(_open_leaf, on_error=OnError(on_error))
     opened = map_leaves(rows.schema, as_rules(columns), open_leaf)
     return keyring.attach(rows, drop_keyless=drop_keyless).withColumns(opened).select(rows.columns)
 
@@ -106,7 +104,9 @@ def as_rules(columns: Iterable[str | ColumnRule], nonce: Nonce = Nonce.RANDOM) -
     return rules
 
 
-def map_leaves(schema: StructType, rules: list[ColumnRule], mapper: LeafMapper) -> dict[str, Column]:
+def map_leaves(
+    schema: StructType, rules: list[ColumnRule], mapper: LeafMapper
+) -> dict[str, Column]:
     """Return the top-level columns with `mapper` applied to every value that a rule names."""
     columns: dict[str, Column] = {}
     for rule in rules:
@@ -117,7 +117,7 @@ def map_leaves(schema: StructType, rules: list[ColumnRule], mapper: LeafMapper)
     return columns
 
 
-def opened_leaf(rule: ColumnRule, stored: Column, data_type: DataType, on_error: OnError) -> Column:
+def _open_leaf(rule: ColumnRule, stored: Column, data_type: DataType, on_error: OnError) -> Column:
     """Return the text that one stored value opens to under the attached key."""
     sealed = stored if isinstance(data_type, BinaryType) else from_base64(stored)
     text = open_bytes(sealed, F.col(f"{KEY}.dek"), _aad(rule)).cast("string")
@@ -151,7 +151,8 @@ def _map_path(
     value: Column, data_type: DataType, path: list[str], rule: ColumnRule, mapper: LeafMapper
 ) -> Column:
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda item: _map_path(item, data_type.elementType, path, rule, mapper))
+        item_type = data_type.elementType
+        return F.transform(value, lambda item: _map_path(item, item_type, path, rule, mapper))
     if not path:
         return mapper(rule, value, data_type)
     name, *rest = path

@@ -38,7 +38,7 @@ def with_own_mappings(
     # A plan for the session's user must suit whoever reads it, so it is made for the whole map.
     planned_for = manager_map if reader is None else own
     paired = join(prefilter(rows, own, "employee_id"), planned_for, "employee_id", source=rows)
-    return paired.where(is_principal(planned_for[owner], reader))
+    return owned_by(paired, reader, owner)
 
 
 def with_allowed(requests: DataFrame, manager_map: DataFrame) -> DataFrame:

@@ -1,35 +1,78 @@
-"""Input tables. Each is a Parquet file or folder called `<name>.parquet` in a data folder."""
+"""Finding and reading the input tables.
+
+A job's `data_dir` is one folder, or several that are searched in order. That keeps keys apart from
+data, and lets the `out_dir` of one job stand before the original tables for the next. In a folder,
+a table is either delivered as `<name>.parquet` or stored by a job as the `Table` called `<name>`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sealframe.sources import files
 from sealframe.sources.schemas import SCHEMAS
+from sealframe.sources.tables import Table
+
+Folders = str | Sequence[str]
+
+
+def as_folders(data_dir: Folders) -> Sequence[str]:
+    """Return the folders to search, in order."""
+    return data_dir if isinstance(data_dir, (list, tuple)) else [str(data_dir)]
+
+
+def find_file(spark: SparkSession, data_dir: Folders, file_name: str) -> str | None:
+    """Return the path of the first delivered file or folder of that name, if there is one."""
+    paths = (f"{folder}/{file_name}" for folder in as_folders(data_dir))
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
+def find_table(spark: SparkSession, data_dir: Folders, name: str) -> str | None:
+    """Return where a table lies, if anywhere. In one folder, stored comes before delivered."""
+    for folder in as_folders(data_dir):
+        if Table(spark, f"{folder}/{name}").exists():
+            return f"{folder}/{name}"
+        if delivered := find_file(spark, folder, f"{name}.parquet"):
+            return delivered
+    return None
+
+
+def table_location(spark: SparkSession, data_dir: Folders, name: str) -> str:
+    """Like `find_table`, for a table that must exist."""
+    location = find_table(spark, data_dir, name)
+    if location is None:
+        raise FileNotFoundError(f"there is no table {name} in {data_dir}")
+    return location
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Return where an input table lies."""
-    return f"{data_dir}/{name}.parquet"
+def read_location(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """Read the `Table`, or else the plain Parquet data, at a location."""
+    if not location.endswith(".parquet") and (table := Table(spark, location, schema)).exists():
+        return table.read()
+    return spark.read.load(location, "parquet", schema)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: Folders, name: str, *columns: str) -> DataFrame:
     """Read an input table with its declared schema: the named columns, or else all."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = read_location(spark, table_location(spark, data_dir, name), SCHEMAS[name])
     return table.select(*columns) if columns else table
 
 
-def read_key_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def read_key_tables(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
     """Read the puts of wrapped secrets, and the vault."""
     return read_table(spark, data_dir, "scope_secrets"), read_table(spark, data_dir, "key_vault")
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow an input table as a stream of the files that arrive in it."""
-    if not files.exists(spark, table_path(data_dir, name)):
-        raise FileNotFoundError(f"there is no table at {table_path(data_dir, name)}")
+    """Follow a delivered table as a stream of the files that arrive in it."""
+    path = find_file(spark, data_dir, f"{name}.parquet")
+    if path is None:
+        raise FileNotFoundError(f"there is no delivered table {name} in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a plain path only if it is a folder; a pattern also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    folder, _, file_name = path.rpartition("/")
+    return reader.parquet(f"{folder}/{{{file_name}}}")

@@ -6,7 +6,7 @@ it replaces. Here every write goes to a new numbered folder and counts only once
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +34,7 @@ class Table:
 
     def exists(self) -> bool:
         """Tell whether a write to the table has ever finished."""
-        return bool(self._live_versions())
+        return next(self._finished_versions(), None) is not None
 
     def folders(self) -> list[str]:
         """Return the folders that make up the table now, oldest first."""
@@ -62,7 +62,7 @@ class Table:
         return self._read([])
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Make `rows`, which may derive from this table, its whole content; return them as stored."""
+        """Make `rows` the whole content and return them as stored. They may derive from it."""
         return self._write(rows, "full", batch_id)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -76,10 +76,10 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
         self._schema = rows.schema
         if batch_id is not None:
-            live = self._live_versions()
-            if live and live[-1].batch_id == batch_id:
-                return self._read([live[-1].folder])
-            if live and (live[-1].batch_id or 0) > batch_id:
+            last = next(self._finished_versions(), None)
+            if last and last.batch_id == batch_id:
+                return self._read([last.folder])
+            if last and (last.batch_id or 0) > batch_id:
                 raise RuntimeError(f"{self.location} is ahead of the stream's saved progress")
             kind = f"{kind}-batch{batch_id}"
         number = 1 + max((version.number for version in self._versions()), default=0)
@@ -104,13 +104,18 @@ class Table:
             if name
         ]
 
-    def _live_versions(self) -> list[_Version]:
-        live = []
+    def _finished_versions(self) -> Iterator[_Version]:
+        """Yield the writes that ran to their end, newest first."""
         for version in reversed(self._versions()):
             if files.exists(self.spark, f"{version.folder}/_SUCCESS"):
-                live.append(version)
-                if version.is_full:
-                    break
+                yield version
+
+    def _live_versions(self) -> list[_Version]:
+        live = []
+        for version in self._finished_versions():
+            live.append(version)
+            if version.is_full:
+                break
         return live[::-1]
 
 

@@ -10,7 +10,7 @@ from sealframe.operators.changes import deciding_changes, is_delete
 from sealframe.operators.joins import lookup, prefilter
 from sealframe.protection.amounts import with_opened_number
 from sealframe.protection.columns import encrypt
-from sealframe.sources.inputs import read_stream, read_table
+from sealframe.sources.inputs import Folders, read_stream, read_table
 from sealframe.sources.schemas import SCHEMAS
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import MergedTable, Table
@@ -21,7 +21,7 @@ _SEALED_CHANGES = SCHEMAS["employee_changes"].replace("salary int", "stored_sala
 
 def stream_encrypt_ingest(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     default_scope: str = defaults.SCOPE,
     out_dir: str | None = None,
@@ -61,7 +61,7 @@ def stream_encrypt_ingest(
 
 def stream_merge_changes(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     scope: str = defaults.SCOPE,
     out_dir: str | None = None,
@@ -88,7 +88,7 @@ def stream_merge_changes(
 
 def stream_keyring_refresh(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,

@@ -10,7 +10,7 @@ from sealframe.operators.changes import latest
 from sealframe.plans.access_audits import ROW_READ_DECISIONS_SQL
 from sealframe.protection.columns import decrypt
 from sealframe.protection.governed import managed_by, mask, with_allowed
-from sealframe.sources.inputs import read_stream, read_table
+from sealframe.sources.inputs import Folders, read_stream, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import MergedTable, Table
 from sealframe.streaming.runner import run_available, unseen, within_span_of
@@ -24,7 +24,7 @@ _ALERTS = "principal string, hour_start timestamp, requests bigint, denied bigin
 
 def stream_governed_read(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     reader: str | None = defaults.READER,
     out_dir: str | None = None,
@@ -50,7 +50,7 @@ def stream_governed_read(
 
 def stream_decrypt_failures(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
@@ -92,7 +92,7 @@ def stream_decrypt_failures(
 
 def stream_denied_reads(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     *,
     min_denied: int = 5,
     out_dir: str | None = None,

@@ -13,8 +13,8 @@ from tests.support.books import Books
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 # The folders on which every job is checked: the built "odd_rows", "no_rows" and "no_active_kek",
-# or any in TEST_DATA_DIR.
-_FOLDERS = os.environ.get("SEALFRAME_TEST_FOLDERS", "odd_rows,sf0.001").split(",")
+# or any in TEST_DATA_DIR. With ":shuffled" after its name, a folder's tables count as large.
+_FOLDERS = os.environ.get("SEALFRAME_TEST_FOLDERS", "odd_rows,odd_rows:shuffled,sf0.001")
 
 
 @pytest.fixture(scope="session")
@@ -30,7 +30,6 @@ def spark(tmp_path_factory):
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # No result may depend on the session's zone, so the tests use one that isn't UTC.
         "spark.sql.session.timeZone": "America/New_York",
-        _BROADCAST_LIMIT: os.environ.get("SEALFRAME_TEST_BROADCAST_LIMIT", "10m"),
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
@@ -63,12 +62,21 @@ def no_active_kek(odd, tmp_path_factory) -> Books:
     return Books(odd_rows.write_folder(tmp_path_factory.mktemp("no_active_kek"), key_vault=vault))
 
 
-@pytest.fixture(scope="session", params=_FOLDERS)
-def books(request) -> Books:
+@pytest.fixture(scope="session", params=_FOLDERS.split(","))
+def folder(request) -> tuple[Books, bool]:
     built = {"odd_rows": "odd", "no_rows": "no_rows", "no_active_kek": "no_active_kek"}
-    if request.param in built:
-        return request.getfixturevalue(built[request.param])
-    return Books(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+    name, _, shuffled = request.param.partition(":")
+    if name in built:
+        return request.getfixturevalue(built[name]), bool(shuffled)
+    return Books(Path(os.environ["TEST_DATA_DIR"]) / name), bool(shuffled)
+
+
+@pytest.fixture
+def books(request, folder) -> Books:
+    tables, shuffled = folder
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
+    return tables
 
 
 @pytest.fixture

@@ -100,6 +100,14 @@ class Keys:
         keys = [k.key for k in keks if k.key_enabled or not enabled_only]
         return next(filter(None, (aes.unseal(put.string_value, key) for key in keys)), None)
 
+    def past_values(self, secret: str) -> dict[str, set]:
+        """Return every value that one of a scope's secrets ever had and that still unwraps."""
+        puts = [put for put in self.puts if put.secret_key == secret]
+        return {
+            scope: set(map(self.unwrap_with_any, history)) - {None}
+            for scope, history in grouped(puts, lambda put: put.secret_scope).items()
+        }
+
     def decrypt(self, scope: str | None, stored: str | None) -> str | None:
         secrets = self.usable.get(scope)
         return secrets and aes.unseal(stored, secrets.dek, secrets.aad)

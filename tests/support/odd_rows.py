@@ -22,7 +22,8 @@ from tests.support import aes
 from tests.support.books import Secrets
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
-TEXTS = [None, "", " pad ", "a,b", 'say "hi"', "back\\", "\\N", "x\r\ny", "é", "e\N{COMBINING ACUTE ACCENT}", "😀"]
+TEXTS = [None, "", " pad ", "a,b", 'say "hi"', "back\\", "\\N", "x\r\ny"]
+TEXTS += ["é", "e\N{COMBINING ACUTE ACCENT}", "😀"]
 USERS = [READER, READER.title(), f"{READER} ", "ada@corp.example", "bo@corp.example"]
 EMPLOYEES = [None, -7, 0, *range(1, 30), 2**63 - 1]
 

@@ -2,11 +2,12 @@
 
 import re
 from collections import Counter
+from datetime import UTC, datetime, timedelta
 
 from sealframe.defaults import SCOPE
-from sealframe.plans import data_audits, key_audits
+from sealframe.plans import data_audits, exposure, key_audits
 from sealframe.sources.schemas import PROTECTED_COLUMNS
-from tests.support import aes
+from tests.support import aes, odd_rows
 from tests.support.books import assert_same, grouped, stored_rows
 
 
@@ -14,19 +15,6 @@ def by_scope(books):
     return grouped(books.payroll_archive, lambda record: record.secret_scope)
 
 
-def unreadable(books):
-    sealed = [r for r in books.payroll_archive if aes.well_formed(r.salary)]
-    return [r for r in sealed if books.keys.decrypt(r.secret_scope, r.salary) is None]
-
-
-def past_values(books, secret):
-    puts = [put for put in books.scope_secrets if put.secret_key == secret]
-    return {
-        scope: set(map(books.keys.unwrap_with_any, history)) - {None}
-        for scope, history in grouped(puts, lambda put: put.secret_scope).items()
-    }
-
-
 def test_protection_audit(spark, books):
     def class_of(scope, value):
         return [
@@ -57,37 +45,45 @@ def test_scope_isolation_check(spark, books):
     assert_same(data_audits.scope_isolation_check(spark, books.folder), expected)
 
 
-def test_recover_with_past_keys(spark, books):
-    deks, aads, expected = past_values(books, "dek"), past_values(books, "aad"), []
-    for r in unreadable(books):
-        texts = {
-            aes.unseal(r.salary, dek, aad)
-            for dek in deks.get(r.secret_scope, [])
-            for aad in aads.get(r.secret_scope, [])
-        } - {None}
-        expected.append((r.record_id, r.secret_scope, bool(texts), min(texts, default=None)))
-    assert_same(data_audits.recover_with_past_keys(spark, books.folder), expected)
-
-
-def test_trace_misfiled_records(spark, books):
-    keys, expected = books.keys, []
-    with_iv = grouped(keys.usable, lambda scope: keys.usable[scope].iv.encode())
-    for r in unreadable(books):
-        candidates = with_iv.get(aes.decode(r.salary)[:12], [])
-        if fitting := [s for s in candidates if keys.decrypt(s, r.salary) is not None]:
-            first = min(fitting, key=str.encode)
-            expected.append((r.record_id, r.secret_scope, first, len(fitting)))
-    assert_same(data_audits.trace_misfiled_records(spark, books.folder), expected)
-
-
 def test_shared_dek_audit(spark, books):
     groups = grouped(books.keys.usable, lambda scope: books.keys.usable[scope].dek).values()
     expected = [(s, min(g, key=str.encode), len(g)) for g in groups for s in g if len(g) > 1]
     assert_same(key_audits.shared_dek_audit(spark, books.folder), expected)
 
 
+def test_data_key_ages(spark, books):
+    keys, expected = books.keys, []
+    max_age = timedelta((datetime.now(UTC) - odd_rows.START).days - 5)
+    history = grouped(keys.puts, lambda put: (put.secret_scope, put.secret_key))
+    for scope, secrets in keys.usable.items():
+        puts = [put for put in history[scope, "dek"] if keys.unwrap_with_any(put) == secrets.dek]
+        since = min(put.put_time for put in puts)
+        expected.append((scope, since, len(puts), since < datetime.now(UTC) - max_age))
+    assert_same(key_audits.data_key_ages(spark, books.folder, max_age_days=max_age.days), expected)
+
+
+def test_salaries_counted_as_exposed_can_really_be_worked_out(spark, tmp_path):
+    dek, iv, aad = odd_rows.secrets_of(SCOPE)
+    pay = {"ada": "4100", "bo": "950", "cy": "12000"}
+    sealed = {manager: aes.seal(text, dek, aad, iv) for manager, text in pay.items()}
+    when = (odd_rows.START.date(), odd_rows.START)
+    archive = [(n, n, n, name, SCOPE, *when, sealed[name]) for n, name in enumerate(pay)]
+    odd_rows.write_table(tmp_path / "payroll_archive.parquet", "payroll_archive", archive)
+
+    def worked_out(reader, other):
+        own, hidden = (aes.decode(sealed[name])[12:-16] for name in (reader, other))
+        return bytes(a ^ b ^ c for a, b, c in zip(pay[reader].encode(), own, hidden)).decode()
+
+    expected = [
+        (reader, 1, 1, sum(worked_out(reader, o) == pay[o] for o in pay.keys() - {reader}))
+        for reader in pay
+    ]
+    assert [row[3] for row in expected] == [1, 0, 2]
+    assert_same(exposure.keystream_exposure(spark, str(tmp_path)), expected)
+
+
 def test_key_leak_scan(spark, books, out):
-    past_deks = past_values(books, "dek")
+    past_deks = books.keys.past_values("dek")
     keks = {kek.key for kek in books.key_vault}
     deks = set().union(*past_deks.values()) - keks
     found, redacted_log, leaked = set(), [], set()

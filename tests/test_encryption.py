@@ -99,7 +99,8 @@ def leaves(row):
 
 
 def shape(row):
-    return row.employee_id, row.home_address is None, None if row.phones is None else len(row.phones)
+    phones = None if row.phones is None else len(row.phones)
+    return row.employee_id, row.home_address is None, phones
 
 
 def test_encrypt_nested_fields(spark, books, out):

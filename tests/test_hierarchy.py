@@ -5,7 +5,8 @@ import random
 import pytest
 
 from sealframe.defaults import READER
-from sealframe.operators.graph import reach, rings
+from sealframe.operators.graph import reach
+from sealframe.operators.rings import rings
 from sealframe.operators.rollup import sum_below
 from sealframe.plans import hierarchy
 from tests.support.books import assert_same, distances, grouped

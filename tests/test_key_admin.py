@@ -62,13 +62,16 @@ def test_provision_scope_keys(spark, books, out):
     drawn = [stored.usable[scope] for scope in new]
     assert len({value for secrets in drawn for value in secrets}) == len(added)
     assert all(re.fullmatch("[A-Za-z0-9+/]{32}[A-Z0-9]{20}", "".join(secrets)) for secrets in drawn)
-    grants = [entry[1:4] for entry in stored_rows(spark, f"{out}/scope_acls")]
+    entries, earlier = stored_rows(spark, f"{out}/scope_acls"), set(books.scope_acls)
+    assert_same([entry for entry in entries if entry in earlier], earlier)
+    assert len({entry.acl_id for entry in entries}) == len(entries)
+    grants = [entry[1:4] for entry in entries if entry not in earlier]
     assert_same(grants, [(scope, GRANTEE, "READ") for scope in new])
 
 
 def test_nothing_is_provisioned_without_an_active_kek(spark, no_active_kek, out):
     assert key_admin.provision_scope_keys(spark, no_active_kek.folder, out_dir=out).isEmpty()
-    assert stored_rows(spark, f"{out}/scope_acls") == []
+    assert_same(stored_rows(spark, f"{out}/scope_acls"), no_active_kek.scope_acls)
 
 
 def test_an_older_delivery_never_replaces_a_newer_secret(spark, odd, tmp_path, out):
@@ -81,7 +84,8 @@ def test_an_older_delivery_never_replaces_a_newer_secret(spark, odd, tmp_path, o
 
 def test_crypto_shred_scopes(spark, books, out):
     keys = books.keys
-    shredded = {e.secret_scope for e in books.scope_acls} - {scope for scope, _ in books.live_grants}
+    granted = {scope for scope, _ in books.live_grants}
+    shredded = {e.secret_scope for e in books.scope_acls} - granted
     surviving = {secrets.dek for scope, secrets in keys.usable.items() if scope not in shredded}
     puts = Counter(put.secret_scope for put in keys.puts)
     archive = grouped(books.payroll_archive, lambda r: r.secret_scope)

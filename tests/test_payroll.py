@@ -40,7 +40,8 @@ def test_table_job(spark, books, out, caplog):
     assert [grant[1:4] for grant in grants] == [(SCOPE, GRANTEE, "READ")]
 
     assert f"sees {len(visible)} rows" in caplog.text and "key_version" in caplog.text
-    assert not any(key in caplog.text for key in [*keys.usable[SCOPE], *(k.key for k in keys.vault)])
+    secrets = [*keys.usable[SCOPE], *(k.key for k in keys.vault)]
+    assert not any(secret in caplog.text for secret in secrets)
 
 
 def test_view_job(spark, books, out):

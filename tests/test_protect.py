@@ -35,7 +35,7 @@ def test_hmac_equals_the_standard_library(spark):
 
 
 def test_no_damage_makes_opening_raise(spark):
-    # Every prefix of a sealed text, and that text with each character replaced, made up to be wrong.
+    # Damage made up for the test: every prefix of a sealed text, and each character replaced.
     key = made_up_key("damage")
     good = aes.seal("text", key)
     texts = [good[:n] for n in range(len(good) + 1)]
@@ -122,7 +122,8 @@ def test_a_stored_policy_restores_every_type_and_shape(spark, keyring, out):
     restored = restore(stored, keyring)
     assert restored.dtypes == rows.dtypes
     assert repr(as_rows(restored)) == repr(as_rows(rows))
-    assert repr(as_rows(restore(protect(restored, policy, keyring), keyring))) == repr(as_rows(rows))
+    again = restore(protect(restored, policy, keyring), keyring)
+    assert repr(as_rows(again)) == repr(as_rows(rows))
 
 
 def test_contradictory_rules_are_refused(spark, keyring):

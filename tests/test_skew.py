@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sealframe.operators.joins import join, lookup
+from sealframe.operators.joins import join, lookup, prefilter
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
 from sealframe.operators.tuning import fits_broadcast
 from tests.support.books import as_rows, assert_same
@@ -55,6 +55,14 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(table.where("owner = 1"), beside=huge)
 
 
+def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, no_broadcast):
+    table = spark.range(100_000).selectExpr("int(id) AS key")
+    wanted = spark.range(0, 100_000, 1000).selectExpr("nullif(id, 0) AS key")
+    kept = {row.key for row in prefilter(table, wanted, "key").collect()}
+    assert kept >= set(range(1000, 100_000, 1000)) and len(kept) < 1000
+    assert prefilter(table, wanted.limit(0), "key").isEmpty()
+
+
 def test_segmented_scans_equal_plain_windows(spark, fixed_partitions):
     rows = skewed(spark, 9000, "id").dropna().withColumn("time", F.expr("id % 4"))
     rows = rows.withColumn("value", F.expr("if(id % 700 < 3, id, NULL)"))

@@ -21,10 +21,12 @@ STATEMENTS = {
     access_audits.effective_scope_readers: access_audits.EFFECTIVE_READERS_SQL,
     access_audits.grant_usage_review: access_audits.GRANT_USAGE_SQL,
     access_audits.secret_reads_without_grant: access_audits.UNCOVERED_SECRET_READS_SQL,
+    access_audits.stale_row_owners: access_audits.STALE_ROW_OWNERS_SQL,
     ciphertext.ciphertext_to_binary: ciphertext.BINARY_SAVINGS_SQL,
     ciphertext.shared_account_groups: ciphertext.SHARED_ACCOUNT_GROUPS_SQL,
     exposure.equal_ciphertext_exposure: exposure.EQUAL_CIPHERTEXT_EXPOSURE_SQL,
     exposure.frequent_ciphertexts: exposure.FREQUENT_CIPHERTEXTS_SQL,
+    exposure.keystream_exposure: exposure.KEYSTREAM_EXPOSURE_SQL,
     exposure.nonce_reuse_audit: exposure.NONCE_REUSE_SQL,
     hierarchy.management_cycles: hierarchy.MANAGEMENT_CYCLES_SQL,
     hierarchy.manager_map_validation: hierarchy.MANAGER_MAP_ISSUES_SQL,
