@@ -73,9 +73,14 @@ def is_well_formed(text: ColumnOrName) -> Column:
 
     That is the case if, line breaks aside, it is padded base64 long enough for an IV and a tag.
     """
-    line = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
-    padded = F.pmod(F.octet_length(line), 4) == 0
-    return padded & line.rlike(rf"\A[{BASE64_DIGITS}]{{{FEWEST_DIGITS},}}+={{0,2}}\z")
+
+    def is_padded_base64(line: ColumnOrName) -> Column:
+        length, pattern = F.octet_length(line), F.lit(rf"\A[{BASE64_DIGITS}]*={{0,2}}\z")
+        return (length >= FEWEST_DIGITS) & (F.pmod(length, 4) == 0) & F.rlike(line, pattern)
+
+    # Removing line breaks costs more than the check itself, and few texts have any.
+    one_line = F.replace(F.replace(text, F.lit("\r")), F.lit("\n"))
+    return is_padded_base64(text) | is_padded_base64(one_line)
 
 
 def iv_of(sealed: ColumnOrName) -> Column:

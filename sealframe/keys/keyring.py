@@ -20,48 +20,6 @@ from sealframe.sources.inputs import Folders, read_key_tables
 KEY = "_key"
 
 
-def unwrap_scopes(puts: DataFrame, vault: DataFrame, any_enabled: bool = False) -> DataFrame:
-    """Return each `secret_scope` with its `status` and, if that is 'usable', its `KEY`.
-
-    A scope is usable if its three current secrets open under the active KEK of their name, or with
-    `any_enabled` under any enabled one, and have the right lengths. Otherwise it is 'incomplete',
-    has 'no_active_kek', or its status is 'unwrap_failed'.
-    """
-    put = "(put_time, put_id, kek_name, string_value)"
-    last_puts = ", ".join(
-        f"'{name}', max(if(secret_key = '{name}', {put}, NULL))" for name in SECRET_BYTES
-    )
-    # Both groupings are by scope, so they share one shuffle, which sees only wrapped text.
-    current = (
-        puts.groupBy("secret_scope")
-        .agg(F.expr(f"map({last_puts}) AS puts"))
-        .selectExpr("secret_scope", "explode_outer(puts) AS (secret_key, put)")
-        .selectExpr("secret_scope", "secret_key", "put.kek_name", "put.string_value")
-    )
-    opened = unwrap(current, keks_in_force(vault))
-    if any_enabled:
-        newest_first = opened.withColumn("kek_version", F.col("tried_version"))
-        opened = unwrap_with_any(newest_first, enabled_keks(vault))
-
-    values = ", ".join(
-        f"max(if(secret_key = '{name}', {UNWRAPPED}, NULL)) AS {name}" for name in SECRET_BYTES
-    )
-    sound = " AND ".join(f"length({KEY}.{name}) = {size}" for name, size in SECRET_BYTES.items())
-    scopes = opened.groupBy("secret_scope").agg(
-        F.expr("every(string_value IS NOT NULL) AS complete"),
-        F.expr("every(tried_version IS NOT NULL) AS has_keks"),
-        F.expr(f"struct({values}) AS {KEY}"),
-    )
-    return scopes.selectExpr(
-        "secret_scope",
-        f"""CASE WHEN NOT complete THEN 'incomplete'
-                 WHEN NOT has_keks THEN 'no_active_kek'
-                 WHEN {sound} THEN 'usable'
-                 ELSE 'unwrap_failed' END AS status""",
-        f"if({sound}, {KEY}, NULL) AS {KEY}",
-    )
-
-
 @dataclass(frozen=True)
 class Keyring:
     """The keys with which rows are sealed and opened.
@@ -80,11 +38,19 @@ class Keyring:
     def unwrap(
         cls, puts: DataFrame, vault: DataFrame, scope: str | None = None, any_enabled: bool = False
     ) -> "Keyring":
-        """Build the keyring of all scopes, or of one fixed scope; see `unwrap_scopes`."""
+        """Build the keyring of all scopes, or of one fixed scope.
+
+        A scope is usable if its three current secrets open under the active KEK of their name, or
+        with `any_enabled` under any enabled one, and have the right lengths.
+        """
         if scope is not None:
             puts = puts.where(F.col("secret_scope") == scope)
-        scopes = unwrap_scopes(puts, vault, any_enabled)
-        return cls(scopes.where(f"{KEY} IS NOT NULL").drop("status"), scope)
+        if any_enabled:
+            secrets = unwrap_with_any(_current_by_scope(puts), enabled_keks(vault))
+        else:
+            secrets = unwrap(_current_by_scope(puts), keks_in_force(vault))
+        keys = secrets.groupBy("secret_scope").agg(_usable_key().alias(KEY))
+        return cls(keys.where(F.isnotnull(KEY)), scope)
 
     def attach(self, rows: DataFrame, drop_keyless: bool = False) -> DataFrame:
         """Add each row's `KEY`. Rows without a usable scope get null, or are left out.
@@ -147,6 +113,28 @@ def read_keyring(spark: SparkSession, data_dir: Folders, scope: str | None = Non
     return Keyring.unwrap(*read_key_tables(spark, data_dir), scope)
 
 
+def scope_statuses(puts: DataFrame, vault: DataFrame) -> DataFrame:
+    """Return each `secret_scope` with its current `put_ids`, its `status` and its `KEY` or null.
+
+    A scope that isn't 'usable' is 'incomplete', has 'no_active_kek', or else is 'unwrap_failed'.
+    """
+    scopes = (
+        unwrap(_current_by_scope(puts), keks_in_force(vault))
+        .groupBy("secret_scope")
+        .agg(
+            _per_secret("put_id").alias("put_ids"),
+            _usable_key().alias(KEY),
+            F.expr("every(put_id IS NOT NULL) AS complete"),
+            F.expr("every(tried_version IS NOT NULL) AS has_keks"),
+        )
+    )
+    status = f"""CASE WHEN NOT complete THEN 'incomplete'
+                      WHEN NOT has_keks THEN 'no_active_kek'
+                      WHEN {KEY} IS NULL THEN 'unwrap_failed'
+                      ELSE 'usable' END"""
+    return scopes.selectExpr("secret_scope", "put_ids", f"{status} AS status", KEY)
+
+
 def opened(column: str, key: str = KEY) -> Column:
     """Return what a sealed text column opens to under an attached key, or else null."""
     return unseal(column, F.col(f"{key}.dek"), F.col(f"{key}.aad"))
@@ -155,3 +143,33 @@ def opened(column: str, key: str = KEY) -> Column:
 def standard_ciphertext(text: ColumnOrName) -> Column:
     """Seal a text in the existing format: with the attached key's dek, one iv and aad."""
     return seal(text, f"{KEY}.dek", F.col(f"{KEY}.aad"), F.col(f"{KEY}.iv"))
+
+
+def _current_by_scope(puts: DataFrame) -> DataFrame:
+    """Return each scope's current dek, iv and aad as three rows, with nulls for one never put.
+
+    The rows stay partitioned by scope, so no unwrapped secret is shuffled to put a key together.
+    """
+    put = "(put_time, put_id, kek_name, kek_version, string_value)"
+    last_puts = ", ".join(
+        f"'{name}', max(if(secret_key = '{name}', {put}, NULL))" for name in SECRET_BYTES
+    )
+    return (
+        puts.groupBy("secret_scope")
+        .agg(F.expr(f"map({last_puts}) AS puts"))
+        .selectExpr("secret_scope", "explode_outer(puts) AS (secret_key, put)")
+        .select("secret_scope", "secret_key", "put.*")
+    )
+
+
+def _per_secret(column: str) -> Column:
+    """Aggregate a column of a scope's three rows into a struct with the fields dek, iv and aad."""
+    fields = (f"max(if(secret_key = '{name}', {column}, NULL)) AS {name}" for name in SECRET_BYTES)
+    return F.expr(f"struct({', '.join(fields)})")
+
+
+def _usable_key() -> Column:
+    """Aggregate a scope's unwrapped secrets into its key; null unless each has its length."""
+    lengths = " ".join(f"WHEN '{name}' THEN {size}" for name, size in SECRET_BYTES.items())
+    sound = F.expr(f"every(length({UNWRAPPED}) <=> CASE secret_key {lengths} END)")
+    return F.when(sound, _per_secret(UNWRAPPED))

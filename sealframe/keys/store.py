@@ -1,8 +1,5 @@
 """The stored key tables of one environment."""
 
-from collections.abc import Sequence
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,48 +7,29 @@ from sealframe.keys.keyring import Keyring
 from sealframe.keys.secrets import as_puts, fresh_secrets, wrap
 from sealframe.keys.vault import METADATA_COLUMNS, keks_in_force, new_keks, with_disabled
 from sealframe.operators.changes import next_id
-from sealframe.session import side_by_side
-from sealframe.sources.inputs import Folders, read_table
-from sealframe.sources.schemas import SCHEMAS
+from sealframe.sources.inputs import Folders, working_copy
 from sealframe.sources.scratch import materialize, new_folder
-from sealframe.sources.tables import Table
-
-# What it takes to unwrap a secret.
-KEY_TABLES = ("key_vault", "scope_secrets")
 
 
 class KeyStore:
     """The vault, the wrapped secrets and the grants, in a location apart from the data.
 
     Only key administrators should be able to read that location, and one job at a time may write
-    it. Each change is one write, which happens either wholly or not at all. With `replace`, the
-    changed table holds nothing but the new rows afterwards.
+    it. A table that it lacks is read from `inputs`, and copied only when it is changed. Each change
+    happens wholly or not at all. With `replace`, the table holds only the new rows afterwards.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, inputs: Folders = ()):
         self.spark = spark
         self.location = location
-        self.vault = self._table("key_vault")
-        self.secrets = self._table("scope_secrets")
-        self.acls = self._table("scope_acls")
+        self.vault = working_copy(spark, inputs, "key_vault", location)
+        self.secrets = working_copy(spark, inputs, "scope_secrets", location)
+        self.acls = working_copy(spark, inputs, "scope_acls", location)
 
     @classmethod
-    def copy_of(
-        cls,
-        spark: SparkSession,
-        data_dir: Folders,
-        location: str | None,
-        tables: Sequence[str] = KEY_TABLES,
-    ) -> "KeyStore":
-        """Open a store, by default a new one, and copy in those of the `tables` that it lacks."""
-        store = cls(spark, location or new_folder(spark, "keys"))
-
-        def copy(name: str) -> None:
-            if not store._table(name).exists():
-                store._table(name).replace(read_table(spark, data_dir, name))
-
-        side_by_side(spark, *(partial(copy, name) for name in tables))
-        return store
+    def copy_of(cls, spark: SparkSession, data_dir: Folders, location: str | None) -> "KeyStore":
+        """Open a store, by default a new one, that starts out as a job's input tables."""
+        return cls(spark, location or new_folder(spark, "keys"), data_dir)
 
     def keyring(self, scope: str | None = None, any_enabled: bool = True) -> Keyring:
         """Return the keyring as stored now. It keeps working whatever is written afterwards.
@@ -126,6 +104,3 @@ class KeyStore:
         # A scope stops being new once it has secrets. They come last, so a restart misses no grant.
         self.grant_read(new_scopes, grantee)
         return self.put_secrets(wrap(fresh_secrets(new_scopes), kek))
-
-    def _table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}", SCHEMAS[name])

@@ -6,6 +6,8 @@ all other links are cut and the rest is searched again. No step holds more than
 however large a ring is.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from sealframe.sources.scratch import materialize, materialize_and_measure
 # A node's own label. Hashing a bigint is one-to-one, and scatters the low labels along a chain.
 _OWN_LABEL = "xxhash64(node)"
 
+# Fewer links than this are labelled as quickly as they could be trimmed again.
+_WORTH_TRIMMING = 10_000
+
 
 def rings(links: DataFrame) -> DataFrame:
     """Return each `node` that reaches itself, with `ring_id`, the smallest id, and `ring_size`."""
@@ -32,10 +37,18 @@ def rings(links: DataFrame) -> DataFrame:
 
 
 def _without_loose_ends(links: DataFrame) -> tuple[DataFrame, int]:
-    """Keep, and count, the links that some link leads to and that lead to some link."""
-    entered = links.selectExpr("target AS source").distinct()
-    inner = lookup(leading_onward(links), entered, "source", "semi", source=links)
-    return materialize_and_measure(inner.select("source", "target").distinct(), F.count("*"))
+    """Trim links that nothing leads to or that lead nowhere, and count the rest.
+
+    Trimming is far cheaper than labelling, so it is repeated for as long as it halves the links.
+    """
+    before = math.inf
+    while True:
+        entered = links.selectExpr("target AS source").distinct()
+        inner = lookup(leading_onward(links), entered, "source", "semi", source=links)
+        links, remaining = materialize_and_measure(inner.distinct(), F.count("*"))
+        if remaining < _WORTH_TRIMMING or remaining > before / 2:
+            return links, remaining
+        before = remaining
 
 
 def _lowest_labels(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from sealframe.sources.scratch import materialize
 # Measuring a table computes it one more time, which pays only beside a much larger one.
 _WORTH_MEASURING = 8
 
-# Below this size, a shuffle takes longer than the encryption it would spread.
+# Below this size, a shuffle takes longer than the work it would spread.
 _WORTH_SPREADING_BYTES = 64 * 1024
 
 
@@ -45,7 +45,7 @@ def reusable(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores if they, or their `source`, come from a few small files.
 
-    AES costs far more per value than a shuffle does. Large inputs are left as they are.
+    Encrypting or parsing a value costs more than shuffling it. Large inputs are left as they are.
     """
     if rows.isStreaming:
         return rows

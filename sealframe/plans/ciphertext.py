@@ -89,7 +89,7 @@ def ciphertext_to_binary(
 ) -> DataFrame:
     """Store the archive with binary instead of base64 ciphertext, and report the bytes saved.
 
-    No key is needed, and `decrypt` reads the binary columns as it does text. A value that isn't
+    No key is needed, and `decrypt` reads `binary_archive` as it does text. A value that isn't
     well-formed becomes null there, and is kept unchanged in `set_aside`.
     """
     out_dir = out_dir or new_folder(spark, "binary-archive")
@@ -98,7 +98,7 @@ def ciphertext_to_binary(
     set_aside = protected_values(archive, "record_id").where(~is_well_formed("value"))
     side_by_side(
         spark,
-        lambda: Table(spark, f"{out_dir}/payroll_archive").replace(archive.withColumns(binary)),
+        lambda: Table(spark, f"{out_dir}/binary_archive").replace(archive.withColumns(binary)),
         lambda: Table(spark, f"{out_dir}/set_aside").replace(set_aside),
     )
     return (

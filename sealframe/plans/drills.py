@@ -22,6 +22,7 @@ from sealframe.plans.payroll import payroll_table_job
 from sealframe.protection.amounts import with_amount, with_opened_number
 from sealframe.protection.columns import OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, owned_by
+from sealframe.session import separate_session
 from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -109,27 +110,14 @@ def rotation_under_live_reads(
     out_dir = out_dir or new_folder(spark, "live-rotation-drill")
     store = KeyStore.copy_of(spark, data_dir, f"{out_dir}/keys")
 
-    def read_and_write(session: SparkSession, keyring: Keyring, location: str) -> DataFrame:
-        archive = read_table(session, data_dir, "payroll_archive")
-        keyring = keyring.balanced_on(archive)
-        totals = (
-            decrypt(_distinct_salaries(archive), ["salary"], keyring)
-            .groupBy("secret_scope")
-            .agg(
-                F.expr("sum(copies) AS records"),
-                F.expr("sum(nvl2(salary, copies, 0)) AS decrypted"),
-                F.sum(to_amount(F.col("salary")) * F.col("copies")).alias("sealed_total"),
-            )
-        )
-        return Table(session, location).replace(encrypt(totals, ["sealed_total"], keyring))
-
+    visit = inheritable_thread_target(spark)(_read_and_write)
     running = {}
     with ThreadPoolExecutor() as pool:
         for state in chain(["not_started"], rotation_steps(store, kek_name)):
-            session = spark.newSession()
-            keyring = KeyStore(session, store.location).keyring()
-            work = inheritable_thread_target(spark)(read_and_write)
-            running[state] = pool.submit(work, session, keyring, f"{out_dir}/data/{state}")
+            session = separate_session(spark)
+            archive = read_table(session, data_dir, "payroll_archive")
+            keyring = KeyStore(session, store.location, data_dir).keyring()
+            running[state] = pool.submit(visit, archive, keyring, f"{out_dir}/data/{state}")
 
     written = [
         Table(spark, f"{out_dir}/data/{state}", work.result().schema)
@@ -137,22 +125,7 @@ def rotation_under_live_reads(
         .withColumns({"step": F.lit(step), "state": F.lit(state)})
         for step, (state, work) in enumerate(running.items())
     ]
-    totals = with_opened_number(
-        reduce(DataFrame.union, written), "sealed_total", "total", "bigint", store.keyring()
-    )
-    at_first = "first((decrypted, total)) OVER (PARTITION BY secret_scope ORDER BY step)"
-    return (
-        totals.withColumn("disturbed", F.expr(f"NOT (decrypted, total) <=> {at_first}"))
-        .groupBy("step", "state")
-        .agg(
-            F.count("*").alias("scopes"),
-            F.sum("records").alias("records"),
-            F.sum("decrypted").alias("decrypted"),
-            F.count_if("disturbed").alias("disturbed_scopes"),
-            F.count("sealed_total").alias("writes"),
-            F.expr("count(sealed_total) - count(total) AS unreadable_writes"),
-        )
-    )
+    return _compared_states(reduce(DataFrame.union, written), store.keyring())
 
 
 def guarded_predicate_read(
@@ -188,6 +161,39 @@ def guarded_predicate_read(
     return view.where(probe.otherwise(True)).where(F.col("amount") > above)
 
 
+def _read_and_write(archive: DataFrame, keyring: Keyring, location: str) -> DataFrame:
+    """Decrypt the archive, and store each tenant's counts and sealed total."""
+    keyring = keyring.balanced_on(archive)
+    totals = (
+        decrypt(_distinct_salaries(archive), ["salary"], keyring)
+        .groupBy("secret_scope")
+        .agg(
+            F.expr("sum(copies) AS records"),
+            F.expr("sum(nvl2(salary, copies, 0)) AS decrypted"),
+            F.sum(to_amount(F.col("salary")) * F.col("copies")).alias("sealed_total"),
+        )
+    )
+    return Table(archive.sparkSession, location).replace(encrypt(totals, ["sealed_total"], keyring))
+
+
+def _compared_states(written: DataFrame, final_keyring: Keyring) -> DataFrame:
+    """Compare what each state of a rotation stored with what the first one did."""
+    totals = with_opened_number(written, "sealed_total", "total", "bigint", final_keyring)
+    at_first = "first((decrypted, total)) OVER (PARTITION BY secret_scope ORDER BY step)"
+    return (
+        totals.withColumn("disturbed", F.expr(f"NOT (decrypted, total) <=> {at_first}"))
+        .groupBy("step", "state")
+        .agg(
+            F.count("*").alias("scopes"),
+            F.sum("records").alias("records"),
+            F.sum("decrypted").alias("decrypted"),
+            F.count_if("disturbed").alias("disturbed_scopes"),
+            F.count("sealed_total").alias("writes"),
+            F.expr("count(sealed_total) - count(total) AS unreadable_writes"),
+        )
+    )
+
+
 def _distinct_salaries(archive: DataFrame) -> DataFrame:
     """Count the `copies` of each scope's stored salaries, so that each is decrypted only once."""
     scoped = archive.where("secret_scope IS NOT NULL")

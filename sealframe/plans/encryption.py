@@ -14,8 +14,8 @@ from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, en
 from sealframe.protection.policy import protect, restore
 from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.session import side_by_side
-from sealframe.sources.inputs import Folders, read_key_tables, read_table
-from sealframe.sources.schemas import PROTECTED_COLUMNS, SCHEMAS
+from sealframe.sources.inputs import Folders, read_key_tables, read_table, working_copy
+from sealframe.sources.schemas import PROTECTED_COLUMNS
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
 
@@ -55,7 +55,7 @@ def encrypt_per_scope(
     Employees without an id, a profile or a usable scope go to `payroll_quarantine`, without salary.
     """
     out_dir = out_dir or new_folder(spark, "tenant-payroll")
-    employees = read_table(spark, data_dir, "employee_hierarchy")
+    employees = spread(read_table(spark, data_dir, "employee_hierarchy"))
     tenants = _profiles(spark, data_dir).withColumn("has_profile", F.lit(True))
     reason = f"""CASE WHEN employee_id IS NULL THEN 'no_employee_id'
                       WHEN has_profile IS NULL THEN 'no_profile'
@@ -206,8 +206,8 @@ def encrypt_legacy_plaintext(
     key. A second run in the same `out_dir` works on the first one's table.
     """
     out_dir = out_dir or new_folder(spark, "backfill")
-    table = Table(spark, f"{out_dir}/payroll_archive", SCHEMAS["payroll_archive"])
-    archive = table.read() if table.exists() else read_table(spark, data_dir, "payroll_archive")
+    table = working_copy(spark, data_dir, "payroll_archive", out_dir)
+    archive = table.read()
 
     is_clear = {name: ~is_well_formed(name) for name in PROTECTED_COLUMNS}
     clear_values = sum(F.when(flag, 1).otherwise(0) for flag in is_clear.values())

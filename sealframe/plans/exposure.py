@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.cipher import is_well_formed, iv_of
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import reusable
+from sealframe.operators.tuning import reusable, spread
 from sealframe.plans.ciphertext import STORED_VALUES_SQL, protected_values
 from sealframe.sources.inputs import Folders, read_table
 
@@ -127,7 +127,7 @@ def _sealed_salaries(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def _sealed_values(spark: SparkSession, data_dir: Folders) -> DataFrame:
     archive = read_table(spark, data_dir, "payroll_archive").where("secret_scope IS NOT NULL")
-    return protected_values(archive, "secret_scope").where(is_well_formed("value"))
+    return protected_values(spread(archive), "secret_scope").where(is_well_formed("value"))
 
 
 NONCE_REUSE_SQL = f"""{STORED_VALUES_SQL}, ivs AS (

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.functions.cipher import fingerprint
-from sealframe.keys.grants import NO_PERMISSION, current_entries, live_grants
-from sealframe.keys.keyring import KEY, Keyring, opened, unwrap_scopes
+from sealframe.keys.grants import live_grants
+from sealframe.keys.keyring import KEY, scope_statuses
 from sealframe.keys.secrets import current_secrets
-from sealframe.keys.store import KEY_TABLES, KeyStore
+from sealframe.keys.store import KeyStore
 from sealframe.keys.vault import keks_in_force
-from sealframe.operators.joins import lookup
-from sealframe.sources.inputs import Folders, find_table, read_key_tables, read_table
-from sealframe.sources.scratch import materialize, new_folder
+from sealframe.sources.inputs import Folders, read_key_tables, read_table
+from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import MergedTable, Table
 
 
@@ -40,7 +39,7 @@ def active_keks(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def unwrap_scope_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Unwrap the secrets of all scopes and say which are usable, showing only a fingerprint."""
-    scopes = unwrap_scopes(*read_key_tables(spark, data_dir))
+    scopes = scope_statuses(*read_key_tables(spark, data_dir))
     secrets = F.concat(f"{KEY}.dek", f"{KEY}.iv", f"{KEY}.aad")
     return scopes.select("secret_scope", "status", fingerprint(secrets).alias("fingerprint"))
 
@@ -57,8 +56,7 @@ def provision_scope_keys(
 
     The result is the secrets added. Nothing is added unless `kek_name` has an active KEK.
     """
-    earlier_grants = ["scope_acls"] if find_table(spark, data_dir, "scope_acls") else []
-    store = KeyStore.copy_of(spark, data_dir, out_dir, [*KEY_TABLES, *earlier_grants])
+    store = KeyStore.copy_of(spark, data_dir, out_dir)
     profiles = read_table(spark, data_dir, "employee_profiles", "secret_scope")
     archive = read_table(spark, data_dir, "payroll_archive", "secret_scope")
     added = store.provision(profiles.union(archive), kek_name, grantee)
@@ -94,56 +92,6 @@ def upsert_scope_grants(
     return Table(spark, f"{out_dir}/live_grants").replace(grants)
 
 
-def crypto_shred_scopes(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
-) -> DataFrame:
-    """Make offboarded tenants' records unreadable by dropping their secrets; no data is rewritten.
-
-    A tenant is offboarded if all grants on its scope were withdrawn. The result shows per such
-    scope how many salaries decrypt before, and with the secrets as written. `dek_survives` warns
-    that a remaining scope holds the same data key. Shredding is complete once the written table
-    has taken the place of the input and of all its backups.
-    """
-    store = KeyStore(spark, out_dir or new_folder(spark, "keys"))
-    puts, vault = read_key_tables(spark, data_dir)
-    shredded = materialize(
-        current_entries(read_table(spark, data_dir, "scope_acls").drop("put_by"))
-        .groupBy("secret_scope")
-        .agg(F.every(F.col("permission") == NO_PERMISSION).alias("offboarded"))
-        .where("offboarded")
-        .select("secret_scope")
-    )
-    removed = lookup(puts, shredded, "secret_scope", "semi")
-    kept = lookup(puts, shredded, "secret_scope", "anti").select(puts.columns)
-    before = Keyring.unwrap(removed, vault)
-    after = Keyring.unwrap(store.secrets.replace(kept), vault)
-
-    archive = read_table(spark, data_dir, "payroll_archive", "secret_scope", "salary")
-    readable = (
-        after.narrowed_to(shredded)
-        .beside(before.keys_as("_before"))
-        .balanced_on(archive)
-        .attach(lookup(archive, shredded, "secret_scope", "semi"))
-        .groupBy("secret_scope")
-        .agg(
-            F.count("*").alias("records"),
-            F.count(opened("salary", "_before")).alias("readable_before"),
-            F.count(opened("salary")).alias("readable_after"),
-        )
-    )
-    survivors = before.dek_fingerprints().join(
-        after.dek_fingerprints().select("fingerprint").distinct(), "fingerprint", "semi"
-    )
-    removed_counts = removed.groupBy("secret_scope").agg(F.count("*").alias("puts_removed"))
-    return (
-        shredded.join(removed_counts, "secret_scope", "left")
-        .join(readable, "secret_scope", "left")
-        .join(survivors.selectExpr("secret_scope", "true AS dek_survives"), "secret_scope", "left")
-        .fillna(0)
-        .fillna(False)
-    )
-
-
 ACTIVE_KEKS_SQL = """
 SELECT names.key_name, id, key_version, key_type, created_date
 FROM (SELECT DISTINCT key_name FROM key_vault) names

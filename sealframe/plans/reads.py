@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import Keyring, read_keyring
-from sealframe.keys.store import KEY_TABLES, KeyStore
 from sealframe.protection.catalog import PolicyCatalog, TablePolicy
 from sealframe.protection.governed import mask, mask_by_grant, owned_by, with_own_mappings
 from sealframe.sources.inputs import Folders, read_table, table_location
+from sealframe.sources.scratch import new_folder
 
 
 def masked_filtered_read(
@@ -61,8 +61,7 @@ def catalog_enforced_policies(
     To any statement, the table has only the reader's records. Their salary and pay grade are
     decrypted, and their account and note only in scopes on which the reader holds a grant.
     """
-    store = KeyStore.copy_of(spark, data_dir, out_dir, [*KEY_TABLES, "scope_acls"])
-    catalog = PolicyCatalog(spark, store.location)
+    catalog = PolicyCatalog(spark, out_dir or new_folder(spark, "policies"), inputs=data_dir)
     policy = TablePolicy(
         table_location(spark, data_dir, "payroll_archive"),
         row_owner="manager_email",

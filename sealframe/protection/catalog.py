@@ -2,8 +2,8 @@
 
 A reader's query runs in a session of its own, in which a table's name resolves to what they may see
 of it and nothing names the vault, the secrets or a decryption function. Apache Spark has no access
-control below that level, so the storage system must keep readers from the key location, and whoever
-can run their own code in the application is an administrator.
+control below that level. So the storage system must keep readers from the key location, keys must
+not lie in Spark's own catalog, and whoever can run code in the application is an administrator.
 """
 
 import json
@@ -17,7 +17,8 @@ from sealframe.keys.store import KeyStore
 from sealframe.operators.tuning import fence
 from sealframe.protection.columns import OnError, decrypt
 from sealframe.protection.governed import mask_by_grant, owned_by
-from sealframe.sources.inputs import read_location
+from sealframe.session import separate_session
+from sealframe.sources.inputs import Folders, read_location
 from sealframe.sources.tables import Table
 
 # Built-in SQL functions that call Java methods, and so could reach files.
@@ -43,11 +44,12 @@ class TablePolicy:
 
 
 class PolicyCatalog:
-    """Named tables with their policies, stored beside the keys."""
+    """Named tables with their policies, stored beside the keys. Arguments are as for `KeyStore`."""
 
-    def __init__(self, spark: SparkSession, key_location: str):
+    def __init__(self, spark: SparkSession, key_location: str, inputs: Folders = ()):
         self.spark = spark
         self._key_location = key_location
+        self._inputs = inputs
         schema = "name string, policy string"
         self._policies = Table(spark, f"{key_location}/table_policies", schema)
 
@@ -75,7 +77,7 @@ class PolicyCatalog:
         The text is parsed as a subquery, so it can't be a command that changes the session. It
         can't read a path, call a Java method or start a script either.
         """
-        session = self.spark.newSession()
+        session = separate_session(self.spark)
         session.conf.set("spark.sql.runSQLOnFiles", "false")
         for name in _REFLECTION_FUNCTIONS:
             session.udf.register(name, lambda *_: None)
@@ -88,7 +90,8 @@ class PolicyCatalog:
         return result
 
     def _apply(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
-        store, rows = KeyStore(session, self._key_location), read_location(session, policy.location)
+        store = KeyStore(session, self._key_location, self._inputs)
+        rows = read_location(session, policy.location)
         keyring = store.keyring(policy.scope).balanced_on(rows)
         if policy.row_owner is not None:
             rows = owned_by(rows, reader, policy.row_owner)

@@ -35,9 +35,11 @@ def with_own_mappings(
 ) -> DataFrame:
     """Pair rows with each row of the manager map that gives their employee to the reader."""
     own = owned_by(manager_map, reader, owner)
-    # A plan for the session's user must suit whoever reads it, so it is made for the whole map.
-    planned_for = manager_map if reader is None else own
-    paired = join(prefilter(rows, own, "employee_id"), planned_for, "employee_id", source=rows)
+    candidates = prefilter(rows, own, "employee_id")
+    if reader is not None:
+        return join(candidates, own, "employee_id", source=rows)
+    # A view must suit whoever reads it, so only the size of the whole map can allow a broadcast.
+    paired = lookup(candidates, manager_map, "employee_id", "inner", source=rows)
     return owned_by(paired, reader, owner)
 
 

@@ -25,6 +25,15 @@ def build_session(app_name: str = "sealframe") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def separate_session(spark: SparkSession) -> SparkSession:
+    """Return a session with the same settings, but none of the temporary views and functions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run actions that don't depend on each other at once, and return their results in order.
 

@@ -3,11 +3,13 @@
 A job's `data_dir` is one folder, or several that are searched in order. That keeps keys apart from
 data, and lets the `out_dir` of one job stand before the original tables for the next. In a folder,
 a table is either delivered as `<name>.parquet` or stored by a job as the `Table` called `<name>`.
+In place of a folder, `catalog:<database>` stands for a database in Spark's catalog.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sealframe.sources import files
 from sealframe.sources.schemas import SCHEMAS
@@ -15,24 +17,25 @@ from sealframe.sources.tables import Table
 
 Folders = str | Sequence[str]
 
-
-def as_folders(data_dir: Folders) -> Sequence[str]:
-    """Return the folders to search, in order."""
-    return data_dir if isinstance(data_dir, (list, tuple)) else [str(data_dir)]
+_CATALOG = "catalog:"
 
 
 def find_file(spark: SparkSession, data_dir: Folders, file_name: str) -> str | None:
     """Return the path of the first delivered file or folder of that name, if there is one."""
-    paths = (f"{folder}/{file_name}" for folder in as_folders(data_dir))
+    folders = (folder for folder in _as_list(data_dir) if not folder.startswith(_CATALOG))
+    paths = (f"{folder}/{file_name}" for folder in folders)
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def find_table(spark: SparkSession, data_dir: Folders, name: str) -> str | None:
     """Return where a table lies, if anywhere. In one folder, stored comes before delivered."""
-    for folder in as_folders(data_dir):
-        if Table(spark, f"{folder}/{name}").exists():
+    for folder in _as_list(data_dir):
+        if folder.startswith(_CATALOG):
+            if spark.catalog.tableExists(f"{folder.removeprefix(_CATALOG)}.{name}"):
+                return f"{folder}.{name}"
+        elif Table(spark, f"{folder}/{name}").exists():
             return f"{folder}/{name}"
-        if delivered := find_file(spark, folder, f"{name}.parquet"):
+        elif delivered := find_file(spark, folder, f"{name}.parquet"):
             return delivered
     return None
 
@@ -46,7 +49,10 @@ def table_location(spark: SparkSession, data_dir: Folders, name: str) -> str:
 
 
 def read_location(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
-    """Read the `Table`, or else the plain Parquet data, at a location."""
+    """Read the catalog table, the `Table`, or else the plain Parquet data at a location."""
+    if location.startswith(_CATALOG):
+        rows = spark.table(location.removeprefix(_CATALOG))
+        return rows if schema is None else rows.to(StructType.fromDDL(schema))
     if not location.endswith(".parquet") and (table := Table(spark, location, schema)).exists():
         return table.read()
     return spark.read.load(location, "parquet", schema)
@@ -63,6 +69,13 @@ def read_key_tables(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame,
     return read_table(spark, data_dir, "scope_secrets"), read_table(spark, data_dir, "key_vault")
 
 
+def working_copy(spark: SparkSession, data_dir: Folders, name: str, out_dir: str) -> Table:
+    """Return the table in `out_dir` that starts out as the input of that name, if there is one."""
+    location = find_table(spark, data_dir, name)
+    initial = None if location is None else read_location(spark, location, SCHEMAS[name])
+    return Table(spark, f"{out_dir}/{name}", SCHEMAS[name], initial)
+
+
 def read_stream(
     spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -76,3 +89,8 @@ def read_stream(
     # Spark streams from a plain path only if it is a folder; a pattern also matches a single file.
     folder, _, file_name = path.rpartition("/")
     return reader.parquet(f"{folder}/{{{file_name}}}")
+
+
+def _as_list(data_dir: Folders) -> list[str]:
+    folders = data_dir if isinstance(data_dir, (list, tuple)) else [data_dir]
+    return [str(folder) for folder in folders]

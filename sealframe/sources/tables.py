@@ -25,12 +25,22 @@ class _Version(NamedTuple):
 
 
 class Table:
-    """A table whose content is its newest full write and everything added since."""
+    """A table whose content is its newest full write and everything added since.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str | None = None):
+    Until its first write, it consists of the `initial` rows, if it is given any.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str | None = None,
+        initial: DataFrame | None = None,
+    ):
         self.spark = spark
         self.location = location
         self._schema = schema
+        self._initial = initial
 
     def exists(self) -> bool:
         """Tell whether a write to the table has ever finished."""
@@ -48,14 +58,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """Return the table as it is now. Later writes don't change the returned rows."""
-        folders = self.folders()
-        if not folders:
+        if self._initial is None and not self.exists():
             raise FileNotFoundError(f"no table has been written at {self.location}")
-        return self._read(folders)
+        return self.read_or_empty()
 
     def read_or_empty(self) -> DataFrame:
-        """Like `read`, but a table that was never written has no rows."""
-        return self._read(self.folders())
+        """Like `read`, but a table without any content has no rows instead of being an error."""
+        folders = self.folders()
+        return self._read(folders) if folders or self._initial is None else self._initial
 
     def empty(self) -> DataFrame:
         """Return no rows, with the schema that the table was declared with."""
@@ -71,6 +81,8 @@ class Table:
         A stream passes its `batch_id`. If the last write already carries it, the batch is being
         replayed after a stop, and the rows stored then are returned instead of added again.
         """
+        if self._initial is not None and not self.exists():
+            self.replace(self._initial)
         return self._write(rows, "added", batch_id)
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe import defaults
-from sealframe.keys.keyring import Keyring, read_keyring, unwrap_scopes
+from sealframe.keys.keyring import Keyring, read_keyring, scope_statuses
 from sealframe.keys.secrets import SECRET_BYTES, current_secrets
 from sealframe.operators.changes import deciding_changes, is_delete
 from sealframe.operators.joins import lookup, prefilter
@@ -104,13 +104,9 @@ def stream_keyring_refresh(
     puts = read_stream(spark, data_dir, "scope_secrets", files_per_batch)
     run_available(puts, out_dir, table.merge)
 
-    current = table.read()
-    put_ids = current.groupBy("secret_scope").agg(
-        *(F.expr(f"max(if(secret_key = '{s}', put_id, NULL)) AS {s}_put_id") for s in SECRET_BYTES)
-    )
-    scopes = unwrap_scopes(current, read_table(spark, data_dir, "key_vault"))
-    usability = scopes.selectExpr("secret_scope", "status = 'usable' AS usable")
-    return put_ids.join(usability, "secret_scope")
+    scopes = scope_statuses(stored.read_or_empty(), read_table(spark, data_dir, "key_vault"))
+    put_ids = (f"put_ids.{name} AS {name}_put_id" for name in SECRET_BYTES)
+    return scopes.selectExpr("secret_scope", *put_ids, "status = 'usable' AS usable")
 
 
 def _sealed(changes: DataFrame, keyring: Keyring) -> DataFrame:

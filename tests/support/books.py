@@ -87,6 +87,11 @@ class Keys:
         tables = (f"{location}/{name}" for name in ("key_vault", "scope_secrets"))
         return cls(*(stored_rows(spark, table) for table in tables))
 
+    def with_stored_secrets(self, spark, location) -> "Keys":
+        """Return the keys after a job that must neither change the vault nor copy it."""
+        assert not Table(spark, f"{location}/key_vault").exists()
+        return Keys(self.vault, stored_rows(spark, f"{location}/scope_secrets"))
+
     def during_rotation(self) -> "Keys":
         """Return the keys of a reader who accepts every enabled KEK, not only the active one."""
         return Keys(self.vault, self.puts, any_enabled=True)

@@ -42,6 +42,15 @@ def test_a_job_finds_the_keys_that_an_earlier_job_stored(spark, odd, out):
     assert_same(seen, [(r.record_id, keys.shown(r.secret_scope, r.salary)) for r in own])
 
 
+def test_a_job_reads_tables_of_the_catalog(spark, odd):
+    spark.sql("CREATE DATABASE hr")
+    read_table(spark, odd.folder, "payroll_archive").write.saveAsTable("hr.payroll_archive")
+    folders = ["catalog:hr", odd.folder]
+    assert "hr.db" in read_table(spark, folders, "payroll_archive").inputFiles()[0]
+    expected = as_rows(masked_filtered_read(spark, odd.folder))
+    assert_same(masked_filtered_read(spark, folders), expected)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table key_vault"):
         cli.main(["active_keks", str(tmp_path)], spark)

@@ -6,9 +6,9 @@ from collections import Counter
 from datetime import UTC, datetime
 
 from sealframe.defaults import GRANTEE, KEK_NAME
-from sealframe.plans import key_admin
+from sealframe.plans import key_admin, shredding
 from tests.support import odd_rows
-from tests.support.books import Keys, Secrets, as_rows, assert_same, grouped, stored_rows
+from tests.support.books import Secrets, as_rows, assert_same, grouped, stored_rows
 
 
 def test_key_vault_setup(spark, books, out):
@@ -56,7 +56,7 @@ def test_provision_scope_keys(spark, books, out):
         [row[:4] for row in added],
         [(scope, name, KEK_NAME, kek.key_version) for scope in new for name in Secrets._fields],
     )
-    stored = Keys.stored(spark, out)
+    stored = books.keys.with_stored_secrets(spark, out)
     assert set(books.scope_secrets) <= set(stored.puts)
     assert len({put.put_id for put in stored.puts}) == len(books.scope_secrets) + len(added)
     drawn = [stored.usable[scope] for scope in new]
@@ -94,7 +94,7 @@ def test_crypto_shred_scopes(spark, books, out):
         readable = [keys.decrypt(scope, r.salary) is not None for r in archive.get(scope, [])]
         survives = scope in keys.usable and keys.usable[scope].dek in surviving
         expected.append((scope, puts[scope], len(readable), sum(readable), 0, survives))
-    assert_same(key_admin.crypto_shred_scopes(spark, books.folder, out_dir=out), expected)
+    assert_same(shredding.crypto_shred_scopes(spark, books.folder, out_dir=out), expected)
     assert_same(
         stored_rows(spark, f"{out}/scope_secrets"),
         [put for put in keys.puts if put.secret_scope not in shredded],

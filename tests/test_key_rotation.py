@@ -46,7 +46,9 @@ def test_a_stopped_rotation_loses_nothing_and_the_next_completes_it(spark, odd,
     steps = rotation_steps(store)
     while next(steps) != last_step:
         pass
-    assert Keys.stored(spark, out).during_rotation().values == values
+    store = KeyStore.copy_of(spark, odd.folder, out)
+    stopped = Keys(as_rows(store.vault.read()), as_rows(store.secrets.read()))
+    assert stopped.during_rotation().values == values
     rotate(store)
     assert Keys.stored(spark, out).values == values
 
@@ -69,9 +71,7 @@ def test_kek_rotation_resume(spark, books, out):
         expected.append((*name, *outcome))
 
     assert_same(key_rotation.kek_rotation_resume(spark, books.folder, out_dir=out), expected)
-    repaired = Keys.stored(spark, out)
-    assert repaired.values == values
-    assert_same(repaired.vault, keys.vault)
+    assert keys.with_stored_secrets(spark, out).values == values
     again = as_rows(key_rotation.kek_rotation_resume(spark, books.folder, out_dir=out))
     assert {row.outcome for row in again} <= {"ok", "lost", "no_active_kek"}
 
@@ -90,7 +90,7 @@ def test_rewrap_scope_secrets(spark, books, out):
             assert row[2:] == (False, put.kek_name, put.kek_version, put.string_value)
     ivs = [row.string_value[:16] for row in result if row.moved]
     assert len(set(ivs)) == len(ivs)
-    assert Keys.stored(spark, out).usable == keys.usable
+    assert keys.with_stored_secrets(spark, out).usable == keys.usable
 
 
 def test_disable_superseded_keks(spark, books, out):
@@ -125,7 +125,7 @@ def test_dek_rotation_reencrypt(spark, books, out):
     result = key_rotation.dek_rotation_reencrypt(spark, books.folder, out_dir=out)
     assert_same(result, expected_reencryption(books))
 
-    old, new = books.keys, Keys(books.key_vault, stored_rows(spark, f"{out}/keys/scope_secrets"))
+    old, new = books.keys, books.keys.with_stored_secrets(spark, f"{out}/keys")
     assert new.usable.keys() == old.usable.keys()
     fresh_deks = {s.dek for s in new.usable.values()} - {s.dek for s in old.usable.values()}
     assert len(fresh_deks) == len(old.usable)
@@ -180,6 +180,7 @@ def test_a_reader_racing_repeated_rotations_always_decrypts(spark, odd, out):
     with ThreadPoolExecutor() as pool:
         rotating = pool.submit(lambda: [rotate(store, KEK_NAME) for _ in range(3)])
         while not rotating.done():
-            opened = decrypt(stored, ["id"], KeyStore(spark, out).keyring(SCOPE), OnError.FAIL)
+            keyring = KeyStore(spark, out, odd.folder).keyring(SCOPE)
+            opened = decrypt(stored, ["id"], keyring, OnError.FAIL)
             assert_same(opened, [(str(n),) for n in range(20)])
     rotating.result()

@@ -1,13 +1,18 @@
-"""The README's example, run as it is printed."""
+"""The README's list of jobs, and its example, run as it is printed."""
 
 import re
 from pathlib import Path
 
+from sealframe import cli
 from tests.support.books import assert_same
 
 README = Path(__file__).resolve().parent.parent / "README.md"
 
 
+def test_every_job_is_listed():
+    assert [name for name in cli.jobs() if f"`{name}`" not in README.read_text()] == []
+
+
 def test_protecting_your_own_tables(spark, out):
     # These people are made up for the test.
     people = spark.createDataFrame(
