@@ -4,7 +4,7 @@ from sealframe.keys.keyring import Keyring
 from sealframe.keys.rotation import rotate
 from sealframe.keys.store import KeyStore
 from sealframe.protection.catalog import PolicyCatalog, TablePolicy
-from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, encrypt
+from sealframe.protection.columns import ColumnRule, NoKey, Nonce, OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, mask, mask_by_grant, owned_by
 from sealframe.protection.policy import protect, restore
 from sealframe.protection.sql_functions import register_sql_functions
@@ -14,6 +14,7 @@ __all__ = [
     "ColumnRule",
     "KeyStore",
     "Keyring",
+    "NoKey",
     "Nonce",
     "OnError",
     "PolicyCatalog",

@@ -84,6 +84,30 @@ def join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def with_shared_partners(
+    rows: DataFrame, first: DataFrame, second: DataFrame, partner: str
+) -> DataFrame:
+    """Pair each row with every `partner` that both tables give it.
+
+    Each table holds distinct pairs of one of the rows' columns and a partner. A row is joined to
+    the table in which it has fewer partners and only checked against the other, so that a key with
+    very many partners in one table doesn't multiply its rows.
+    """
+    first_key, second_key = (table.drop(partner).columns for table in (first, second))
+    counted = rows
+    for table, key, name in ((first, first_key, "_in_first"), (second, second_key, "_in_second")):
+        counts = table.groupBy(key).agg(F.count("*").alias(name))
+        counted = lookup(counted, counts, key, "inner", source=rows)
+
+    def paired(some: DataFrame, joined: DataFrame, key: Keys, checked: DataFrame) -> DataFrame:
+        candidates = join(some, joined, key, source=rows)
+        return lookup(candidates, checked, checked.columns, "semi").select(*rows.columns, partner)
+
+    by_first = paired(counted.where("_in_first <= _in_second"), first, first_key, second)
+    by_second = paired(counted.where("_in_first > _in_second"), second, second_key, first)
+    return by_first.union(by_second)
+
+
 def prefilter(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """Ahead of a join, drop most rows of a large table whose key doesn't occur in `wanted`.
 

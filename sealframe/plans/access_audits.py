@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.keys.grants import NO_PERMISSION, live_grants, members_at_any_depth, only_users
-from sealframe.operators.joins import join, lookup
+from sealframe.operators.joins import join, lookup, with_shared_partners
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
 from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import LIVE_GRANTS_SQL
@@ -111,13 +111,9 @@ def secret_reads_without_grant(spark: SparkSession, data_dir: Folders) -> DataFr
     request is ever paired with more than the one entry in force.
     """
     entries = _entries(spark, data_dir)
-    memberships = read_table(spark, data_dir, "group_members")
-    requests = _requests(spark, data_dir, "read_secret", "secret_scope", "logged_at").distinct()
-    groups = materialize(members_at_any_depth(entries, memberships))
-
-    as_groups = join(requests.withColumnRenamed("principal", "member_name"), groups, "member_name")
-    identities = requests.union(as_groups.select(requests.columns))
-    questions = lookup(identities, entries.select(_GRANT).distinct(), _GRANT, "semi")
+    asked = _requests(spark, data_dir, "read_secret", "secret_scope", "logged_at")
+    requests = materialize(asked.distinct())
+    questions = _per_identity(requests, entries, read_table(spark, data_dir, "group_members"))
     events = entries.withColumnRenamed("put_time", "logged_at").unionByName(
         questions, allowMissingColumns=True
     )
@@ -135,6 +131,15 @@ def secret_reads_without_grant(spark: SparkSession, data_dir: Folders) -> DataFr
     return uncovered.selectExpr(*requests.columns, reason)
 
 
+def _per_identity(requests: DataFrame, entries: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Return each request once per identity of its principal that has an entry on its scope."""
+    holders = entries.select(_GRANT).distinct()
+    groups = materialize(members_at_any_depth(holders, memberships).drop("hops"))
+    members = requests.withColumnRenamed("principal", "member_name")
+    as_groups = with_shared_partners(members, groups, holders, "principal")
+    return lookup(requests, holders, _GRANT, "semi").unionByName(as_groups.drop("member_name"))
+
+
 def _entries(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return read_table(spark, data_dir, "scope_acls").drop("put_by")
 

@@ -11,7 +11,7 @@ from sealframe.functions.cipher import is_well_formed
 from sealframe.keys.keyring import read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import evaluate_once, reusable
-from sealframe.protection.columns import Nonce, decrypt, encrypt
+from sealframe.protection.columns import NoKey, Nonce, decrypt, encrypt
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.schemas import PROTECTED_COLUMNS
@@ -57,7 +57,7 @@ def ciphertext_account_join(spark: SparkSession, data_dir: Folders) -> DataFrame
     account = ["secret_scope", "bank_account"]
     profiles = read_table(spark, data_dir, "employee_profiles", "employee_id", *account).dropna()
     keyring = read_keyring(spark, data_dir)
-    sealed = encrypt(profiles, ["bank_account"], keyring, Nonce.STORED, drop_keyless=True)
+    sealed = encrypt(profiles, ["bank_account"], keyring, Nonce.STORED, NoKey.DROP)
     owners = reusable(evaluate_once(sealed, "bank_account"))
     payments = read_table(spark, data_dir, "payroll_archive", "record_id", "employee_id", *account)
     return join(payments, owners.withColumnRenamed("employee_id", "owner_id"), account).selectExpr(

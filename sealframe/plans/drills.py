@@ -20,7 +20,7 @@ from sealframe.operators.joins import lookup
 from sealframe.operators.tuning import fence
 from sealframe.plans.payroll import payroll_table_job
 from sealframe.protection.amounts import with_amount, with_opened_number
-from sealframe.protection.columns import OnError, decrypt, encrypt
+from sealframe.protection.columns import NoKey, OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, owned_by
 from sealframe.session import separate_session
 from sealframe.sources.inputs import Folders, read_table
@@ -173,7 +173,8 @@ def _read_and_write(archive: DataFrame, keyring: Keyring, location: str) -> Data
             F.sum(to_amount(F.col("salary")) * F.col("copies")).alias("sealed_total"),
         )
     )
-    return Table(archive.sparkSession, location).replace(encrypt(totals, ["sealed_total"], keyring))
+    sealed = encrypt(totals, ["sealed_total"], keyring, no_key=NoKey.NULL)
+    return Table(archive.sparkSession, location).replace(sealed)
 
 
 def _compared_states(written: DataFrame, final_keyring: Keyring) -> DataFrame:

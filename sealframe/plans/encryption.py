@@ -10,7 +10,7 @@ from sealframe.functions.cipher import is_well_formed
 from sealframe.keys.keyring import KEY, read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import evaluate_once, spread
-from sealframe.protection.columns import ColumnRule, Nonce, OnError, decrypt, encrypt
+from sealframe.protection.columns import ColumnRule, NoKey, Nonce, OnError, decrypt, encrypt
 from sealframe.protection.policy import protect, restore
 from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.session import side_by_side
@@ -40,10 +40,14 @@ def encrypt_salaries(
     scope: str = defaults.SCOPE,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Store all employees with their salary encrypted under one scope, in the existing format."""
+    """Store all employees with their salary encrypted under one scope, in the existing format.
+
+    If the scope isn't usable, every salary is stored as null.
+    """
     out_dir = out_dir or new_folder(spark, "salaries")
     employees = read_table(spark, data_dir, "employee_hierarchy")
-    sealed = encrypt(employees, ["salary"], read_keyring(spark, data_dir, scope), Nonce.STORED)
+    keyring = read_keyring(spark, data_dir, scope)
+    sealed = encrypt(employees, ["salary"], keyring, Nonce.STORED, NoKey.NULL)
     return Table(spark, f"{out_dir}/payroll_encrypted").replace(sealed)
 
 
@@ -87,7 +91,7 @@ def encrypt_notes_random_iv(
     out_dir = out_dir or new_folder(spark, "notes")
     keyring = read_keyring(spark, data_dir)
     notes = _profiles(spark, data_dir, "hr_note").withColumnRenamed("hr_note", "sealed_note")
-    sealed = encrypt(notes, ["sealed_note"], keyring, Nonce.RANDOM, drop_keyless=True)
+    sealed = encrypt(notes, ["sealed_note"], keyring, Nonce.RANDOM, NoKey.DROP)
     stored = Table(spark, f"{out_dir}/sealed_notes").replace(sealed)
     both = stored.selectExpr("*", "length(sealed_note) AS sealed_length", "sealed_note AS hr_note")
     return decrypt(both, ["hr_note"], keyring, OnError.FAIL).drop("secret_scope")
@@ -103,7 +107,7 @@ def encrypt_searchable(
     out_dir = out_dir or new_folder(spark, "national-ids")
     known = _profiles(spark, data_dir, "national_id").where("national_id IS NOT NULL")
     keyring = read_keyring(spark, data_dir)
-    sealed = encrypt(known, ["national_id"], keyring, Nonce.DERIVED, drop_keyless=True)
+    sealed = encrypt(known, ["national_id"], keyring, Nonce.DERIVED, NoKey.DROP)
     table = Table(spark, f"{out_dir}/sealed_ids")
     stored = table.replace(sealed.withColumnRenamed("national_id", "sealed_id"))
     value = ["secret_scope", "sealed_id"]
@@ -117,7 +121,7 @@ def encrypt_bound_accounts(
     """Store bank accounts sealed so that each opens only in its own employee's row and column."""
     out_dir = out_dir or new_folder(spark, "bound-accounts")
     accounts = _profiles(spark, data_dir, "bank_account").where("bank_account IS NOT NULL")
-    sealed = encrypt(accounts, [BOUND_ACCOUNT], read_keyring(spark, data_dir), drop_keyless=True)
+    sealed = encrypt(accounts, [BOUND_ACCOUNT], read_keyring(spark, data_dir), no_key=NoKey.DROP)
     return Table(spark, f"{out_dir}/bound_accounts").replace(sealed)
 
 
@@ -137,7 +141,7 @@ def multi_column_policy(
     profiles = read_table(spark, data_dir, "employee_profiles")
     wanted = {"employee_id", "secret_scope", "division", *(path.split(".")[0] for path in policy)}
     profiles = profiles.select([name for name in profiles.columns if name in wanted])
-    protected = protect(profiles, policy, keyring, drop_keyless=True)
+    protected = protect(profiles, policy, keyring, NoKey.DROP)
     ids = profiles.select("employee_id", "secret_scope")
     left_out = lookup(ids, keyring.keys.select("secret_scope"), "secret_scope", "anti")
     location = f"{out_dir}/protected_profiles"
@@ -159,7 +163,7 @@ def encrypt_nested_fields(
     out_dir = out_dir or new_folder(spark, "contacts")
     keyring = read_keyring(spark, data_dir)
     contacts = _profiles(spark, data_dir, "home_address", "phones")
-    sealed = encrypt(contacts, CONTACT_FIELDS, keyring, drop_keyless=True)
+    sealed = encrypt(contacts, CONTACT_FIELDS, keyring, no_key=NoKey.DROP)
     stored = Table(spark, f"{out_dir}/sealed_contacts").replace(sealed)
 
     both = stored.withColumn("stored", F.struct("home_address", "phones"))

@@ -8,7 +8,7 @@ from sealframe.keys.keyring import read_keyring
 from sealframe.operators.changes import apply_changes, deciding_changes, is_delete
 from sealframe.operators.joins import lookup
 from sealframe.protection.amounts import with_opened_number
-from sealframe.protection.columns import encrypt
+from sealframe.protection.columns import NoKey, encrypt
 from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
@@ -27,18 +27,20 @@ def merge_employee_changes(
 
     The first run builds the table from the employees. Only the deciding changes are encrypted, and
     untouched rows keep their ciphertext. The feed overrules the table, so feeds must be merged in
-    their order; for changes that may come late, see `stream_merge_changes`.
+    their order; for changes that may come late, see `stream_merge_changes`. If the scope isn't
+    usable, salaries are stored as null.
     """
     out_dir = out_dir or new_folder(spark, "merged-payroll")
     table = Table(spark, f"{out_dir}/payroll_encrypted")
     keyring = read_keyring(spark, data_dir, scope)
     if not table.exists():
-        employees = encrypt(read_table(spark, data_dir, "employee_hierarchy"), ["salary"], keyring)
-        table.replace(employees.withColumn("change_id", F.lit(None).cast("bigint")))
+        employees = read_table(spark, data_dir, "employee_hierarchy")
+        sealed = encrypt(employees, ["salary"], keyring, no_key=NoKey.NULL)
+        table.replace(sealed.withColumn("change_id", F.lit(None).cast("bigint")))
 
     state = ("first_name", "last_name", "salary")
     feed = read_table(spark, data_dir, "employee_changes", *_CHANGE, *state)
-    changes = encrypt(deciding_changes(feed), ["salary"], keyring)
+    changes = encrypt(deciding_changes(feed), ["salary"], keyring, no_key=NoKey.NULL)
     merged = table.replace(apply_changes(table.read(), changes, "employee_id", is_delete()))
     stored = merged.selectExpr(
         "employee_id", "first_name", "last_name", "change_id", "salary AS stored_salary"

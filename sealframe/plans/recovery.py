@@ -8,7 +8,7 @@ from sealframe.keys.keyring import KEY, Keyring, opened, read_keyring
 from sealframe.keys.secrets import UNWRAPPED, unwrap_with_any
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import evaluate_once, reusable
-from sealframe.protection.columns import encrypt
+from sealframe.protection.columns import NoKey, encrypt
 from sealframe.sources.inputs import Folders, read_key_tables, read_table
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import Table
@@ -42,7 +42,7 @@ def reseal_recovered_salaries(
     archive, keyring = read_table(spark, data_dir, "payroll_archive"), Keyring.unwrap(puts, vault)
     unreadable = _unreadable_salaries(archive, keyring)
     recovered = _with_past_text(unreadable, puts, vault).where("text IS NOT NULL")
-    sealed = encrypt(recovered, ["text"], keyring.balanced_on(unreadable), drop_keyless=True)
+    sealed = encrypt(recovered, ["text"], keyring.balanced_on(unreadable), no_key=NoKey.DROP)
     changes = materialize(sealed.selectExpr("record_id", "secret_scope", "text AS new_salary"))
 
     updated = lookup(archive, changes.drop("secret_scope"), "record_id")

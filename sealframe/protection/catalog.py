@@ -17,6 +17,7 @@ from sealframe.keys.store import KeyStore
 from sealframe.operators.tuning import fence
 from sealframe.protection.columns import OnError, decrypt
 from sealframe.protection.governed import mask_by_grant, owned_by
+from sealframe.protection.policy import stored_rules
 from sealframe.session import separate_session
 from sealframe.sources.inputs import Folders, read_location
 from sealframe.sources.tables import Table
@@ -27,7 +28,7 @@ _REFLECTION_FUNCTIONS = ("reflect", "try_reflect", "java_method")
 
 @dataclass(frozen=True)
 class TablePolicy:
-    """The rules for reading the table at `location`, a `Table` or plain Parquet.
+    """The rules for reading the table at `location`; see `read_location`.
 
     `row_owner` is the column that must equal the reader, or None to show all rows. `masked` columns
     are decrypted in every visible row, with `on_error` for values that don't decrypt.
@@ -97,10 +98,10 @@ class PolicyCatalog:
             rows = owned_by(rows, reader, policy.row_owner)
             keyring = keyring.narrowed_to(rows)
         if policy.masked:
-            rows = decrypt(rows, policy.masked, keyring, policy.on_error)
+            rows = decrypt(rows, stored_rules(rows.schema, policy.masked), keyring, policy.on_error)
         if policy.masked_by_grant:
-            masked = mask_by_grant(rows, policy.masked_by_grant, keyring, store.acls.read(), reader)
-            rows = masked.drop("granted")
+            rules = stored_rules(rows.schema, policy.masked_by_grant)
+            rows = mask_by_grant(rows, rules, keyring, store.acls.read(), reader).drop("granted")
         return fence(rows)
 
 

@@ -40,6 +40,17 @@ class OnError(StrEnum):
     FAIL = "fail"
 
 
+class NoKey(StrEnum):
+    """What encrypting does with a row whose scope isn't usable. No choice leaves a value clear.
+
+    It fails, sets the row's values to null, or drops the row.
+    """
+
+    FAIL = "fail"
+    NULL = "null"
+    DROP = "drop"
+
+
 @dataclass(frozen=True)
 class ColumnRule:
     """How one column is protected.
@@ -67,17 +78,18 @@ def encrypt(
     columns: Iterable[str | ColumnRule],
     keyring: Keyring,
     nonce: Nonce = Nonce.RANDOM,
-    drop_keyless: bool = False,
+    no_key: NoKey = NoKey.FAIL,
 ) -> DataFrame:
-    """Seal columns in place, each row under its scope's key. `nonce` applies to plain names.
+    """Seal columns in place, each row under its scope's key. Null stays null.
 
-    Null stays null. A row without a usable scope gets nulls, or is left out with `drop_keyless`.
+    `nonce` applies to the columns that are given by name rather than by a rule.
     """
     rules = as_rules(columns, nonce)
     if any(rule.nonce == Nonce.DERIVED for rule in rules):
         keyring = keyring.with_iv_keys()
-    sealed = map_leaves(rows.schema, rules, _seal_leaf)
-    return keyring.attach(rows, drop_keyless=drop_keyless).withColumns(sealed).select(rows.columns)
+    sealed = map_leaves(rows.schema, rules, partial(_seal_leaf, no_key=NoKey(no_key)))
+    keyed = keyring.attach(rows, drop_keyless=no_key == NoKey.DROP)
+    return keyed.withColumns(sealed).select(rows.columns)
 
 
 def decrypt(
@@ -88,9 +100,15 @@ def decrypt(
     drop_keyless: bool = False,
 ) -> DataFrame:
     """Open sealed columns in place, as text. One layer comes off, and null stays null."""
-    open_leaf = partial(_open_leaf, on_error=OnError(on_error))
-    opened = map_leaves(rows.schema, as_rules(columns), open_leaf)
-    return keyring.attach(rows, drop_keyless=drop_keyless).withColumns(opened).select(rows.columns)
+    keyed = keyring.attach(rows, drop_keyless)
+    return keyed.withColumns(opened_columns(rows.schema, columns, on_error)).select(rows.columns)
+
+
+def opened_columns(
+    schema: StructType, columns: Iterable[str | ColumnRule], on_error: OnError
+) -> dict[str, Column]:
+    """Return the projection of `decrypt`, for rows to which a keyring is attached already."""
+    return map_leaves(schema, as_rules(columns), partial(_open_leaf, on_error=OnError(on_error)))
 
 
 def as_rules(columns: Iterable[str | ColumnRule], nonce: Nonce = Nonce.RANDOM) -> list[ColumnRule]:
@@ -124,21 +142,28 @@ def _open_leaf(rule: ColumnRule, stored: Column, data_type: DataType, on_error:
     if on_error == OnError.PASSTHROUGH:
         return F.coalesce(text, to_base64(stored) if isinstance(data_type, BinaryType) else stored)
     if on_error == OnError.FAIL:
-        error = F.raise_error(f"a value of {rule.path} does not decrypt")
-        return F.coalesce(text, F.when(stored.isNotNull(), error))
+        return _or_error(text, stored, f"a value of {rule.path} does not decrypt")
     return text
 
 
-def _seal_leaf(rule: ColumnRule, value: Column, data_type: DataType) -> Column:
+def _seal_leaf(rule: ColumnRule, value: Column, data_type: DataType, no_key: NoKey) -> Column:
+    """Return one value sealed under the attached key."""
     plaintext, aad, iv = to_plaintext(value, data_type), _aad(rule), None
     if rule.nonce == Nonce.STORED:
         iv = F.col(f"{KEY}.iv")
     elif rule.nonce == Nonce.DERIVED:
         iv = derived_iv(F.col(f"{KEY}.iv_key"), rule.path, aad, plaintext)
     sealed = seal_bytes(plaintext, F.col(f"{KEY}.dek"), aad, iv)
+    if no_key == NoKey.FAIL:
+        sealed = _or_error(sealed, value, f"a value of {rule.path} has no usable key")
     return sealed if rule.binary else to_base64(sealed)
 
 
+def _or_error(result: Column, given: Column, message: str) -> Column:
+    """Return the result, but raise where it is null although a value was given."""
+    return F.coalesce(result, F.when(given.isNotNull(), F.raise_error(message)))
+
+
 def _aad(rule: ColumnRule) -> Column:
     aad = F.col(f"{KEY}.aad")
     if rule.bound_to is None:

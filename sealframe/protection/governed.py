@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.values import is_principal
 from sealframe.keys.grants import granted_scopes
-from sealframe.keys.keyring import Keyring, opened
+from sealframe.keys.keyring import Keyring
 from sealframe.operators.joins import join, lookup, prefilter
 from sealframe.operators.tuning import fence
-from sealframe.protection.columns import OnError, decrypt
+from sealframe.protection.columns import ColumnRule, OnError, decrypt, opened_columns
 
 
 def owned_by(rows: DataFrame, reader: str | None, owner: str = "manager_email") -> DataFrame:
@@ -53,7 +53,7 @@ def with_allowed(requests: DataFrame, manager_map: DataFrame) -> DataFrame:
 
 def mask(
     rows: DataFrame,
-    columns: Iterable[str],
+    columns: Iterable[str | ColumnRule],
     keyring: Keyring,
     on_error: OnError = OnError.PASSTHROUGH,
 ) -> DataFrame:
@@ -62,7 +62,11 @@ def mask(
 
 
 def mask_by_grant(
-    rows: DataFrame, columns: Iterable[str], keyring: Keyring, acls: DataFrame, reader: str | None
+    rows: DataFrame,
+    columns: Iterable[str | ColumnRule],
+    keyring: Keyring,
+    acls: DataFrame,
+    reader: str | None,
 ) -> DataFrame:
     """Decrypt columns only in scopes granted to the reader, show null elsewhere, and add `granted`.
 
@@ -72,6 +76,6 @@ def mask_by_grant(
         raise ValueError("masking by grant needs rows that name their own scope")
     marked = keyring.beside(granted_scopes(acls, reader).withColumn("granted", F.lit(True)))
     granted = replace(marked, keys=marked.keys.where("granted"))
-    revealed = {name: opened(name) for name in columns}
+    revealed = opened_columns(rows.schema, columns, OnError.NULL)
     masked = granted.attach(rows).withColumns({**revealed, "granted": F.isnotnull("granted")})
     return fence(masked.select(*rows.columns, "granted"))

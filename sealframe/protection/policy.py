@@ -13,7 +13,15 @@ from pyspark.sql.types import DataType, StructType
 
 from sealframe.functions.values import from_plaintext
 from sealframe.keys.keyring import Keyring
-from sealframe.protection.columns import ColumnRule, OnError, as_rules, decrypt, encrypt, map_leaves
+from sealframe.protection.columns import (
+    ColumnRule,
+    NoKey,
+    OnError,
+    as_rules,
+    decrypt,
+    encrypt,
+    map_leaves,
+)
 
 _POLICY = "sealframe.policy"
 
@@ -22,7 +30,7 @@ def protect(
     rows: DataFrame,
     policy: Iterable[str | ColumnRule],
     keyring: Keyring,
-    drop_keyless: bool = False,
+    no_key: NoKey = NoKey.FAIL,
 ) -> DataFrame:
     """Encrypt the columns that a policy names, and record how `restore` gets them back.
 
@@ -36,7 +44,7 @@ def protect(
         original_types[rule] = data_type
         return value
 
-    protected = encrypt(rows, rules, keyring, drop_keyless=drop_keyless)
+    protected = encrypt(rows, rules, keyring, no_key=no_key)
     for name in map_leaves(rows.schema, rules, note_type):
         entries = [
             {"rule": asdict(rule), "type": data_type.simpleString()}
@@ -56,6 +64,12 @@ def stored_policy(schema: StructType) -> dict[ColumnRule, DataType]:
     }
 
 
+def stored_rules(schema: StructType, paths: Iterable[str]) -> list[ColumnRule]:
+    """Return the rule by which each path was protected, or the plain one if none is stored."""
+    known = {rule.path: rule for rule in stored_policy(schema)}
+    return [known.get(path, ColumnRule(path)) for path in paths]
+
+
 def restore(stored: DataFrame, keyring: Keyring, on_error: OnError = OnError.FAIL) -> DataFrame:
     """Decrypt a table from `protect` and give its columns their original types back."""
     original_types = stored_policy(stored.schema)

@@ -9,7 +9,7 @@ from sealframe.keys.secrets import SECRET_BYTES, current_secrets
 from sealframe.operators.changes import deciding_changes, is_delete
 from sealframe.operators.joins import lookup, prefilter
 from sealframe.protection.amounts import with_opened_number
-from sealframe.protection.columns import encrypt
+from sealframe.protection.columns import NoKey, encrypt
 from sealframe.sources.inputs import Folders, read_stream, read_table
 from sealframe.sources.schemas import SCHEMAS
 from sealframe.sources.scratch import materialize, new_folder
@@ -110,7 +110,8 @@ def stream_keyring_refresh(
 
 
 def _sealed(changes: DataFrame, keyring: Keyring) -> DataFrame:
-    return encrypt(changes, ["salary"], keyring).withColumnRenamed("salary", "stored_salary")
+    sealed = encrypt(changes, ["salary"], keyring, no_key=NoKey.NULL)
+    return sealed.withColumnRenamed("salary", "stored_salary")
 
 
 def _with_salary(stored: DataFrame, keyring: Keyring) -> DataFrame:

@@ -14,7 +14,7 @@ _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 # The folders on which every job is checked: the built "odd_rows", "no_rows" and "no_active_kek",
 # or any in TEST_DATA_DIR. With ":shuffled" after its name, a folder's tables count as large.
-_FOLDERS = os.environ.get("SEALFRAME_TEST_FOLDERS", "odd_rows,odd_rows:shuffled,sf0.001")
+_FOLDERS = os.environ.get("SEALFRAME_TEST_FOLDERS", "odd_rows,sf0.001,odd_rows:shuffled")
 
 
 @pytest.fixture(scope="session")

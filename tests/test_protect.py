@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from sealframe import ColumnRule, Nonce, OnError, Table, decrypt, encrypt, protect, restore
+from sealframe import ColumnRule, NoKey, Nonce, OnError, Table, decrypt, encrypt, protect, restore
 from sealframe.defaults import SCOPE
 from sealframe.functions.cipher import is_well_formed, unseal
 from sealframe.functions.entropy import random_code, random_key
@@ -93,6 +93,17 @@ def test_what_a_value_that_does_not_decrypt_becomes(spark, keyring):
         decrypt(rows, ["value"], keyring, OnError.FAIL).collect()
 
 
+def test_what_encrypting_does_without_a_usable_key(spark, odd):
+    keyring = read_keyring(spark, odd.folder)
+    rows = spark.createDataFrame([("damaged", "x"), (None, None)], ["secret_scope", "value"])
+    with pytest.raises(Exception, match="a value of value has no usable key"):
+        encrypt(rows, ["value"], keyring).collect()
+    assert_same(encrypt(rows.where("value IS NULL"), ["value"], keyring), [(None, None)])
+    withheld = encrypt(rows, ["value"], keyring, no_key=NoKey.NULL)
+    assert_same(withheld, [("damaged", None), (None, None)])
+    assert encrypt(rows, ["value"], keyring, no_key=NoKey.DROP).isEmpty()
+
+
 def test_a_bound_value_opens_only_in_its_own_row(spark, keyring):
     rows = spark.range(3).selectExpr("id AS employee_id", "'same' AS bank_account")
     sealed = encrypt(rows, [BOUND_ACCOUNT], keyring)
@@ -142,7 +153,7 @@ def test_contradictory_rules_are_refused(spark, keyring):
 
 def test_a_streaming_frame_is_encrypted_like_any_other(spark, odd, out):
     stream = read_stream(spark, odd.folder, "employee_profiles").select("secret_scope", "hr_note")
-    sealed = encrypt(stream, ["hr_note"], read_keyring(spark, odd.folder), drop_keyless=True)
+    sealed = encrypt(stream, ["hr_note"], read_keyring(spark, odd.folder), no_key=NoKey.DROP)
     writer = sealed.writeStream.option("checkpointLocation", f"{out}-progress")
     writer.trigger(availableNow=True).start(out).awaitTermination()
     assert_same(

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from sealframe.operators.joins import join, lookup, prefilter
+from sealframe.operators.joins import join, lookup, prefilter, with_shared_partners
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
 from sealframe.operators.tuning import fits_broadcast
 from tests.support.books import as_rows, assert_same
@@ -48,6 +48,17 @@ def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, no_broa
     assert_same(join(left, right, "key", how), as_rows(left.join(right, "key", how)))
 
 
+def test_shared_partners_are_found_from_the_side_with_fewer(spark, no_broadcast):
+    # Going through the partners of member 0 or of scope 0 would make 800 million pairs.
+    many = spark.range(20_000)
+    rows = many.selectExpr("stack(2, 0L, id + 1, id + 1, 0L) AS (member, scope)")
+    of_member = many.selectExpr("stack(2, 0L, id, id + 1, id) AS (member, partner)")
+    of_scope = many.selectExpr("stack(2, 0L, 2 * id, id + 1, 2 * id) AS (scope, partner)")
+    expected = [(0, n + 1, 2 * n) for n in range(10_000)]
+    expected += [(n + 1, 0, n) for n in range(0, 20_000, 2)]
+    assert_same(with_shared_partners(rows, of_member, of_scope, "partner"), expected)
+
+
 def test_only_a_table_of_checked_size_is_broadcast(spark):
     huge = spark.range(10**12)
     table = spark.range(3_000_000).selectExpr("id", "id % 1000 AS owner")
