@@ -20,8 +20,8 @@ FEWEST_DIGITS = 38
 # Java matches a class that lists its characters twice as fast as one made of ranges.
 BASE64_DIGITS = f"{string.ascii_letters}{string.digits}+/"
 
-# What is skipped when a stored text is decoded, such as line breaks.
-NOT_BASE64 = f"[^{BASE64_DIGITS}=]+"
+# What is skipped if a stored text doesn't decode as it is: foreign characters and spare padding.
+NOT_BASE64 = f"[^{BASE64_DIGITS}=]+|==+$"
 
 # An empty IV asks Spark to draw a random one. Spark still takes such a call for deterministic and
 # may evaluate it twice, with two results; deriving the empty IV from the partition id forbids that.
@@ -83,6 +83,12 @@ def is_well_formed(text: ColumnOrName) -> Column:
     return is_padded_base64(text) | is_padded_base64(one_line)
 
 
+def decode_well_formed(text: ColumnOrName) -> Column:
+    """Like `from_base64`, but quicker, for a text that is known to be well-formed."""
+    # Spark needs no padding, and would raise on a line break inside it.
+    return F.unbase64(F.rtrim(text, F.lit("=\r\n")))
+
+
 def iv_of(sealed: ColumnOrName) -> Column:
     """Return the IV that a binary sealed value carries."""
     return F.substring(sealed, 1, IV_BYTES)

@@ -7,7 +7,7 @@ that gets encrypted, once per scope, instead of the whole table being decrypted.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.functions.cipher import is_well_formed
+from sealframe.functions.cipher import decode_well_formed, is_well_formed
 from sealframe.keys.keyring import read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import evaluate_once, reusable
@@ -94,7 +94,9 @@ def ciphertext_to_binary(
     """
     out_dir = out_dir or new_folder(spark, "binary-archive")
     archive = read_table(spark, data_dir, "payroll_archive")
-    binary = {name: F.when(is_well_formed(name), F.unbase64(name)) for name in PROTECTED_COLUMNS}
+    binary = {
+        name: F.when(is_well_formed(name), decode_well_formed(name)) for name in PROTECTED_COLUMNS
+    }
     set_aside = protected_values(archive, "record_id").where(~is_well_formed("value"))
     side_by_side(
         spark,
@@ -104,12 +106,13 @@ def ciphertext_to_binary(
     return (
         protected_values(archive, "pay_date")
         .withColumn("sealed", F.when(is_well_formed("value"), F.col("value")))
+        .withColumn("decoded", decode_well_formed("sealed"))
         .groupBy("pay_date", "column_name")
         .agg(
             F.expr("count(sealed) AS converted"),
             F.expr("count(value) - count(sealed) AS set_aside"),
             F.expr("coalesce(sum(octet_length(sealed)), 0) AS text_bytes"),
-            F.expr("coalesce(sum(octet_length(unbase64(sealed))), 0) AS binary_bytes"),
+            F.expr("coalesce(sum(octet_length(decoded)), 0) AS binary_bytes"),
         )
     )
 

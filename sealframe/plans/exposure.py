@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealframe.functions.cipher import is_well_formed, iv_of
+from sealframe.functions.cipher import decode_well_formed, is_well_formed, iv_of
 from sealframe.operators.joins import lookup
 from sealframe.operators.tuning import reusable, spread
 from sealframe.plans.ciphertext import STORED_VALUES_SQL, protected_values
@@ -20,7 +20,7 @@ def nonce_reuse_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """
     return (
         _sealed_values(spark, data_dir)
-        .select("secret_scope", F.unbase64("value").alias("sealed"))
+        .select("secret_scope", decode_well_formed("value").alias("sealed"))
         .groupBy("secret_scope", iv_of("sealed"))
         .agg(F.count("*").alias("uses"), F.expr("min(sealed) != max(sealed) AS reused"))
         .groupBy("secret_scope")
@@ -63,7 +63,7 @@ def keystream_exposure(spark: SparkSession, data_dir: Folders) -> DataFrame:
     Values under one key and IV are masked by the same bytes. Whoever knows one of them, both sealed
     and in clear, can therefore read all the others that are no longer, without any key.
     """
-    stream, sealed = ["secret_scope", "iv"], F.unbase64("salary")
+    stream, sealed = ["secret_scope", "iv"], decode_well_formed("salary")
     holdings = reusable(
         _sealed_salaries(spark, data_dir)
         .withColumns({"iv": iv_of(sealed), "length": F.octet_length(sealed)})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.functions.cipher import is_well_formed, iv_of, unseal
+from sealframe.functions.cipher import decode_well_formed, is_well_formed, iv_of, unseal
 from sealframe.keys.keyring import KEY, Keyring, opened, read_keyring
 from sealframe.keys.secrets import UNWRAPPED, unwrap_with_any
 from sealframe.operators.joins import join, lookup
@@ -63,7 +63,7 @@ def trace_misfiled_records(spark: SparkSession, data_dir: Folders) -> DataFrame:
         F.min("secret_scope").alias("first_scope"), F.count("*").alias("scopes")
     )
     candidates = join(
-        unreadable.withColumn("iv", iv_of(F.unbase64("salary"))),
+        unreadable.withColumn("iv", iv_of(decode_well_formed("salary"))),
         owners.withColumn("iv", F.col(f"{KEY}.iv")),
         "iv",
     )

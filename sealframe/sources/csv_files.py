@@ -5,10 +5,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180: quotes are doubled, and backslashes and blanks are ordinary characters.
+# RFC 4180: quotes are doubled, and backslashes, blanks and NUL are ordinary characters.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -169,6 +169,12 @@ def _archive(pick: random.Random) -> list:
         written = START + timedelta(hours=pick.randint(-30, 70), microseconds=-1)
         stored = [_stored(pick, scope, text) for text in texts]
         rows.append((record_id, pick.choice(EMPLOYEES), 1, manager, scope, paid, written, *stored))
+
+    # Two more records, one of them misfiled, have a line break in the middle of their padding.
+    dek, iv, aad = secrets_of(SCOPE)
+    split = [aes.seal("950", dek, aad, iv).replace("==", "=\r\n=")] * 4
+    for scope in (SCOPE, "plain"):
+        rows.append((len(rows), 1, 1, READER, scope, START.date(), START, *split))
     return rows
 
 

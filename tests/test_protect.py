@@ -38,7 +38,7 @@ def test_no_damage_makes_opening_raise(spark):
     # Damage made up for the test: every prefix of a sealed text, and each character replaced.
     key = made_up_key("damage")
     good = aes.seal("text", key)
-    texts = [good[:n] for n in range(len(good) + 1)]
+    texts = [good[:n] for n in range(len(good) + 1)] + [f"{good}="]
     texts += [good[:n] + char + good[n + 1 :] for n in range(len(good) - 2) for char in "=é\n"]
     frame = spark.createDataFrame([(text, key) for text in texts], "text string, key string")
     result = frame.select(

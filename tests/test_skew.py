@@ -48,6 +48,24 @@ def test_a_join_with_hot_keys_on_both_sides_equals_the_plain_join(spark, no_broa
     assert_same(join(left, right, "key", how), as_rows(left.join(right, "key", how)))
 
 
+def test_a_salted_join_stays_whole_when_shuffle_output_is_lost(
+    spark, no_broadcast, fixed_partitions
+):
+    rows, table = skewed(spark, 30_000, "row"), spark.range(1000).selectExpr("id AS key")
+    counts = lookup(rows, table, "key").groupBy("row").count()
+    expected = [(row, 1) for row in range(30_000)]
+    assert_same(counts.collect(), expected)
+
+    # Spark forgets the first task's output of each shuffle, as it does when an executor is lost.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, host = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in sorted(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))[-3:]:
+        available = outputs.getNumAvailableOutputs(shuffle)
+        outputs.unregisterMapOutput(shuffle, 0, host)
+        assert outputs.getNumAvailableOutputs(shuffle) == available - 1
+    assert_same(counts.collect(), expected)
+
+
 def test_shared_partners_are_found_from_the_side_with_fewer(spark, no_broadcast):
     # Going through the partners of member 0 or of scope 0 would make 800 million pairs.
     many = spark.range(20_000)
