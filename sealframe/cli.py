@@ -19,7 +19,7 @@ from sealframe.session import build_session
 Job = Callable[..., DataFrame]
 
 # The argument types that can be given as options, each with its parser.
-_OPTION_TYPES = {str: str, str | None: str, int: int, int | None: int, float: float}
+_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
 
 # Options that name who is reading. Unless they are given, that is whoever runs the command.
 _IDENTITIES = ("reader", "principal")

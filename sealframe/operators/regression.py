@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sealframe.operators.joins import lookup
+from sealframe.sources.scratch import materialize
 
 _FOLDS = 5
 
@@ -39,7 +40,7 @@ def with_held_out_prediction(
     # Only a handful of keys can all fall into one fold. They are then dealt again.
     for seed in count():
         dealt = rows_described.withColumn("_fold", F.pmod(F.xxhash64(key, F.lit(seed)), _FOLDS))
-        training = _training_sums(dealt, width)
+        training = materialize(_training_sums(dealt, width))
         models = _fit(training, width)
         if len(models) == _FOLDS:
             break
@@ -61,38 +62,47 @@ def with_held_out_prediction(
 
 def _training_sums(dealt: DataFrame, width: int) -> DataFrame:
     """Sum, per fold and category, the products of features and label over all *other* folds."""
-    x = [f"sum(_x[{i}])" for i in range(width)]
-    xy = [f"sum(_x[{i}] * _y)" for i in range(width)]
-    xx = [f"sum(_x[{i}] * _x[{j}])" for i in range(width) for j in range(width)]
+    features = [f"_x[{i}]" for i in range(width)]
+    terms = {
+        "x": features,
+        "xy": [f"{x} * _y" for x in features],
+        "xx": [f"{a} * {b}" for a in features for b in features],
+    }
+    own_folds = dealt.groupBy("_fold", "_group").agg(
+        *(_sums(products).alias(name) for name, products in terms.items()),
+        F.sum("_y").alias("y"),
+        F.min("_y").alias("lowest"),
+        F.max("_y").alias("highest"),
+    )
+    elements = {name: [f"{name}[{i}]" for i in range(len(terms[name]))] for name in terms}
     other_folds = F.expr(f"explode(array_remove(sequence(0L, {_FOLDS - 1}), _fold))")
     return (
-        dealt.withColumn("_fold", other_folds)
+        own_folds.withColumn("_fold", other_folds)
         .groupBy("_fold", "_group")
         .agg(
-            F.expr(f"array({', '.join(x)}) AS x"),
-            F.expr(f"array({', '.join(xy)}) AS xy"),
-            F.expr(f"array({', '.join(xx)}) AS xx"),
-            F.sum("_y").alias("y"),
-            F.min("_y").alias("lowest"),
-            F.max("_y").alias("highest"),
+            *(_sums(parts).alias(name) for name, parts in elements.items()),
+            F.sum("y").alias("y"),
+            F.min("lowest").alias("lowest"),
+            F.max("highest").alias("highest"),
         )
     )
 
 
+def _sums(terms: Sequence[str]) -> Column:
+    return F.expr(f"array({', '.join(f'sum({term})' for term in terms)})")
+
+
 def _fit(training: DataFrame, width: int) -> dict[int, Column]:
     """Return each fold's model: its `weights`, and the `lowest` and `highest` label it has seen."""
     rows = f"(x[0] + {_PENALTY})"
     matrix = [
-        f"sum(xx[{i * width + j}] - x[{i}] * x[{j}] / {rows})"
+        f"xx[{i * width + j}] - x[{i}] * x[{j}] / {rows}"
         for i in range(width)
         for j in range(width)
     ]
-    vector = [f"sum(xy[{i}] - x[{i}] * y / {rows})" for i in range(width)]
+    vector = [f"xy[{i}] - x[{i}] * y / {rows}" for i in range(width)]
     equations = training.groupBy("_fold").agg(
-        F.expr(f"array({', '.join(matrix)}) AS matrix"),
-        F.expr(f"array({', '.join(vector)}) AS vector"),
-        F.min("lowest"),
-        F.max("highest"),
+        _sums(matrix), _sums(vector), F.min("lowest"), F.max("highest")
     )
     penalties = np.diag([0] + [_PENALTY] * (width - 1))
     return {

@@ -59,9 +59,8 @@ class PolicyCatalog:
         entry = self.spark.range(1, numPartitions=1).select(
             F.lit(name).alias("name"), F.lit(json.dumps(asdict(policy))).alias("policy")
         )
-        if self._policies.exists():
-            entry = entry.union(self._policies.read().where(F.col("name") != name))
-        self._policies.replace(entry)
+        others = self._policies.read_or_empty().where(F.col("name") != name)
+        self._policies.replace(entry.union(others))
 
     def policies(self) -> dict[str, TablePolicy]:
         """Return the policy of each table in the catalog."""

@@ -19,6 +19,9 @@ Folders = str | Sequence[str]
 
 _CATALOG = "catalog:"
 
+# A stream takes a backlog in batches of this many files, so a stop repeats only one of them.
+FILES_PER_BATCH = 5000
+
 
 def find_file(spark: SparkSession, data_dir: Folders, file_name: str) -> str | None:
     """Return the path of the first delivered file or folder of that name, if there is one."""
@@ -77,15 +80,13 @@ def working_copy(spark: SparkSession, data_dir: Folders, name: str, out_dir: str
 
 
 def read_stream(
-    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Follow a delivered table as a stream of the files that arrive in it."""
     path = find_file(spark, data_dir, f"{name}.parquet")
     if path is None:
         raise FileNotFoundError(f"there is no delivered table {name} in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # Spark streams from a plain path only if it is a folder; a pattern also matches a single file.
     folder, _, file_name = path.rpartition("/")
     return reader.parquet(f"{folder}/{{{file_name}}}")

@@ -64,12 +64,13 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """Like `read`, but a table without any content has no rows instead of being an error."""
-        folders = self.folders()
-        return self._read(folders) if folders or self._initial is None else self._initial
+        if folders := self.folders():
+            return self._read(folders)
+        return self.empty() if self._initial is None else self._initial
 
     def empty(self) -> DataFrame:
         """Return no rows, with the schema that the table was declared with."""
-        return self._read([])
+        return self._read([]).limit(0)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make `rows` the whole content and return them as stored. They may derive from it."""

@@ -10,7 +10,7 @@ from sealframe.operators.changes import deciding_changes, is_delete
 from sealframe.operators.joins import lookup, prefilter
 from sealframe.protection.amounts import with_opened_number
 from sealframe.protection.columns import NoKey, encrypt
-from sealframe.sources.inputs import Folders, read_stream, read_table
+from sealframe.sources.inputs import FILES_PER_BATCH, Folders, read_stream, read_table
 from sealframe.sources.schemas import SCHEMAS
 from sealframe.sources.scratch import materialize, new_folder
 from sealframe.sources.tables import MergedTable, Table
@@ -25,7 +25,7 @@ def stream_encrypt_ingest(
     *,
     default_scope: str = defaults.SCOPE,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Land each change once, with its salary sealed under the key of the employee's tenant.
 
@@ -65,7 +65,7 @@ def stream_merge_changes(
     *,
     scope: str = defaults.SCOPE,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep an encrypted table of current employees from changes that come late and repeatedly.
 
@@ -91,7 +91,7 @@ def stream_keyring_refresh(
     data_dir: Folders,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of each tenant's current wrapped secrets from the stream of puts.
 

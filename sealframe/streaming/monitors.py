@@ -10,7 +10,7 @@ from sealframe.operators.changes import latest
 from sealframe.plans.access_audits import ROW_READ_DECISIONS_SQL
 from sealframe.protection.columns import decrypt
 from sealframe.protection.governed import managed_by, mask, with_allowed
-from sealframe.sources.inputs import Folders, read_stream, read_table
+from sealframe.sources.inputs import FILES_PER_BATCH, Folders, read_stream, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import MergedTable, Table
 from sealframe.streaming.runner import run_available, unseen, within_span_of
@@ -28,7 +28,7 @@ def stream_governed_read(
     *,
     reader: str | None = defaults.READER,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Deliver to a manager the new pay records of their current employees, decrypted.
 
@@ -53,7 +53,7 @@ def stream_decrypt_failures(
     data_dir: Folders,
     *,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count per UTC day and tenant the stored salaries that don't decrypt.
 
@@ -96,7 +96,7 @@ def stream_denied_reads(
     *,
     min_denied: int = 5,
     out_dir: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Alert on principals who, within one UTC hour, often ask for employees they don't manage.
 

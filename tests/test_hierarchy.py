@@ -56,6 +56,12 @@ def test_rings(spark, name):
     assert_same(rings(as_frame(spark, GRAPHS[name])), expected)
 
 
+def test_trimming_a_wide_tree_again_and_again_spares_its_ring(spark):
+    tree = spark.range(2, 60_000).selectExpr("id div 2 AS source", "id AS target")
+    links = tree.union(as_frame(spark, [(20, 5)]))
+    assert_same(rings(links), [(5, 5, 3), (10, 5, 3), (20, 5, 3)])
+
+
 @pytest.mark.parametrize("name", GRAPHS)
 def test_sum_below(spark, name):
     steps, amounts = onward(GRAPHS[name]), {node: node**2 - 50 for node in range(-5, 390)}

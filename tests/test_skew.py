@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sealframe import Keyring, decrypt
 from sealframe.operators.joins import join, lookup, prefilter, with_shared_partners
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
-from sealframe.operators.tuning import fits_broadcast
+from sealframe.operators.tuning import fits_broadcast, is_small
+from sealframe.sources.inputs import read_key_tables
 from tests.support.books import as_rows, assert_same
 
 
@@ -84,6 +86,18 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(table.where("owner = 1"), beside=huge)
 
 
+def test_few_keys_with_a_long_history_spare_a_large_table_the_shuffle(
+    spark, odd, no_broadcast, capsys
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    keyring = Keyring.unwrap(*read_key_tables(spark, odd.folder))
+    assert not is_small(keyring.keys)
+    huge = spark.range(10**12).selectExpr("string(id) AS secret_scope", "string(id) AS value")
+    decrypt(huge, ["value"], keyring).explain()
+    above_the_table = capsys.readouterr().out.partition("Range (")[0]
+    assert "BroadcastHashJoin" in above_the_table and "Exchange" not in above_the_table
+
+
 def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, no_broadcast):
     table = spark.range(100_000).selectExpr("int(id) AS key")
     wanted = spark.range(0, 100_000, 1000).selectExpr("nullif(id, 0) AS key")
