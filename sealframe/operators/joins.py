@@ -61,6 +61,22 @@ def shuffled_lookup(
     return _salted_join(rows, table, keys, how, slices, None)
 
 
+def counted_lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, count: str, how: LookupType = "left"
+) -> DataFrame:
+    """Like `lookup`, for a stored table whose column `count` says how many rows have each key.
+
+    Hot keys are then known exactly, and the rows are computed only once.
+    """
+    keys = _as_list(on)
+    if is_small(table):
+        return rows.join(F.broadcast(table), keys, how)
+    key_hash = _key_hash(rows, table, keys)
+    counts = table.select(key_hash.alias("key"), F.col(count).alias("count"))
+    total = counts.select(F.lit(None).alias("key"), F.sum("count"))
+    return _salted_join(rows, table, keys, how, _slices_for(counts.union(total), key_hash), None)
+
+
 def join(
     left: DataFrame,
     right: DataFrame,
@@ -164,17 +180,22 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 
 
 def _slice_count(rows: DataFrame, key_hash: Column) -> Column | None:
-    """Return into how many slices a row's key is cut, or None if no key of `rows` is hot.
+    """Return into how many slices a row's key is cut, or None if no key of `rows` is hot."""
+    if rows.isStreaming:
+        return None
+    counts = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, 0).rollup("key").count()
+    return _slices_for(counts, key_hash)
+
+
+def _slices_for(counts: DataFrame, key_hash: Column) -> Column | None:
+    """Turn the `count` of each hashed `key`, and the total under a null key, into slice counts.
 
     A key is hot if it alone would fill half an average partition, so no more than twice as many
     keys as partitions can be hot. Only their hashes are collected. Each gets slices in proportion
     to its share, and fewer than it has rows, so the copies of its partners stay few.
     """
-    if rows.isStreaming:
-        return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_hot = 2 * partitions
-    counts = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, 0).rollup("key").count()
     largest = dict(counts.orderBy(F.desc("count"), "key").limit(most_hot + 1).collect())
     total = largest.pop(None, 0)
 
