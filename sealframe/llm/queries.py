@@ -6,21 +6,51 @@ Large outputs, such as cleaned texts and token ids, are reported by their size a
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.llm import chat, decontamination, sharding
+from sealframe.llm import (
+    bpe,
+    capture_index,
+    chat,
+    decontamination,
+    embeddings,
+    language_model,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+    warc,
+)
 from sealframe.llm.frames import settle
+from sealframe.llm.vocabulary import Vocabulary
 from sealframe.sources.inputs import Folders, read_location, table_location
+from sealframe.sources.scratch import new_folder
 
 SHARDS = 24
 
 # The bytes that a stored record takes besides its text.
 _RECORD_OVERHEAD = 8
 
+# Documents fall into folds by their id. Each model is kept from one fold, on which it can be judged.
+_FOLDS = 5
+_TOXICITY_FOLD = 0
+_LANGUAGE_FOLD = 1
+
 
 def read_corpus_table(spark: SparkSession, data_dir: Folders, name: str) -> DataFrame:
     """Read a table of the corpus with the columns that it has."""
     return read_location(spark, table_location(spark, data_dir, name))
 
 
+def token_round_trip(spark: SparkSession, data_dir: Folders, ranks: str | None = None) -> DataFrame:
+    """Encode each document with the vocabulary in the file `ranks`, and decode the ids again."""
+    vocabulary = Vocabulary.read(ranks)
+    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(bpe.packed("token_ids")).alias("ids_sha256"),
+        _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Report how much of each document is quoted from the benchmark, and from which items."""
     report = decontamination.measure_contamination(
@@ -64,6 +94,19 @@ def chat_read_back(turns: DataFrame) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Cut the repeated passages out of all documents, and report the words that are left."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(F.nvl("text", F.lit("")), r"[\x09-\x0D]\s*| \s+", " "))
+    return substrings.remove_repeats(docs).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        _sha256(kept_words).alias("kept_sha256"),
+        F.size("repeats").alias("n_repeats"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Put documents into shards of equal bytes by language, source and length; copies together."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -89,5 +132,64 @@ def document_shards(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
 
 
+def training_labels(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Read the labels from which toxicity may be learnt: all but the held-out fold."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_in_fold(_TOXICITY_FOLD))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Score every document for toxicity, and say whether its label was held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = toxicity.fit(docs, training_labels(spark, data_dir))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        _in_fold(_TOXICITY_FOLD).alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Score every document by an n-gram model of all those that aren't held out."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = language_model.train(docs.where(~_in_fold(_LANGUAGE_FOLD)))
+    return language_model.score(docs, model).select(
+        "doc_id",
+        _in_fold(_LANGUAGE_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Archive all pages as captured now, read the archives back and list their merged index."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    folder = out_dir or new_folder(spark, "archives")
+    manifest = warc.write_archives(pages, folder, F.current_timestamp())
+    index = capture_index.capture_histories(warc.read_archives(manifest, with_payloads=False))
+    described = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return index.select(*described, "url_key", "capture_no")
+
+
+def simhash_groups(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Give each document its SimHash, and the smallest id among its near duplicates."""
+    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Group the embeddings that nearly coincide, and mark the one to keep of each group."""
+    groups = embeddings.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+    return groups.withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def _in_fold(fold: int) -> Column:
+    """Tell whether `doc_id` falls into a fold. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS).eqNullSafe(fold)
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)
