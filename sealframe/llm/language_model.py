@@ -131,13 +131,13 @@ def train(
     tries = settle(counted.groupBy("shard").applyInArrow(store, schema))
     in_crown = tries.selectExpr("inline(arrays_zip(places, followers))")
     for place, followers in in_crown.groupBy("places").sum("followers").collect():
-        crown.followers[place] = followers
+        crown.followers[place] += followers
 
     stored = {row["shard"]: row for row in tries.select("shard", "file", "words").collect()}
     no_ngrams = [np.zeros(0, kind) for kind in label_types(order)]
     empty = _store_trie(folder, build_trie(no_ngrams, np.zeros(0), crown, discount).content)
     files = [stored[shard]["file"] if shard in stored else empty for shard in range(shards)]
-    words = sum(row["words"] for row in stored.values()) + int((crown.lengths == 1).sum())
+    words = sum(row["words"] for row in stored.values()) + int((crown.parents < 0).sum())
     model = LanguageModel(folder, files, order, discount, tokens, words, crown)
     model.save()
     return model
@@ -180,21 +180,27 @@ def score(
 
 
 def _count_crown(texts: DataFrame, order: int, least: float) -> tuple[Crown, int]:
-    """Return the crown with its exact counts, still without followers, and count all tokens."""
+    """Return the crown, with only the followers that lie in it, and the number of all tokens."""
 
     def sample_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            for length, keys in enumerate(prefix_keys(ngram_hashes(batch["text"], order - 1)[0]), 1):
-                keys, counts = np.unique(keys.view(np.int64), return_counts=True)
-                yield pa.record_batch({"key": keys, "length": [length] * len(keys), "n": counts})
+            shorter = None
+            for keys in prefix_keys(ngram_hashes(batch["text"], order - 1)[0]):
+                keys = keys.view(np.int64)
+                _, rows, counts = np.unique(keys, return_index=True, return_counts=True)
+                parents = pa.nulls(len(rows), pa.int64()) if shorter is None else shorter[rows]
+                yield pa.record_batch({"key": keys[rows], "parent": parents, "n": counts})
+                shorter = keys
 
     fraction = min(1.0, _CROWN_SAMPLE_HITS / least)
-    sampled = texts.sample(fraction, 0).mapInArrow(sample_contexts, "key long, length long, n long")
-    frequent = sampled.groupBy("key", "length").agg(F.sum("n").alias("n"))
-    found = frequent.where(F.col("n") >= least * fraction).collect()
-    found.sort(key=lambda row: row["key"] % 2**64)
-    keys, lengths = (np.array([row[name] for row in found], np.int64) for name in ("key", "length"))
-    crown = Crown(keys.view(np.uint64), lengths, np.zeros_like(keys), np.zeros_like(keys))
+    sampled = texts.sample(fraction, 0).mapInArrow(sample_contexts, "key long, parent long, n long")
+    summed = sampled.groupBy("key", "parent").agg(F.sum("n").alias("n"))
+    parent_of = dict(summed.where(F.col("n") >= least * fraction).drop("n").collect())
+    place_of = {key: place for place, key in enumerate(sorted(parent_of, key=lambda k: k % 2**64))}
+    keys = np.array(list(place_of), np.int64)
+    parents = np.array([place_of.get(parent_of[key], -1) for key in place_of], np.int64)
+    followers = np.bincount(parents[parents >= 0], minlength=len(keys))
+    crown = Crown(keys.view(np.uint64), parents, np.zeros_like(keys), followers)
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):

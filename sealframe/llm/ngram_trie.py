@@ -38,12 +38,12 @@ def context_keys(parent_keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
 class Crown(NamedTuple):
     """The contexts that are too frequent for one shard, and whose children lie in many.
 
-    For each of the sorted `keys`, it has the context's number of words, and its count and number of
-    distinct followers in the whole corpus, which no single shard knows.
+    For each of the sorted `keys`, it has the place of the context without its last word, or else -1.
+    It also has the context's count and number of distinct followers, which no single shard knows.
     """
 
     keys: np.ndarray
-    lengths: np.ndarray
+    parents: np.ndarray
     counts: np.ndarray
     followers: np.ndarray
 
@@ -77,7 +77,7 @@ def prefix_levels(ngrams: Sequence[np.ndarray]) -> Iterator[Nodes]:
 
 
 class BuiltTrie(NamedTuple):
-    """A trie's file `content`, its first `words` outside the crown, and its part of `followers`."""
+    """A trie's file `content`, and its first `words` and crown `followers` outside the crown."""
 
     content: bytes
     words: int
@@ -97,7 +97,8 @@ def build_trie(
     for nodes in levels:
         followers, seen = np.bincount(nodes.parents), np.bincount(nodes.of_ngrams, counts)
         split, places = crown.find(contexts.keys)
-        totals[split], crown_followers[places] = crown.counts[places], followers[split]
+        shared = np.bincount(nodes.parents[crown.find(nodes.keys)[0]], minlength=len(followers))
+        totals[split], crown_followers[places] = crown.counts[places], (followers - shared)[split]
         pointers = offsets_of(followers)
         bases = offsets_of(nodes.labels[pointers[1:] - 1]).view(np.uint64)
         arrays += [
@@ -135,6 +136,7 @@ class Trie:
             for pointers, labels, *codes in zip(*[arrays] * len(_Level._fields))
         ]
         self._crown = crown
+        self._crown_probabilities = quantise((crown.counts - discount) / crown.counts[crown.parents])
         self._crown_backoffs = quantise(discount * crown.followers / crown.counts)
 
     def look_up(self, ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -154,12 +156,13 @@ class Trie:
 
         for level, prefixes in zip(self._levels, asked):
             backoffs = np.where(nodes >= 0, level.backoffs[nodes], _CERTAIN)
-            split, places = self._crown.find(contexts.keys)
             backoffs[split] = self._crown_backoffs[places]
             nodes = nodes[prefixes.parents]
             reached = np.flatnonzero(nodes >= 0)
             nodes[reached] = level.children(nodes[reached], prefixes.labels[reached])
             probabilities = np.where(nodes >= 0, level.probabilities[nodes], _IMPOSSIBLE)
+            split, places = self._crown.find(prefixes.keys)
+            probabilities[split] = self._crown_probabilities[places]
             answers += [probabilities[prefixes.of_ngrams], backoffs[contexts.of_ngrams]]
             contexts = prefixes
         return answers

@@ -83,7 +83,7 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
 def test_odd_rows_and_a_reloaded_model(odd_docs, tmp_path):
     language_model.train(odd_docs.where("doc_id % 2 = 0"), str(tmp_path), order=4, shard_tokens=256)
     model = language_model.LanguageModel.load(str(tmp_path))
-    assert len(model.files) > 3 and set(model.crown.lengths) == {1, 2, 3}
+    assert len(model.files) > 3 and (model.crown.parents >= 0).sum() == 2
     counted = CountedModel([t for i, t in ODD_DOCUMENTS if i is not None and i % 2 == 0], order=4)
     check(language_model.score(odd_docs, model).collect(), counted, ODD_DOCUMENTS)
 
