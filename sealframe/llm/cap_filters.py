@@ -15,12 +15,16 @@ from statistics import NormalDist
 
 import numpy as np
 
-_MAX_BOOK_WORDS = 1024
+_MAX_BOOK_WORDS = 512
 
 # However few vectors there are, a cap covers no more than this share of the sphere.
 _MAX_CAP_SHARE = 0.01
 
-_TRIAL_PAIRS = 4000
+# A code's directions share words, so a vector tends to pass several of them or none. Many small
+# codes therefore reach a recall with fewer filters per vector than a few large ones.
+_FILTERS_PER_CODE = 0.25
+
+_TRIAL_PAIRS = 10_000
 
 
 @dataclass(frozen=True)
@@ -37,14 +41,16 @@ class CapFilters:
     def design(cls, cap_share: float, cosine: float, recall: float, seed: int) -> "CapFilters":
         """Choose filters in which a pair with that `cosine` meets with the probability `recall`.
 
-        A vector passes about one filter per code. How often a code catches a pair is simulated.
+        Each cap covers `cap_share` of the sphere. How often one code catches a pair is simulated.
         """
-        directions = 1 / min(cap_share, _MAX_CAP_SHARE)
+        cap_share = min(cap_share, _MAX_CAP_SHARE)
+        directions = _FILTERS_PER_CODE / cap_share
         books = max(2, math.ceil(math.log(directions, _MAX_BOOK_WORDS)))
         words = math.ceil(directions ** (1 / books))
-        code = cls(1, books, words, NormalDist(0, math.sqrt(books)).inv_cdf(1 - words**-books), seed)
+        code = cls(1, books, words, NormalDist(0, math.sqrt(books)).inv_cdf(1 - cap_share), seed)
 
-        first, noise = np.random.default_rng(seed).standard_normal((2, _TRIAL_PAIRS, books, words))
+        shape = (2, _TRIAL_PAIRS, books, words)
+        first, noise = np.random.default_rng(seed).standard_normal(shape, np.float32)
         second = cosine * first + math.sqrt(1 - cosine**2) * noise
         shared = set(zip(*code.decode(first))) & set(zip(*code.decode(second)))
         caught = max(len({pair for pair, _ in shared}), 1) / _TRIAL_PAIRS
