@@ -202,12 +202,12 @@ class Grammar:
                 words, weight = [], 0.0
 
     def _classify(self, token: str) -> tuple[str, float]:
-        if token in self._lexicon:
-            return self._lexicon[token]
+        """Return a token's class and weight. A word takes the greatest weight of its stems."""
+        symbol, weight = self._lexicon.get(token, ("word", 0.0))
         for length in self._stem_lengths:
-            if entry := self._lexicon.get(f"{token[:length]}*"):
-                return entry
-        return "word", 0.0
+            if (stem := self._lexicon.get(f"{token[:length]}*")) and stem[1] > weight:
+                symbol, weight = stem
+        return symbol, weight
 
     def _has_trigger(self, text: str) -> bool:
         """Tell quickly whether a text has any of the words without which nothing can match."""

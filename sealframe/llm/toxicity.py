@@ -6,6 +6,7 @@ A score depends on nothing but the text, and scoring shuffles nothing.
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -19,22 +20,31 @@ from pyspark.sql.types import DataType
 from sealframe.llm.frames import settle
 from sealframe.llm.grammar import WORD_PATTERN, Grammar
 from sealframe.operators.tuning import evaluate_once, spread
+from sealframe.sources.scratch import materialize_and_measure
 
 MAX_EXAMPLES = 20_000
 MAX_TERMS = 10_000
 
 _CLAUSES = "array<struct<line: int, kind: string, words: array<string>, weight: double>>"
 
-# A term is an insult only if at least this share of its uses is in toxic texts.
-_MIN_PRECISION = 0.9
+# A term is an insult if it multiplies the odds that a text is toxic by the first of these. Its
+# weight grows with the logarithm of that factor, and is 1 from the second on.
+_MIN_ODDS_RATIO = 7
+_SURE_ODDS_RATIO = 100
 
-# A stem has so many letters, and begins at least so many different words.
-_STEM_LETTERS = range(4, 9)
+# Rarer terms could never be significant, so they don't count as tested.
+_MIN_USES = 5
+
+# A stem has so many letters, and begins at least so many different words. It is left out if one
+# longer term accounts for most of its toxic uses.
+_STEM_LETTERS = range(3, 9)
 _MIN_STEM_WORDS = 3
+_MOST = 0.8
 
 # Without examples, a text is toxic from a clause weight of about 0.8, whatever its length.
 _DEFAULT_COEFFICIENTS = (-4.0, 7.0, 0.0)
-_NEWTON_STEPS = 50
+_PRIOR_PRECISION = 0.1
+_NEWTON_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -119,31 +129,39 @@ def drop_toxic(
 
 
 def _learn_insults(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """Find the words and stems that keep to toxic texts more than chance would let any term."""
+    """Weigh the words and stems that keep to toxic texts more than chance would let any term."""
     words = settle(_word_uses(examples))
-    types, uses, toxic_uses = words.agg(F.count("*"), F.sum("uses"), F.sum("toxic")).first()
-    if not toxic_uses or toxic_uses == uses:
+    uses, toxic_uses = words.agg(F.sum("uses"), F.sum("toxic")).first()
+    terms, tested = materialize_and_measure(_term_uses(words), F.count("*"))
+    if not tested or toxic_uses in (0, uses):
         return {}
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("*")))
-             for n in _STEM_LETTERS)
-    terms = (
-        words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
-        .groupBy("term")
-        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.count("*").alias("forms"))
-        .where(f"toxic >= {_MIN_PRECISION} * uses")
-        .where(f"forms >= {_MIN_STEM_WORDS} OR NOT endswith(term, '*')")
+    share = toxic_uses / uses
+    odds_ratio = F.expr("toxic / (uses - toxic + 0.5D)") * (1 - share) / share
+    # The best of so many harmless terms would reach about the logarithm of their number.
+    evidence = _log_likelihood_ratio(F.col("toxic"), F.col("uses"), share)
+    found = (
+        terms.where((odds_ratio >= _MIN_ODDS_RATIO) & (evidence > math.log(tested)))
+        .orderBy(evidence.desc(), "term")
+        .select("term", "toxic", F.least(F.log(float(_SURE_ODDS_RATIO), odds_ratio), F.lit(1.0)))
+        .take(max_terms)
     )
-    # The best of so many harmless terms would reach about this log-likelihood ratio.
-    by_chance = math.log(types * (1 + len(_STEM_LETTERS)))
-    ratio = _log_likelihood_ratio(F.col("toxic"), F.col("uses"), toxic_uses / uses)
-    significant = terms.select("term", "toxic", ratio.alias("ratio")).where(f"ratio > {by_chance}")
-    found = significant.orderBy(F.desc("ratio"), "term").limit(max_terms).collect()
+    most_below = Counter()
+    for term, toxic, _ in found:
+        for stem in {f"{term.removesuffix('*')[:letters]}*" for letters in _STEM_LETTERS} - {term}:
+            most_below[stem] = max(most_below[stem], toxic)
+    return {term: weight for term, toxic, weight in found if most_below[term] < _MOST * toxic}
+
 
-    # A stem adds nothing if a longer one has all its uses.
-    needless = {
-        (f"{term[:length]}*", toxic) for term, toxic, _ in found for length in range(len(term) - 1)
-    }
-    return {t: 1 - by_chance / ratio for t, toxic, ratio in found if (t, toxic) not in needless}
+def _term_uses(words: DataFrame) -> DataFrame:
+    """Sum the uses of each `term`: a word, or with a final `*` all the words that begin so."""
+    stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in _STEM_LETTERS)
+    return (
+        words.withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))"))
+        .where("term IS NOT NULL")
+        .groupBy("term")
+        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.expr("count(*) AS forms"))
+        .where(f"uses >= {_MIN_USES} AND (forms >= {_MIN_STEM_WORDS} OR NOT endswith(term, '*'))")
+    )
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
@@ -173,12 +191,12 @@ def _log_likelihood_ratio(hits: Column, tries: Column, usual_share: float) -> Co
 
 
 def _logistic_regression(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
-    """Fit by Newton's method with bounded steps, under a unit normal prior around the defaults."""
+    """Fit by Newton's method with bounded steps, under a normal prior around the defaults."""
     prior = coefficients = np.array(_DEFAULT_COEFFICIENTS)
     for _ in range(_NEWTON_STEPS):
         scores = (1 + np.tanh(features @ coefficients / 2)) / 2
-        slope = features.T @ (scores - labels) + coefficients - prior
-        curvature = (features.T * scores * (1 - scores)) @ features + np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
+        slope = features.T @ (scores - labels) + _PRIOR_PRECISION * (coefficients - prior)
+        curvature = (features.T * scores * (1 - scores)) @ features
+        step = np.linalg.solve(curvature + _PRIOR_PRECISION * np.eye(len(prior)), slope)
         coefficients = coefficients - step / max(1.0, np.linalg.norm(step))
     return tuple(coefficients.tolist())
