@@ -7,6 +7,7 @@ from sealframe.protection.catalog import PolicyCatalog, TablePolicy
 from sealframe.protection.columns import ColumnRule, NoKey, Nonce, OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, mask, mask_by_grant, owned_by
 from sealframe.protection.policy import protect, restore
+from sealframe.protection.rules import Rule
 from sealframe.protection.sql_functions import register_sql_functions
 from sealframe.sources.tables import Table
 
@@ -18,6 +19,7 @@ __all__ = [
     "Nonce",
     "OnError",
     "PolicyCatalog",
+    "Rule",
     "Table",
     "TablePolicy",
     "decrypt",

@@ -14,12 +14,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sealframe import plans, streaming
+from sealframe.keys.store import KeyFolder
 from sealframe.session import build_session
 
 Job = Callable[..., DataFrame]
 
 # The argument types that can be given as options, each with its parser.
-_OPTION_TYPES = {str: str, str | None: str, int: int, float: float}
+_OPTION_TYPES = {str: str, str | None: str, KeyFolder: str, int: int, float: float}
 
 # Options that name who is reading. Unless they are given, that is whoever runs the command.
 _IDENTITIES = ("reader", "principal")
@@ -86,10 +87,11 @@ def _is_job(function: Callable) -> bool:
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.kind == parameter.KEYWORD_ONLY and parameter.annotation in _OPTION_TYPES:
-            is_identity = name in _IDENTITIES
-            command.add_argument(
-                f"--{name.replace('_', '-')}",
-                type=_OPTION_TYPES[parameter.annotation],
-                default=None if is_identity else parameter.default,
-                help="default: the session's user" if is_identity else "default: %(default)s",
-            )
+            if parameter.annotation == KeyFolder:
+                usage = {"required": True, "help": "a lasting folder for key administrators only"}
+            elif name in _IDENTITIES:
+                usage = {"default": None, "help": "default: the session's user"}
+            else:
+                usage = {"default": parameter.default, "help": "default: %(default)s"}
+            option = f"--{name.replace('_', '-')}"
+            command.add_argument(option, type=_OPTION_TYPES[parameter.annotation], **usage)

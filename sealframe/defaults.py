@@ -4,3 +4,4 @@ SCOPE = "piiscope"
 KEK_NAME = "piikeyname"
 GRANTEE = "payroll_managers"
 READER = "payroll.desk@corp.example"
+KEY_ADMINISTRATORS = "key_admins"

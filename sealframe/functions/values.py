@@ -33,9 +33,14 @@ def to_amount(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]{1,10}\z"), text.try_cast("bigint"))
 
 
+def principal_name(principal: str | None) -> Column:
+    """Return the principal's name, or else that of the session's user."""
+    return F.session_user() if principal is None else F.lit(principal)
+
+
 def is_principal(name: Column, principal: str | None) -> Column:
     """Tell whether a name is exactly that of the principal, or else of the session's user."""
-    return name == (F.session_user() if principal is None else F.lit(principal))
+    return name == principal_name(principal)
 
 
 def utc_day(instant: ColumnOrName) -> Column:

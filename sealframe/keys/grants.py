@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.functions.values import is_principal
+from sealframe.functions.values import is_principal, principal_name
 from sealframe.operators.changes import latest
 from sealframe.operators.graph import clean_links, reach
 from sealframe.operators.joins import lookup
+from sealframe.sources.scratch import materialize
 
 # The permission that withdraws a grant. Every other one allows reading.
 NO_PERMISSION = "NONE"
@@ -22,10 +23,26 @@ def live_grants(acls: DataFrame) -> DataFrame:
     return current_entries(acls).where(F.col("permission") != NO_PERMISSION)
 
 
-def granted_scopes(acls: DataFrame, principal: str | None) -> DataFrame:
-    """Return the scopes on which a principal, or else the session's user, holds a live grant."""
-    own_entries = acls.where(is_principal(F.col("principal"), principal))
-    return live_grants(own_entries).select("secret_scope")
+def granted_scopes(
+    acls: DataFrame, principal: str | None, memberships: DataFrame | None = None
+) -> DataFrame:
+    """Return the scopes on which a principal, or else the session's user, holds a live grant.
+
+    With `memberships`, the grants of all groups that contain the principal at any depth count too.
+    """
+    if memberships is None:
+        entries = acls.where(is_principal(F.col("principal"), principal))
+    else:
+        start = acls.sparkSession.range(1).select(principal_name(principal))
+        identities = _reached(start, clean_links(memberships, "member_name", "group_name"))
+        entries = lookup(acls, identities, "principal", "semi")
+    return live_grants(entries).select("secret_scope").distinct()
+
+
+def members_of(group: str, memberships: DataFrame) -> DataFrame:
+    """Return as `principal` every user and group inside one group, at any depth."""
+    direct = memberships.where(F.col("group_name") == group).select("member_name").dropna()
+    return _reached(direct, clean_links(memberships, "group_name", "member_name"))
 
 
 def only_users(rows: DataFrame, column: str, memberships: DataFrame) -> DataFrame:
@@ -45,5 +62,10 @@ def members_at_any_depth(principals: DataFrame, memberships: DataFrame) -> DataF
     return reached.selectExpr("origin AS principal", "node AS member_name", "hops")
 
 
+def _reached(names: DataFrame, links: DataFrame) -> DataFrame:
+    starts = names.toDF("node").withColumn("origin", F.lit(0))
+    return materialize(reach(starts, links).selectExpr("node AS principal"))
+
+
 def _groups(memberships: DataFrame, column: str) -> DataFrame:
     return memberships.select(F.col("group_name").alias(column)).distinct()

@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.cipher import ColumnOrName, fingerprint, seal, unseal
 from sealframe.functions.nonces import iv_key
-from sealframe.keys.secrets import SECRET_BYTES, UNWRAPPED, unwrap, unwrap_with_any
-from sealframe.keys.vault import enabled_keks, keks_in_force
-from sealframe.operators.joins import prefilter, shuffled_lookup
-from sealframe.operators.tuning import fits_broadcast, is_small, spread
+from sealframe.keys.secrets import SECRET_BYTES, UNWRAPPED, unwrap
+from sealframe.keys.vault import keks_in_force
+from sealframe.operators.joins import shuffled_lookup
+from sealframe.operators.tuning import broadcast_limit, is_small, spread
 from sealframe.sources.inputs import Folders, read_key_tables
 
 # The column that holds a scope's secrets, a struct of the binary fields dek, iv and aad.
 KEY = "_key"
 
+# The setting that says how many scopes' keys may be broadcast, and its default: about 65 MB.
+BROADCAST_KEYS_SETTING = "spark.sealframe.maxBroadcastKeys"
+_DEFAULT_BROADCAST_KEYS = "500000"
+
 
 @dataclass(frozen=True)
 class Keyring:
@@ -26,31 +30,27 @@ class Keyring:
 
     `keys` has one row per usable `secret_scope`, with its `KEY`. A row of data gets the key of its
     own `secret_scope`, unless the keyring has a `fixed_scope`, whose key then serves every row.
-    The last two fields only steer the join; see `balanced_on` and `narrowed_to`.
+    The other fields only steer the join. `scopes` names at least the keys' scopes, and can be
+    counted without unwrapping anything. For `source`, see `balanced_on`.
     """
 
     keys: DataFrame
+    scopes: DataFrame
     fixed_scope: str | None = None
     source: DataFrame | None = None
-    is_narrowed: bool = False
 
     @classmethod
-    def unwrap(
-        cls, puts: DataFrame, vault: DataFrame, scope: str | None = None, any_enabled: bool = False
-    ) -> "Keyring":
+    def unwrap(cls, puts: DataFrame, vault: DataFrame, scope: str | None = None) -> "Keyring":
         """Build the keyring of all scopes, or of one fixed scope.
 
-        A scope is usable if its three current secrets open under the active KEK of their name, or
-        with `any_enabled` under any enabled one, and have the right lengths.
+        A scope is usable if its three current secrets open under the active KEK of their name and
+        have the right lengths.
         """
         if scope is not None:
             puts = puts.where(F.col("secret_scope") == scope)
-        if any_enabled:
-            secrets = unwrap_with_any(_current_by_scope(puts), enabled_keks(vault))
-        else:
-            secrets = unwrap(_current_by_scope(puts), keks_in_force(vault))
+        secrets = unwrap(_current_by_scope(puts), keks_in_force(vault))
         keys = secrets.groupBy("secret_scope").agg(_usable_key().alias(KEY))
-        return cls(keys.where(F.isnotnull(KEY)), scope)
+        return cls(keys.where(F.isnotnull(KEY)), puts.select("secret_scope"), scope)
 
     def attach(self, rows: DataFrame, drop_keyless: bool = False) -> DataFrame:
         """Add each row's `KEY`. Rows without a usable scope get null, or are left out.
@@ -62,26 +62,22 @@ class Keyring:
             keyed = spread(rows, source).withColumn(KEY, self.fixed_key())
             return keyed.where(F.isnotnull(KEY)) if drop_keyless else keyed
         how = "inner" if drop_keyless else "left"
-        # Narrowed keys aren't measured, since in a view their number depends on who reads it.
-        fits = is_small(self.keys) if self.is_narrowed else fits_broadcast(self.keys, source)
-        if fits:
+        if self.fits_broadcast():
             return spread(rows, source).join(F.broadcast(self.keys), "secret_scope", how)
-        # The hint keeps Spark from going back to the input's partitions once it has shuffled.
-        return shuffled_lookup(rows, self.keys.hint("merge"), "secret_scope", how, source)
+        return shuffled_lookup(rows, self.keys, "secret_scope", how, source)
+
+    def fits_broadcast(self) -> bool:
+        """Tell whether the scopes are few enough to give every executor all their keys."""
+        if broadcast_limit(self.keys) < 0:
+            return False
+        most = self.keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, _DEFAULT_BROADCAST_KEYS)
+        counted = self.scopes.agg(F.approx_count_distinct("secret_scope"))
+        return is_small(self.keys) or counted.first()[0] <= int(most)
 
     def fixed_key(self) -> Column:
         """Return the key of the fixed scope, or null if that isn't usable, as a subquery."""
         return self.keys.select(KEY).scalar()
 
-    def narrowed_to(self, rows: DataFrame) -> "Keyring":
-        """Skip unwrapping most scopes that these rows don't name.
-
-        One manager's records, or one batch of a stream, then don't pay for every tenant's keys.
-        """
-        if self.fixed_scope is not None:
-            return self
-        return replace(self, keys=prefilter(self.keys, rows, "secret_scope"), is_narrowed=True)
-
     def balanced_on(self, source: DataFrame) -> "Keyring":
         """Have `attach` judge size and hot scopes by the table that costly rows derive from."""
         return replace(self, source=source)
@@ -91,7 +87,8 @@ class Keyring:
         both = self.keys.unionByName(per_scope, allowMissingColumns=True)
         # Unlike after an outer join, Spark can still estimate the size of this.
         columns = [F.expr(f"first({c}, true) AS {c}") for c in both.columns if c != "secret_scope"]
-        return replace(self, keys=both.groupBy("secret_scope").agg(*columns))
+        scopes = self.scopes.union(per_scope.select("secret_scope"))
+        return replace(self, keys=both.groupBy("secret_scope").agg(*columns), scopes=scopes)
 
     def keys_as(self, name: str) -> DataFrame:
         """Return the keys under another column name, to be put `beside` another keyring."""

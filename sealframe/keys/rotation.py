@@ -5,9 +5,16 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.keys.secrets import UNWRAPPED, current_secrets, unwrap, unwrap_with_any, wrap
+from sealframe.keys.secrets import (
+    UNWRAPPED,
+    as_puts,
+    current_secrets,
+    unwrap,
+    unwrap_with_any,
+    wrap,
+)
 from sealframe.keys.store import KeyStore
-from sealframe.keys.vault import enabled_keks, keks_in_force
+from sealframe.keys.vault import enabled_keks, keks_in_force, new_keks
 from sealframe.operators.joins import lookup
 from sealframe.sources.scratch import materialize
 
@@ -16,24 +23,26 @@ _SECRET = ["secret_scope", "secret_key"]
 
 def rotation_steps(
     store: KeyStore,
-    kek_name: str | None = None,
+    kek_name: str | list[str] | None = None,
     carry_from: Callable[[DataFrame], DataFrame] = enabled_keks,
 ) -> Iterator[str]:
-    """Rotate one KEK name, or every name with an enabled version, yielding after each write.
+    """Rotate some KEK names, or every name with an enabled version, yielding after each write.
 
-    The new key is saved before anything is wrapped under it, and the old ones stay enabled until
-    nothing needs them. So after any step, every secret opens under an enabled KEK if it did before,
-    and a stopped rotation is completed by rotating again. `carry_from` picks the vault rows whose
-    secrets are moved; all other secrets stay as they are.
+    The new keys are saved before anything is wrapped under them, but enter the vault only together
+    with the re-wrapped secrets. So at every moment a secret opens under the active KEK if it did
+    before, and a stopped rotation is completed by rotating again. `carry_from` picks the vault rows
+    whose secrets are moved; all other secrets stay as they are.
     """
-    vault, puts = store.vault.read(), current_secrets(store.secrets.read())
+    whole_vault, history = store.vault.read(), store.secrets.read()
+    vault, puts = whole_vault, current_secrets(history)
     if kek_name is not None:
-        vault = vault.where(F.col("key_name") == kek_name)
-        puts = puts.where(F.col("kek_name") == kek_name)
+        vault = vault.where(F.col("key_name").isin(kek_name))
+        puts = puts.where(F.col("kek_name").isin(kek_name))
 
-    added = store.add_keks(enabled_keks(vault))
+    added = store.vault.stage(new_keks(whole_vault, enabled_keks(vault)), awaiting=store.secrets)
     yield "key_added"
-    store.put_secrets(wrap(unwrap_with_any(puts, carry_from(vault)), added))
+    rewrapped = wrap(unwrap_with_any(puts, carry_from(vault)), added.rows)
+    store.secrets.append(as_puts(rewrapped, history), releasing=added)
     yield "secrets_rewrapped"
     store.disable_keks(enabled_keks(vault))
     yield "old_keys_disabled"
@@ -41,7 +50,7 @@ def rotation_steps(
 
 def rotate(
     store: KeyStore,
-    kek_name: str | None = None,
+    kek_name: str | list[str] | None = None,
     carry_from: Callable[[DataFrame], DataFrame] = enabled_keks,
 ) -> None:
     """Run all `rotation_steps`. No encrypted data is read or written."""

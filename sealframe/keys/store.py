@@ -1,5 +1,7 @@
 """The stored key tables of one environment."""
 
+from typing import Annotated
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from sealframe.operators.changes import next_id
 from sealframe.sources.inputs import Folders, working_copy
 from sealframe.sources.scratch import materialize, new_folder
 
+# The type of a job's argument that says where keys are stored. Without it they go to the shared
+# folder, which suits only a trial run, so the command line insists on it.
+KeyFolder = Annotated[str | None, "holds keys"]
+
 
 class KeyStore:
     """The vault, the wrapped secrets and the grants, in a location apart from the data.
@@ -31,17 +37,14 @@ class KeyStore:
         """Open a store, by default a new one, that starts out as a job's input tables."""
         return cls(spark, location or new_folder(spark, "keys"), data_dir)
 
-    def keyring(self, scope: str | None = None, any_enabled: bool = True) -> Keyring:
-        """Return the keyring as stored now. It keeps working whatever is written afterwards.
-
-        With `any_enabled`, it also works when taken in the middle of a rotation.
-        """
+    def keyring(self, scope: str | None = None) -> Keyring:
+        """Return the keyring as stored now. It keeps working whatever is written afterwards."""
         while True:
             vault_before = self.vault.folders()
             vault, puts = self.vault.read(), self.secrets.read()
             # If the vault changed meanwhile, these two may never have been current together.
             if self.vault.folders() == vault_before:
-                return Keyring.unwrap(puts, vault, scope, any_enabled)
+                return Keyring.unwrap(puts, vault, scope)
 
     def metadata(self) -> DataFrame:
         """Return the vault without its keys."""

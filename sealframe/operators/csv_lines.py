@@ -19,7 +19,7 @@ from sealframe.functions.csv_fields import (
     unquote,
 )
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import evaluate_once, reusable
+from sealframe.operators.tuning import evaluate_once
 
 # From narrow to wide: each type holds every value of those before it.
 _INFERRED_TYPES = ("int", "bigint", "double", "string")
@@ -44,7 +44,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], required: str) ->
     )
 
     data_lines = lines.where("line_no != 1 AND line_text != ''")
-    placed = _with_fields(lookup(data_lines, reusable(layouts), "file_name"))
+    placed = _with_fields(lookup(data_lines, layouts, "file_name"))
     fields = {name: F.expr(f"get(fields, places[{i}])") for i, name in enumerate(columns)}
     texts = placed.withColumns({name: unquote(field) for name, field in fields.items()})
     texts = texts.withColumns({name: F.nullif(name, F.lit("")) for name in columns})

@@ -2,8 +2,7 @@
 
 Links are rows of `source` and `target`; they may repeat and form rings. Each pass of the search
 takes several steps in one query and writes its result to the shared folder, so plans stay short and
-a lost executor costs one pass at most. Only ids are written. The joins inside a pass are inner
-joins between two fresh shuffles, which is the shape in which adaptive execution splits hubs.
+a lost executor costs one pass at most. Only ids are written. The links of a hub are salted.
 """
 
 from functools import reduce
@@ -11,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.operators.joins import join, lookup
+from sealframe.operators.joins import join, joiner, lookup
 from sealframe.session import side_by_side
 from sealframe.sources.scratch import materialize, materialize_and_measure
 
@@ -60,11 +59,11 @@ def reach(starts: DataFrame, links: DataFrame) -> DataFrame:
 
 def _walk(frontier: DataFrame, steps: DataFrame, stride: int) -> DataFrame:
     """Return where the frontier gets to within one pass."""
-    steps = steps.withColumnRenamed("source", "node")
+    with_steps = joiner(steps.withColumnRenamed("source", "node"), "node")
     moved = ("origin", "target AS node", f"hops + {stride} AS hops")
     visited = []
     for _ in range(STEPS_PER_PASS):
-        frontier = _nearest(frontier.join(steps, "node").selectExpr(*moved))
+        frontier = _nearest(with_steps(frontier).selectExpr(*moved))
         visited.append(frontier)
     return _nearest(reduce(DataFrame.unionByName, visited))
 

@@ -10,14 +10,14 @@ pass as `source` the table that they derive from, and it is sampled in their pla
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from sealframe.operators.tuning import fits_broadcast, is_small
+from sealframe.operators.tuning import estimated_bytes, fits_broadcast, is_small
 
 Keys = str | Sequence[str]
 LookupType = Literal["left", "inner", "semi", "anti"]
@@ -28,8 +28,11 @@ _PROBE_FRACTION = 0.02
 # Slices land in partitions by hash, so they even out only if several of them fit in one.
 _SLICES_PER_PARTITION = 32
 
-# The size of Spark's bitmaps: 4 KiB.
-_BITMAP_BITS = 32768
+# A stream can't be sampled ahead of time, so each of its keys is cut into this many slices.
+_STREAM_SLICES = 16
+
+# A table with at most so many stored bytes per partition is hashed, so the rows needn't be sorted.
+_HASHED_BYTES_PER_PARTITION = 16 << 20
 
 
 def lookup(
@@ -58,7 +61,7 @@ def shuffled_lookup(
     """Like `lookup`, for a table that is known to be too large to broadcast."""
     keys = _as_list(on)
     slices = _slice_count(rows if source is None else source, _key_hash(rows, table, keys))
-    return _salted_join(rows, table, keys, how, slices, None)
+    return _salted_join(rows, _hashed_if_modest(table), keys, how, slices, None)
 
 
 def counted_lookup(
@@ -74,7 +77,8 @@ def counted_lookup(
     key_hash = _key_hash(rows, table, keys)
     counts = table.select(key_hash.alias("key"), F.col(count).alias("count"))
     total = counts.select(F.lit(None).alias("key"), F.sum("count"))
-    return _salted_join(rows, table, keys, how, _slices_for(counts.union(total), key_hash), None)
+    slices = _slices_for(counts.union(total), key_hash)
+    return _salted_join(rows, _hashed_if_modest(table), keys, how, slices, None)
 
 
 def join(
@@ -100,6 +104,13 @@ def join(
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
+def joiner(table: DataFrame, on: Keys) -> Callable[[DataFrame], DataFrame]:
+    """Return an inner join to a stored table, for loops. Its hot keys are sought only once."""
+    keys = _as_list(on)
+    slices = None if is_small(table) else _slice_count(table, _key_hash(table, table, keys))
+    return lambda rows: _salted_join(rows, table, keys, "inner", None, slices)
+
+
 def with_shared_partners(
     rows: DataFrame, first: DataFrame, second: DataFrame, partner: str
 ) -> DataFrame:
@@ -124,23 +135,17 @@ def with_shared_partners(
     return by_first.union(by_second)
 
 
-def prefilter(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
-    """Ahead of a join, drop most rows of a large table whose key doesn't occur in `wanted`.
+def _as_list(on: Keys) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
 
-    The wanted keys are hashed into one bitmap of fixed size, and rows are tested against it as
-    they are scanned. With few keys, next to nothing is left to shuffle. With many, the bitmap
-    fills up and all rows pass. No row with a wanted key is ever dropped.
-    """
-    if wanted.isStreaming or table.isStreaming or is_small(table):
-        return table
-    bit = F.pmod(_key_hash(table, wanted, _as_list(on)), _BITMAP_BITS).cast("int")
-    bitmap = wanted.agg(F.bitmap_construct_agg(bit)).scalar()
-    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    return table.where(F.bit_get(byte, bit % 8) == 1)
+def _hashed_if_modest(table: DataFrame) -> DataFrame:
+    is_modest = estimated_bytes(table) <= _partitions(table) * _HASHED_BYTES_PER_PARTITION
+    return table.hint("shuffle_hash") if is_modest else table
 
 
-def _as_list(on: Keys) -> list[str]:
-    return [on] if isinstance(on, str) else list(on)
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _salted_join(
@@ -182,7 +187,7 @@ def _key_hash(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
 def _slice_count(rows: DataFrame, key_hash: Column) -> Column | None:
     """Return into how many slices a row's key is cut, or None if no key of `rows` is hot."""
     if rows.isStreaming:
-        return None
+        return F.lit(_STREAM_SLICES)
     counts = rows.select(key_hash.alias("key")).sample(_PROBE_FRACTION, 0).rollup("key").count()
     return _slices_for(counts, key_hash)
 
@@ -194,7 +199,7 @@ def _slices_for(counts: DataFrame, key_hash: Column) -> Column | None:
     keys as partitions can be hot. Only their hashes are collected. Each gets slices in proportion
     to its share, and fewer than it has rows, so the copies of its partners stay few.
     """
-    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _partitions(counts)
     most_hot = 2 * partitions
     largest = dict(counts.orderBy(F.desc("count"), "key").limit(most_hot + 1).collect())
     total = largest.pop(None, 0)

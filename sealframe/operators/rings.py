@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sealframe.operators.graph import STEPS_PER_PASS, leading_onward
-from sealframe.operators.joins import lookup
+from sealframe.operators.joins import joiner, lookup
 from sealframe.sources.scratch import materialize, materialize_and_measure
 
 # A node's own label. Hashing a bigint is one-to-one, and scatters the low labels along a chain.
@@ -63,9 +63,10 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
         ).distinct()
     )
     labels = routes.where("node = receiver").selectExpr("downward", "node", f"{_OWN_LABEL} label")
+    with_routes = joiner(routes, ["downward", "node"])
     while True:
         for _ in range(STEPS_PER_PASS):
-            labels = _passed_on(labels, routes)
+            labels = _passed_on(with_routes(labels))
         labels, still_falling = materialize_and_measure(labels, F.bool_or("fell"))
         if not still_falling:
             break
@@ -76,11 +77,10 @@ def _lowest_labels(links: DataFrame) -> DataFrame:
     )
 
 
-def _passed_on(labels: DataFrame, routes: DataFrame) -> DataFrame:
+def _passed_on(sent: DataFrame) -> DataFrame:
     """Give each node the lowest label sent to it, and note whether its label `fell`."""
     return (
-        labels.join(routes, ["downward", "node"])
-        .groupBy("downward", "receiver")
+        sent.groupBy("downward", "receiver")
         .agg(
             F.expr("min(label) AS label"),
             F.expr("min(label) < min(if(node = receiver, label, NULL)) AS fell"),

@@ -2,8 +2,9 @@
 
 With second managers and rings, adding up the children's sums would count people twice, and listing
 all pairs of a node and someone below it would be quadratic in a ring. So each ring is first merged
-into one *unit*. Units with one parent are then summed into that parent's *team*, and only these
-teams, and the few units with several parents, are carried up to their ancestors.
+into one *unit*. Units with one parent form trees, which are summed upward by pointer doubling, in a
+number of joins that grows with the logarithm of their depth. Only the trees under a unit with
+several parents are then carried to each of that unit's ancestors.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from sealframe.operators.graph import reach
 from sealframe.operators.joins import lookup
 from sealframe.operators.rings import rings
-from sealframe.sources.scratch import materialize
+from sealframe.session import side_by_side
+from sealframe.sources.scratch import materialize, materialize_and_measure
 
 
 def sum_below(links: DataFrame, amounts: DataFrame) -> DataFrame:
@@ -28,18 +30,23 @@ def sum_below(links: DataFrame, amounts: DataFrame) -> DataFrame:
         .selectExpr("target_unit AS source", "source_unit AS target")
         .distinct()
     )
-    # A unit is carried up from its only parent, where it already counts, or else from itself.
-    teams = upward.groupBy(F.col("source").alias("node_unit")).agg(
-        F.expr("if(count(*) = 1, min(target), min(source)) AS origin"),
-        F.expr("if(count(*) = 1, 0, 1) AS counts_from"),
+    parents = upward.groupBy("source").agg(F.count("*").alias("n"), F.min("target").alias("target"))
+    joints = parents.where("n > 1").selectExpr("source AS origin", "source AS node")
+    trees = parents.where("n = 1").drop("n")
+    managing = between_units.selectExpr("source_unit AS source").distinct()
+    ancestors, jumps, from_leaves = side_by_side(
+        links.sparkSession,
+        lambda: reach(joints, upward).selectExpr("origin AS source", "node AS target"),
+        lambda: _doubling_jumps(trees.join(managing, "source", "semi")),
+        lambda: materialize(trees.join(managing, "source", "anti")),
     )
-    ancestors = reach(teams.selectExpr("origin", "origin AS node"), upward)
 
     nodes = _with_unit(_own_amounts(links, amounts), "node", ring_of)
-    units = _summed(nodes, "node_unit")
-    carried = _summed(units.join(teams, "node_unit"), "origin", "counts_from")
-    arrived = ancestors.join(carried, "origin").where("hops >= counts_from")
-    at_or_below = _summed(units.union(arrived.select("node", "people", "amount")), "node_unit")
+    at_or_below = _moved(_summed(nodes, "node_unit"), from_leaves)
+    for jump in jumps:
+        stay_and_go = "stack(2, source, source, source, target) AS (source, target)"
+        at_or_below = _moved(at_or_below, jump.selectExpr(stay_and_go))
+    at_or_below = _moved(at_or_below, ancestors)
 
     sources = nodes.where("is_source").selectExpr("node", "node_unit", "amount AS own_amount")
     # Only a large ring makes a unit hot, so the rings are sampled instead of the amounts.
@@ -49,6 +56,25 @@ def sum_below(links: DataFrame, amounts: DataFrame) -> DataFrame:
     )
 
 
+def _doubling_jumps(to_parent: DataFrame) -> list[DataFrame]:
+    """Return the links from each unit to its ancestors 1, 2, 4 and more steps above it."""
+    jumps = []
+    while True:
+        jump, count = materialize_and_measure(to_parent, F.count("*"))
+        if not count:
+            return jumps
+        jumps.append(jump)
+        onward = jump.selectExpr("source AS target", "target AS further")
+        doubled = lookup(jump, onward, "target", "inner")
+        to_parent = doubled.selectExpr("source", "further AS target")
+
+
+def _moved(sums: DataFrame, routes: DataFrame) -> DataFrame:
+    """Send each unit's sums to every `target` that it is the `source` of, or else leave them."""
+    routed = sums.join(routes.withColumnRenamed("source", "node_unit"), "node_unit", "left")
+    return _summed(routed.withColumn("node_unit", F.coalesce("target", "node_unit")), "node_unit")
+
+
 def _own_amounts(links: DataFrame, amounts: DataFrame) -> DataFrame:
     """Return each linked `node` with its own `amount`, and whether it `is_source` of a link."""
     ends = links.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")

@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sealframe.sources.scratch import materialize
-
 # Measuring a table computes it one more time, which pays only beside a much larger one.
 _WORTH_MEASURING = 8
 
@@ -17,9 +15,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """Return `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasts are off."""
+    return _settings(rows).autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Tell, without running anything, whether rows are within the session's broadcast limit."""
-    return not rows.isStreaming and estimated_bytes(rows) <= _broadcast_limit(rows)
+    return not rows.isStreaming and estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def fits_broadcast(table: DataFrame, beside: DataFrame) -> bool:
@@ -28,7 +31,7 @@ def fits_broadcast(table: DataFrame, beside: DataFrame) -> bool:
     Spark's estimate ignores filters, so one manager's employees look as large as the whole manager
     map. Where a broadcast would save shuffling a much larger table, the true size is measured.
     """
-    limit, estimate = _broadcast_limit(table), estimated_bytes(table)
+    limit, estimate = broadcast_limit(table), estimated_bytes(table)
     if estimate <= limit:
         return True
     if limit < 0 or beside.isStreaming or estimated_bytes(beside) < _WORTH_MEASURING * estimate:
@@ -37,11 +40,6 @@ def fits_broadcast(table: DataFrame, beside: DataFrame) -> bool:
     return (measured or 0) <= limit
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """`materialize` rows that are read several times, unless computing them again is quicker."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores if they, or their `source`, come from a few small files.
 
@@ -78,9 +76,5 @@ def fence(rows: DataFrame) -> DataFrame:
     return rows.where("spark_partition_id() >= 0").alias("fenced")
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return _settings(rows).autoBroadcastJoinThreshold()
-
-
 def _settings(rows: DataFrame):
     return rows.sparkSession._jconf

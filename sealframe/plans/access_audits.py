@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from sealframe.keys.grants import NO_PERMISSION, live_grants, members_at_any_depth, only_users
 from sealframe.operators.joins import join, lookup, with_shared_partners
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
-from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import LIVE_GRANTS_SQL
 from sealframe.protection.governed import with_allowed
 from sealframe.sources.inputs import Folders, read_table
@@ -30,7 +29,7 @@ def stale_row_owners(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """
     access = ["employee_id", "manager_email"]
     archive = read_table(spark, data_dir, "payroll_archive")
-    shown = reusable(archive.groupBy(access).agg(F.count("*").alias("shown")))
+    shown = archive.groupBy(access).agg(F.count("*").alias("shown"))
     per_employee = shown.groupBy("employee_id").agg(F.sum("shown").alias("due"))
     accesses = read_table(spark, data_dir, "employee_upn", *access)
     due = lookup(accesses, per_employee, "employee_id", "inner")

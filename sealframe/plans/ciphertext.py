@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sealframe.functions.cipher import decode_well_formed, is_well_formed
 from sealframe.keys.keyring import read_keyring, standard_ciphertext
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.tuning import evaluate_once, reusable
+from sealframe.operators.tuning import evaluate_once
 from sealframe.protection.columns import NoKey, Nonce, decrypt, encrypt
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import Folders, read_table
@@ -32,7 +32,7 @@ def ciphertext_equality_search(
     probes = evaluate_once(read_keyring(spark, data_dir).keys.select("secret_scope", probe), column)
     shown = ("record_id", "employee_id", "secret_scope", "pay_date")
     archive = read_table(spark, data_dir, "payroll_archive", *shown, column)
-    return lookup(archive, reusable(probes), ["secret_scope", column], "semi").select(*shown)
+    return lookup(archive, probes, ["secret_scope", column], "semi").select(*shown)
 
 
 def ciphertext_group_count(spark: SparkSession, data_dir: Folders) -> DataFrame:
@@ -58,7 +58,7 @@ def ciphertext_account_join(spark: SparkSession, data_dir: Folders) -> DataFrame
     profiles = read_table(spark, data_dir, "employee_profiles", "employee_id", *account).dropna()
     keyring = read_keyring(spark, data_dir)
     sealed = encrypt(profiles, ["bank_account"], keyring, Nonce.STORED, NoKey.DROP)
-    owners = reusable(evaluate_once(sealed, "bank_account"))
+    owners = evaluate_once(sealed, "bank_account")
     payments = read_table(spark, data_dir, "payroll_archive", "record_id", "employee_id", *account)
     return join(payments, owners.withColumnRenamed("employee_id", "owner_id"), account).selectExpr(
         "record_id",
@@ -90,29 +90,32 @@ def ciphertext_to_binary(
     """Store the archive with binary instead of base64 ciphertext, and report the bytes saved.
 
     No key is needed, and `decrypt` reads `binary_archive` as it does text. A value that isn't
-    well-formed becomes null there, and is kept unchanged in `set_aside`.
+    well-formed becomes null there, and is kept unchanged in `set_aside`. The added column
+    `text_bytes` has each value's former length.
     """
     out_dir = out_dir or new_folder(spark, "binary-archive")
     archive = read_table(spark, data_dir, "payroll_archive")
     binary = {
         name: F.when(is_well_formed(name), decode_well_formed(name)) for name in PROTECTED_COLUMNS
     }
+    lengths = F.struct(*(F.octet_length(name).alias(name) for name in PROTECTED_COLUMNS))
+    converted = archive.withColumns({**binary, "text_bytes": lengths})
     set_aside = protected_values(archive, "record_id").where(~is_well_formed("value"))
-    side_by_side(
+    stored, _ = side_by_side(
         spark,
-        lambda: Table(spark, f"{out_dir}/binary_archive").replace(archive.withColumns(binary)),
+        lambda: Table(spark, f"{out_dir}/binary_archive").replace(converted),
         lambda: Table(spark, f"{out_dir}/set_aside").replace(set_aside),
     )
+    sizes = ", ".join(f"'{c}', text_bytes.{c}, octet_length({c})" for c in PROTECTED_COLUMNS)
+    per_value = f"stack({len(PROTECTED_COLUMNS)}, {sizes}) AS (column_name, before, after)"
     return (
-        protected_values(archive, "pay_date")
-        .withColumn("sealed", F.when(is_well_formed("value"), F.col("value")))
-        .withColumn("decoded", decode_well_formed("sealed"))
+        stored.selectExpr("pay_date", per_value)
         .groupBy("pay_date", "column_name")
         .agg(
-            F.expr("count(sealed) AS converted"),
-            F.expr("count(value) - count(sealed) AS set_aside"),
-            F.expr("coalesce(sum(octet_length(sealed)), 0) AS text_bytes"),
-            F.expr("coalesce(sum(octet_length(decoded)), 0) AS binary_bytes"),
+            F.expr("count(after) AS converted"),
+            F.expr("count(before) - count(after) AS set_aside"),
+            F.expr("sum(nvl2(after, before, 0)) AS text_bytes"),
+            F.expr("sum(nvl(after, 0)) AS binary_bytes"),
         )
     )
 

@@ -23,7 +23,7 @@ from sealframe.protection.amounts import with_amount, with_opened_number
 from sealframe.protection.columns import NoKey, OnError, decrypt, encrypt
 from sealframe.protection.governed import managed_by, owned_by
 from sealframe.session import separate_session
-from sealframe.sources.inputs import Folders, read_table
+from sealframe.sources.inputs import Folders, as_folders, read_table
 from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
@@ -72,10 +72,10 @@ def rotation_data_unchanged(
 ) -> DataFrame:
     """Rotate one KEK repeatedly, and verify per tenant that the archive decrypts as before."""
     store = KeyStore.copy_of(spark, data_dir, out_dir)
-    before = store.keyring(any_enabled=False)
+    before = store.keyring()
     for _ in range(rotations):
         rotate(store, kek_name, carry_from=keks_in_force)
-    after = store.keyring(any_enabled=False)
+    after = store.keyring()
 
     archive = read_table(spark, data_dir, "payroll_archive")
     return (
@@ -102,8 +102,10 @@ def rotation_under_live_reads(
 ) -> DataFrame:
     """Rotate a KEK while other sessions read and write, and show that none of them noticed.
 
-    A rotation passes through four states of the key store. In each, a new session takes its keys,
-    decrypts the whole archive and stores each tenant's total sealed, while the rotation moves on.
+    A rotation passes through four states of the key store. In each, a new session takes its keys
+    as any job does, decrypts the whole archive and stores each tenant's total sealed, while the
+    rotation moves on.
+
     The result has one row per state. `disturbed_scopes` counts the tenants that read differently
     than before the rotation, and `unreadable_writes` the totals that the final keys don't open.
     """
@@ -113,10 +115,10 @@ def rotation_under_live_reads(
     visit = inheritable_thread_target(spark)(_read_and_write)
     running = {}
     with ThreadPoolExecutor() as pool:
-        for state in chain(["not_started"], rotation_steps(store, kek_name)):
+        for state in chain(["not_started"], rotation_steps(store, kek_name, keks_in_force)):
             session = separate_session(spark)
             archive = read_table(session, data_dir, "payroll_archive")
-            keyring = KeyStore(session, store.location, data_dir).keyring()
+            keyring = read_keyring(session, [store.location, *as_folders(data_dir)])
             running[state] = pool.submit(visit, archive, keyring, f"{out_dir}/data/{state}")
 
     written = [

@@ -207,7 +207,8 @@ def encrypt_legacy_plaintext(
 
     They get the existing format, so they match their equals stored before. The result is each
     record's values afterwards, with how many were sealed now and how many stay clear for lack of a
-    key. A second run in the same `out_dir` works on the first one's table.
+    key. These two counts are stored with the records. A second run in the same `out_dir` works on
+    the first one's table.
     """
     out_dir = out_dir or new_folder(spark, "backfill")
     table = working_copy(spark, data_dir, "payroll_archive", out_dir)
@@ -217,20 +218,17 @@ def encrypt_legacy_plaintext(
     clear_values = sum(F.when(flag, 1).otherwise(0) for flag in is_clear.values())
     counted = evaluate_once(archive.withColumn("clear_values", clear_values), "clear_values")
 
-    # Only the records with a clear value meet the keys. All others are copied without a shuffle.
-    keyring = read_keyring(spark, data_dir).balanced_on(archive)
-    keyed = keyring.attach(counted.where("clear_values > 0"))
+    keyed = read_keyring(spark, data_dir).balanced_on(archive).attach(counted)
     values = {
-        name: F.coalesce(F.when(flag, standard_ciphertext(name)), name)
+        name: F.coalesce(F.when(F.expr("clear_values > 0") & flag, standard_ciphertext(name)), name)
         for name, flag in is_clear.items()
     }
-    sealed = keyed.withColumns({**values, "sealed_now": F.expr(f"nvl2({KEY}, clear_values, 0)")})
-    untouched = counted.where("clear_values = 0").withColumn("sealed_now", F.lit(0))
-    updated = untouched.unionByName(sealed.drop(KEY))
-    table.replace(updated.select(archive.columns))
-    return updated.selectExpr(
-        "record_id", *values, "sealed_now", "clear_values - sealed_now AS left_clear"
-    )
+    counts = {
+        "sealed_now": F.expr(f"nvl2({KEY}, clear_values, 0)"),
+        "left_clear": F.expr(f"nvl2({KEY}, 0, clear_values)"),
+    }
+    stored = table.replace(keyed.withColumns(values | counts).select(*archive.columns, *counts))
+    return stored.select("record_id", *values, *counts)
 
 
 def _profiles(spark: SparkSession, data_dir: Folders, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from sealframe.functions.cipher import decode_well_formed, is_well_formed, iv_of
 from sealframe.operators.joins import lookup
-from sealframe.operators.tuning import reusable, spread
+from sealframe.operators.tuning import spread
 from sealframe.plans.ciphertext import STORED_VALUES_SQL, protected_values
 from sealframe.sources.inputs import Folders, read_table
 
@@ -21,8 +21,10 @@ def nonce_reuse_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return (
         _sealed_values(spark, data_dir)
         .select("secret_scope", decode_well_formed("value").alias("sealed"))
-        .groupBy("secret_scope", iv_of("sealed"))
-        .agg(F.count("*").alias("uses"), F.expr("min(sealed) != max(sealed) AS reused"))
+        .groupBy("secret_scope", iv_of("sealed").alias("iv"), F.unhex(F.sha2("sealed", 256)))
+        .count()
+        .groupBy("secret_scope", "iv")
+        .agg(F.sum("count").alias("uses"), F.expr("count(*) > 1 AS reused"))
         .groupBy("secret_scope")
         .agg(
             F.sum("uses").alias("sealed_values"),
@@ -40,7 +42,7 @@ def equal_ciphertext_exposure(spark: SparkSession, data_dir: Folders) -> DataFra
     ever paired with another, however common the value.
     """
     value = ["secret_scope", "salary"]
-    holdings = reusable(
+    holdings = (
         _sealed_salaries(spark, data_dir)
         .groupBy(*value, "manager_email")
         .agg(F.count("*").alias("own"))
@@ -64,7 +66,7 @@ def keystream_exposure(spark: SparkSession, data_dir: Folders) -> DataFrame:
     and in clear, can therefore read all the others that are no longer, without any key.
     """
     stream, sealed = ["secret_scope", "iv"], decode_well_formed("salary")
-    holdings = reusable(
+    holdings = (
         _sealed_salaries(spark, data_dir)
         .withColumns({"iv": iv_of(sealed), "length": F.octet_length(sealed)})
         .groupBy(*stream, "length", "manager_email")

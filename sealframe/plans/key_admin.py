@@ -8,7 +8,7 @@ from sealframe.functions.cipher import fingerprint
 from sealframe.keys.grants import live_grants
 from sealframe.keys.keyring import KEY, scope_statuses
 from sealframe.keys.secrets import current_secrets
-from sealframe.keys.store import KeyStore
+from sealframe.keys.store import KeyFolder, KeyStore
 from sealframe.keys.vault import keks_in_force
 from sealframe.sources.inputs import Folders, read_key_tables, read_table
 from sealframe.sources.scratch import new_folder
@@ -16,7 +16,7 @@ from sealframe.sources.tables import MergedTable, Table
 
 
 def key_vault_setup(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Create a new environment's vault with a first KEK for every key name in use.
 
@@ -50,7 +50,7 @@ def provision_scope_keys(
     *,
     kek_name: str = defaults.KEK_NAME,
     grantee: str = defaults.GRANTEE,
-    out_dir: str | None = None,
+    out_dir: KeyFolder = None,
 ) -> DataFrame:
     """Give every scope that has data but no secrets its own wrapped secrets and a READ grant.
 
@@ -64,7 +64,7 @@ def provision_scope_keys(
 
 
 def upsert_scope_secrets(
-    spark: SparkSession, data_dir: Folders, *, deliveries: int = 2, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, deliveries: int = 2, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Merge puts into a stored table of secrets in which the last write wins, and return it.
 

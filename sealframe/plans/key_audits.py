@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sealframe.functions.cipher import BASE64_DIGITS, fingerprint
+from sealframe.functions.cipher import fingerprint
 from sealframe.keys.keyring import Keyring, read_keyring
+from sealframe.keys.leaks import find_leaks, redacted_statement
 from sealframe.keys.secrets import UNWRAPPED, current_secrets, unwrap_with_any
 from sealframe.keys.vault import keks_in_force
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.tuning import reusable
 from sealframe.plans.key_admin import ACTIVE_KEKS_SQL, CURRENT_SECRETS_SQL
 from sealframe.session import side_by_side
 from sealframe.sources.inputs import Folders, read_key_tables, read_table
-from sealframe.sources.scratch import materialize, materialize_and_measure, new_folder
+from sealframe.sources.scratch import new_folder
 from sealframe.sources.tables import Table
 
-_KEY_CHARACTER = f"[{BASE64_DIGITS}]"
-_OTHER_CHARACTER = f"[^{BASE64_DIGITS}]"
-
 
 def key_vault_health(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Validate the vault against the current secrets, without unwrapping any.
@@ -53,7 +50,7 @@ def key_vault_health(spark: SparkSession, data_dir: Folders) -> DataFrame:
 
 def shared_dek_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the tenants that share one data key, which their differing wrapped texts hide."""
-    deks = reusable(read_keyring(spark, data_dir).dek_fingerprints())
+    deks = read_keyring(spark, data_dir).dek_fingerprints()
     groups = deks.groupBy("fingerprint").agg(
         F.min("secret_scope").alias("first_scope"), F.count("*").alias("group_size")
     )
@@ -88,7 +85,7 @@ def kek_impact_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     kek = ["kek_name", "kek_version"]
     puts = read_table(spark, data_dir, "scope_secrets").drop("string_value")
     deks = puts.where("secret_key = 'dek'")
-    ever = reusable(deks.select(*kek, "secret_scope").distinct())
+    ever = deks.select(*kek, "secret_scope").distinct()
     archive = read_table(spark, data_dir, "payroll_archive", "secret_scope", "employee_id")
     payees = archive.groupBy(archive.columns).agg(F.count("*").alias("records"))
     exposed = (
@@ -111,17 +108,9 @@ def key_leak_scan(
     """
     out_dir = out_dir or new_folder(spark, "leak-scan")
     log = read_table(spark, data_dir, "access_log")
-    owners, shortest = materialize_and_measure(_key_owners(spark, data_dir), F.min("length"))
-    hits = materialize(_hits_per_statement(log, owners, shortest or 1))
-
-    pieces = f"regexp_extract_all(sql_text, '({_KEY_CHARACTER}++|{_OTHER_CHARACTER}++)')"
-    redacted_piece = "if(array_contains(hits.fingerprint, sha2(piece, 256)), '[REDACTED]', piece)"
-    redacted_text = f"array_join(transform({pieces}, piece -> {redacted_piece}), '')"
-    redacted_log = lookup(log, hits, "log_id").withColumn(
-        "sql_text", F.expr(f"if(hits IS NULL, sql_text, {redacted_text})")
-    )
-    seen = hits.selectExpr("explode(hits.fingerprint) AS fingerprint").distinct()
-    leaked = lookup(owners, seen, "fingerprint", "semi").select("vault_id", "secret_scope")
+    hits, leaked = find_leaks(log, *read_key_tables(spark, data_dir))
+    redacted_log = lookup(log, hits, "log_id").withColumn("sql_text", redacted_statement())
+    leaked = leaked.select("vault_id", "secret_scope")
     stored, _ = side_by_side(
         spark,
         lambda: Table(spark, f"{out_dir}/access_log").replace(redacted_log.select(log.columns)),
@@ -140,35 +129,6 @@ def key_leak_scan(
     )
 
 
-def _key_owners(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Return the `fingerprint` and `length` of every known key, with its `vault_id` or scope."""
-    puts, vault = read_key_tables(spark, data_dir)
-    keks = vault.selectExpr("id AS vault_id", f"binary(key) AS {UNWRAPPED}")
-    deks = unwrap_with_any(puts.where("secret_key = 'dek'"), vault)
-    return (
-        keks.unionByName(deks.select("secret_scope", UNWRAPPED).dropna(), allowMissingColumns=True)
-        .withColumns({"fingerprint": fingerprint(UNWRAPPED), "length": F.length(UNWRAPPED)})
-        .drop(UNWRAPPED)
-    )
-
-
-def _hits_per_statement(log: DataFrame, owners: DataFrame, shortest_key: int) -> DataFrame:
-    """Return the `hits` of each `log_id`: its whole runs of key characters that are a known key."""
-    keys = owners.groupBy("fingerprint").agg(F.expr("count(vault_id) > 0 AS is_kek"))
-    long_runs = F.regexp_extract_all("sql_text", F.lit(f"({_KEY_CHARACTER}{{{shortest_key},}}+)"))
-    tokens = (
-        log.where("sql_text IS NOT NULL")
-        .select("log_id", F.posexplode(long_runs).alias("place", "token"))
-        .select("log_id", "place", fingerprint("token").alias("fingerprint"))
-    )
-    # A statement's hits are bounded by its length, and its copies in the log add none to the set.
-    return (
-        lookup(tokens, keys, "fingerprint", "inner")
-        .groupBy("log_id")
-        .agg(F.collect_set(F.struct("place", "fingerprint", "is_kek")).alias("hits"))
-    )
-
-
 KEY_VAULT_HEALTH_SQL = f"""
 WITH active AS ({ACTIVE_KEKS_SQL}), secrets AS ({CURRENT_SECRETS_SQL}), names AS (
     SELECT key_name AS name FROM key_vault UNION SELECT kek_name FROM secrets

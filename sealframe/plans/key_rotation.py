@@ -7,23 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe import defaults
-from sealframe.functions.cipher import seal, unseal
-from sealframe.keys.keyring import KEY, Keyring, opened
+from sealframe.functions.cipher import unseal
 from sealframe.keys.rotation import repair, rotate
-from sealframe.keys.secrets import as_puts, current_secrets, fresh_secrets, unwrap, wrap
-from sealframe.keys.store import KeyStore
+from sealframe.keys.secrets import current_secrets, unwrap, wrap
+from sealframe.keys.store import KeyFolder, KeyStore
 from sealframe.keys.vault import METADATA_COLUMNS, enabled_keks, keks_in_force
 from sealframe.operators.joins import lookup
-from sealframe.sources.inputs import Folders, read_key_tables, read_table
-from sealframe.sources.schemas import PROTECTED_COLUMNS, SCHEMAS
-from sealframe.sources.scratch import new_folder
-from sealframe.sources.tables import Table
+from sealframe.protection.rekeying import replace_data_keys, verify_rekeying
+from sealframe.sources.inputs import Folders, working_copy
+from sealframe.sources.schemas import PROTECTED_COLUMNS
 
 log = logging.getLogger(__name__)
 
 
 def kek_rotation_job(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Rotate every KEK: add a version, re-wrap its secrets, and disable the older versions.
 
@@ -43,7 +41,7 @@ def kek_rotation_job(
 
 
 def kek_rotation_resume(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Finish or undo rotations that stopped midway, and return what became of each secret."""
     return repair(KeyStore.copy_of(spark, data_dir, out_dir))
@@ -54,7 +52,7 @@ def rewrap_scope_secrets(
     data_dir: Folders,
     *,
     kek_name: str = defaults.KEK_NAME,
-    out_dir: str | None = None,
+    out_dir: KeyFolder = None,
 ) -> DataFrame:
     """Move every secret that opens under its own active KEK under the active KEK of `kek_name`.
 
@@ -76,7 +74,7 @@ def rewrap_scope_secrets(
 
 
 def disable_superseded_keks(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Disable the KEK versions that a rotation left enabled, once no current secret needs them.
 
@@ -103,71 +101,23 @@ def dek_rotation_reencrypt(
     spark: SparkSession,
     data_dir: Folders,
     *,
-    out_dir: str | None = None,
+    out_dir: KeyFolder = None,
     on_step: Callable[[str], None] = log.info,
 ) -> DataFrame:
     """Replace every usable scope's secrets and re-encrypt the archive, now with random IVs.
 
-    The new secrets are saved first, the archive is written next, and only then do the new secrets
-    become current. Each step is one write, and a restart in the same `out_dir` skips those done.
-    Values that don't decrypt stay as they are. The result checks each stored record: how many of
-    its values open with the new secrets, its salary, and whether any still opens with the old ones.
+    The new secrets and the new archive appear in `out_dir` at the same moment. So a run that
+    stopped is simply started again, and every finished run is a rotation of its own. Values that
+    don't decrypt stay as they are. The result checks each stored record: how many of its values
+    open with the new secrets, its salary, and whether any still opens with the old ones.
     """
-    out_dir = out_dir or new_folder(spark, "dek-rotation")
-    store = KeyStore(spark, f"{out_dir}/keys")
-    pending = Table(spark, f"{store.location}/pending_secrets", SCHEMAS["scope_secrets"])
-    table = Table(spark, f"{out_dir}/data/payroll_archive", SCHEMAS["payroll_archive"])
-    puts, vault = read_key_tables(spark, data_dir)
-    old = Keyring.unwrap(puts, vault)
-
-    if not pending.exists():
-        pending.replace(_replacement_secrets(puts, vault, old))
-    on_step("secrets_saved")
-
-    both = Keyring.unwrap(pending.read(), vault).beside(old.keys_as("_old"))
-    if not table.exists():
-        archive = read_table(spark, data_dir, "payroll_archive")
-        dek, aad = F.col(f"{KEY}.dek"), F.col(f"{KEY}.aad")
-        resealed = {
-            name: F.coalesce(seal(opened(name, "_old"), dek, aad), name)
-            for name in PROTECTED_COLUMNS
-        }
-        table.replace(both.attach(archive).withColumns(resealed).select(archive.columns))
-    on_step("archive_written")
-
-    if not store.secrets.exists():
-        store.secrets.replace(puts.unionByName(pending.read()))
-    on_step("secrets_current")
-
-    return _checked_records(both.attach(table.read()))
-
-
-def _checked_records(keyed: DataFrame) -> DataFrame:
-    """Open each stored value with the new secrets and, where it could succeed, with the old."""
-    texts = keyed.withColumns({f"new_{name}": opened(name) for name in PROTECTED_COLUMNS})
-    # A tag verifies under one key only, so what the new dek opens is tried again only if it is old.
-    same_dek = F.expr(f"{KEY}.dek = _old.dek")
-    with_old = (
-        F.when(F.isnull(f"new_{name}") | same_dek, opened(name, "_old"))
-        for name in PROTECTED_COLUMNS
-    )
-    reencrypted = " + ".join(f"nvl2(new_{name}, 1, 0)" for name in PROTECTED_COLUMNS)
-    return texts.select(
-        "record_id",
-        F.expr(reencrypted).alias("reencrypted"),
-        F.col("new_salary").alias("salary"),
-        F.isnotnull(F.coalesce(*with_old)).alias("old_key_opens"),
-    )
-
-
-def _replacement_secrets(puts: DataFrame, vault: DataFrame, keyring: Keyring) -> DataFrame:
-    """Draw new secrets for each usable scope, wrapped under the KEK that its current dek names."""
-    scopes = puts.groupBy("secret_scope").agg(
-        F.expr("max_by(kek_name, if(secret_key = 'dek', (put_time, put_id), NULL)) AS kek_name"),
-        F.max("put_time").alias("put_time"),
+    store = KeyStore.copy_of(spark, data_dir, out_dir)
+    archive = working_copy(spark, data_dir, "payroll_archive", store.location)
+    old = store.keyring()
+    replace_data_keys(store, old.keys, archive, PROTECTED_COLUMNS, on_step)
+    return verify_rekeying(archive.read(), PROTECTED_COLUMNS, store.keyring(), old).selectExpr(
+        "record_id", "opens_new AS reencrypted", "salary", "opens_old > 0 AS old_key_opens"
     )
-    usable = scopes.join(keyring.keys.select("secret_scope"), "secret_scope", "semi")
-    return as_puts(wrap(fresh_secrets(usable), keks_in_force(vault)), puts)
 
 
 def _put_after(earlier_puts: DataFrame) -> Column:

@@ -1,9 +1,9 @@
-"""The two whole jobs: from employee files to payroll that only each employee's manager can read."""
+"""Whole jobs: from employee files to payroll that only each employee's manager can read."""
 
 import logging
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +11,21 @@ from pyspark.sql import functions as F
 from sealframe import defaults
 from sealframe.keys.rotation import rotate
 from sealframe.keys.secrets import fresh_secrets, wrap
-from sealframe.keys.store import KeyStore
+from sealframe.keys.store import KeyFolder, KeyStore
+from sealframe.operators.changes import apply_changes, deciding_changes, is_delete
 from sealframe.operators.joins import join
 from sealframe.protection.catalog import PolicyCatalog, TablePolicy
-from sealframe.protection.columns import encrypt
-from sealframe.protection.governed import mask, with_own_mappings
-from sealframe.session import side_by_side
+from sealframe.protection.columns import NoKey, Nonce, encrypt
+from sealframe.session import separate_session, side_by_side
 from sealframe.sources.csv_files import infer_csv, read_csv, write_csv
-from sealframe.sources.inputs import Folders, find_file, read_table
-from sealframe.sources.scratch import new_folder
+from sealframe.sources.inputs import Folders, as_folders, find_file, read_key_tables, read_table
+from sealframe.sources.scratch import new_folder, temporary_folder
 from sealframe.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _PAYROLL = ("employee_id", "first_name", "last_name", "manager_id", "manager_email", "salary")
+_PUBLISHED = ("payroll_encrypted", "payroll_data", "payroll_decrypted")
 
 
 def payroll_table_job(
@@ -36,7 +37,7 @@ def payroll_table_job(
     grantee: str = defaults.GRANTEE,
     reader: str | None = defaults.READER,
     data_location: str | None = None,
-    key_location: str | None = None,
+    key_location: KeyFolder = None,
     on_step: Callable[[str], None] = log.info,
 ) -> DataFrame:
     """Store payroll with encrypted salaries, guard it by mask and row filter, and rotate the KEK.
@@ -50,19 +51,15 @@ def payroll_table_job(
     on_step("keys_stored")
 
     sealed = encrypt(employees, ["salary"], site.keys.keyring(scope))
-    payroll = join(sealed, manager_map, "employee_id", "left", source=employees).select(*_PAYROLL)
-    table, catalog = site.table("payroll_data"), PolicyCatalog(spark, site.keys.location)
-    policy = TablePolicy(table.location, row_owner="manager_email", masked=["salary"], scope=scope)
-    side_by_side(
-        spark, lambda: table.replace(payroll), lambda: catalog.attach("payroll_data", policy)
-    )
+    site.table("payroll_data").replace(_paired(sealed, manager_map, employees))
+    site.publish(scope, "payroll_data")
     on_step("payroll_stored")
 
-    log.info("the reader sees %d rows", catalog.read("payroll_data", reader).count())
+    log.info("the reader sees %d rows", site.catalog.read("payroll_data", reader).count())
     rotate(site.keys, kek_name)
     site.report_vault()
     on_step("kek_rotated")
-    return catalog.read("payroll_data", reader)
+    return site.catalog.read("payroll_data", reader)
 
 
 def payroll_view_job(
@@ -74,22 +71,99 @@ def payroll_view_job(
     grantee: str = defaults.GRANTEE,
     reader: str | None = defaults.READER,
     data_location: str | None = None,
-    key_location: str | None = None,
+    key_location: KeyFolder = None,
 ) -> DataFrame:
     """Store encrypted salaries, and offer a view that decrypts only the reader's employees.
 
     The table `payroll_encrypted` names no managers, so a reassignment re-encrypts nothing. The view
-    `payroll_decrypted`, which is also the result, joins it to the manager map when read.
+    `payroll_decrypted`, which is also the result, joins it to the manager map as both are at each
+    read. Any session finds the two in the `PolicyCatalog` of the key location.
     """
     site = _Site.at(spark, data_location, key_location)
     employees, manager_map = site.prepare(data_dir, scope, kek_name, grantee)
     site.report_vault()
 
-    keyring = site.keys.keyring(scope)
-    stored = site.table("payroll_encrypted").replace(encrypt(employees, ["salary"], keyring))
-    view = mask(with_own_mappings(stored, manager_map, reader), ["salary"], keyring)
-    view.select(*_PAYROLL).createOrReplaceTempView("payroll_decrypted")
-    return spark.table("payroll_decrypted")
+    sealed = encrypt(employees, ["salary"], site.keys.keyring(scope))
+    site.table("payroll_encrypted").replace(sealed)
+    site.publish(scope, "payroll_encrypted", "payroll_decrypted")
+    return site.catalog.read("payroll_decrypted", reader)
+
+
+def payroll_live_view(
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    scope: str = defaults.SCOPE,
+    reader: str | None = defaults.READER,
+    data_location: str | None = None,
+    key_location: KeyFolder = None,
+) -> DataFrame:
+    """Set up the decrypting view, then apply the change feed and rotate the KEK beneath it.
+
+    The result is what the reader sees in that one view at each `stage`: 'initial', 'reassigned'
+    once the manager map is updated, and 'updated' once the salaries and the KEK are too.
+    """
+    site = _Site.at(spark, data_location, key_location)
+    locations = {"data_location": site.data_location, "key_location": site.keys.location}
+    payroll_view_job(spark, data_dir, scope=scope, reader=reader, **locations)
+
+    def seen(stage: str) -> DataFrame:
+        view = site.catalog.query("SELECT * EXCEPT (manager_email) FROM payroll_decrypted", reader)
+        return view.select(F.lit(stage).alias("stage"), "*")
+
+    def update(table: Table, changes: DataFrame) -> None:
+        table.replace(apply_changes(table.read(), changes, "employee_id", is_delete()))
+
+    initial = seen("initial")
+    changes = deciding_changes(read_table(spark, data_dir, "employee_changes"))
+    update(site.table("employee_upn"), changes)
+    reassigned = seen("reassigned")
+    update(site.table("payroll_encrypted"), encrypt(changes, ["salary"], site.keys.keyring(scope)))
+    rotate(site.keys)
+    return initial.union(reassigned).union(seen("updated"))
+
+
+def payroll_publish_reopen(
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    scope: str = defaults.SCOPE,
+    reader: str | None = defaults.READER,
+    data_location: str | None = None,
+    key_location: KeyFolder = None,
+) -> DataFrame:
+    """Publish the payroll under lasting names with existing keys, and read it from a new session.
+
+    Salaries get the existing format, or become null if the scope isn't usable. The result is what
+    the reader's SQL finds under each `object_name`; see `payroll_reopen`.
+    """
+    site = _Site.at(spark, data_location, key_location)
+    site.adopt_keys(data_dir, scope)
+    employees = read_table(spark, data_dir, "employee_hierarchy")
+    sealed = encrypt(employees, ["salary"], site.keys.keyring(scope), Nonce.STORED, NoKey.NULL)
+    sealed, manager_map = side_by_side(
+        spark,
+        lambda: site.table("payroll_encrypted").replace(sealed),
+        lambda: site.table("employee_upn").replace(read_table(spark, data_dir, "employee_upn")),
+    )
+    site.table("payroll_data").replace(_paired(sealed, manager_map, sealed))
+    site.publish(scope, "employee_upn", *_PUBLISHED)
+    return payroll_reopen(separate_session(spark), site.keys.location, reader=reader)
+
+
+def payroll_reopen(
+    spark: SparkSession, data_dir: Folders, *, reader: str | None = defaults.READER
+) -> DataFrame:
+    """Read the published payroll tables and view by name. The first folder is the key location."""
+    catalog = PolicyCatalog(spark, as_folders(data_dir)[0], data_dir)
+    statements = (f"SELECT '{name}' AS object_name, * FROM {name}" for name in _PUBLISHED)
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    rows = reduce(union, (catalog.query(statement, reader) for statement in statements))
+    return rows.select("object_name", *_PAYROLL)
+
+
+def _paired(sealed: DataFrame, manager_map: DataFrame, source: DataFrame) -> DataFrame:
+    return join(sealed, manager_map, "employee_id", "left", source=source).select(*_PAYROLL)
 
 
 @dataclass(frozen=True)
@@ -113,6 +187,32 @@ class _Site:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.data_location}/{name}")
 
+    @property
+    def catalog(self) -> PolicyCatalog:
+        return PolicyCatalog(self.spark, self.keys.location)
+
+    def publish(self, scope: str, *names: str) -> None:
+        """Enter tables, or the view, into the catalog. Only two of them decrypt anything."""
+        decrypting = partial(TablePolicy, masked=["salary"], scope=scope, columns=_PAYROLL)
+        guarded = {
+            "payroll_data": decrypting(self.table("payroll_data").location, "manager_email"),
+            "payroll_decrypted": decrypting(
+                self.table("payroll_encrypted").location,
+                manager_map=self.table("employee_upn").location,
+            ),
+        }
+        plain = {name: TablePolicy(self.table(name).location) for name in names}
+        self.catalog.publish({name: (plain | guarded)[name] for name in names})
+
+    def adopt_keys(self, data_dir: Folders, scope: str) -> None:
+        """Store one scope's existing secrets here, with the KEKs that they name."""
+        self._refuse_foreign_scopes(scope)
+        puts, vault = read_key_tables(self.spark, data_dir)
+        puts = puts.where(F.col("secret_scope") == scope)
+        named = vault.join(puts.selectExpr("kek_name AS key_name"), "key_name", "semi")
+        self.keys.vault.replace(named.select(vault.columns))
+        self.keys.secrets.replace(puts)
+
     def prepare(
         self, data_dir: Folders, scope: str, kek_name: str, grantee: str
     ) -> tuple[DataFrame, DataFrame]:
@@ -138,15 +238,16 @@ class _Site:
             log.info("vault row: %s", kek.asDict())
 
     def _load(self, data_dir: Folders, name: str) -> DataFrame:
-        """Load a delivered `<name>.csv`, or else stage the table as CSV files and load those."""
+        """Load a delivered `<name>.csv`, or else stage the table as CSV files and load those.
+
+        Staged files hold clear salaries, so they are removed as soon as they are loaded.
+        """
         if delivered := find_file(self.spark, data_dir, f"{name}.csv"):
-            rows = infer_csv(self.spark, delivered)
-        else:
-            source = read_table(self.spark, data_dir, name)
-            staged = f"{self.data_location}/staged/{name}-{uuid.uuid4().hex}"
-            write_csv(source, staged)
-            rows = read_csv(self.spark, staged, source.schema)
-        return self.table(name).replace(rows)
+            return self.table(name).replace(infer_csv(self.spark, delivered))
+        source = read_table(self.spark, data_dir, name)
+        with temporary_folder(self.spark, "staged") as folder:
+            write_csv(source, f"{folder}/{name}")
+            return self.table(name).replace(read_csv(self.spark, f"{folder}/{name}", source.schema))
 
     def _refuse_foreign_scopes(self, scope: str) -> None:
         secrets = self.keys.secrets

@@ -1,14 +1,40 @@
 """Reading the archive as a principal, through row filters and column masks."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe import defaults
-from sealframe.keys.keyring import Keyring, read_keyring
+from sealframe.keys.keyring import read_keyring
 from sealframe.protection.catalog import PolicyCatalog, TablePolicy
-from sealframe.protection.governed import mask, mask_by_grant, owned_by, with_own_mappings
+from sealframe.protection.columns import NoKey
+from sealframe.protection.governed import mask, mask_by_grant, owned_by
+from sealframe.protection.policy import protect
+from sealframe.protection.rules import Rule
 from sealframe.sources.inputs import Folders, read_table, table_location
 from sealframe.sources.scratch import new_folder
+from sealframe.sources.tables import Table
+
+# Example rules: recent records that are the reader's or nobody's, and two ways to show a value.
+RECENT_AND_OWN = Rule(
+    ["owner", "paid"], "paid >= DATE '2025-01-01' AND (owner IS NULL OR owner = reader)"
+)
+EXAMPLE_MASKS = {
+    "salary": Rule(["decrypted", "stored"], "coalesce(decrypted, stored)"),
+    "bank_account": Rule(["text"], "'****' || right(text, if(length(text) > 4, 4, 0))"),
+}
+
+_RECORDS_STATEMENT = """
+    SELECT record_id, employee_id, manager_email, pay_date, salary, bank_account
+    FROM payroll_archive
+"""
+_BONUS_STATEMENT = """
+    SELECT secret_scope, count(*) AS profiles, count(bonus) AS bonuses,
+           max(bonus) AS highest_bonus, min(hired_at) AS first_hired
+    FROM bonuses
+    GROUP BY secret_scope
+"""
 
 
 def masked_filtered_read(
@@ -33,19 +59,18 @@ def column_mask_by_grant(
     return masked.select(*columns, "granted", *values)
 
 
-def create_session_view(
-    name: str, archive: DataFrame, manager_map: DataFrame, keyring: Keyring
-) -> DataFrame:
+def create_archive_view(catalog: PolicyCatalog, name: str, data_dir: Folders) -> None:
     """Create or replace a view that decrypts the pay of the employees of whoever reads it.
 
-    The manager map decides, not the manager that a record was stored with.
+    The manager map as it is on each read decides, not the manager that a record was stored with.
     """
-    records = archive.select("record_id", "employee_id", "pay_date", "salary", "secret_scope")
-    visible = with_own_mappings(records, manager_map, reader=None)
-    view = mask(visible, ["salary"], keyring.balanced_on(records))
-    shown = view.select("record_id", "employee_id", "manager_id", "pay_date", "salary")
-    shown.createOrReplaceTempView(name)
-    return archive.sparkSession.table(name)
+    view = TablePolicy(
+        table_location(catalog.spark, data_dir, "payroll_archive"),
+        manager_map=table_location(catalog.spark, data_dir, "employee_upn"),
+        masked=["salary"],
+        columns=["record_id", "employee_id", "manager_id", "pay_date", "salary"],
+    )
+    catalog.attach(name, view)
 
 
 def catalog_enforced_policies(
@@ -59,7 +84,7 @@ def catalog_enforced_policies(
     """Attach masks and a row filter to the archive itself, and run a reader's own SQL against it.
 
     To any statement, the table has only the reader's records. Their salary and pay grade are
-    decrypted, and their account and note only in scopes on which the reader holds a grant.
+    decrypted, and their account and note only in scopes granted to the reader or their groups.
     """
     catalog = PolicyCatalog(spark, out_dir or new_folder(spark, "policies"), inputs=data_dir)
     policy = TablePolicy(
@@ -72,6 +97,57 @@ def catalog_enforced_policies(
     return catalog.query(statement, reader)
 
 
+def catalog_custom_rules(
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    reader: str | None = defaults.READER,
+    row_filter: Rule = RECENT_AND_OWN,
+    filter_columns: Sequence[str] = ("manager_email", "pay_date"),
+    masks: Mapping[str, Rule] = EXAMPLE_MASKS,
+    statement: str = _RECORDS_STATEMENT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Guard the archive by your own row filter and masks, and run a reader's SQL against it.
+
+    The rules are stored as `archive_rows` and `<column>_mask`, under which they can be replaced.
+    """
+    catalog = PolicyCatalog(spark, out_dir or new_folder(spark, "policies"), inputs=data_dir)
+    catalog.define({"archive_rows": row_filter} | {f"{c}_mask": rule for c, rule in masks.items()})
+    policy = TablePolicy(
+        table_location(spark, data_dir, "payroll_archive"),
+        row_filter="archive_rows",
+        filter_columns=filter_columns,
+        masks={column: f"{column}_mask" for column in masks},
+    )
+    catalog.attach("payroll_archive", policy)
+    return catalog.query(statement, reader)
+
+
+def catalog_group_read(
+    spark: SparkSession,
+    data_dir: Folders,
+    *,
+    reader: str | None = defaults.READER,
+    statement: str = _BONUS_STATEMENT,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Store bonuses and hiring times sealed, and let a member of granted groups summarise them.
+
+    In the table `bonuses`, the reader finds both with their original types in each scope granted to
+    them or to a group that contains them, and null elsewhere. Profiles without a key are left out.
+    """
+    out_dir = out_dir or new_folder(spark, "bonuses")
+    sensitive = ["bonus", "hired_at"]
+    columns = ("employee_id", "secret_scope", *sensitive)
+    profiles = read_table(spark, data_dir, "employee_profiles", *columns)
+    table = Table(spark, f"{out_dir}/bonuses")
+    table.replace(protect(profiles, sensitive, read_keyring(spark, data_dir), NoKey.DROP))
+    catalog = PolicyCatalog(spark, out_dir, inputs=data_dir)
+    catalog.attach("bonuses", TablePolicy(table.location, masked_by_grant=sensitive))
+    return catalog.query(statement, reader)
+
+
 def visible_row_counts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count what the row filter shows to each principal. The null row is what nobody sees."""
     return (

@@ -7,7 +7,7 @@ from sealframe.functions.cipher import decode_well_formed, is_well_formed, iv_of
 from sealframe.keys.keyring import KEY, Keyring, opened, read_keyring
 from sealframe.keys.secrets import UNWRAPPED, unwrap_with_any
 from sealframe.operators.joins import join, lookup
-from sealframe.operators.tuning import evaluate_once, reusable
+from sealframe.operators.tuning import evaluate_once
 from sealframe.protection.columns import NoKey, encrypt
 from sealframe.sources.inputs import Folders, read_key_tables, read_table
 from sealframe.sources.scratch import materialize, new_folder
@@ -87,7 +87,7 @@ def _with_past_text(unreadable: DataFrame, puts: DataFrame, vault: DataFrame) ->
     Only the history of these records' scopes is unwrapped, and equal salaries are tried once.
     """
     troubled = unreadable.select("secret_scope").distinct()
-    history = reusable(lookup(puts, troubled, "secret_scope", "semi"))
+    history = lookup(puts, troubled, "secret_scope", "semi")
     attempts = unreadable.select(_VALUE).distinct()
     for secret in ("dek", "aad"):
         known = unwrap_with_any(history.where(F.col("secret_key") == secret), vault)

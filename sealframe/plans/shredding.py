@@ -1,33 +1,43 @@
 """Offboarding tenants by destroying their secrets instead of rewriting their data."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.keys.grants import NO_PERMISSION, current_entries
 from sealframe.keys.keyring import Keyring, opened
-from sealframe.keys.store import KeyStore
+from sealframe.keys.store import KeyFolder, KeyStore
 from sealframe.operators.joins import lookup
-from sealframe.sources.inputs import Folders, read_table
+from sealframe.sources.inputs import Folders, read_table, table_location
 from sealframe.sources.scratch import materialize
+from sealframe.sources.tables import Table
+
+log = logging.getLogger(__name__)
 
 
 def crypto_shred_scopes(
-    spark: SparkSession, data_dir: Folders, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, *, out_dir: KeyFolder = None
 ) -> DataFrame:
     """Make offboarded tenants' records unreadable by dropping their secrets; no data is rewritten.
 
     A tenant is offboarded if all grants on its scope were withdrawn. The result shows per such
     scope how many salaries decrypt before, and with the secrets as written. `dek_survives` warns
-    that a remaining scope holds the same data key. Shredding is complete once the written table
-    has taken the place of the input and of all its backups.
+    that a remaining scope holds the same data key.
+
+    No file of the written table holds a shredded secret: an `out_dir` that has one, even in an
+    earlier version, is refused. Shredding is complete once you have destroyed the input's
+    `scope_secrets`, whose location is logged, and its backups.
     """
     store = KeyStore.copy_of(spark, data_dir, out_dir)
     puts, vault = store.secrets.read(), store.vault.read()
     shredded = materialize(_offboarded_scopes(store.acls.read()))
+    _refuse_earlier_copies(store.secrets, shredded)
     removed = lookup(puts, shredded, "secret_scope", "semi")
     kept = lookup(puts, shredded, "secret_scope", "anti").select(puts.columns)
     before = Keyring.unwrap(removed, vault)
     after = Keyring.unwrap(store.secrets.replace(kept), vault)
+    log.warning("to finish shredding, destroy %s", table_location(spark, data_dir, "scope_secrets"))
 
     archive = read_table(spark, data_dir, "payroll_archive", "secret_scope", "salary")
     removed_counts = removed.groupBy("secret_scope").agg(F.count("*").alias("puts_removed"))
@@ -40,6 +50,11 @@ def crypto_shred_scopes(
     )
 
 
+def _refuse_earlier_copies(secrets: Table, scopes: DataFrame) -> None:
+    if not lookup(secrets.read_every_version(), scopes, "secret_scope", "semi").isEmpty():
+        raise ValueError(f"{secrets.location} would keep shredded secrets; choose a new out_dir")
+
+
 def _offboarded_scopes(acls: DataFrame) -> DataFrame:
     return (
         current_entries(acls.drop("put_by"))
@@ -55,8 +70,7 @@ def _readable_counts(
 ) -> DataFrame:
     """Count the records of these scopes, and those whose salary opens with either keyring."""
     return (
-        after.narrowed_to(scopes)
-        .beside(before.keys_as("_before"))
+        after.beside(before.keys_as("_before"))
         .balanced_on(archive)
         .attach(lookup(archive, scopes, "secret_scope", "semi"))
         .groupBy("secret_scope")

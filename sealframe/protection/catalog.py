@@ -1,39 +1,52 @@
-"""Row filters and column masks that are attached to a table rather than to a query.
+"""Named tables and views whose row filters and column masks apply to every query.
 
-A reader's query runs in a session of its own, in which a table's name resolves to what they may see
-of it and nothing names the vault, the secrets or a decryption function. Apache Spark has no access
-control below that level. So the storage system must keep readers from the key location, keys must
-not lie in Spark's own catalog, and whoever can run code in the application is an administrator.
+The catalog is stored beside the keys, so any later session can open it. Data, manager maps, keys,
+grants, groups and rules are all looked up anew on each read.
+
+Apache Spark has no access control of its own. So the storage system must keep readers from the
+files, and whoever can run code in the application, rather than send it SQL, is an administrator.
 """
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sealframe.keys.store import KeyStore
+from sealframe.keys.keyring import read_keyring
 from sealframe.operators.tuning import fence
 from sealframe.protection.columns import OnError, decrypt
-from sealframe.protection.governed import mask_by_grant, owned_by
-from sealframe.protection.policy import stored_rules
+from sealframe.protection.governed import mask_by_grant, owned_by, with_own_mappings
+from sealframe.protection.policy import stored_rules, with_original_types
+from sealframe.protection.rules import Rule, filter_by_rule, mask_by_rules
+from sealframe.protection.statements import checked_relations
 from sealframe.session import separate_session
-from sealframe.sources.inputs import Folders, read_location
+from sealframe.sources.inputs import Folders, as_folders, find_table, read_location, read_table
 from sealframe.sources.tables import Table
 
-# Built-in SQL functions that call Java methods, and so could reach files.
-_REFLECTION_FUNCTIONS = ("reflect", "try_reflect", "java_method")
+_READER_SETTINGS = {
+    "spark.sql.caseSensitive": "false",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.variable.substitute": "false",
+}
 
 
 @dataclass(frozen=True)
 class TablePolicy:
     """The rules for reading the table at `location`; see `read_location`.
 
-    `row_owner` is the column that must equal the reader, or None to show all rows. `masked` columns
-    are decrypted in every visible row, with `on_error` for values that don't decrypt.
-    `masked_by_grant` columns are decrypted only in scopes granted to the reader. `scope` is the
-    scope of all rows, or None if each row names its own.
+    Three things can hide rows. `manager_map` is the location of a manager map, and makes this a
+    view that pairs each row with the map's rows that give its employee to the reader. `row_owner`
+    is a column that must equal the reader. `row_filter` names a `Rule` over the `filter_columns`.
+
+    Three things can reveal values. `masked` columns are decrypted in every visible row, with
+    `on_error` for values that don't decrypt. `masked_by_grant` columns are decrypted only in scopes
+    granted to the reader or one of their groups. `masks` names a `Rule` for each of some columns.
+    Values from `protect` get their original types back.
+
+    `scope` is the scope of all rows, or None if each row names its own. `columns` are those shown,
+    by default all.
     """
 
     location: str
@@ -42,67 +55,120 @@ class TablePolicy:
     masked_by_grant: Sequence[str] = ()
     on_error: OnError = OnError.PASSTHROUGH
     scope: str | None = None
+    manager_map: str | None = None
+    row_filter: str | None = None
+    filter_columns: Sequence[str] = ()
+    masks: Mapping[str, str] = field(default_factory=dict)
+    columns: Sequence[str] = ("*",)
 
 
 class PolicyCatalog:
-    """Named tables with their policies, stored beside the keys. Arguments are as for `KeyStore`."""
+    """Named policies and rules, stored in a key location. Arguments are as for `KeyStore`."""
 
     def __init__(self, spark: SparkSession, key_location: str, inputs: Folders = ()):
         self.spark = spark
-        self._key_location = key_location
-        self._inputs = inputs
-        schema = "name string, policy string"
-        self._policies = Table(spark, f"{key_location}/table_policies", schema)
+        self._key_folders = [key_location, *as_folders(inputs)]
+        schema = "kind string, name string, definition string"
+        self._entries = Table(spark, f"{key_location}/catalog", schema)
+
+    def define(self, rules: Mapping[str, Rule]) -> None:
+        """Create or replace named rules. Tables that use them follow from their next read on."""
+        self._store(rules)
 
     def attach(self, name: str, policy: TablePolicy) -> None:
-        """Set a table's policy, replacing any earlier one."""
-        entry = self.spark.range(1, numPartitions=1).select(
-            F.lit(name).alias("name"), F.lit(json.dumps(asdict(policy))).alias("policy")
-        )
-        others = self._policies.read_or_empty().where(F.col("name") != name)
-        self._policies.replace(entry.union(others))
-
-    def policies(self) -> dict[str, TablePolicy]:
-        """Return the policy of each table in the catalog."""
-        entries = self._policies.read().collect()
-        return {entry["name"]: TablePolicy(**json.loads(entry["policy"])) for entry in entries}
+        """Create or replace a named table or view. No data is rewritten."""
+        self.publish({name: policy})
+
+    def publish(self, policies: Mapping[str, TablePolicy]) -> None:
+        """Like `attach`, for several at once. Unknown rules and columns are refused."""
+        for policy in policies.values():
+            self._validate(policy)
+        self._store({name.lower(): policy for name, policy in policies.items()})
+
+    def definitions(self) -> tuple[dict[str, TablePolicy], dict[str, Rule]]:
+        """Return the policies and the rules by their names."""
+        entries = self._entries.read_or_empty().collect()
+
+        def of_kind(kind: type) -> dict:
+            own = (entry for entry in entries if entry.kind == kind.__name__)
+            return {entry.name: kind(**json.loads(entry.definition)) for entry in own}
+
+        return of_kind(TablePolicy), of_kind(Rule)
 
     def read(self, name: str, reader: str | None = None) -> DataFrame:
-        """Return what a reader, or else the session's user, may see of a table."""
-        return self._apply(self.spark, self.policies()[name], reader)
+        """Return what a reader, or else the session's user, may see of a table now."""
+        policies, rules = self.definitions()
+        return self._apply(self.spark, policies[name.lower()], rules, reader)
 
     def query(self, statement: str, reader: str | None = None) -> DataFrame:
         """Run a reader's own SQL query over the tables as they are now, under their policies.
 
-        The text is parsed as a subquery, so it can't be a command that changes the session. It
-        can't read a path, call a Java method or start a script either.
+        It runs in a session of its own. Anything but a plain query of this catalog's tables with
+        built-in functions raises a `PermissionError` before Spark looks up a single name.
         """
         session = separate_session(self.spark)
-        session.conf.set("spark.sql.runSQLOnFiles", "false")
-        for name in _REFLECTION_FUNCTIONS:
-            session.udf.register(name, lambda *_: None)
-        for name, policy in self.policies().items():
-            self._apply(session, policy, reader).createOrReplaceTempView(name)
-        query = f"SELECT * FROM ({statement}\n)"
-        result = session.sql(query)
-        if "transform" in statement.lower() and _starts_a_script(session, query):
-            raise PermissionError("a reader's query must not start a script")
-        return result
-
-    def _apply(self, session: SparkSession, policy: TablePolicy, reader: str | None) -> DataFrame:
-        store = KeyStore(session, self._key_location, self._inputs)
-        rows = read_location(session, policy.location)
-        keyring = store.keyring(policy.scope).balanced_on(rows)
+        for setting, value in _READER_SETTINGS.items():
+            session.conf.set(setting, value)
+        policies, rules = self.definitions()
+        for name in checked_relations(session, statement, policies):
+            if name in policies:
+                rows = self._apply(session, policies[name], rules, reader)
+            else:
+                # Outside its scope, the name of a WITH clause must not find one of Spark's tables.
+                rows = fence(session.range(0).select())
+            rows.createOrReplaceTempView(f"`{name.replace('`', '``')}`")
+        return session.sql(statement)
+
+    def _store(self, definitions: Mapping[str, TablePolicy | Rule]) -> None:
+        entries = [
+            {"kind": type(value).__name__, "name": name, "definition": json.dumps(asdict(value))}
+            for name, value in definitions.items()
+        ]
+        stored = self._entries.read_or_empty()
+        parsed = F.from_json(F.lit(json.dumps(entries)), f"array<{stored.schema.simpleString()}>")
+        new = self.spark.range(1, numPartitions=1).select(F.inline(parsed))
+        self._entries.replace(new.union(stored.join(new, ["kind", "name"], "anti")))
+
+    def _validate(self, policy: TablePolicy) -> None:
+        masked = [*policy.masked, *policy.masked_by_grant, *policy.masks]
+        if len(set(masked)) < len(masked):
+            raise ValueError("a column can have only one mask")
+        if named := {policy.row_filter, *policy.masks.values()} - {None}:
+            if unknown := named - self.definitions()[1].keys():
+                raise ValueError(f"there is no rule {', '.join(sorted(unknown))}")
+        paths = filter(None, (*masked, *policy.filter_columns, policy.row_owner))
+        used = {path.split(".")[0] for path in paths}
+        if used and (missing := used - set(read_location(self.spark, policy.location).columns)):
+            raise ValueError(f"the table has no column {', '.join(sorted(missing))}")
+
+    def _apply(
+        self, session: SparkSession, policy: TablePolicy, rules: dict[str, Rule], reader: str | None
+    ) -> DataFrame:
+        rows = stored = read_location(session, policy.location)
         if policy.row_owner is not None:
             rows = owned_by(rows, reader, policy.row_owner)
-            keyring = keyring.narrowed_to(rows)
+        if policy.row_filter is not None:
+            rows = filter_by_rule(rows, rules[policy.row_filter], policy.filter_columns, reader)
+        if policy.manager_map is not None:
+            manager_map = read_location(session, policy.manager_map)
+            rows = with_own_mappings(rows.drop("manager_id", "manager_email"), manager_map, reader)
+
+        if policy.masked or policy.masked_by_grant or policy.masks:
+            keyring = read_keyring(session, self._key_folders, policy.scope).balanced_on(stored)
+        if policy.masks:
+            masks = {column: rules[rule] for column, rule in policy.masks.items()}
+            rows = mask_by_rules(rows, masks, keyring, reader)
         if policy.masked:
-            rows = decrypt(rows, stored_rules(rows.schema, policy.masked), keyring, policy.on_error)
+            columns = stored_rules(stored.schema, policy.masked)
+            rows = decrypt(rows, columns, keyring, policy.on_error)
         if policy.masked_by_grant:
-            rules = stored_rules(rows.schema, policy.masked_by_grant)
-            rows = mask_by_grant(rows, rules, keyring, store.acls.read(), reader).drop("granted")
-        return fence(rows)
-
-
-def _starts_a_script(session: SparkSession, query: str) -> bool:
-    return "ScriptTransformation" in session.sql(f"EXPLAIN EXTENDED {query}").first()["plan"]
+            columns = stored_rules(stored.schema, policy.masked_by_grant)
+            acls = read_table(session, self._key_folders, "scope_acls")
+            rows = mask_by_grant(rows, columns, keyring, acls, reader, self._memberships(session))
+            rows = rows.drop("granted")
+        typed = with_original_types(rows, stored.schema, [*policy.masked, *policy.masked_by_grant])
+        return fence(typed.select(*policy.columns))
+
+    def _memberships(self, session: SparkSession) -> DataFrame | None:
+        has_groups = find_table(session, self._key_folders, "group_members")
+        return read_table(session, self._key_folders, "group_members") if has_groups else None

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sealframe.functions.values import is_principal
 from sealframe.keys.grants import granted_scopes
 from sealframe.keys.keyring import Keyring
-from sealframe.operators.joins import join, lookup, prefilter
+from sealframe.operators.joins import join, lookup
 from sealframe.operators.tuning import fence
 from sealframe.protection.columns import ColumnRule, OnError, decrypt, opened_columns
 
@@ -34,12 +34,10 @@ def with_own_mappings(
     rows: DataFrame, manager_map: DataFrame, reader: str | None, owner: str = "manager_email"
 ) -> DataFrame:
     """Pair rows with each row of the manager map that gives their employee to the reader."""
-    own = owned_by(manager_map, reader, owner)
-    candidates = prefilter(rows, own, "employee_id")
     if reader is not None:
-        return join(candidates, own, "employee_id", source=rows)
+        return join(rows, owned_by(manager_map, reader, owner), "employee_id")
     # A view must suit whoever reads it, so only the size of the whole map can allow a broadcast.
-    paired = lookup(candidates, manager_map, "employee_id", "inner", source=rows)
+    paired = lookup(rows, manager_map, "employee_id", "inner")
     return owned_by(paired, reader, owner)
 
 
@@ -58,7 +56,7 @@ def mask(
     on_error: OnError = OnError.PASSTHROUGH,
 ) -> DataFrame:
     """Decrypt columns of the visible rows for a reader, who gets no key."""
-    return fence(decrypt(rows, columns, keyring.narrowed_to(rows), on_error))
+    return fence(decrypt(rows, columns, keyring, on_error))
 
 
 def mask_by_grant(
@@ -67,14 +65,17 @@ def mask_by_grant(
     keyring: Keyring,
     acls: DataFrame,
     reader: str | None,
+    memberships: DataFrame | None = None,
 ) -> DataFrame:
     """Decrypt columns only in scopes granted to the reader, show null elsewhere, and add `granted`.
 
-    Keys of other scopes never meet the rows, so nothing can decrypt what isn't granted.
+    Keys of other scopes never meet the rows, so nothing can decrypt what isn't granted. With
+    `memberships`, grants to the reader's groups count as well.
     """
     if keyring.fixed_scope is not None:
         raise ValueError("masking by grant needs rows that name their own scope")
-    marked = keyring.beside(granted_scopes(acls, reader).withColumn("granted", F.lit(True)))
+    scopes = granted_scopes(acls, reader, memberships)
+    marked = keyring.beside(scopes.withColumn("granted", F.lit(True)))
     granted = replace(marked, keys=marked.keys.where("granted"))
     revealed = opened_columns(rows.schema, columns, OnError.NULL)
     masked = granted.attach(rows).withColumns({**revealed, "granted": F.isnotnull("granted")})

@@ -5,7 +5,7 @@ data. Policy and data are therefore written in one step and can't drift apart.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -72,13 +72,18 @@ def stored_rules(schema: StructType, paths: Iterable[str]) -> list[ColumnRule]:
 
 def restore(stored: DataFrame, keyring: Keyring, on_error: OnError = OnError.FAIL) -> DataFrame:
     """Decrypt a table from `protect` and give its columns their original types back."""
-    original_types = stored_policy(stored.schema)
-    rules = list(original_types)
+    rules = list(stored_policy(stored.schema))
     if not rules:
         raise ValueError("the table carries no policy")
     texts = decrypt(stored, rules, keyring, on_error)
+    return with_original_types(texts, stored.schema, [rule.path for rule in rules])
+
+
+def with_original_types(texts: DataFrame, schema: StructType, paths: Collection[str]) -> DataFrame:
+    """Give decrypted values the types that the stored table's `schema` records for them, if any."""
+    original_types = {r: kind for r, kind in stored_policy(schema).items() if r.path in paths}
 
     def typed(rule: ColumnRule, text: Column, _: DataType) -> Column:
         return from_plaintext(text, original_types[rule])
 
-    return texts.withColumns(map_leaves(texts.schema, rules, typed))
+    return texts.withColumns(map_leaves(texts.schema, list(original_types), typed))

@@ -1,22 +1,29 @@
-"""Looking at folders on whatever file system the cluster uses."""
+"""Looking at folders, and marking them, on whatever file system the cluster uses."""
 
 from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Tell whether a file or folder exists."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.exists(path)
 
 
 def list_folder(spark: SparkSession, location: str) -> list[str]:
     """Return the sorted names in a folder; none if it doesn't exist."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     if not file_system.exists(path):
         return []
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
-def _resolve(spark: SparkSession, location: str):
+def touch(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, path = resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def resolve(spark: SparkSession, location: str):
+    """Return Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

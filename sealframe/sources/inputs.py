@@ -19,20 +19,17 @@ Folders = str | Sequence[str]
 
 _CATALOG = "catalog:"
 
-# A stream takes a backlog in batches of this many files, so a stop repeats only one of them.
-FILES_PER_BATCH = 5000
-
 
 def find_file(spark: SparkSession, data_dir: Folders, file_name: str) -> str | None:
     """Return the path of the first delivered file or folder of that name, if there is one."""
-    folders = (folder for folder in _as_list(data_dir) if not folder.startswith(_CATALOG))
+    folders = (folder for folder in as_folders(data_dir) if not folder.startswith(_CATALOG))
     paths = (f"{folder}/{file_name}" for folder in folders)
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
 def find_table(spark: SparkSession, data_dir: Folders, name: str) -> str | None:
     """Return where a table lies, if anywhere. In one folder, stored comes before delivered."""
-    for folder in _as_list(data_dir):
+    for folder in as_folders(data_dir):
         if folder.startswith(_CATALOG):
             if spark.catalog.tableExists(f"{folder.removeprefix(_CATALOG)}.{name}"):
                 return f"{folder}.{name}"
@@ -68,8 +65,13 @@ def read_table(spark: SparkSession, data_dir: Folders, name: str, *columns: str)
 
 
 def read_key_tables(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
-    """Read the puts of wrapped secrets, and the vault."""
-    return read_table(spark, data_dir, "scope_secrets"), read_table(spark, data_dir, "key_vault")
+    """Read the puts of wrapped secrets, and the vault that was current together with them."""
+    while True:
+        vault_folders = _current_folders(spark, data_dir, "key_vault")
+        puts = read_table(spark, data_dir, "scope_secrets")
+        vault = read_table(spark, data_dir, "key_vault")
+        if _current_folders(spark, data_dir, "key_vault") == vault_folders:
+            return puts, vault
 
 
 def working_copy(spark: SparkSession, data_dir: Folders, name: str, out_dir: str) -> Table:
@@ -80,18 +82,30 @@ def working_copy(spark: SparkSession, data_dir: Folders, name: str, out_dir: str
 
 
 def read_stream(
-    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """Follow a delivered table as a stream of the files that arrive in it."""
-    path = find_file(spark, data_dir, f"{name}.parquet")
-    if path is None:
-        raise FileNotFoundError(f"there is no delivered table {name} in {data_dir}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    spark: SparkSession, data_dir: Folders, name: str, files_per_batch: int
+) -> tuple[DataFrame, str]:
+    """Read a table as a stream of the files that have arrived in it, and say where they began.
+
+    Of a stored table, only finished writes are followed. It begins anew when it is replaced.
+    """
+    first, *added = _current_folders(spark, data_dir, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if first.startswith(_CATALOG):
+        rows = reader.table(first.removeprefix(_CATALOG))
+        return rows.to(StructType.fromDDL(SCHEMAS[name])), first
     # Spark streams from a plain path only if it is a folder; a pattern also matches a single file.
-    folder, _, file_name = path.rpartition("/")
-    return reader.parquet(f"{folder}/{{{file_name}}}")
+    names = ",".join(folder.rpartition("/")[2] for folder in (first, *added))
+    return reader.schema(SCHEMAS[name]).parquet(f"{first.rpartition('/')[0]}/{{{names}}}"), first
 
 
-def _as_list(data_dir: Folders) -> list[str]:
+def as_folders(data_dir: Folders) -> list[str]:
+    """Return the folders to search, in order."""
     folders = data_dir if isinstance(data_dir, (list, tuple)) else [data_dir]
     return [str(folder) for folder in folders]
+
+
+def _current_folders(spark: SparkSession, data_dir: Folders, name: str) -> list[str]:
+    """Return the folders of a stored table, or else the table's one location."""
+    location = table_location(spark, data_dir, name)
+    is_stored = not location.startswith(_CATALOG) and not location.endswith(".parquet")
+    return Table(spark, location).folders() if is_stored else [location]

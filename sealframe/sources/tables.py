@@ -14,16 +14,33 @@ from pyspark.sql.types import StructType
 
 from sealframe.sources import files
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{10})-(?P<kind>full|added)(?:-batch(?P<batch>\d+))?")
+_VERSION_NAME = re.compile(
+    r"v(?P<number>\d{10})-(?:(?P<full>full)|added|since(?P<since>\d+))(?:-batch(?P<batch>\d+))?"
+    r"(?:-awaiting-(?P<awaiting>\w+)|-releasing-(?P<releasing>\w+-\d+))?"
+)
+
+# A table of appended batches joins this many folders of like size into one.
+_FOLDERS_PER_TIER = 8
 
 
 class _Version(NamedTuple):
+    """One write, which takes the place of those from the number `since` on."""
+
     number: int
-    is_full: bool
+    since: int
     batch_id: int | None
+    awaiting: str | None
+    releasing: str | None
     folder: str
 
 
+class Staged(NamedTuple):
+    """Rows that are stored but don't count yet; see `Table.stage`."""
+
+    rows: DataFrame
+    ticket: str
+
+
 class Table:
     """A table whose content is its newest full write and everything added since.
 
@@ -39,6 +56,7 @@ class Table:
     ):
         self.spark = spark
         self.location = location
+        self._parent, _, self._name = location.rpartition("/")
         self._schema = schema
         self._initial = initial
 
@@ -68,37 +86,77 @@ class Table:
             return self._read(folders)
         return self.empty() if self._initial is None else self._initial
 
+    def read_every_version(self) -> DataFrame:
+        """Return all rows that lie in the table's folders, replaced and abandoned ones too."""
+        return self._read([version.folder for version in self._versions()])
+
     def empty(self) -> DataFrame:
         """Return no rows, with the schema that the table was declared with."""
         return self._read([]).limit(0)
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, batch_id: int | None = None, releasing: Staged | None = None
+    ) -> DataFrame:
         """Make `rows` the whole content and return them as stored. They may derive from it."""
-        return self._write(rows, "full", batch_id)
+        return self._write(rows, "full", batch_id, releasing)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, releasing: Staged | None = None
+    ) -> DataFrame:
         """Add `rows` and return them as stored.
 
         A stream passes its `batch_id`. If the last write already carries it, the batch is being
         replayed after a stop, and the rows stored then are returned instead of added again.
         """
+        self._store_initial()
+        return self._write(rows, "added", batch_id, releasing)
+
+    def stage(self, rows: DataFrame, awaiting: "Table") -> Staged:
+        """Store `rows`, to be added only when a write to a table beside this one releases them.
+
+        Readers then see both changes or neither, as keys and what is sealed under them require.
+        """
+        if awaiting._parent != self._parent:
+            raise ValueError(f"{awaiting.location} doesn't lie beside {self.location}")
+        self._store_initial()
+        number, stored = self._save(rows, f"added-awaiting-{awaiting._name}", is_final=False)
+        return Staged(stored, f"{self._name}-{number}")
+
+    def _store_initial(self) -> None:
         if self._initial is not None and not self.exists():
             self.replace(self._initial)
-        return self._write(rows, "added", batch_id)
 
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
-        self._schema = rows.schema
+    def _write(
+        self, rows: DataFrame, kind: str, batch_id: int | None, releasing: Staged | None
+    ) -> DataFrame:
+        last = next(self._finished_versions(), None)
+        if last and last.releasing:
+            self._mark_released(last.releasing)
         if batch_id is not None:
-            last = next(self._finished_versions(), None)
             if last and last.batch_id == batch_id:
-                return self._read([last.folder])
+                return self.spark.read.schema(rows.schema).parquet(last.folder)
             if last and (last.batch_id or 0) > batch_id:
                 raise RuntimeError(f"{self.location} is ahead of the stream's saved progress")
             kind = f"{kind}-batch{batch_id}"
+        _, stored = self._save(rows, f"{kind}-releasing-{releasing.ticket}" if releasing else kind)
+        if releasing:
+            self._mark_released(releasing.ticket)
+        return stored
+
+    def _save(self, rows: DataFrame, kind: str, is_final: bool = True) -> tuple[int, DataFrame]:
+        self._schema = rows.schema
         number = 1 + max((version.number for version in self._versions()), default=0)
         folder = f"{self.location}/v{number:010d}-{kind}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return self._read([folder])
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_final)
+        writer.parquet(folder)
+        return number, self._read([folder])
+
+    def _mark_released(self, ticket: str) -> None:
+        """Let released rows count on their own, so that they outlast the releasing write."""
+        name, number = ticket.split("-")
+        for version in Table(self.spark, f"{self._parent}/{name}")._versions():
+            if version.number == int(number):
+                files.touch(self.spark, f"{version.folder}/_SUCCESS")
 
     def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
@@ -109,8 +167,10 @@ class Table:
         return [
             _Version(
                 number=int(name["number"]),
-                is_full=name["kind"] == "full",
+                since=0 if name["full"] else int(name["since"] or name["number"]),
                 batch_id=int(name["batch"]) if name["batch"] else None,
+                awaiting=name["awaiting"],
+                releasing=name["releasing"],
                 folder=f"{self.location}/{name[0]}",
             )
             for name in names
@@ -119,19 +179,44 @@ class Table:
 
     def _finished_versions(self) -> Iterator[_Version]:
         """Yield the writes that ran to their end, newest first."""
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{version.folder}/_SUCCESS"):
-                yield version
+        return filter(self._is_finished, reversed(self._versions()))
+
+    def _is_finished(self, version: _Version) -> bool:
+        if files.exists(self.spark, f"{version.folder}/_SUCCESS"):
+            return True
+        if version.awaiting is None:
+            return False
+        other = Table(self.spark, f"{self._parent}/{version.awaiting}")
+        ticket = f"{self._name}-{version.number}"
+        return any(v.releasing == ticket and other._is_finished(v) for v in other._versions())
 
     def _live_versions(self) -> list[_Version]:
         live = []
-        for version in self._finished_versions():
-            live.append(version)
-            if version.is_full:
-                break
+        for version in reversed(self._versions()):
+            if (not live or version.number < live[-1].since) and self._is_finished(version):
+                live.append(version)
         return live[::-1]
 
 
+class BatchLog(Table):
+    """A table to which a stream only appends, and which keeps few folders however long it runs.
+
+    Every eight batches are joined into one folder, every eight of those again, and so on. A million
+    batches thus leave some fifty folders, and each row is rewritten six times.
+    """
+
+    def append_batch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a stream's batch as `Table.append` does, after joining the folders that are due."""
+        live, span = self._live_versions(), 1
+        while batch_id and batch_id % (span * _FOLDERS_PER_TIER) == 0:
+            span *= _FOLDERS_PER_TIER
+        due = [version for version in live if version.batch_id >= batch_id - span]
+        if len(due) > 1 and due[-1].batch_id < batch_id:
+            earlier = self.spark.read.schema(rows.schema).parquet(*(v.folder for v in due))
+            self._save(earlier, f"since{due[0].since}-batch{due[-1].batch_id}")
+        return self.append(rows, batch_id)
+
+
 class MergedTable:
     """A table of one row per key, into which deliveries are merged at the cost of their own size.
 

@@ -1,20 +1,23 @@
 """Keeping encrypted tables, and the secrets behind them, up to date as changes arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe import defaults
 from sealframe.keys.keyring import Keyring, read_keyring, scope_statuses
 from sealframe.keys.secrets import SECRET_BYTES, current_secrets
+from sealframe.keys.store import KeyFolder
 from sealframe.operators.changes import deciding_changes, is_delete
-from sealframe.operators.joins import lookup, prefilter
+from sealframe.operators.joins import lookup
 from sealframe.protection.amounts import with_opened_number
 from sealframe.protection.columns import NoKey, encrypt
-from sealframe.sources.inputs import FILES_PER_BATCH, Folders, read_stream, read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.schemas import SCHEMAS
 from sealframe.sources.scratch import materialize, new_folder
-from sealframe.sources.tables import MergedTable, Table
-from sealframe.streaming.runner import run_available, unseen
+from sealframe.sources.tables import BatchLog, MergedTable, Table
+from sealframe.streaming.runner import FILES_PER_BATCH, Follower, accept_rewrite, unseen
 
 _SEALED_CHANGES = SCHEMAS["employee_changes"].replace("salary int", "stored_salary string")
 
@@ -35,24 +38,27 @@ def stream_encrypt_ingest(
     """
     out_dir = out_dir or new_folder(spark, "landing")
     landing_schema = f"{_SEALED_CHANGES}, secret_scope string, has_salary boolean"
-    landing = Table(spark, f"{out_dir}/landing", landing_schema)
-    unsealed = Table(spark, f"{out_dir}/unsealed_changes")
+    landing = BatchLog(spark, f"{out_dir}/landing", landing_schema)
+    unsealed = BatchLog(spark, f"{out_dir}/unsealed_changes")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         tenants = read_table(spark, data_dir, "employee_profiles", "employee_id", "secret_scope")
-        changes = (
-            lookup(batch, prefilter(tenants, batch, "employee_id"), "employee_id")
-            .fillna({"secret_scope": default_scope})
-            .withColumn("has_salary", F.isnotnull("salary"))
-        )
-        scopes = materialize(changes.select("secret_scope"))
-        keyring = read_keyring(spark, data_dir).narrowed_to(scopes).balanced_on(scopes)
-        new = unseen(changes, landing, "change_id", "changed_at")
-        landed = landing.append(_sealed(new, keyring), batch_id)
+        concerned = lookup(tenants, batch.select("employee_id").distinct(), "employee_id", "semi")
+        tenants = materialize(concerned)
+
+        def with_scope(changes: DataFrame) -> DataFrame:
+            joined = lookup(changes, tenants, "employee_id", source=batch)
+            return joined.fillna({"secret_scope": default_scope})
+
+        new = with_scope(unseen(batch, landing, "change_id", "changed_at"))
+        keyring = read_keyring(spark, data_dir).balanced_on(with_scope(batch.select("employee_id")))
+        sealed = _sealed(new.withColumn("has_salary", F.isnotnull("salary")), keyring)
+        landed = landing.append_batch(sealed, batch_id)
         failures = landed.where("has_salary AND stored_salary IS NULL")
-        unsealed.append(failures.select("change_id", "secret_scope"), batch_id)
+        unsealed.append_batch(failures.select("change_id", "secret_scope"), batch_id)
 
-    run_available(read_stream(spark, data_dir, "employee_changes", files_per_batch), out_dir, store)
+    follower = Follower(spark, "encrypt_ingest", out_dir, files_per_batch, accept_rewrite)
+    follower.catch_up(data_dir, "employee_changes", store)
     stored = landing.read_or_empty().select(
         "change_id", "employee_id", "change_type", "changed_at", "secret_scope", "stored_salary"
     )
@@ -80,7 +86,8 @@ def stream_merge_changes(
         keyring = read_keyring(spark, data_dir, scope)
         table.merge(_sealed(deciding_changes(batch), keyring), batch_id)
 
-    run_available(read_stream(spark, data_dir, "employee_changes", files_per_batch), out_dir, store)
+    follower = Follower(spark, "merge_changes", out_dir, files_per_batch, accept_rewrite)
+    follower.catch_up(data_dir, "employee_changes", store)
     state = ("first_name", "last_name", "manager_id", "manager_email", "stored_salary")
     current = table.read().where(~is_delete()).select("employee_id", "change_id", *state)
     return _with_salary(current, read_keyring(spark, data_dir, scope))
@@ -90,19 +97,20 @@ def stream_keyring_refresh(
     spark: SparkSession,
     data_dir: Folders,
     *,
-    out_dir: str | None = None,
+    out_dir: KeyFolder = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep a table of each tenant's current wrapped secrets from the stream of puts.
 
     The result names each scope's current puts. Whether it is `usable` depends on the vault too,
-    and so is worked out on reading.
+    and so is worked out on reading. If the puts are rewritten, as by shredding, so is the table.
     """
     out_dir = out_dir or new_folder(spark, "current-secrets")
     stored = Table(spark, f"{out_dir}/current_secrets", SCHEMAS["scope_secrets"])
     table = MergedTable(stored, current_secrets)
-    puts = read_stream(spark, data_dir, "scope_secrets", files_per_batch)
-    run_available(puts, out_dir, table.merge)
+    start_over = partial(stored.replace, stored.empty())
+    follower = Follower(spark, "keyring_refresh", out_dir, files_per_batch, start_over)
+    follower.catch_up(data_dir, "scope_secrets", table.merge)
 
     scopes = scope_statuses(stored.read_or_empty(), read_table(spark, data_dir, "key_vault"))
     put_ids = (f"put_ids.{name} AS {name}_put_id" for name in SECRET_BYTES)

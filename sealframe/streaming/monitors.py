@@ -10,10 +10,16 @@ from sealframe.operators.changes import latest
 from sealframe.plans.access_audits import ROW_READ_DECISIONS_SQL
 from sealframe.protection.columns import decrypt
 from sealframe.protection.governed import managed_by, mask, with_allowed
-from sealframe.sources.inputs import FILES_PER_BATCH, Folders, read_stream, read_table
+from sealframe.sources.inputs import Folders, read_table
 from sealframe.sources.scratch import new_folder
-from sealframe.sources.tables import MergedTable, Table
-from sealframe.streaming.runner import run_available, unseen, within_span_of
+from sealframe.sources.tables import BatchLog, MergedTable, Table
+from sealframe.streaming.runner import (
+    FILES_PER_BATCH,
+    Follower,
+    accept_rewrite,
+    unseen,
+    within_span_of,
+)
 
 _FEED = "record_id bigint, employee_id bigint, pay_date date, salary string"
 _DAILY_CHECKS = """
@@ -35,16 +41,16 @@ def stream_governed_read(
     `feed` holds clear salaries, so `out_dir` should be a folder that only this manager can read.
     """
     out_dir = out_dir or new_folder(spark, "manager-feed")
-    feed = Table(spark, f"{out_dir}/feed", _FEED)
+    feed = BatchLog(spark, f"{out_dir}/feed", _FEED)
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        visible = managed_by(batch, read_table(spark, data_dir, "employee_upn"), reader)
+        records = batch.select("record_id", "employee_id", "pay_date", "salary", "secret_scope")
+        visible = managed_by(records, read_table(spark, data_dir, "employee_upn"), reader)
         shown = mask(visible, ["salary"], read_keyring(spark, data_dir).balanced_on(batch))
-        feed.append(shown.drop("secret_scope"), batch_id)
+        feed.append_batch(shown.drop("secret_scope"), batch_id)
 
-    archive = read_stream(spark, data_dir, "payroll_archive", files_per_batch)
-    records = archive.select("record_id", "employee_id", "pay_date", "salary", "secret_scope")
-    run_available(records, out_dir, deliver)
+    follower = Follower(spark, "governed_read", out_dir, files_per_batch)
+    follower.catch_up(data_dir, "payroll_archive", deliver)
     return feed.read_or_empty()
 
 
@@ -71,8 +77,10 @@ def stream_decrypt_failures(
     table = MergedTable(Table(spark, f"{out_dir}/daily_checks", _DAILY_CHECKS), add_up)
 
     def check(batch: DataFrame, batch_id: int) -> None:
-        keyring = read_keyring(spark, data_dir).narrowed_to(batch)
-        counts = decrypt(batch, ["salary"], keyring).selectExpr(
+        day = utc_day("written_at").alias("written_day")
+        paid = batch.where("salary IS NOT NULL")
+        records = paid.select("record_id", "secret_scope", "salary", day)
+        counts = decrypt(records, ["salary"], read_keyring(spark, data_dir)).selectExpr(
             "written_day",
             "secret_scope",
             "1L AS checked",
@@ -81,12 +89,8 @@ def stream_decrypt_failures(
         )
         table.merge(counts, batch_id)
 
-    records = (
-        read_stream(spark, data_dir, "payroll_archive", files_per_batch)
-        .where("salary IS NOT NULL")
-        .select("record_id", "secret_scope", "salary", utc_day("written_at").alias("written_day"))
-    )
-    run_available(records, out_dir, check)
+    follower = Follower(spark, "decrypt_failures", out_dir, files_per_batch)
+    follower.catch_up(data_dir, "payroll_archive", check)
     return table.read().where("failures > 0")
 
 
@@ -105,16 +109,19 @@ def stream_denied_reads(
     """
     out_dir = out_dir or new_folder(spark, "denied-reads")
     hour = ["principal", "hour_start"]
-    decisions = Table(spark, f"{out_dir}/decisions")
+    decisions = BatchLog(spark, f"{out_dir}/decisions")
     # An hour's requests only ever grow, so its newest alert is the one with the most.
     alerts = MergedTable(
         Table(spark, f"{out_dir}/alerts", _ALERTS), lambda rows: latest(rows, hour, ["requests"])
     )
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        requests = unseen(batch, decisions, "log_id", "hour_start")
+        asked = batch.where("action_name = 'read_row' AND principal IS NOT NULL").select(
+            "log_id", "principal", "employee_id", utc_hour("logged_at").alias("hour_start")
+        )
+        requests = unseen(asked, decisions, "log_id", "hour_start")
         manager_map = read_table(spark, data_dir, "employee_upn")
-        decided = decisions.append(with_allowed(requests, manager_map), batch_id)
+        decided = decisions.append_batch(with_allowed(requests, manager_map), batch_id)
         raised = (
             decisions.read()
             .where(within_span_of(decided, "hour_start"))
@@ -124,12 +131,8 @@ def stream_denied_reads(
         )
         alerts.merge(raised.join(decided.select(hour).distinct(), hour, "semi"), batch_id)
 
-    requests = (
-        read_stream(spark, data_dir, "access_log", files_per_batch)
-        .where("action_name = 'read_row' AND principal IS NOT NULL")
-        .select("log_id", "principal", "employee_id", utc_hour("logged_at").alias("hour_start"))
-    )
-    run_available(requests, out_dir, decide)
+    follower = Follower(spark, "denied_reads", out_dir, files_per_batch, accept_rewrite)
+    follower.catch_up(data_dir, "access_log", decide)
     return alerts.read()
 
 

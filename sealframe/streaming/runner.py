@@ -1,26 +1,67 @@
 """Running a stream into stored tables exactly once."""
 
+import hashlib
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sealframe.sources import files
+from sealframe.sources.inputs import Folders, read_stream
 from sealframe.sources.tables import Table
 
+# A stream takes a backlog in batches of this many files, so a stop repeats only one of them.
+FILES_PER_BATCH = 5000
 
-def run_available(stream: DataFrame, out_dir: str, store: Callable[[DataFrame, int], None]) -> None:
-    """Pass all that has arrived to `store`, batch by batch, and wait for it.
+_SOURCE_MARK = "source-"
 
-    After a stop the last batch comes again, under the same id. `store` hands that id to the tables
-    it writes, which is how they know not to take the batch twice.
+
+def refuse_rewrite() -> None:
+    """Stop a stream that would count the rows of a rewritten table twice."""
+    raise RuntimeError("the table was rewritten since the stream began; start it in a new out_dir")
+
+
+def accept_rewrite() -> None:
+    """Let a stream go on to which rows that come again make no difference."""
+
+
+@dataclass(frozen=True)
+class Follower:
+    """One `job`'s place in the input table that it follows, saved in a folder of its own.
+
+    When the table is replaced, or a stored one takes the place of a delivered one, all its rows
+    come again. `on_rewrite` is called before they do.
     """
-    (
-        stream.writeStream.foreachBatch(store)
-        .option("checkpointLocation", f"{out_dir}/progress")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
+
+    spark: SparkSession
+    job: str
+    out_dir: str
+    files_per_batch: int = FILES_PER_BATCH
+    on_rewrite: Callable[[], object] = refuse_rewrite
+
+    def catch_up(
+        self, data_dir: Folders, name: str, store: Callable[[DataFrame, int], None]
+    ) -> None:
+        """Pass all that has arrived in a table to `store`, batch by batch, and wait for it.
+
+        After a stop the last batch comes again, under the same id. `store` hands that id to the
+        tables it writes, which is how they know not to take the batch twice.
+        """
+        progress = f"{self.out_dir}/progress/{self.job}"
+        stream, origin = read_stream(self.spark, data_dir, name, self.files_per_batch)
+        mark = _SOURCE_MARK + hashlib.sha256(origin.encode()).hexdigest()
+        marks = [f for f in files.list_folder(self.spark, progress) if f.startswith(_SOURCE_MARK)]
+        if marks and mark not in marks:
+            self.on_rewrite()
+        files.touch(self.spark, f"{progress}/{mark}")
+        (
+            stream.writeStream.foreachBatch(store)
+            .option("checkpointLocation", progress)
+            .trigger(availableNow=True)
+            .start()
+            .awaitTermination()
+        )
 
 
 def within_span_of(batch: DataFrame, column: str) -> Column:

@@ -92,8 +92,8 @@ class Keys:
         assert not Table(spark, f"{location}/key_vault").exists()
         return Keys(self.vault, stored_rows(spark, f"{location}/scope_secrets"))
 
-    def during_rotation(self) -> "Keys":
-        """Return the keys of a reader who accepts every enabled KEK, not only the active one."""
+    def under_any_enabled(self) -> "Keys":
+        """Return what opens under any enabled KEK, which is what a rotation carries over."""
         return Keys(self.vault, self.puts, any_enabled=True)
 
     def unwrap(self, put) -> str | None:

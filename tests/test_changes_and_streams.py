@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from sealframe import Table
 from sealframe.defaults import READER, SCOPE
+from sealframe.plans.key_admin import unwrap_scope_keys
+from sealframe.plans.key_rotation import kek_rotation_job
 from sealframe.plans.merges import merge_employee_changes
+from sealframe.sources.inputs import read_table
 from sealframe.sources.schemas import SCHEMAS
 from sealframe.streaming import ingest, monitors
 from tests.support import odd_rows
@@ -135,4 +138,37 @@ def test_salaries_that_cannot_be_sealed_are_listed_and_none_lies_in_clear(spark,
     assert withheld
     assert_same(stored_rows(spark, f"{out}/unsealed_changes"), withheld)
     assert "salary" not in Table(spark, f"{out}/landing").read().columns
-    assert not Path(out, "progress", "state").exists()
+    assert not Path(out, "progress", "encrypt_ingest", "state").exists()
+
+
+def test_two_streams_share_an_out_dir(spark, odd, out):
+    for job in (ingest.stream_encrypt_ingest, ingest.stream_merge_changes):
+        assert_same(opened(odd, job(spark, odd.folder, out_dir=out)), STREAMS[job][1](odd))
+
+
+def test_the_keyring_stream_follows_the_librarys_own_rotations(spark, odd, out):
+    folders = [out, odd.folder]
+    for _ in range(3):
+        followed = ingest.stream_keyring_refresh(spark, folders, out_dir=out)
+        expected = unwrap_scope_keys(spark, folders).selectExpr("secret_scope", "status = 'usable'")
+        assert_same(followed.select("secret_scope", "usable"), expected.collect())
+        kek_rotation_job(spark, odd.folder, out_dir=out)
+
+
+def test_a_counting_stream_follows_appends_but_refuses_a_rewritten_table(spark, odd, out):
+    archive = Table(spark, f"{out}/payroll_archive")
+    for half in (0, 1):
+        records = read_table(spark, odd.folder, "payroll_archive")
+        archive.append(records.where(f"record_id % 2 = {half}"))
+        failures = monitors.stream_decrypt_failures(spark, [out, odd.folder], out_dir=out)
+    assert_same(failures, daily_failures(odd))
+    archive.replace(archive.read())
+    with pytest.raises(RuntimeError, match="rewritten"):
+        monitors.stream_decrypt_failures(spark, [out, odd.folder], out_dir=out)
+
+
+def test_a_stream_follows_a_table_of_sparks_catalog(spark, odd):
+    spark.sql("CREATE DATABASE feeds")
+    read_table(spark, odd.folder, "employee_changes").write.saveAsTable("feeds.employee_changes")
+    merged = ingest.stream_merge_changes(spark, ["catalog:feeds", odd.folder])
+    assert_same(opened(odd, merged), current_employees(odd))

@@ -36,7 +36,7 @@ def test_a_job_finds_the_keys_that_an_earlier_job_stored(spark, odd, out):
     vault = read_table(spark, [out, odd.folder], "key_vault")
     assert vault.count() == len(odd.key_vault) + len(odd.keys.active)
 
-    keys = odd.keys.during_rotation()
+    keys = odd.keys.under_any_enabled()
     own = [r for r in odd.payroll_archive if r.manager_email == READER]
     seen = masked_filtered_read(spark, [out, odd.folder]).select("record_id", "salary")
     assert_same(seen, [(r.record_id, keys.shown(r.secret_scope, r.salary)) for r in own])
@@ -51,6 +51,13 @@ def test_a_job_reads_tables_of_the_catalog(spark, odd):
     assert_same(masked_filtered_read(spark, folders), expected)
 
 
+@pytest.mark.parametrize("job", ["payroll_table_job", "key_vault_setup", "kek_rotation_job"])
+def test_keys_are_stored_only_where_the_caller_says(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "tables"])
+    assert "arguments are required" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table key_vault"):
         cli.main(["active_keks", str(tmp_path)], spark)

@@ -154,4 +154,4 @@ def test_encrypt_legacy_plaintext(spark, books, out):
         encryption.encrypt_legacy_plaintext(spark, books.folder, out_dir=out),
         [(*row[:5], 0, row[6]) for row in expected],
     )
-    assert_same(stored_rows(spark, f"{out}/payroll_archive"), archive)
+    assert_same([row[:-2] for row in stored_rows(spark, f"{out}/payroll_archive")], archive)

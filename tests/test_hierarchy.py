@@ -70,7 +70,11 @@ def test_sum_below(spark, name):
         people = distances([node], steps).keys() - {node}
         expected.append((node, len(people), sum(amounts.get(person, 0) for person in people)))
     frame = spark.createDataFrame(amounts.items(), "node bigint, amount bigint")
-    assert_same(sum_below(as_frame(spark, GRAPHS[name]), frame), expected)
+    summed = sum_below(as_frame(spark, GRAPHS[name]), frame)
+    assert_same(summed, expected)
+    if name == "long_chain_into_long_ring":
+        # Its pairs of a node and an ancestor would be 31,000 rows.
+        assert spark.read.schema("source bigint").parquet(*summed.inputFiles()).count() < 3000
 
 
 def test_hierarchy_scope_read(spark, books):

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
+
 from sealframe.defaults import GRANTEE, KEK_NAME
-from sealframe.plans import key_admin, shredding
+from sealframe.plans import key_admin, key_rotation, shredding
 from tests.support import odd_rows
 from tests.support.books import Secrets, as_rows, assert_same, grouped, stored_rows
 
@@ -99,3 +101,14 @@ def test_crypto_shred_scopes(spark, books, out):
         stored_rows(spark, f"{out}/scope_secrets"),
         [put for put in keys.puts if put.secret_scope not in shredded],
     )
+
+
+def test_no_file_of_the_store_keeps_a_shredded_secret(spark, odd, out):
+    key_rotation.rewrap_scope_secrets(spark, odd.folder, out_dir=out)
+    with pytest.raises(ValueError, match="would keep shredded secrets"):
+        shredding.crypto_shred_scopes(spark, odd.folder, out_dir=out)
+
+    report = shredding.crypto_shred_scopes(spark, [out, odd.folder], out_dir=f"{out}-new")
+    shredded = {row.secret_scope for row in as_rows(report) if row.puts_removed}
+    in_any_file = spark.read.parquet(f"{out}-new", recursiveFileLookup=True).collect()
+    assert shredded and in_any_file and not shredded & {put.secret_scope for put in in_any_file}

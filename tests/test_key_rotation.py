@@ -9,7 +9,10 @@ from sealframe import KeyStore, OnError, Table, decrypt, encrypt, rotate
 from sealframe.defaults import KEK_NAME, SCOPE
 from sealframe.keys.rotation import rotation_steps
 from sealframe.plans import drills, key_rotation
+from sealframe.plans.encryption import encrypt_salaries
+from sealframe.plans.reads import masked_filtered_read
 from sealframe.sources.schemas import PROTECTED_COLUMNS
+from sealframe.streaming.ingest import stream_merge_changes
 from tests.support import aes
 from tests.support.books import Keys, as_rows, assert_same, grouped, stored_rows
 
@@ -17,7 +20,7 @@ from tests.support.books import Keys, as_rows, assert_same, grouped, stored_rows
 def test_kek_rotation_job(spark, books, out):
     result = as_rows(key_rotation.kek_rotation_job(spark, books.folder, out_dir=out))
     before, after = books.keys, Keys.stored(spark, out)
-    carried = before.during_rotation().values
+    carried = before.under_any_enabled().values
     moved = Counter(before.current[name].kek_name for name, value in carried.items() if value)
     versions = grouped(before.vault, lambda k: k.key_name)
     old = {k.id: k for k in before.vault}
@@ -42,13 +45,13 @@ def test_kek_rotation_job(spark, books, out):
 
 @pytest.mark.parametrize("last_step", ["key_added", "secrets_rewrapped"])
 def test_a_stopped_rotation_loses_nothing_and_the_next_completes_it(spark, odd, out, last_step):
-    store, values = KeyStore.copy_of(spark, odd.folder, out), odd.keys.during_rotation().values
+    store, values = KeyStore.copy_of(spark, odd.folder, out), odd.keys.under_any_enabled().values
     steps = rotation_steps(store)
     while next(steps) != last_step:
         pass
     store = KeyStore.copy_of(spark, odd.folder, out)
     stopped = Keys(as_rows(store.vault.read()), as_rows(store.secrets.read()))
-    assert stopped.during_rotation().values == values
+    assert stopped.values == (odd.keys.values if last_step == "key_added" else values)
     rotate(store)
     assert Keys.stored(spark, out).values == values
 
@@ -125,11 +128,11 @@ def test_dek_rotation_reencrypt(spark, books, out):
     result = key_rotation.dek_rotation_reencrypt(spark, books.folder, out_dir=out)
     assert_same(result, expected_reencryption(books))
 
-    old, new = books.keys, books.keys.with_stored_secrets(spark, f"{out}/keys")
+    old, new = books.keys, books.keys.with_stored_secrets(spark, out)
     assert new.usable.keys() == old.usable.keys()
     fresh_deks = {s.dek for s in new.usable.values()} - {s.dek for s in old.usable.values()}
     assert len(fresh_deks) == len(old.usable)
-    stored, ivs = sorted(stored_rows(spark, f"{out}/data/payroll_archive")), Counter()
+    stored, ivs = sorted(stored_rows(spark, f"{out}/payroll_archive")), Counter()
     for before, after in zip(sorted(books.payroll_archive), stored, strict=True):
         assert before[:-4] == after[:-4]
         for column in PROTECTED_COLUMNS:
@@ -140,14 +143,35 @@ def test_dek_rotation_reencrypt(spark, books, out):
     assert set(ivs.values()) <= {1}
 
 
-def test_dek_rotation_restarts_after_every_step(spark, odd, out):
-    for step in ("secrets_saved", "archive_written"):
-        with pytest.raises(drills.PlannedStop):
-            stop = drills.stop_after(step)
-            key_rotation.dek_rotation_reencrypt(spark, odd.folder, out_dir=out, on_step=stop)
-        assert not Table(spark, f"{out}/keys/scope_secrets").exists()
-    result = key_rotation.dek_rotation_reencrypt(spark, odd.folder, out_dir=out)
+@pytest.mark.parametrize("last_step", ["secrets_saved", "rekeyed"])
+def test_a_dek_rotation_can_follow_a_stopped_or_finished_one(spark, odd, out, last_step):
+    with pytest.raises(drills.PlannedStop):
+        stop = drills.stop_after(last_step)
+        key_rotation.dek_rotation_reencrypt(spark, odd.folder, out_dir=out, on_step=stop)
+    between = odd.keys.with_stored_secrets(spark, out).usable
+    assert (between == odd.keys.usable) == (last_step == "secrets_saved")
+
+    folders = [out, odd.folder]
+    result = key_rotation.dek_rotation_reencrypt(spark, folders, out_dir=out)
     assert_same(result, expected_reencryption(odd))
+    after = odd.keys.with_stored_secrets(spark, out).usable
+    assert not set(after.values()) & set(between.values())
+    assert_same(salaries_seen(spark, folders), salaries_seen(spark, odd.folder))
+
+
+def salaries_seen(spark, folders):
+    return as_rows(masked_filtered_read(spark, folders).select("record_id", "salary"))
+
+
+def test_jobs_lose_no_salary_in_any_state_of_a_rotation(spark, odd, out):
+    def outcome(folders):
+        merged = stream_merge_changes(spark, folders).select("employee_id", "salary")
+        frames = (salaries_seen(spark, folders), encrypt_salaries(spark, folders).collect())
+        return [Counter(map(tuple, rows)) for rows in (*frames, merged.collect())]
+
+    undisturbed = outcome(odd.folder)
+    for _ in rotation_steps(KeyStore.copy_of(spark, odd.folder, out), KEK_NAME):
+        assert outcome([out, odd.folder]) == undisturbed
 
 
 def test_rotation_data_unchanged(spark, books, out):
@@ -164,7 +188,7 @@ def test_rotation_data_unchanged(spark, books, out):
 
 def test_no_state_of_a_rotation_disturbs_other_sessions(spark, odd, out):
     states = sorted(as_rows(drills.rotation_under_live_reads(spark, odd.folder, out_dir=out)))
-    keys = odd.keys.during_rotation()
+    keys = odd.keys
     readable = sum(keys.decrypt(r.secret_scope, r.salary) is not None for r in odd.payroll_archive)
     assert [row.step for row in states] == [0, 1, 2, 3]
     for row in states:

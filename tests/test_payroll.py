@@ -1,13 +1,20 @@
 """The two whole payroll jobs."""
 
 import logging
+from pathlib import Path
 
 import pytest
 
 from sealframe import PolicyCatalog, Table
 from sealframe.defaults import GRANTEE, KEK_NAME, READER, SCOPE
 from sealframe.plans.drills import payroll_job_restart
-from sealframe.plans.payroll import payroll_table_job, payroll_view_job
+from sealframe.plans.payroll import (
+    payroll_live_view,
+    payroll_publish_reopen,
+    payroll_reopen,
+    payroll_table_job,
+    payroll_view_job,
+)
 from tests.support.books import Keys, as_rows, as_text, assert_same, stored_rows
 
 
@@ -48,7 +55,8 @@ def test_view_job(spark, books, out):
     seen = payroll_view_job(spark, books.folder, **locations(out))
     visible = [row for row in clear_payroll(books) if row[4] == READER]
     assert_same(seen, visible)
-    assert_same(spark.sql("SELECT * FROM payroll_decrypted"), visible)
+    reopened = PolicyCatalog(spark.newSession(), f"{out}/keys")
+    assert_same(reopened.query("SELECT * FROM payroll_decrypted", READER), visible)
 
     keys, stored = Keys.stored(spark, f"{out}/keys"), f"{out}/data/payroll_encrypted"
     assert_same(
@@ -57,6 +65,57 @@ def test_view_job(spark, books, out):
     )
 
 
+def test_a_former_manager_sees_nothing_and_no_staged_file_is_left(spark, odd, out):
+    payroll_view_job(spark, odd.folder, **locations(out))
+    catalog = PolicyCatalog(spark, f"{out}/keys")
+    manager_map = Table(spark, f"{out}/data/employee_upn")
+    assert not catalog.read("payroll_decrypted", READER).isEmpty()
+    manager_map.replace(manager_map.read().where(f"manager_email != '{READER}'"))
+    assert catalog.read("payroll_decrypted", READER).isEmpty()
+    for folder in (out, spark.conf.get("spark.checkpoint.dir")):
+        assert not list(Path(folder).rglob("*.csv"))
+
+
+def test_one_view_follows_managers_salaries_and_the_kek(spark, books, out):
+    changes = books.deciding_changes
+    upserts = [c for c in changes.values() if c.change_type != "delete"]
+
+    def updated(rows):
+        return [row for row in rows if row.employee_id not in changes] + upserts
+
+    stages = {
+        "initial": (books.employee_hierarchy, books.employee_upn),
+        "reassigned": (books.employee_hierarchy, updated(books.employee_upn)),
+        "updated": (updated(books.employee_hierarchy), updated(books.employee_upn)),
+    }
+    expected = [
+        (stage, e.employee_id, e.first_name, e.last_name, m.manager_id, as_text(e.salary))
+        for stage, (employees, mappings) in stages.items()
+        for m in mappings
+        if m.manager_email == READER and m.employee_id is not None
+        for e in employees
+        if e.employee_id == m.employee_id
+    ]
+    assert_same(payroll_live_view(spark, books.folder, **locations(out)), expected)
+    assert Keys.stored(spark, f"{out}/keys").active[KEK_NAME].key_version == 2
+
+
+def test_published_names_reopen_without_any_write(spark, books, out):
+    expected = [
+        ("payroll_encrypted", *e[:3], None, None, books.keys.standard(SCOPE, e.salary))
+        for e in books.employee_hierarchy
+    ] + [
+        (name, *row[:5], row[5] if SCOPE in books.keys.usable else None)
+        for name in ("payroll_data", "payroll_decrypted")
+        for row in clear_payroll(books)
+        if row[4] == READER
+    ]
+    assert_same(payroll_publish_reopen(spark, books.folder, **locations(out)), expected)
+    stored = set(Path(out).rglob("*"))
+    assert_same(payroll_reopen(spark.newSession(), f"{out}/keys", reader=READER), expected)
+    assert set(Path(out).rglob("*")) == stored
+
+
 def test_restart_equals_an_undisturbed_run(spark, books, out):
     assert_same(payroll_job_restart(spark, books.folder, out_dir=out), clear_payroll(books))
     keys = Keys.stored(spark, f"{out}/keys")

@@ -152,7 +152,8 @@ def test_contradictory_rules_are_refused(spark, keyring):
 
 
 def test_a_streaming_frame_is_encrypted_like_any_other(spark, odd, out):
-    stream = read_stream(spark, odd.folder, "employee_profiles").select("secret_scope", "hr_note")
+    profiles, _ = read_stream(spark, odd.folder, "employee_profiles", files_per_batch=1)
+    stream = profiles.select("secret_scope", "hr_note")
     sealed = encrypt(stream, ["hr_note"], read_keyring(spark, odd.folder), no_key=NoKey.DROP)
     writer = sealed.writeStream.option("checkpointLocation", f"{out}-progress")
     writer.trigger(availableNow=True).start(out).awaitTermination()

@@ -27,4 +27,4 @@ def test_protecting_your_own_tables(spark, out):
     names = {"spark": spark, "people": people, "key_location": f"{out}/keys", "data_location": out}
     exec(example[1], names)
     assert_same(names["restored"].collect(), people.collect())
-    assert_same(names["own_salaries"], [("4100",)])
+    assert_same(names["own_salaries"], [(4100,)])

@@ -5,10 +5,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sealframe import Keyring, decrypt
-from sealframe.operators.joins import join, lookup, prefilter, with_shared_partners
+from sealframe.keys.keyring import BROADCAST_KEYS_SETTING
+from sealframe.operators.joins import join, joiner, lookup, with_shared_partners
 from sealframe.operators.timeline import segmented, with_previous, with_running_sum
 from sealframe.operators.tuning import fits_broadcast, is_small
-from sealframe.sources.inputs import read_key_tables
+from sealframe.sources.inputs import read_key_tables, read_table
 from tests.support.books import as_rows, assert_same
 
 
@@ -86,24 +87,45 @@ def test_only_a_table_of_checked_size_is_broadcast(spark):
     assert fits_broadcast(table.where("owner = 1"), beside=huge)
 
 
-def test_few_keys_with_a_long_history_spare_a_large_table_the_shuffle(
-    spark, odd, no_broadcast, capsys
-):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
-    keyring = Keyring.unwrap(*read_key_tables(spark, odd.folder))
+def test_keys_are_broadcast_by_their_number_and_data_is_never_sorted(spark, odd, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    keyring = Keyring.unwrap(*read_key_tables(session, odd.folder))
     assert not is_small(keyring.keys)
-    huge = spark.range(10**12).selectExpr("string(id) AS secret_scope", "string(id) AS value")
-    decrypt(huge, ["value"], keyring).explain()
-    above_the_table = capsys.readouterr().out.partition("Range (")[0]
-    assert "BroadcastHashJoin" in above_the_table and "Exchange" not in above_the_table
-
-
-def test_a_prefilter_keeps_every_wanted_row_and_few_others(spark, no_broadcast):
-    table = spark.range(100_000).selectExpr("int(id) AS key")
-    wanted = spark.range(0, 100_000, 1000).selectExpr("nullif(id, 0) AS key")
-    kept = {row.key for row in prefilter(table, wanted, "key").collect()}
-    assert kept >= set(range(1000, 100_000, 1000)) and len(kept) < 1000
-    assert prefilter(table, wanted.limit(0), "key").isEmpty()
+
+    def above_the_archive():
+        decrypt(read_table(session, odd.folder, "payroll_archive"), ["salary"], keyring).explain()
+        return capsys.readouterr().out.partition("FileScan")[0]
+
+    plan = above_the_archive()
+    assert "BroadcastHashJoin" in plan and "Exchange" not in plan
+    session.conf.set(BROADCAST_KEYS_SETTING, "5")
+    plan = above_the_archive()
+    assert "ShuffledHashJoin" in plan and "_left_slice" in plan and "Sort" not in plan
+
+
+def test_a_hubs_links_are_spread(spark, no_broadcast, fixed_partitions):
+    links, frontier = skewed(spark, 60_000, "target"), spark.range(1000).selectExpr("id AS key")
+    stepped = joiner(links, "key")(frontier)
+    assert largest_share(stepped) < 0.2
+    assert_same(stepped, as_rows(frontier.join(links, "key")))
+
+
+def test_a_hot_key_of_a_stream_is_spread(spark, no_broadcast, fixed_partitions, out):
+    rows = skewed(spark, 30_000, "row").dropna()
+    rows.write.parquet(out)
+    table = spark.range(1000).selectExpr("id AS key")
+    joined = lookup(spark.readStream.schema(rows.schema).parquet(out), table, "key", "inner")
+    batches = []
+    (
+        joined.writeStream.foreachBatch(lambda b, _: batches.append((b.count(), largest_share(b))))
+        .option("checkpointLocation", f"{out}-progress")
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
+    assert [(count, share < 0.25) for count, share in batches] == [(rows.count(), True)]
 
 
 def test_segmented_scans_equal_plain_windows(spark, fixed_partitions):

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from sealframe.sources import files
 from sealframe.sources.scratch import new_folder, shared_folder
-from sealframe.sources.tables import MergedTable, Table
+from sealframe.sources.tables import BatchLog, MergedTable, Table
 
 
 def ids(rows):
@@ -54,6 +55,31 @@ def test_replayed_batches_count_once_across_rewrites(spark, out):
         table.merge(delivery, 0)
 
 
+def test_staged_rows_count_from_the_write_that_releases_them(spark, out, monkeypatch):
+    keys, data = Table(spark, f"{out}/keys"), Table(spark, f"{out}/data")
+    keys.replace(spark.range(1))
+    keys.stage(spark.range(1, 2), awaiting=data)
+    staged = keys.stage(spark.range(2, 3), awaiting=data)
+    data.replace(spark.range(1))
+    assert ids(keys.read()) == [0] and ids(staged.rows) == [2]
+
+    with monkeypatch.context() as stopped_before_marking:
+        stopped_before_marking.setattr(files, "touch", lambda *_: None)
+        data.replace(spark.range(1), releasing=staged)
+    assert ids(keys.read()) == [0, 2]
+    data.replace(spark.range(1))
+    assert all(files.exists(spark, f"{folder}/_SUCCESS") for folder in keys.folders())
+
+
+def test_a_log_of_many_batches_keeps_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr("sealframe.sources.tables._FOLDERS_PER_TIER", 2)
+    log = BatchLog(spark, out)
+    for batch_id in sorted([*range(18), 4, 16]):
+        assert ids(log.append_batch(spark.range(batch_id, batch_id + 1), batch_id)) == [batch_id]
+        assert len(log.folders()) == batch_id.bit_count() + 1
+    assert ids(log.read()) == list(range(18))
+
+
 def test_work_goes_to_the_folder_that_the_cluster_names(spark):
     assert new_folder(spark, "test").startswith(spark.conf.get("spark.checkpoint.dir"))
 
