@@ -1,4 +1,4 @@
-"""Vectorised work on the Arrow batches inside a task: cutting them up, finding and hashing words."""
+"""Vectorised work on a task's Arrow batches: cutting them up, finding and hashing words."""
 
 from collections.abc import Iterable, Iterator
 from itertools import pairwise

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding by overlapping chunks, and decoding.
 
-A long text is cut into overlapping chunks, which are pre-tokenised in parallel. A chunk may start in
-the middle of a pre-token, but soon falls into step with its predecessor: the first boundary that
+A long text is cut into overlapping chunks, which are pre-tokenised in parallel. A chunk may start
+within a pre-token, but soon falls into step with its predecessor: the first boundary that
 both find in their overlap is their *seam*. The pieces between seams are encoded in parallel, and
 their ids are those of the whole text. Chunks without a seam, as within a very long word, stay one
 piece. A text that fits into one chunk is one piece, and is encoded where it is read.
@@ -116,7 +116,8 @@ def _with_boundaries(chunks: DataFrame, size: int, overlap: int) -> DataFrame:
         for batch in sliced(batches):
             found = [_boundaries(chunk) for chunk in batch["text"].to_pylist()]
             for name, start in (("head", 0), ("tail", size)):
-                inside = [[at - start for at in each if 0 <= at - start < overlap] for each in found]
+                shared = range(start, start + overlap)
+                inside = [[at - start for at in each if at in shared] for each in found]
                 batch = batch.append_column(name, pa.array(inside, pa.list_(pa.int32())))
             yield batch
 
@@ -135,8 +136,9 @@ def _stitched(chunks: DataFrame, size: int) -> DataFrame:
     in_order = Window.partitionBy("id", "digest").orderBy("number")
     seam = F.array_min(F.array_intersect(F.lag("tail").over(in_order), "head"))
     start, end = F.zeroifnull("seam"), size + F.zeroifnull(F.lead("seam").over(in_order))
+    own_text, piece_number = F.substring("text", start + 1, end - start), F.count("seam")
     parts = chunks.withColumn("seam", seam).withColumns(
-        {"text": F.substring("text", start + 1, end - start), "piece": F.count("seam").over(in_order)}
+        {"text": own_text, "piece": piece_number.over(in_order)}
     )
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("number", "text")))["text"], "")
     piece = ["id", "digest", "copies", "piece"]

@@ -6,7 +6,7 @@ vector lies in a cap around it. Close vectors often lie in the same cap, and oth
 A code has a few small books of random words, and each choice of one word per book adds up to a
 direction. So the filters that a vector passes can be listed from its products with the words alone,
 without looking at the vast number that it doesn't pass. As the words are Gaussian, these products
-are standard normal for any unit vector, and recall depends neither on the data nor on its dimension.
+are standard normal for any unit vector, so one design suits all data and dimensions.
 """
 
 import math

@@ -73,7 +73,8 @@ def capture_histories(records: DataFrame, captures_per_part: int = CAPTURES_PER_
     cut = partial(_cut_runs, splitters=splitters)
     pieces = captures.sortWithinPartitions(_ORDER).mapInArrow(cut, "part long, piece binary")
     added = StructType.fromDDL(", ".join(f"{name} long" for name in _ADDED))
-    merged = pieces.groupBy("part").applyInArrow(_merge_part, StructType([*captures.schema, *added]))
+    schema = StructType([*captures.schema, *added])
+    merged = pieces.groupBy("part").applyInArrow(_merge_part, schema)
     return _continued(settle(merged))
 
 

@@ -80,7 +80,7 @@ def trained_text() -> Column:
 
 
 def _placed_turns(turns: DataFrame, trained_role: str) -> DataFrame:
-    """Return each turn as `written`, with the place in its conversation's transcript of its `end`."""
+    """Return each turn as `written`, with the place of its `end` in the whole transcript."""
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     written = F.concat(
         F.lit(TURN_START), F.url_encode(role), F.lit("\n"), "escaped", F.lit(TURN_END)

@@ -70,9 +70,8 @@ def near_duplicate_vectors(
 
     filters = CapFilters.design(_VECTORS_PER_CAP / max(count, 1), min_cosine, recall, seed)
     tiles = _tiles(_with_filters(nodes, filters), tile_vectors).groupBy("filter", "low", "high")
-    verified = settle(
-        tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), "node long, links long, root long")
-    )
+    schema = "node long, links long, root long"
+    verified = settle(tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), schema))
 
     links = verified.where("node != root").selectExpr("node AS source", "root AS target")
     linked = (
@@ -103,7 +102,8 @@ def _list_decode(
     batches: Iterator[pa.RecordBatch], filters: CapFilters
 ) -> Iterator[pa.RecordBatch]:
     """Add the `filters` that each vector passes. Every dimension has filters of its own."""
-    matrices, per_dimension = cache(filters.word_matrices), filters.codes * filters.words**filters.books
+    matrices = cache(filters.word_matrices)
+    per_dimension = filters.codes * filters.words**filters.books
     for batch in batches:
         batch = batch.take(pc.sort_indices(batch["vector"].value_lengths()))
         for alike in (batch[rows] for rows in runs(batch["vector"].value_lengths().to_numpy())):

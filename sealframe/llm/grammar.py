@@ -33,8 +33,10 @@ CLASSES = {
 
 # Common English insults by weight. The lighter ones also have a harmless sense.
 INSULTS = {
-    1.0: "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons",
-    0.7: "clown disgusting dumb filth fool garbage pathetic scum stupid trash ugly vermin worthless",
+    1.0: """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron
+            morons""",
+    0.7: """clown disgusting dumb filth fool garbage pathetic scum stupid trash ugly vermin
+            worthless""",
 }
 
 # What a clause is multiplied by, for each kind of match and the most pointed target in the clause.

@@ -166,7 +166,8 @@ def score(
     scored = None
     for turn in range(passes):
         # Sorting makes a retried task form the same blocks, whose other rows may have left already.
-        texts = documents.where(F.pmod("checksum", passes) == turn).sortWithinPartitions(DOCUMENT_KEY)
+        texts = documents.where(F.pmod("checksum", passes) == turn)
+        texts = texts.sortWithinPartitions(DOCUMENT_KEY)
         answers = (
             texts.select(F.col("id").cast("long"), "text")
             .mapInArrow(partial(_ask, model=model), packets)

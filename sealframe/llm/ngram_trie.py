@@ -38,7 +38,7 @@ def context_keys(parent_keys: np.ndarray, labels: np.ndarray) -> np.ndarray:
 class Crown(NamedTuple):
     """The contexts that are too frequent for one shard, and whose children lie in many.
 
-    For each of the sorted `keys`, it has the place of the context without its last word, or else -1.
+    For each of the sorted `keys`, it has the place of the context without its last word, or -1.
     It also has the context's count and number of distinct followers, which no single shard knows.
     """
 
@@ -136,7 +136,8 @@ class Trie:
             for pointers, labels, *codes in zip(*[arrays] * len(_Level._fields))
         ]
         self._crown = crown
-        self._crown_probabilities = quantise((crown.counts - discount) / crown.counts[crown.parents])
+        parent_counts = crown.counts[crown.parents]
+        self._crown_probabilities = quantise((crown.counts - discount) / parent_counts)
         self._crown_backoffs = quantise(discount * crown.followers / crown.counts)
 
     def look_up(self, ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:

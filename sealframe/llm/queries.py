@@ -29,7 +29,7 @@ SHARDS = 24
 # The bytes that a stored record takes besides its text.
 _RECORD_OVERHEAD = 8
 
-# Documents fall into folds by their id. Each model is kept from one fold, on which it can be judged.
+# Documents fall into folds by their id. Each model is kept from one, on which it can be measured.
 _FOLDS = 5
 _TOXICITY_FOLD = 0
 _LANGUAGE_FOLD = 1

@@ -176,7 +176,8 @@ def _start_searches(points: DataFrame, axes: range, leaves_of: dict) -> dict[int
         if leaves := leaves_of.get(cell):
             widths = [(highs[axis] >> _TIE_BITS) - (lows[axis] >> _TIE_BITS) for axis in axes]
             axis = widths.index(max(widths))
-            searches[cell] = _Search(axis, lows[axis], highs[axis], weight * (leaves // 2) // leaves)
+            wanted = weight * (leaves // 2) // leaves
+            searches[cell] = _Search(axis, lows[axis], highs[axis], wanted)
     return searches
 
 

@@ -75,7 +75,7 @@ def without_repeats(
 ) -> DataFrame:
     """Return all rows and columns, with the texts as `remove_repeats` leaves them.
 
-    If the rows have a `length_column`, it is set to the number of characters of a text that was cut.
+    If the rows have a `length_column`, it is set to the number of characters of each cut text.
     """
     cut = _with_cuts(keyed_documents(docs, id_column, text_column), min_words, text_column)
     row = F.col("row").withField(text_column, F.col("cut.text"))
@@ -97,7 +97,8 @@ def _with_cuts(documents: DataFrame, min_words: int, text_column: str) -> DataFr
     windows = "flatten(zip_with(firsts, counts, (at, count) -> sequence(at, at + count - 1)))"
     matches = F.expr(f"array_except({windows}, coalesce(unmatched, array()))")
     joined = lookup(documents.drop("text"), findings, DOCUMENT_KEY)
-    return joined.select("id", "row", _cut(F.col("row")[text_column], matches, min_words).alias("cut"))
+    cut = _cut(F.col("row")[text_column], matches, min_words)
+    return joined.select("id", "row", cut.alias("cut"))
 
 
 def _seeds(texts: DataFrame, min_words: int) -> DataFrame:

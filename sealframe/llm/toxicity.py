@@ -124,7 +124,8 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """Keep, with all their columns, the rows that `score_toxicity` scores below the threshold."""
-    scored = spread(docs).select(F.struct("*").alias("row"), model.score(text_column).alias("score"))
+    score = model.score(text_column).alias("score")
+    scored = spread(docs).select(F.struct("*").alias("row"), score)
     return evaluate_once(scored, "score").where(F.col("score") < threshold).select("row.*")
 
 
@@ -159,7 +160,7 @@ def _term_uses(words: DataFrame) -> DataFrame:
         words.withColumn("term", F.expr(f"explode(array(word, {', '.join(stems)}))"))
         .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(F.sum("uses").alias("uses"), F.sum("toxic").alias("toxic"), F.expr("count(*) AS forms"))
+        .agg(*(F.sum(name).alias(name) for name in ("uses", "toxic")), F.count("*").alias("forms"))
         .where(f"uses >= {_MIN_USES} AND (forms >= {_MIN_STEM_WORDS} OR NOT endswith(term, '*'))")
     )
 

@@ -48,7 +48,7 @@ class Vocabulary:
         return cls([tokens.get(rank) for rank in range(max(tokens) + 1)])
 
     def encode(self, pre_tokens: pa.ListArray) -> pa.ListArray:
-        """Turn each list of pre-tokens into a list of ids. Equal pre-tokens are merged only once."""
+        """Turn each list of pre-tokens into a list of ids. Equal pre-tokens are merged once."""
         coded = pre_tokens.flatten().dictionary_encode()
         ids = self._encode_each(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pre_tokens.offsets), ids.values)

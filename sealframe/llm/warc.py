@@ -124,7 +124,9 @@ def _write(
         yield pa.record_batch({"archive": [archive], "records": [count], "bytes": [size]})
 
 
-def _record_of(content: str, page: dict, payload: bytes, original: dict | None, level: int) -> bytes:
+def _record_of(
+    content: str, page: dict, payload: bytes, original: dict | None, level: int
+) -> bytes:
     record_id, uri, date = _identity(page, content)
     fields = {
         "WARC-Type": "response",

@@ -44,7 +44,7 @@ def check_read_back(turns, rows):
 
 
 def test_each_reply_is_an_example_with_all_earlier_turns(spark):
-    said = [("user", "Hi"), ("assistant", "Hello"), ("user", "2+2?"), ("assistant", "4"), ("user", "")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "Hello", "2+2?", "4", "Thanks"])
     turns = table(spark, [(1, at, *turn) for at, turn in enumerate(said)], SCHEMA)
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nHello<|im_end|>\n"
     second = first + "<|im_start|>user\n2+2?<|im_end|>\n<|im_start|>assistant\n4<|im_end|>\n"

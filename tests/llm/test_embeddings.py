@@ -36,7 +36,7 @@ def search(spark, matrix, **options):
 
 def test_list_decoding_finds_every_direction_above_the_threshold():
     products = np.random.default_rng(0).standard_normal((50, 3, 6))
-    sums = products[:, 0, :, None, None] + products[:, 1, None, :, None] + products[:, 2, None, None]
+    sums = np.array([np.add.outer(np.add.outer(a, b), c) for a, b, c in products])
     decoded = CapFilters(1, 3, 6, 2.5, 0).decode(products)
     assert np.array_equal(decoded, np.nonzero(sums.reshape(50, -1) >= 2.5))
 
@@ -58,7 +58,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     draw = np.random.default_rng(2)
     centres = units(draw.standard_normal((1000, 64)))
     matrix = np.vstack([centres, turned(centres, 0.9001, draw), turned(centres, 0.8999, draw)])
-    found, expected = (np.array(rows) for rows in (search(spark, matrix), compared(range(3000), matrix)))
+    found, expected = np.array(search(spark, matrix)), np.array(compared(range(3000), matrix))
     assert (found[:, 1] <= expected[:, 1]).all()
     assert found[:, 1].sum() >= 0.98 * expected[:, 1].sum()
 

@@ -24,7 +24,8 @@ class CountedModel:
 
     def __init__(self, texts, order=language_model.ORDER, discount=language_model.DISCOUNT):
         self.order, self.discount = order, discount
-        self.counts = Counter(gram for text in texts for grams in self.grams(text) for gram in grams)
+        places = (grams for text in texts for grams in self.grams(text))
+        self.counts = Counter(gram for grams in places for gram in grams)
         self.followers, self.totals = Counter(gram[:-1] for gram in self.counts), Counter()
         for gram, count in self.counts.items():
             self.totals[gram[:-1]] += count

@@ -37,7 +37,8 @@ def grouped(rows):
 
 
 def test_odd_rows(odd_docs):
-    found = [(i, f % 2**64, first) for i, f, first in simhash.near_duplicate_groups(odd_docs).collect()]
+    groups = simhash.near_duplicate_groups(odd_docs).collect()
+    found = [(i, value % 2**64, first) for i, value, first in groups]
     assert in_any_order(found) == in_any_order(grouped(ODD_DOCUMENTS))
 
 
@@ -55,7 +56,8 @@ def test_balls_connect_what_all_pairs_would(spark, distance):
     bits = [-(2**63), *(1 << bit for bit in range(0, 63, 5))]
     prints = list({sum(bit for bit in bits if draw.random() < 0.5) for _ in range(90)})
     rows = table(spark, [(value,) for value in prints], "fingerprint long")
-    links = [sorted(map(prints.index, link)) for link in simhash.close_fingerprints(rows, distance).collect()]
+    found = simhash.close_fingerprints(rows, distance).collect()
+    links = [sorted(map(prints.index, link)) for link in found]
     expected = close_pairs(prints, distance)
     assert set(map(tuple, links)) <= set(expected)
     assert components(len(prints), links) == components(len(prints), expected)
@@ -68,7 +70,8 @@ def test_chains_and_hubs_are_connected_across_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
-    names = dict(connected_components(table(session, links, "source long, target long")).collect())
+    rows = table(session, links, "source long, target long")
+    names = dict(connected_components(rows, links_per_merge=50).collect())
 
     lowest = components(5000, links)
     assert set(names) == {node for link in links for node in link}

@@ -51,10 +51,8 @@ def test_repeats_that_arise_by_chance(spark, size, vocabulary):
 
 def test_a_hot_seed_whose_occurrences_agree_only_in_pairs(spark, no_broadcast):
     line = " ".join(PASSAGE.split()[:30])
-    rows = [
-        (i, f"{prose(i, 20)} {prose(5000 + i // 2, i // 2 % 4)} {line} {prose(9000 + i // 2, 3)} x{i}")
-        for i in range(1200)
-    ]
+    pairs = [f"{prose(5000 + i, i % 4)} {line} {prose(9000 + i, 3)}" for i in range(600)]
+    rows = [(i, f"{prose(i, 20)} {pairs[i // 2]} x{i}") for i in range(1200)]
     assert {removed for *_, removed, _ in counted(rows)} >= {0, 35, 36}
     check(documents(spark, rows), rows)
 
@@ -80,7 +78,8 @@ def test_report_on_stored_documents(spark, tables):
             stored(tables, "documents", "doc_id", "text")
         )
     ]
-    assert in_any_order(queries.repeated_passages(spark, tables).collect()) == in_any_order(expected)
+    report = queries.repeated_passages(spark, tables)
+    assert in_any_order(report.collect()) == in_any_order(expected)
 
 
 def test_report_joins_kept_words_by_one_space(spark, tmp_path):

@@ -78,7 +78,8 @@ def test_stems_are_learnt_but_not_the_other_words_of_a_much_copied_text(spark):
         return " ".join(draw.sample(words, len(words)))
 
     rows = [(i, text()) for i in range(300)]
-    rows += [(300 + i, text(*(f"zork{draw.choice('aeiouy')}" for _ in range(3)))) for i in range(30)]
+    insults = [f"zork{vowel}" for vowel in "aeiouy"]
+    rows += [(300 + i, text(*draw.choices(insults, k=3))) for i in range(30)]
     copied = text("zorka", "zorko", *["innocent"] * 20)
     rows += [(330 + i, copied) for i in range(30)]
     labels = table(spark, [(i, int(i >= 300)) for i, _ in rows], LABELS)

@@ -67,7 +67,8 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
 
 
 def test_the_index_is_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
-    pages = [(i, f"http://h{i % 3 and i % 50}.example/", f"{i}", i * 7919 % 500) for i in range(3000)]
+    hosts = [i % 50 if i % 3 else "hot" for i in range(3000)]
+    pages = [(i, f"http://{host}.example/", f"{i}", i * 7919 % 500) for i, host in enumerate(hosts)]
     manifest = archive(spark, pages, tmp_path, archive_bytes=150_000)
     index = capture_index.capture_histories(warc.read_archives(manifest), captures_per_part=150)
     rows = index.orderBy("part", "line").collect()
