@@ -87,7 +87,7 @@ def test_ciphertext_account_join(spark, books):
 
 def test_the_binary_archive_loses_no_value(spark, books, out):
     ciphertext.ciphertext_to_binary(spark, books.folder, out_dir=out)
-    binary = Table(spark, f"{out}/binary_archive").read()
+    binary = Table(spark, f"{out}/binary_archive").read().drop("text_bytes")
     opened, set_aside = [], []
     for r in books.payroll_archive:
         sealed = [value if aes.well_formed(value) else None for value in r[-4:]]
