@@ -2,21 +2,27 @@
 
 Each distinct vector is list-decoded to the filters that it passes (see `cap_filters`). Vectors are
 joined on these filters, and those that meet are verified by their exact cosine, as one product of
-matrices. A crowded filter is cut into tiles of bounded size, which are verified in parallel.
+matrices. A very full filter is cut into tiles of bounded size, which are verified in parallel.
 
 No pairs leave a tile: it reports only each vector's number of links and its local component. A
 pair that shares several filters is counted in the first of them.
+
+A *crowd* of near copies would still take time by the square of its size. But vectors within half
+the linking angle of one centre are all linked, so a crowd's members are only counted, and compared
+with the vectors outside it. Centres are sought in a sample, which decides nothing but the speed.
 """
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from sealframe.llm.batches import offsets_of, runs
 from sealframe.llm.cap_filters import CapFilters
@@ -34,6 +40,10 @@ _VECTORS_PER_CAP = 256
 
 _VECTORS_PER_DECODING = 2048
 
+# Crowds are sought among so many vectors, and need so many members there.
+CROWD_SAMPLE = 2048
+_CROWD_MEMBERS = 8
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -47,8 +57,7 @@ def near_duplicate_vectors(
     """Return each row's id, `n_links` to other rows, and `component_id`, the least id it reaches.
 
     No link has less than `min_cosine`, in double precision. A pair with just that cosine is found
-    with the probability `recall`, a closer one more surely, and equal vectors always. Counting the
-    links within a group of near copies takes time by the square of its size, but bounded memory.
+    with the probability `recall`, a closer one more surely, and equal vectors always.
 
     Vectors of different lengths never link. Nor does one that is null, empty or zero, or has a
     null or non-finite component. A repeated row or id is a vector like any other, and a null id
@@ -69,9 +78,18 @@ def near_duplicate_vectors(
     nodes, count = materialize_and_measure(distinct, F.count("*"))
 
     filters = CapFilters.design(_VECTORS_PER_CAP / max(count, 1), min_cosine, recall, seed)
-    tiles = _tiles(_with_filters(nodes, filters), tile_vectors).groupBy("filter", "low", "high")
+    # The cosine of half the angle, with a margin for rounding.
+    crowd_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    centres = _crowd_centres(nodes, crowd_cosine)
+    vectors = nodes.select("node", "copies", "vector")
+    decode = partial(_list_decode, filters=filters, centres=centres, crowd_cosine=crowd_cosine)
+    added = StructType.fromDDL("filters array<long>, crowd long")
+    decoded = settle(vectors.mapInArrow(decode, StructType([*vectors.schema, *added])))
+
+    tiles = _tiles(decoded, tile_vectors).groupBy("filter", "low", "high")
     schema = "node long, links long, root long"
-    verified = settle(tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), schema))
+    compared = tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), schema)
+    verified = settle(compared.union(_within_crowds(decoded)))
 
     links = verified.where("node != root").selectExpr("node AS source", "root AS target")
     linked = (
@@ -92,16 +110,30 @@ def near_duplicate_vectors(
     )
 
 
-def _with_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
-    vectors = nodes.select("node", "copies", "vector")
-    schema = StructType([*vectors.schema, StructField("filters", ArrayType(LongType()))])
-    return vectors.mapInArrow(partial(_list_decode, filters=filters), schema)
+def _crowd_centres(nodes: DataFrame, crowd_cosine: float) -> list[np.ndarray]:
+    """Return the mean directions of the large, tight groups in a sample."""
+    sample = nodes.orderBy("content").select("vector").take(CROWD_SAMPLE)
+    centres = []
+    for _, alike in groupby(sorted((row["vector"] for row in sample), key=len), len):
+        units = _unit_vectors(pa.array(list(alike)))
+        is_near = units @ units.T >= crowd_cosine
+        neighbours = is_near.sum(axis=1)
+        while neighbours.max() >= _CROWD_MEMBERS:
+            members = np.flatnonzero(is_near[neighbours.argmax()])
+            total = units[members].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            neighbours -= is_near[:, members].sum(axis=1)
+            is_near[:, members] = False
+    return centres
 
 
 def _list_decode(
-    batches: Iterator[pa.RecordBatch], filters: CapFilters
+    batches: Iterator[pa.RecordBatch],
+    filters: CapFilters,
+    centres: list[np.ndarray],
+    crowd_cosine: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Add the `filters` that each vector passes. Every dimension has filters of its own."""
+    """Add each vector's `crowd`, or -1, and the `filters` it passes. Each dimension has its own."""
     matrices = cache(filters.word_matrices)
     per_dimension = filters.codes * filters.words**filters.books
     for batch in batches:
@@ -113,20 +145,46 @@ def _list_decode(
                 counts, passed = filters.passed(units, matrices(units.shape[1]))
                 numbers = units.shape[1] * per_dimension + passed
                 lists = pa.ListArray.from_arrays(offsets_of(counts), numbers)
-                yield part.append_column("filters", lists)
+                crowds = np.full(len(part), -1)
+                for number, centre in enumerate(centres):
+                    if len(centre) == units.shape[1]:
+                        crowds[(crowds < 0) & (units @ centre >= crowd_cosine)] = number
+                yield part.append_column("filters", lists).append_column("crowd", pa.array(crowds))
+
+
+def _within_crowds(decoded: DataFrame) -> DataFrame:
+    """Link each member of a crowd to all others. The sample bounds the number of crowds."""
+    members = decoded.where("crowd >= 0")
+    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "n - copies", "root")
 
 
 def _tiles(decoded: DataFrame, tile_vectors: int) -> DataFrame:
-    """Deal a filter's vectors into `block`s, and send each to every pair `low`, `high` it is in."""
+    """Deal a filter's vectors into `block`s, and send each to every pair `low`, `high` it is in.
+
+    The filter's largest crowd gets the last blocks, which aren't paired with one another.
+    """
     members = decoded.withColumn("filter", F.explode("filters"))
-    crowded = settle(members.groupBy("filter").count().where(F.col("count") > tile_vectors))
+    largest = F.expr("max(if(crowd >= 0, (count, crowd), NULL)) AS largest")
+    by_crowd = members.groupBy("filter", "crowd").count()
+    sizes = by_crowd.groupBy("filter").agg(F.sum("count").alias("count"), largest)
+    overfull = sizes.where(F.col("count") > tile_vectors).selectExpr(
+        "filter",
+        "count",
+        "largest.crowd AS largest",
+        f"(count - zeroifnull(largest.count)) div {tile_vectors} + 1 AS plain_blocks",
+        f"largest.count div {tile_vectors} + 1 AS crowd_blocks",
+    )
+    block = """if(crowd = largest, plain_blocks + pmod(hash(vector), crowd_blocks),
+                  pmod(hash(vector), plain_blocks))"""
+    last_partner = "plain_blocks - 1 + if(crowd = largest, 0, crowd_blocks)"
     return (
-        counted_lookup(members, crowded, "filter", "count")
-        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {tile_vectors}), 1)"))
-        .withColumn("block", F.expr("pmod(hash(vector), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        counted_lookup(members, settle(overfull), "filter", "count")
+        .fillna({"plain_blocks": 1, "crowd_blocks": 0})
+        .withColumn("block", F.expr(block))
+        .withColumn("other", F.expr(f"explode(sequence(0, {last_partner}))"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("count", "blocks", "other")
+        .select(*members.columns, "block", "low", "high")
     )
 
 
@@ -135,7 +193,9 @@ def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     units, blocks = _unit_vectors(tile["vector"]), tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    is_linked = units[left] @ units[right].T >= min_cosine
+    crowds = tile["crowd"].to_numpy()
+    is_open = (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
+    is_linked = is_open & (units[left] @ units[right].T >= min_cosine)
     ones, others = np.nonzero(np.triu(is_linked, 1) if low == high else is_linked)
     ones, others = _first_met_here(tile, left[ones], right[others])
 

@@ -7,7 +7,7 @@ import pytest
 
 from sealframe.llm import queries
 from sealframe.llm.cap_filters import CapFilters
-from sealframe.llm.embeddings import near_duplicate_vectors
+from sealframe.llm.embeddings import _tiles, near_duplicate_vectors
 from tests.llm.corpus import in_any_order, smallest_ids, stored, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -68,12 +68,24 @@ def test_crowds_copies_and_chains_are_counted_once(spark, no_broadcast):
     chain = [units(draw.standard_normal((1, 32)))]
     for _ in range(30):
         chain.append(turned(chain[-1], 0.94, draw))
-    crowd = turned(np.repeat(-chain[0], 150, axis=0), 0.97, draw)
+    around = np.repeat(-chain[0], 100, axis=0)
+    crowd = np.vstack([turned(around, cosine, draw) for cosine in (0.999, 0.97, 0.95)])
     matrix = np.vstack([*chain, crowd, 3 * crowd[:5], np.repeat(crowd[:1], 100, axis=0)])
     found = search(spark, matrix, recall=0.99999, tile_vectors=64)
     assert found == compared(range(len(matrix)), matrix)
 
 
+def test_a_crowd_of_a_third_of_the_rows_is_not_paired_with_itself(spark):
+    decoded = spark.range(30_000).selectExpr(
+        "array(id) AS vector",
+        "if(id % 3 = 0, 0, -1) AS crowd",
+        "array(if(id % 3 = 0, 0, id % 1000)) AS filters",
+    )
+    tiles = _tiles(decoded, 64).groupBy("filter", "low", "high").count()
+    sizes = [tile["count"] for tile in tiles.collect()]
+    assert max(sizes) < 2 * 64 and sum(sizes) < 35_000
+
+
 def test_odd_rows(spark):
     unsound = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(100 + i, vector) for i, vector in enumerate(unsound * 2)]
