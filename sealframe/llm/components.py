@@ -2,10 +2,11 @@
 
 In each pass, every task merges the links it is given into local components, and names each after
 one of its nodes, drawn at random. A node that got several names links these names, and the next
-pass works on that much smaller graph. The result doesn't depend on how links are dealt out, so Spark
-is free to split a hub over many tasks. Every pass is written to the shared folder.
+pass works on that much smaller graph. The result doesn't depend on how links are dealt out, so
+Spark is free to split a hub over many tasks. Every pass is written to the shared folder.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -35,14 +36,20 @@ def with_component_minimum(nodes: DataFrame, links: DataFrame, column: str) -> D
 
 def connected_components(links: DataFrame, links_per_merge: int = LINKS_PER_MERGE) -> DataFrame:
     """Return each bigint `node` that is a `source` or `target` with a name for its `component`."""
-    passes, is_open = [], True
-    while is_open:
+    passes, open_links = [], None
+    while open_links != 0:
         both_ways = links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+        dealt = both_ways.hint("rebalance", "source")
+        if open_links:
+            # The fuller each merge is, the fewer passes are needed.
+            dealt = dealt.coalesce(math.ceil(2 * open_links / links_per_merge))
         merge = partial(_merge_links, seed=len(passes), limit=links_per_merge)
-        merged = both_ways.hint("rebalance", "source").mapInArrow(merge, "node long, name long")
         # A retried task may merge otherwise, so its output is fixed before it is shuffled.
-        named = settle(merged).groupBy("node").agg(F.expr("sort_array(collect_set(name)) AS names"))
-        named, is_open = materialize_and_measure(named, F.expr("bool_or(size(names) > 1)"))
+        merged = settle(dealt.mapInArrow(merge, "node long, name long"))
+        named, open_links = materialize_and_measure(
+            merged.groupBy("node").agg(F.expr("sort_array(collect_set(name)) AS names")),
+            F.expr("zeroifnull(sum(size(names) - 1))"),
+        )
         passes.append(named.selectExpr("node", "names[0] AS component"))
         links = named.selectExpr("names[0] AS source", "explode(names) AS target")
         links = links.where("source != target").distinct()
