@@ -81,7 +81,8 @@ def test_elias_fano_takes_about_two_bits_more_than_the_gaps():
     assert 8 * EliasFano.encode(values).nbytes / len(values) < 8 + 2.1
 
 
-def test_odd_rows_and_a_reloaded_model(odd_docs, tmp_path):
+def test_odd_rows_in_many_blocks_and_a_reloaded_model(odd_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
     language_model.train(odd_docs.where("doc_id % 2 = 0"), str(tmp_path), order=4, shard_tokens=256)
     model = language_model.LanguageModel.load(str(tmp_path))
     assert len(model.files) > 3 and (model.crown.parents >= 0).sum() == 2
