@@ -9,7 +9,7 @@ from collections.abc import Collection, Iterator
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-# The operators of an ordinary query. All others, such as scripts and inserts, are refused.
+# The operators of an ordinary query. All others, such as scripts and commands, are refused.
 _OPERATORS = frozenset(
     """
     Aggregate Distinct Except Filter Generate GlobalLimit Intersect Join LateralJoin LocalLimit
@@ -32,7 +32,7 @@ def checked_relations(session: SparkSession, statement: str, tables: Collection[
     state = session._jsparkSession.sessionState()
     is_operator = _instance_test(session, "org.apache.spark.sql.catalyst.plans.logical.LogicalPlan")
     read, defined = set(), {name.lower() for name in tables}
-    for kind, node in _parts(session, state.sqlParser().parseQuery(statement)):
+    for kind, node in _parts(session, state.sqlParser().parsePlan(statement)):
         if "UnresolvedIdentifier" in kind or (kind not in _OPERATORS and is_operator(node)):
             raise PermissionError(f"a reader's query must not use {kind}")
         if kind == "UnresolvedRelation":
