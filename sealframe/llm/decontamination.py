@@ -22,7 +22,8 @@ WINDOW_WORDS = 13
 # A document is contaminated if one word in this many, or more, is hit.
 TOLERATED_ONE_IN = 20
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java tries a class's ranges in order, so the most frequent comes first.
+_WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
 
 def shared_spans(
