@@ -1,7 +1,7 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,14 +32,19 @@ def keyed_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFr
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each query in this block as soon as the query ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for the queries that run in this block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark free the shuffle files of each query in a block as soon as the query ends."""
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def settle(rows: DataFrame) -> DataFrame:

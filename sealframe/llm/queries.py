@@ -19,7 +19,7 @@ from sealframe.llm import (
     toxicity,
     warc,
 )
-from sealframe.llm.frames import settle
+from sealframe.llm.frames import session_setting, settle
 from sealframe.llm.vocabulary import Vocabulary
 from sealframe.sources.inputs import Folders, read_location, table_location
 from sealframe.sources.scratch import new_folder
@@ -43,12 +43,15 @@ def read_corpus_table(spark: SparkSession, data_dir: Folders, name: str) -> Data
 def token_round_trip(spark: SparkSession, data_dir: Folders, ranks: str | None = None) -> DataFrame:
     """Encode each document with the vocabulary in the file `ranks`, and decode the ids again."""
     vocabulary = Vocabulary.read(ranks)
-    return bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
+    report = bpe.encode(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _sha256(bpe.packed("token_ids")).alias("ids_sha256"),
         _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
     )
+    # Each task feeds two Python workers here, so their batches are kept small.
+    with session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        return settle(report)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: Folders) -> DataFrame:
