@@ -1,10 +1,10 @@
 """Byte-level BPE encoding by overlapping chunks, and decoding.
 
 A long text is cut into overlapping chunks, which are pre-tokenised in parallel. A chunk may start
-within a pre-token, but soon falls into step with its predecessor: the first boundary that
-both find in their overlap is their *seam*. The pieces between seams are encoded in parallel, and
-their ids are those of the whole text. Chunks without a seam, as within a very long word, stay one
-piece. A text that fits into one chunk is one piece, and is encoded where it is read.
+within a pre-token, but soon falls into step with its predecessor: the first boundary that both find
+in their overlap is their *seam*. The pieces between seams are encoded in parallel, and their ids
+are those of the whole text. Chunks without a seam, as within a very long word, stay one piece. A
+text that fits into one chunk is one piece, and is encoded where it is read.
 """
 
 from collections.abc import Iterator
