@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from sealframe.llm.batches import as_binaries, offsets_of, sliced
+from sealframe.llm.frames import use_small_batches
 from sealframe.llm.vocabulary import Vocabulary
 from sealframe.operators.tuning import spread
 
@@ -54,6 +55,7 @@ def encode(
     """
     if not 0 <= overlap_chars <= chunk_chars:
         raise ValueError("the overlap must lie between 0 and the size of a chunk")
+    use_small_batches(docs.sparkSession)
     text = F.make_valid_utf8(F.coalesce(text_column, F.lit("")))
     texts = spread(docs).select(F.col(id_column).alias("id"), text.alias("text"))
     is_long = F.octet_length("text") > chunk_chars

@@ -1,7 +1,7 @@
 """DataFrame steps that several operators share."""
 
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from sealframe.sources.scratch import materialize
 DOCUMENT_KEY = ["doc", "checksum"]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keyed_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -31,20 +32,25 @@ def keyed_documents(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     )
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time from now on, unless the session names a size of its own.
+
+    A batch is held several times over, in the JVM and in each worker, and all outside the heap.
+    The setting has to outlast the operator's call, because its result is computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting for the queries that run in this block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each query in a block as soon as the query ends."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
-
-
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark free the shuffle files of each query in a block as soon as the query ends."""
-    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def settle(rows: DataFrame) -> DataFrame:

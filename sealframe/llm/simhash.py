@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sealframe.llm.batches import Words, count_within, offsets_of, slices
 from sealframe.llm.components import with_component_minimum
-from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle
+from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle, use_small_batches
 from sealframe.operators.joins import counted_lookup, lookup
 
 SHINGLE_WORDS = 3
@@ -108,6 +108,7 @@ def close_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Return each document's `fingerprint`, its `rank`, and the `first` rank in its group."""
+    use_small_batches(documents.sparkSession)
     prints = settle(
         documents.select(*DOCUMENT_KEY, "id", fingerprint("text", shingle_words).alias("node"))
     ).withColumn("rank", F.expr("struct(id IS NULL AS unnamed, id, checksum)"))

@@ -31,7 +31,7 @@ from sealframe.llm.batches import (
     sliced,
     slices,
 )
-from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle
+from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle, use_small_batches
 from sealframe.operators.joins import counted_lookup, lookup
 
 MIN_WORDS = 35
@@ -88,6 +88,7 @@ def without_repeats(
 
 def _with_cuts(documents: DataFrame, min_words: int, text_column: str) -> DataFrame:
     """Return each document's `id` and `row`, and as `cut` what becomes of its text."""
+    use_small_batches(documents.sparkSession)
     texts = documents.select(*DOCUMENT_KEY, "text")
     seeds = settle(_seeds(texts, min_words))
     unmatched = settle(_unmatched_extensions(texts, seeds, min_words))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sealframe.llm.frames import settle
+from sealframe.llm.frames import settle, use_small_batches
 from sealframe.llm.grammar import WORD_PATTERN, Grammar
 from sealframe.operators.tuning import evaluate_once, spread
 from sealframe.sources.scratch import materialize_and_measure
@@ -106,6 +106,7 @@ def fit(
         return ToxicityModel()
 
     insults = _learn_insults(examples, max_terms)
+    use_small_batches(docs.sparkSession)
     measured = examples.select("toxic", *ToxicityModel(insults).features("text"))
     observed = np.array(sorted(measured.collect()))
     return ToxicityModel(insults, _logistic_regression(observed[:, 1:], observed[:, 0]))
@@ -117,6 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
     Every row is scored on its own whole text, so ids, ties and repeats don't matter. A null text
     scores like an empty one, which is low. No documents give no rows.
     """
+    use_small_batches(docs.sparkSession)
     return spread(docs).withColumn("score", model.score(text_column))
 
 
@@ -124,6 +126,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_column: str = "text"
 ) -> DataFrame:
     """Keep, with all their columns, the rows that `score_toxicity` scores below the threshold."""
+    use_small_batches(docs.sparkSession)
     score = model.score(text_column).alias("score")
     scored = spread(docs).select(F.struct("*").alias("row"), score)
     return evaluate_once(scored, "score").where(F.col("score") < threshold).select("row.*")
