@@ -20,8 +20,13 @@ _OPERATORS = frozenset(
     """.split()
 )
 
-# Built-in functions that call Java methods or open files.
-_UNSAFE_FUNCTIONS = {"reflect", "try_reflect", "java_method", "from_protobuf", "to_protobuf"}
+# Built-in functions that call Java methods, or open a schema file that an argument names.
+_UNSAFE_FUNCTIONS = frozenset(
+    """
+    java_method reflect try_reflect
+    from_avro schema_of_avro to_avro from_protobuf to_protobuf from_xml schema_of_xml
+    """.split()
+)
 
 
 def checked_relations(session: SparkSession, statement: str, tables: Collection[str]) -> set[str]:
