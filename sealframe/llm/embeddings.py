@@ -3,6 +3,8 @@
 Each distinct vector is list-decoded to the filters that it passes (see `cap_filters`). Vectors are
 joined on these filters, and those that meet are verified by their exact cosine, as one product of
 matrices. A very full filter is cut into tiles of bounded size, which are verified in parallel.
+A vector is shuffled once for each of its filters, so these are joined in several passes, each of
+which frees its shuffle files for the next.
 
 No pairs leave a tile: it reports only each vector's number of links and its local component. A
 pair that shares several filters is counted in the first of them.
@@ -14,7 +16,7 @@ with the vectors outside it. Centres are sought in a sample, which decides nothi
 
 import math
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -27,13 +29,14 @@ from pyspark.sql.types import StructType
 from sealframe.llm.batches import offsets_of, runs
 from sealframe.llm.cap_filters import CapFilters
 from sealframe.llm.components import lowest_reachable, with_component_minimum
-from sealframe.llm.frames import settle
+from sealframe.llm.frames import releasing_shuffles, settle
 from sealframe.operators.joins import counted_lookup
-from sealframe.sources.scratch import materialize_and_measure
+from sealframe.sources.scratch import temporary_folder
 
 MIN_COSINE = 0.9
 RECALL = 0.995
 TILE_VECTORS = 1024
+FILTERS_PER_PASS = 3
 
 # Caps are made so small that about this many unrelated vectors share one.
 _VECTORS_PER_CAP = 256
@@ -50,6 +53,7 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     recall: float = RECALL,
     tile_vectors: int = TILE_VECTORS,
+    filters_per_pass: float = FILTERS_PER_PASS,
     seed: int = 0,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
@@ -57,7 +61,8 @@ def near_duplicate_vectors(
     """Return each row's id, `n_links` to other rows, and `component_id`, the least id it reaches.
 
     No link has less than `min_cosine`, in double precision. A pair with just that cosine is found
-    with the probability `recall`, a closer one more surely, and equal vectors always.
+    with the probability `recall`, a closer one more surely, and equal vectors always. A pass joins
+    about `filters_per_pass` of each vector's filters, which bounds the disk and changes no result.
 
     Vectors of different lengths never link. Nor does one that is null, empty or zero, or has a
     null or non-finite component. A repeated row or id is a vector like any other, and a null id
@@ -65,35 +70,23 @@ def near_duplicate_vectors(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("the cosine and the recall must lie between 0 and 1")
+    if filters_per_pass <= 0:
+        raise ValueError("a pass must join some filters")
     vector = F.col(vector_column)
     is_sound = F.forall(vector, lambda x: F.abs(x) < np.inf) & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(F.col(id_column).alias("id"), F.when(is_sound, vector).alias("vector"))
     rows = rows.withColumn("content", F.expr("struct(xxhash64(vector) AS a, hash(vector) AS b)"))
-    distinct = (
-        rows.where("vector IS NOT NULL")
-        .groupBy("content", "vector")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    nodes, count = materialize_and_measure(distinct, F.count("*"))
+    nodes = _decoded_nodes(rows, min_cosine, recall, seed)
+    decoded = nodes.drop("content", "first_id")
 
-    filters = CapFilters.design(_VECTORS_PER_CAP / max(count, 1), min_cosine, recall, seed)
-    # The cosine of half the angle, with a margin for rounding.
-    crowd_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
-    centres = _crowd_centres(nodes, crowd_cosine)
-    vectors = nodes.select("node", "copies", "vector")
-    decode = partial(_list_decode, filters=filters, centres=centres, crowd_cosine=crowd_cosine)
-    added = StructType.fromDDL("filters array<long>, crowd long")
-    decoded = settle(vectors.mapInArrow(decode, StructType([*vectors.schema, *added])))
-
-    tiles = _tiles(decoded, tile_vectors).groupBy("filter", "low", "high")
-    schema = "node long, links long, root long"
-    compared = tiles.applyInArrow(lambda tile: _verify(tile, min_cosine), schema)
-    verified = settle(compared.union(_within_crowds(decoded)))
+    filters_per_vector = decoded.agg(F.avg(F.size("filters"))).first()[0] or 1
+    passes = math.ceil(filters_per_vector / filters_per_pass)
+    compared = _compared(_tiles(decoded, tile_vectors), passes, min_cosine)
+    verified = compared.union(settle(_within_crowds(decoded)))
 
     links = verified.where("node != root").selectExpr("node AS source", "root AS target")
     linked = (
-        with_component_minimum(nodes.drop("vector"), links, "first_id")
+        with_component_minimum(nodes.drop("vector", "filters"), links, "first_id")
         .join(verified.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .selectExpr(
             "content",
@@ -110,6 +103,28 @@ def near_duplicate_vectors(
     )
 
 
+def _decoded_nodes(rows: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+    """Store each distinct vector as a `node`, with its `copies`, `filters` and `crowd`."""
+    spark = rows.sparkSession
+    distinct = (
+        rows.where("vector IS NOT NULL")
+        .groupBy("content", "vector")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    # The cosine of half the angle, with a margin for rounding.
+    crowd_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+    with temporary_folder(spark, "vectors") as folder, releasing_shuffles(spark):
+        distinct.write.parquet(f"{folder}/distinct")
+        nodes = spark.read.schema(distinct.schema).parquet(f"{folder}/distinct")
+        cap_share = _VECTORS_PER_CAP / max(nodes.count(), 1)
+        filters = CapFilters.design(cap_share, min_cosine, recall, seed)
+        centres = _crowd_centres(nodes, crowd_cosine)
+        decode = partial(_list_decode, filters=filters, centres=centres, crowd_cosine=crowd_cosine)
+        added = StructType.fromDDL("filters array<long>, crowd long")
+        return settle(nodes.mapInArrow(decode, StructType([*nodes.schema, *added])))
+
+
 def _crowd_centres(nodes: DataFrame, crowd_cosine: float) -> list[np.ndarray]:
     """Return the mean directions of the large, tight groups in a sample."""
     sample = nodes.orderBy("content").select("vector").take(CROWD_SAMPLE)
@@ -156,7 +171,8 @@ def _within_crowds(decoded: DataFrame) -> DataFrame:
     """Link each member of a crowd to all others. The sample bounds the number of crowds."""
     members = decoded.where("crowd >= 0")
     crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
-    return members.join(F.broadcast(crowds), "crowd").selectExpr("node", "n - copies", "root")
+    counted = members.join(F.broadcast(crowds), "crowd")
+    return counted.selectExpr("node", "n - copies AS links", "root")
 
 
 def _tiles(decoded: DataFrame, tile_vectors: int) -> DataFrame:
@@ -188,6 +204,15 @@ def _tiles(decoded: DataFrame, tile_vectors: int) -> DataFrame:
     )
 
 
+def _compared(tiles: DataFrame, passes: int, min_cosine: float) -> DataFrame:
+    """Verify all tiles, in so many passes that each take a share of the filters."""
+    schema, parts = "node long, links long, root long", []
+    for turn in range(passes):
+        due = tiles.where(F.col("filter") % passes == turn).groupBy("filter", "low", "high")
+        parts.append(settle(due.applyInArrow(lambda tile: _verify(tile, min_cosine), schema)))
+    return reduce(DataFrame.union, parts)
+
+
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Return each linked `node` of a tile with its `links` and the `root` of its component."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()

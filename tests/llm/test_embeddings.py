@@ -75,6 +75,16 @@ def test_crowds_copies_and_chains_are_counted_once(spark, no_broadcast):
     assert found == compared(range(len(matrix)), matrix)
 
 
+def test_the_number_of_passes_changes_no_link(spark):
+    draw = np.random.default_rng(4)
+    centres = units(draw.standard_normal((200, 64)))
+    matrix = np.vstack([centres, turned(centres, 0.91, draw)])
+    # At so low a recall most pairs meet in one filter only, so a skipped filter would show.
+    at_once = search(spark, matrix, recall=0.5, filters_per_pass=100)
+    assert 0 < sum(links for _, links, _ in at_once) < len(matrix)
+    assert search(spark, matrix, recall=0.5, filters_per_pass=0.6) == at_once
+
+
 def test_a_crowd_of_a_third_of_the_rows_is_not_paired_with_itself(spark):
     decoded = spark.range(30_000).selectExpr(
         "array(id) AS vector",
