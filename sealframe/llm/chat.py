@@ -8,6 +8,9 @@ only the reply lies under the loss mask. A turn is written as
 
 No text can forge a turn, because each `<|` in it gets a backslash between its two characters, or
 one more if it has some. Other text stays as it is. Roles are URL-encoded.
+
+A conversation's examples grow with the square of its length, so those of a long one are dealt out
+to several tasks, each of which gets the transcript once.
 """
 
 import re
@@ -18,6 +21,9 @@ from pyspark.sql import functions as F
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 
+# A conversation is split into parts whose examples have about this many bytes.
+PART_BYTES = 128 << 20
+
 
 def escape(text: Column) -> Column:
     """Make a text free of control strings, in a way that `unescape` undoes."""
@@ -30,7 +36,10 @@ def unescape(text: Column) -> Column:
 
 
 def expand_replies(
-    turns: DataFrame, trained_role: str = "assistant", keep_unanswered: bool = False
+    turns: DataFrame,
+    trained_role: str = "assistant",
+    keep_unanswered: bool = False,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one example per reply.
 
@@ -41,7 +50,7 @@ def expand_replies(
     A null text or role is empty. Turns are ordered by number (null first), then role and text, and
     a repeated row is a repeated turn. Rows without `conv_id` form one conversation. Other columns
     are ignored, and no rows give no examples. Nothing is cut short: as the last example holds its
-    whole conversation, that must fit in one string. The examples are cut from it one at a time.
+    whole conversation, that must fit in one string. `part_bytes` affects only the balance of tasks.
     """
     conversations = _placed_turns(turns, trained_role).groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("end", "written")))["written"], "").alias(
@@ -49,10 +58,13 @@ def expand_replies(
         ),
         F.sort_array(F.collect_list(_example_cut(keep_unanswered))).alias("cuts"),
     )
-    examples = conversations.withColumn("examples", F.size("cuts")).select(
-        "conv_id", "transcript", "examples", F.posexplode("cuts").alias("example_no", "cut")
+    parts = conversations.withColumns({"parts": F.lit(1), "part": F.lit(0)})
+    if _most_example_bytes(turns, trained_role) > part_bytes:
+        parts = _in_parts(conversations, part_bytes)
+    examples = parts.withColumn("examples", F.size("cuts")).select(
+        "*", F.posexplode("cuts").alias("example_no", "cut")
     )
-    return examples.selectExpr(
+    return examples.where("example_no % parts = part").selectExpr(
         "conv_id",
         "example_no",
         "example_no = examples - 1 AS is_last",
@@ -97,6 +109,24 @@ def _placed_turns(turns: DataFrame, trained_role: str) -> DataFrame:
     )
 
 
+def _most_example_bytes(turns: DataFrame, trained_role: str) -> float:
+    """Estimate the bytes of all examples of the heaviest conversation, without moving any text."""
+    written = F.zeroifnull(F.octet_length("text")) + len(TURN_START + TURN_END)
+    weight = F.sum(written) / 2 * F.count_if(F.col("role") == trained_role)
+    return turns.groupBy("conv_id").agg(weight.alias("bytes")).agg(F.max("bytes")).first()[0] or 0
+
+
+def _in_parts(conversations: DataFrame, part_bytes: int) -> DataFrame:
+    """Repeat a conversation for each `part` of its `parts`. Only those with several are moved."""
+    needed = f"ceil(octet_length(transcript) / 2 * size(cuts) / {part_bytes})"
+    counted = conversations.withColumn("parts", F.expr(f"int(least({needed}, size(cuts)))"))
+    light = counted.where("parts = 1").withColumn("part", F.lit(0))
+    heavy = counted.where("parts > 1").withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
+    # Given no number, Spark would merge the partitions again, as the examples don't exist yet.
+    partitions = int(conversations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return light.union(heavy.repartition(partitions, "conv_id", "part"))
+
+
 def _example_cut(keep_unanswered: bool) -> Column:
     """Return the `end` and `loss_length` of the example that a placed turn closes, if any."""
     closes = F.isnotnull("reply_length") | (F.col("is_final") & F.lit(keep_unanswered))

@@ -68,6 +68,22 @@ def test_odd_rows(spark):
     check_read_back(table(spark, ODD_TURNS, SCHEMA), ODD_TURNS)
 
 
+def test_splitting_conversations_changes_no_example(spark):
+    turns = table(spark, ODD_TURNS, SCHEMA)
+    whole, split = (chat.expand_replies(turns, part_bytes=size) for size in (1 << 40, 100))
+    assert in_any_order(split.collect()) == in_any_order(whole.collect())
+
+
+def test_a_conversation_with_a_third_of_the_turns_is_expanded_by_many_tasks(spark):
+    turns = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, -1, id div 6) AS conv_id", "id AS turn", "'assistant' AS role", "'ok' text"
+    )
+    examples = chat.expand_replies(turns, part_bytes=100_000)
+    by_task = examples.groupBy(F.spark_partition_id()).agg(F.sum(F.length("text")).alias("chars"))
+    chars = [task["chars"] for task in by_task.collect()]
+    assert max(chars) < 0.25 * sum(chars)
+
+
 def test_no_turns_give_no_examples(spark):
     assert chat.expand_replies(table(spark, [], SCHEMA)).collect() == []
 
