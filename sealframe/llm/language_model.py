@@ -112,7 +112,13 @@ def train(
     shards = max(1, math.ceil(tokens / shard_tokens))
 
     count = partial(_count_ngrams, order=order, crown=crown, shards=shards)
-    counted = texts.mapInArrow(count, "shard long, arrays array<binary>")
+    # Shards are of like size, so dealing them out in turn is more even than hashing them.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = (
+        texts.mapInArrow(count, "shard long, arrays array<binary>")
+        .withColumn("shard", F.col("shard").cast("int"))
+        .repartitionById(partitions, "shard")
+    )
 
     def store(packets: pa.Table) -> pa.Table:
         *ngrams, counts = unpacked(packets["arrays"], [*label_types(order), np.int32])
@@ -127,7 +133,7 @@ def train(
         }
         return pa.table(row)
 
-    schema = "shard long, file string, words long, places array<long>, followers array<long>"
+    schema = "shard int, file string, words long, places array<long>, followers array<long>"
     tries = settle(counted.groupBy("shard").applyInArrow(store, schema))
     in_crown = tries.selectExpr("inline(arrays_zip(places, followers))")
     for place, followers in in_crown.groupBy("places").sum("followers").collect():
