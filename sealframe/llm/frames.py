@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sealframe.operators.tuning import spread
-from sealframe.sources.scratch import materialize
+from sealframe.sources.scratch import materialize, materialize_and_measure
 
 # The columns by which findings get back to their document; see `keyed_documents`.
 DOCUMENT_KEY = ["doc", "checksum"]
@@ -57,3 +58,9 @@ def settle(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files from which they were made."""
     with releasing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+def settle_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Like `settle`, and also return an aggregate that is taken during the same write."""
+    with releasing_shuffles(rows.sparkSession):
+        return materialize_and_measure(rows, measure)

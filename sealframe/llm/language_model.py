@@ -3,7 +3,8 @@
 The model keeps every n-gram, interpolated with absolute discounting. It therefore grows with the
 corpus and is never broadcast. It is stored as many tries of bounded size (see `ngram_trie`), each
 holding the n-grams that begin with certain words. A context too frequent for one trie joins the
-*crown*, and its n-grams are dealt out by their next word instead.
+*crown*, and its n-grams are dealt out by their next word instead. The crown has a bounded size and
+is a file like the tries, so all that is sent to a task is a folder and a few numbers.
 
 Texts are worked on in blocks. A block sends each of its distinct n-grams to its shard once, packed
 into one row per shard, so that a hot phrase costs no more than any other. For scoring, the answers
@@ -16,7 +17,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from sealframe.llm.batches import (
     sliced,
     slices,
 )
-from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle
+from sealframe.llm.frames import DOCUMENT_KEY, keyed_documents, settle, settle_and_measure
 from sealframe.llm.ngram_blocks import (
     Block,
     label_types,
@@ -54,41 +55,52 @@ SHARD_TOKENS = 1 << 20
 BLOCK_BYTES = 4 << 20
 PASSES = 3
 
+# A crown of so many contexts takes 128 MB.
+CROWN_CONTEXTS = 1 << 22
+
 # A context joins the crown if its tokens would fill this share of a shard. Such contexts are sought
 # in a sample in which they occur this often. That steers only where n-grams lie, not their counts.
 _CROWN_SHARE = 1 / 8
 _CROWN_SAMPLE_HITS = 512
 
+_TRIES_PER_FOLDER = 10_000
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What is known of a stored model besides its tries, whose `files` lie in `folder`.
+    """A stored model, whose crown and `shards` tries lie in the subfolder `version` of `folder`.
 
-    It was trained on so many `tokens`, of which `words` were distinct. The `crown` has a few dozen
-    entries per file at most.
+    It was trained on so many `tokens`, of which `words` were distinct.
     """
 
     folder: str
-    files: list[str]
+    version: str
+    shards: int
     order: int
     discount: float
     tokens: int
     words: int
-    crown: Crown
 
     @classmethod
     def load(cls, folder: str) -> "LanguageModel":
         """Open the model that `train` last finished in a folder."""
         with storage.stream(f"{folder}/model.json") as file:
-            stored = json.loads(file.read())
-        keys, *numbers = stored["crown"]
-        crown = Crown(np.array(keys, np.uint64), *(np.array(each, np.int64) for each in numbers))
-        return cls(**stored | {"folder": folder, "crown": crown})
+            return cls(**json.loads(file.read()) | {"folder": folder})
 
     def save(self) -> None:
         """Write the description that `load` reads."""
         with storage.create(f"{self.folder}/model.json") as file:
-            file.write(json.dumps(asdict(self), default=np.ndarray.tolist).encode())
+            file.write(json.dumps(asdict(self)).encode())
+
+    @property
+    def crown(self) -> Crown:
+        """The contexts whose n-grams lie in several shards."""
+        return _open_crown(f"{self.folder}/{self.version}/final.crown")
+
+    def trie(self, shard: int) -> Trie:
+        """Open one shard."""
+        content = storage.mapped(f"{self.folder}/{self.version}/{_trie_name(shard)}")
+        return Trie(content, self.crown, self.discount)
 
 
 def train(
@@ -97,54 +109,43 @@ def train(
     order: int = ORDER,
     discount: float = DISCOUNT,
     shard_tokens: int = SHARD_TOKENS,
+    crown_contexts: int = CROWN_CONTEXTS,
     text_column: str = "text",
 ) -> LanguageModel:
     """Count all n-grams of all whole texts, and store the model; by default in the shared folder.
 
+    Nothing is collected but the crown. If it would exceed `crown_contexts`, its rarer contexts stay
+    whole in one shard each. That makes these shards larger, and changes no count and no score.
+
     A null or empty text is just its end, and a repeated row counts again. Other columns are
     ignored. A model of no documents gives every text the probability 1.
     """
     if order < 2 or not 0 < discount < 1:
         raise ValueError("the order must be 2 or more, and the discount between 0 and 1")
     folder = folder or new_folder(docs.sparkSession, "language-model")
+    version = storage.new_name(".model")
+    files = f"{folder}/{version}"
     texts = spread(docs).select(F.col(text_column).alias("text"))
-    crown, tokens = _count_crown(texts, order, _CROWN_SHARE * shard_tokens)
-    shards = max(1, math.ceil(tokens / shard_tokens))
-
-    count = partial(_count_ngrams, order=order, crown=crown, shards=shards)
-    # Shards are of like size, so dealing them out in turn is more even than hashing them.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counted = (
-        texts.mapInArrow(count, "shard long, arrays array<binary>")
-        .withColumn("shard", F.col("shard").cast("int"))
-        .repartitionById(partitions, "shard")
-    )
+
+    crown = _choose_crown(texts, order, _CROWN_SHARE * shard_tokens, crown_contexts)
+    counts, tokens = _count_crown(texts, order, _store_crown(f"{files}/chosen.crown", crown))
+    crown, shards = crown._replace(counts=counts), max(1, math.ceil(tokens / shard_tokens))
+    crown_file = _store_crown(f"{files}/counted.crown", crown)
 
     def store(packets: pa.Table) -> pa.Table:
         *ngrams, counts = unpacked(packets["arrays"], [*label_types(order), np.int32])
-        trie = build_trie(ngrams, counts, crown, discount)
-        places = np.flatnonzero(trie.followers)
-        row = {
-            "shard": packets["shard"][:1],
-            "file": [_store_trie(folder, trie.content)],
-            "words": [trie.words],
-            "places": [places],
-            "followers": [trie.followers[places]],
-        }
-        return pa.table(row)
-
-    schema = "shard int, file string, words long, places array<long>, followers array<long>"
-    tries = settle(counted.groupBy("shard").applyInArrow(store, schema))
-    in_crown = tries.selectExpr("inline(arrays_zip(places, followers))")
-    for place, followers in in_crown.groupBy("places").sum("followers").collect():
-        crown.followers[place] += followers
-
-    stored = {row["shard"]: row for row in tries.select("shard", "file", "words").collect()}
-    no_ngrams = [np.zeros(0, kind) for kind in label_types(order)]
-    empty = _store_trie(folder, build_trie(no_ngrams, np.zeros(0), crown, discount).content)
-    files = [stored[shard]["file"] if shard in stored else empty for shard in range(shards)]
-    words = sum(row["words"] for row in stored.values()) + int((crown.parents < 0).sum())
-    model = LanguageModel(folder, files, order, discount, tokens, words, crown)
+        trie = build_trie(ngrams, counts, _open_crown(crown_file), discount)
+        storage.publish(f"{files}/{_trie_name(packets['shard'][0].as_py())}", trie.content)
+        return pa.table({"words": [trie.words], "place": [trie.places], "n": [trie.followers]})
+
+    by_shard = _ngrams_by_shard(texts, order, crown_file, shards).groupBy("shard")
+    stored = by_shard.applyInArrow(store, "words long, place array<long>, n array<long>")
+    tries, words = settle_and_measure(stored, F.sum("words"))
+    followers = _sums_by_place(tries.selectExpr("inline(arrays_zip(place, n))"), len(crown.keys))
+    _store_crown(f"{files}/final.crown", crown._replace(followers=crown.followers + followers))
+
+    words += int((crown.parents < 0).sum())
+    model = LanguageModel(folder, version, shards, order, discount, tokens, words)
     model.save()
     return model
 
@@ -186,8 +187,8 @@ def score(
     return scored.withColumnRenamed("id", id_column)
 
 
-def _count_crown(texts: DataFrame, order: int, least: float) -> tuple[Crown, int]:
-    """Return the crown, with only the followers that lie in it, and the number of all tokens."""
+def _choose_crown(texts: DataFrame, order: int, least: float, most_contexts: int) -> Crown:
+    """Return the crown without counts, and with only the followers that lie in it."""
 
     def sample_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -202,47 +203,79 @@ def _count_crown(texts: DataFrame, order: int, least: float) -> tuple[Crown, int
     fraction = min(1.0, _CROWN_SAMPLE_HITS / least)
     sampled = texts.sample(fraction, 0).mapInArrow(sample_contexts, "key long, parent long, n long")
     summed = sampled.groupBy("key", "parent").agg(F.sum("n").alias("n"))
-    parent_of = dict(summed.where(F.col("n") >= least * fraction).drop("n").collect())
-    place_of = {key: place for place, key in enumerate(sorted(parent_of, key=lambda k: k % 2**64))}
-    keys = np.array(list(place_of), np.int64)
-    parents = np.array([place_of.get(parent_of[key], -1) for key in place_of], np.int64)
+    frequent, total = settle_and_measure(summed.where(F.col("n") >= least * fraction), F.sum("n"))
+    # Only so many contexts can each have that share of the total. A parent has its child's or more.
+    chosen = frequent.where(F.col("n") >= (total or 0) / most_contexts)
+    # Keys are searched as unsigned numbers, among which the negative ones come last.
+    contexts = chosen.orderBy(F.col("key") < 0, "key").toArrow()
+
+    keys = contexts["key"].combine_chunks()
+    parents = pc.index_in(contexts["parent"], keys).fill_null(-1).to_numpy().astype(np.int64)
     followers = np.bincount(parents[parents >= 0], minlength=len(keys))
-    crown = Crown(keys.view(np.uint64), parents, np.zeros_like(keys), followers)
+    return Crown(keys.to_numpy().view(np.uint64), parents, np.zeros_like(parents), followers)
+
+
+def _count_crown(texts: DataFrame, order: int, crown_file: str) -> tuple[np.ndarray, int]:
+    """Return how often each context of the crown occurs, and the number of all tokens."""
+    size = len(_open_crown(crown_file).keys)
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown = _open_crown(crown_file)
         for batch in sliced(batches):
             hashes, lengths = ngram_hashes(batch["text"], order - 1)
             hits = np.concatenate([crown.find(keys)[1] for keys in prefix_keys(hashes)])
             places, counts = np.unique(hits, return_counts=True)
-            yield pa.record_batch({"place": [-1, *places], "n": [lengths.sum(), *counts]})
+            yield pa.record_batch({"place": np.r_[places, size], "n": np.r_[counts, lengths.sum()]})
 
-    counted = texts.mapInArrow(count_contexts, "place long, n long").groupBy("place").sum("n")
-    counts = dict(counted.collect())
-    tokens = counts.pop(-1, 0)
-    crown.counts[list(counts)] = list(counts.values())
-    return crown, tokens
+    counts = _sums_by_place(texts.mapInArrow(count_contexts, "place long, n long"), size + 1)
+    return counts[:size], int(counts[size])
 
 
-def _store_trie(folder: str, content: bytes) -> str:
-    name = storage.new_name(".trie")
-    with storage.create(f"{folder}/{name}") as file:
-        file.write(content)
-    return name
+def _sums_by_place(rows: DataFrame, size: int) -> np.ndarray:
+    """Return the sum of `n` for each `place` from 0 to `size - 1`."""
+    summed, sums = rows.groupBy("place").sum("n").toArrow(), np.zeros(size, np.int64)
+    sums[summed[0].to_numpy()] = summed[1].to_numpy()
+    return sums
 
 
-def _count_ngrams(
-    batches: Iterator[pa.RecordBatch], order: int, crown: Crown, shards: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in sliced(batches, max_bytes=BLOCK_BYTES):
-        block = Block(batch["text"], order, crown, shards)
-        yield pa.record_batch(block.packets(np.bincount(block.numbers).astype(np.int32)))
+def _store_crown(location: str, crown: Crown) -> str:
+    storage.publish(location, crown.content())
+    return location
+
+
+@lru_cache(maxsize=1)
+def _open_crown(location: str) -> Crown:
+    """Open a crown once per worker. Its file never changes."""
+    return Crown.of(storage.mapped(location))
+
+
+def _trie_name(shard: int) -> str:
+    return f"{shard // _TRIES_PER_FOLDER}/{shard}.trie"
+
+
+def _ngrams_by_shard(texts: DataFrame, order: int, crown_file: str, shards: int) -> DataFrame:
+    """Bring each shard's counted n-grams together. An empty row sees to it that each has a trie."""
+
+    def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, max_bytes=BLOCK_BYTES):
+            block = Block(batch["text"], order, _open_crown(crown_file), shards)
+            yield pa.record_batch(block.packets(np.bincount(block.numbers).astype(np.int32)))
+
+    spark = texts.sparkSession
+    return (
+        texts.mapInArrow(count_ngrams, "shard long, arrays array<binary>")
+        .union(spark.range(shards).selectExpr("id", f"array_repeat(X'', {order + 1})"))
+        .withColumn("shard", F.col("shard").cast("int"))
+        # Shards are of like size, so dealing them out in turn is more even than hashing them.
+        .repartitionById(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
+    )
 
 
 def _ask(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     """Yield each block's requests, and under a negative shard the layout of its texts."""
     for number, batch in enumerate(sliced(batches, max_bytes=BLOCK_BYTES)):
         name = TaskContext.get().partitionId() << 32 | number
-        block = Block(batch["text"], model.order, model.crown, len(model.files))
+        block = Block(batch["text"], model.order, model.crown, model.shards)
         numbers = pa.ListArray.from_arrays(offsets_of(block.lengths), block.numbers)
         layout = serialised(pa.record_batch({"id": batch["id"], "numbers": numbers}))
         for rows in (block.packets(), {"shard": [~name], "arrays": [[layout]]}):
@@ -257,8 +290,7 @@ def _answer(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator
             if shard < 0:
                 yield requests
                 continue
-            content = storage.mapped(f"{model.folder}/{model.files[shard]}")
-            trie = Trie(content, model.crown, model.discount)
+            trie = model.trie(shard)
             first_words = pc.list_element(requests["arrays"], 0)
             for rows in slices(first_words, BLOCK_BYTES):
                 found = trie.look_up(unpacked(requests["arrays"][rows], label_types(model.order)))

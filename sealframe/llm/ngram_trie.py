@@ -47,6 +47,24 @@ class Crown(NamedTuple):
     counts: np.ndarray
     followers: np.ndarray
 
+    @classmethod
+    def of(cls, content) -> "Crown":
+        """Return a view of a crown's `content`, for instance in a memory-mapped file."""
+        keys, *numbers = (array[:-1] for array in _unframed(np.frombuffer(content, np.uint64)))
+        return cls(keys, *(array.view(np.int64) for array in numbers))
+
+    def content(self) -> bytes:
+        """Lay the crown out as a file."""
+        return b"".join(map(_framed, self))
+
+    def probabilities(self, places: np.ndarray, discount: float) -> np.ndarray:
+        """Return the discounted probability of some contexts' last words after the others."""
+        return (self.counts[places] - discount) / self.counts[self.parents[places]]
+
+    def backoffs(self, places: np.ndarray, discount: float) -> np.ndarray:
+        """Return the probability that some contexts leave to shorter ones."""
+        return discount * self.followers[places] / self.counts[places]
+
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the indices of the keys that are in the crown, and their places in it."""
         if not len(self.keys):
@@ -77,10 +95,14 @@ def prefix_levels(ngrams: Sequence[np.ndarray]) -> Iterator[Nodes]:
 
 
 class BuiltTrie(NamedTuple):
-    """A trie's file `content`, and its first `words` and crown `followers` outside the crown."""
+    """A trie's file `content`, and how many of its nodes lie outside the crown.
+
+    These are first `words`, and `followers` of the contexts at some `places` in the crown.
+    """
 
     content: bytes
     words: int
+    places: np.ndarray
     followers: np.ndarray
 
 
@@ -93,12 +115,13 @@ def build_trie(
     totals = np.bincount(contexts.of_ngrams, counts)
     arrays = [EliasFano.encode(contexts.labels), EliasFano.encode(offsets_of(totals))]
     words = len(totals) - len(crown.find(contexts.keys)[0])
-    crown_followers = np.zeros(len(crown.keys), np.int64)
+    below_crown = []
     for nodes in levels:
         followers, seen = np.bincount(nodes.parents), np.bincount(nodes.of_ngrams, counts)
         split, places = crown.find(contexts.keys)
         shared = np.bincount(nodes.parents[crown.find(nodes.keys)[0]], minlength=len(followers))
-        totals[split], crown_followers[places] = crown.counts[places], (followers - shared)[split]
+        totals[split] = crown.counts[places]
+        below_crown.append([places, (followers - shared)[split]])
         pointers = offsets_of(followers)
         bases = offsets_of(nodes.labels[pointers[1:] - 1]).view(np.uint64)
         arrays += [
@@ -108,7 +131,7 @@ def build_trie(
             quantise(discount * followers / totals),
         ]
         contexts, totals = nodes, seen
-    return BuiltTrie(b"".join(map(_framed, arrays)), words, crown_followers)
+    return BuiltTrie(b"".join(map(_framed, arrays)), words, *np.hstack(below_crown))
 
 
 class _Level(NamedTuple):
@@ -135,10 +158,7 @@ class Trie:
             _Level(EliasFano(pointers), EliasFano(labels), *(c.view(np.uint8) for c in codes))
             for pointers, labels, *codes in zip(*[arrays] * len(_Level._fields))
         ]
-        self._crown = crown
-        parent_counts = crown.counts[crown.parents]
-        self._crown_probabilities = quantise((crown.counts - discount) / parent_counts)
-        self._crown_backoffs = quantise(discount * crown.followers / crown.counts)
+        self._crown, self._discount = crown, discount
 
     def look_up(self, ngrams: Sequence[np.ndarray]) -> list[np.ndarray]:
         """Return the count of each n-gram's first word, then two codes for each further word.
@@ -157,20 +177,20 @@ class Trie:
 
         for level, prefixes in zip(self._levels, asked):
             backoffs = np.where(nodes >= 0, level.backoffs[nodes], _CERTAIN)
-            backoffs[split] = self._crown_backoffs[places]
+            backoffs[split] = quantise(self._crown.backoffs(places, self._discount))
             nodes = nodes[prefixes.parents]
             reached = np.flatnonzero(nodes >= 0)
             nodes[reached] = level.children(nodes[reached], prefixes.labels[reached])
             probabilities = np.where(nodes >= 0, level.probabilities[nodes], _IMPOSSIBLE)
             split, places = self._crown.find(prefixes.keys)
-            probabilities[split] = self._crown_probabilities[places]
+            probabilities[split] = quantise(self._crown.probabilities(places, self._discount))
             answers += [probabilities[prefixes.of_ngrams], backoffs[contexts.of_ngrams]]
             contexts = prefixes
         return answers
 
 
 def _framed(array: np.ndarray) -> bytes:
-    """Pad an array to at least one whole 64-bit word, and put the number of words before it."""
+    """Pad an array with one to eight bytes to whole 64-bit words, and put their number first."""
     words = array.nbytes // 8 + 1
     return np.uint64(words).tobytes() + array.tobytes().ljust(8 * words, b"\0")
 

@@ -1,7 +1,7 @@
 """Files in shared storage that tasks write and read themselves, because Spark has no such format.
 
-A task writes under a name of its own and reports that name in its result. Files of failed or
-speculative attempts are thus never listed, and nothing has to be renamed or deleted.
+A task writes under a name of its own. It then reports that name in its result, or moves the whole
+file into place. Either way, nobody reads what a failed or speculative attempt left half done.
 """
 
 import posixpath
@@ -24,6 +24,16 @@ def create(location: str) -> pa.NativeFile:
     return file_system.open_output_stream(path, compression=None, buffer_size=1 << 20)
 
 
+def publish(location: str, content: bytes) -> None:
+    """Make a file appear whole, unless another attempt has. All must bring the same content."""
+    file_system, path = _resolve(location)
+    if not file_system.get_file_info(path).is_file:
+        suffix = f".{new_name('.draft')}"
+        with create(location + suffix) as file:
+            file.write(content)
+        file_system.move(path + suffix, path)
+
+
 def stream(location: str) -> pa.NativeFile:
     """Open a file for reading its bytes in order."""
     file_system, path = _resolve(location)

@@ -1,6 +1,7 @@
 """Elias-Fano sequences against plain lists, and the sharded model against plain counting."""
 
 import math
+import pickle
 import zlib
 from bisect import bisect_left
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sealframe.llm import language_model, queries
+from sealframe.llm import language_model, queries, storage
 from sealframe.llm.elias_fano import EliasFano
 from sealframe.llm.ngram_blocks import Block
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, stored, words_of
@@ -85,7 +86,7 @@ def test_odd_rows_in_many_blocks_and_a_reloaded_model(odd_docs, tmp_path, monkey
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 200)
     language_model.train(odd_docs.where("doc_id % 2 = 0"), str(tmp_path), order=4, shard_tokens=256)
     model = language_model.LanguageModel.load(str(tmp_path))
-    assert len(model.files) > 3 and (model.crown.parents >= 0).sum() == 2
+    assert model.shards > 3 and (model.crown.parents >= 0).sum() == 2
     counted = CountedModel([t for i, t in ODD_DOCUMENTS if i is not None and i % 2 == 0], order=4)
     check(language_model.score(odd_docs, model).collect(), counted, ODD_DOCUMENTS)
 
@@ -97,11 +98,36 @@ def test_hot_contexts_are_spread_over_shards_without_changing_scores(spark):
     scores = [sorted(language_model.score(docs, model, 1).collect()) for model in (whole, split)]
     assert scores[0] == scores[1]
 
-    block = Block(pa.array([text for _, text in rows]), 3, split.crown, len(split.files))
+    block = Block(pa.array([text for _, text in rows]), 3, split.crown, split.shards)
     sizes = [len(arrays[0]) for arrays in block.packets()["arrays"].to_pylist()]
     assert len(sizes) == 10 and max(sizes) < 1.3 * min(sizes)
 
 
+def test_a_bound_on_the_crown_holds_and_changes_no_score(spark):
+    rows = [(i, f"{'of the ' * 20}{prose(i % 10, 40)} {prose(i, 10)}") for i in range(100)]
+    docs = documents(spark, rows)
+    free = language_model.train(docs, shard_tokens=64)
+    bounded = language_model.train(docs, shard_tokens=64, crown_contexts=20)
+    assert 0 < len(bounded.crown.keys) <= 20 < len(free.crown.keys)
+    scores = [sorted(language_model.score(docs, model, 1).collect()) for model in (free, bounded)]
+    assert scores[0] == scores[1]
+    check(scores[0], CountedModel(text for _, text in rows), rows)
+    assert free.shards > 100 and len(pickle.dumps(free)) < 300 + len(free.folder)
+
+
+def test_shards_without_ngrams_answer_too(spark):
+    model = language_model.train(documents(spark, [(1, "echo " * 1000)]), shard_tokens=50)
+    rows = [(1, prose(1, 200)), (2, "echo echo")]
+    scored = language_model.score(documents(spark, rows), model, 1)
+    check(scored.collect(), CountedModel(["echo " * 1000]), rows)
+
+
+def test_a_retried_task_leaves_the_published_file_alone(tmp_path):
+    for content in (b"first", b"retried"):
+        storage.publish(str(tmp_path / "0.trie"), content)
+    assert [file.read_bytes() for file in tmp_path.iterdir()] == [b"first"]
+
+
 def test_empty_tables(spark, no_docs):
     model = language_model.train(no_docs)
     assert language_model.score(no_docs, model, 1).collect() == []
