@@ -22,6 +22,9 @@ WINDOW_WORDS = 13
 # A document is contaminated if one word in this many, or more, is hit.
 TOLERATED_ONE_IN = 20
 
+# Fewer words than this are often shared by chance.
+_MIN_GRAM_WORDS = 4
+
 # Java tries a class's ranges in order, so the most frequent comes first.
 _WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]+"
 
@@ -105,16 +108,8 @@ def _findings(documents: DataFrame, benchmark: DataFrame, window: int, one_in: i
 
 def _spans(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """Join documents to items on their fingerprints, and extend each hit as far as they agree."""
-    items = benchmark.select("item_id", "text", F.least(_word_count(), F.lit(window)).alias("need"))
-    items = items.where("text IS NOT NULL AND need > 0")
-    # Items shorter than a window are winnowed, and sought, with the window of the shortest one.
-    shortest = items.agg(F.min("need")).first()[0] or window
-    of_item = F.when(F.col("need") == window, _winnow(_words(), window)).otherwise(
-        _winnow(_words(), shortest)
-    )
-    item_prints = settle(items.select("item_id", "need", _with_context(of_item, window)).distinct())
-
-    hits = _hits(documents, item_prints, sorted({shortest, window}))
+    item_prints, windows = _item_prints(benchmark, window)
+    hits = _hits(documents, item_prints, windows)
     in_documents = (
         lookup(documents, hits, DOCUMENT_KEY, "inner")
         .withColumn("n_words", _word_count())
@@ -132,9 +127,29 @@ def _spans(documents: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
     )
 
 
+def _item_prints(benchmark: DataFrame, window: int) -> tuple[DataFrame, list[int]]:
+    """Return the items' fingerprints with the words they `need`, and the windows that find them.
+
+    An item shorter than a window needs a smaller one. Such items share that of the shortest, except
+    for those below a k-gram's least length, whose windows would let the others hit any common word.
+    So there are five windows at most. A short item must occur whole, so one fingerprint will do.
+    """
+    need = F.col("need")
+    items = benchmark.select("item_id", "text", F.least(_word_count(), F.lit(window)).alias("need"))
+    items = items.where("text IS NOT NULL AND need > 0")
+    classes = items.where(need < window).groupBy(F.least(need, F.lit(_MIN_GRAM_WORDS))).min("need")
+    smaller = sorted((shortest for _, shortest in classes.collect()), reverse=True)
+
+    prints = F.when(need == window, _winnow(_word_hashes(), window))
+    for size in smaller:
+        prints = prints.when(need >= size, F.slice(_winnow(_word_hashes(), size), 1, 1))
+    placed = items.select("item_id", "need", _with_context(prints, window))
+    return settle(placed.distinct()), [window, *smaller]
+
+
 def _hits(documents: DataFrame, item_prints: DataFrame, windows: list[int]) -> DataFrame:
     """Return as `hits` the fingerprints that a document shares with any item. No text is moved."""
-    prints = _given(_words(), lambda words: F.concat(*(_winnow(words, size) for size in windows)))
+    prints = _given(_word_hashes(), lambda hashes: F.concat(*(_winnow(hashes, w) for w in windows)))
     sought = settle(item_prints.select("fingerprint").distinct())
     found = lookup(documents.select(*DOCUMENT_KEY, F.inline(prints)), sought, "fingerprint", "semi")
     hits = F.collect_set(F.struct("position", "fingerprint")).alias("hits")
@@ -146,13 +161,17 @@ def _words() -> Column:
     return F.regexp_extract_all(folded, F.lit(_WORD), 0)
 
 
+def _word_hashes() -> Column:
+    return F.transform(_words(), lambda word: F.xxhash64(word))
+
+
 def _word_count() -> Column:
     return F.regexp_count("text", F.lit(_WORD)).cast("long")
 
 
-def _winnow(words: Column, window: int) -> Column:
+def _winnow(hashes: Column, window: int) -> Column:
     """List the `position` and `fingerprint` of the lowest k-gram within every `window` words."""
-    gram_words = min(window, max(4, window // 2))
+    gram_words = min(window, max(_MIN_GRAM_WORDS, window // 2))
 
     def lowest(grams: Column) -> Column:
         # With its position in the low half, the minimum is the leftmost of the lowest hashes.
@@ -163,7 +182,6 @@ def _winnow(words: Column, window: int) -> Column:
             positions, lambda at: F.struct(at.alias("position"), grams[at].alias("fingerprint"))
         )
 
-    hashes = F.transform(words, lambda word: F.xxhash64(word))
     return _given(_sliding(hashes, gram_words, F.xxhash64), lowest)
 
 
