@@ -14,6 +14,8 @@ from dataclasses import dataclass, replace
 from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _MAX_BOOK_WORDS = 512
 
@@ -27,6 +29,14 @@ _FILTERS_PER_CODE = 0.25
 _TRIAL_PAIRS = 10_000
 
 
+def unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Return vectors of one dimension as the rows of a matrix, each scaled to length 1."""
+    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
+    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 @dataclass(frozen=True)
 class CapFilters:
     """So many independent `codes`, each with `books` of `words`, and the `threshold` to exceed."""

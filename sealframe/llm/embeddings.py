@@ -9,15 +9,13 @@ which frees its shuffle files for the next.
 No pairs leave a tile: it reports only each vector's number of links and its local component. A
 pair that shares several filters is counted in the first of them.
 
-A *crowd* of near copies would still take time by the square of its size. But vectors within half
-the linking angle of one centre are all linked, so a crowd's members are only counted, and compared
-with the vectors outside it. Centres are sought in a sample, which decides nothing but the speed.
+A *crowd* of near copies would still take time by the square of its size. Its members are therefore
+only counted, and compared with the vectors outside it; see `crowds`.
 """
 
 import math
 from collections.abc import Iterator
 from functools import cache, partial, reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sealframe.llm.batches import offsets_of, runs
-from sealframe.llm.cap_filters import CapFilters
+from sealframe.llm.cap_filters import CapFilters, unit_vectors
 from sealframe.llm.components import lowest_reachable, with_component_minimum
+from sealframe.llm.crowds import links_within_crowds, with_crowds
 from sealframe.llm.frames import releasing_shuffles, settle
 from sealframe.operators.joins import counted_lookup
 from sealframe.sources.scratch import temporary_folder
@@ -43,10 +42,6 @@ _VECTORS_PER_CAP = 256
 
 _VECTORS_PER_DECODING = 2048
 
-# Crowds are sought among so many vectors, and need so many members there.
-CROWD_SAMPLE = 2048
-_CROWD_MEMBERS = 8
-
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -76,13 +71,13 @@ def near_duplicate_vectors(
     is_sound = F.forall(vector, lambda x: F.abs(x) < np.inf) & F.exists(vector, lambda x: x != 0)
     rows = embeddings.select(F.col(id_column).alias("id"), F.when(is_sound, vector).alias("vector"))
     rows = rows.withColumn("content", F.expr("struct(xxhash64(vector) AS a, hash(vector) AS b)"))
-    nodes = _decoded_nodes(rows, min_cosine, recall, seed)
+    nodes = _decoded_nodes(rows, min_cosine, recall, tile_vectors, seed)
     decoded = nodes.drop("content", "first_id")
 
     filters_per_vector = decoded.agg(F.avg(F.size("filters"))).first()[0] or 1
     passes = math.ceil(filters_per_vector / filters_per_pass)
     compared = _compared(_tiles(decoded, tile_vectors), passes, min_cosine)
-    verified = compared.union(settle(_within_crowds(decoded)))
+    verified = compared.union(settle(links_within_crowds(decoded)))
 
     links = verified.where("node != root").selectExpr("node AS source", "root AS target")
     linked = (
@@ -103,7 +98,9 @@ def near_duplicate_vectors(
     )
 
 
-def _decoded_nodes(rows: DataFrame, min_cosine: float, recall: float, seed: int) -> DataFrame:
+def _decoded_nodes(
+    rows: DataFrame, min_cosine: float, recall: float, tile_vectors: int, seed: int
+) -> DataFrame:
     """Store each distinct vector as a `node`, with its `copies`, `filters` and `crowd`."""
     spark = rows.sparkSession
     distinct = (
@@ -112,43 +109,24 @@ def _decoded_nodes(rows: DataFrame, min_cosine: float, recall: float, seed: int)
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    # The cosine of half the angle, with a margin for rounding.
-    crowd_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
     with temporary_folder(spark, "vectors") as folder, releasing_shuffles(spark):
-        distinct.write.parquet(f"{folder}/distinct")
-        nodes = spark.read.schema(distinct.schema).parquet(f"{folder}/distinct")
+
+        def stored(step: DataFrame, name: str) -> DataFrame:
+            step.write.parquet(f"{folder}/{name}")
+            return spark.read.schema(step.schema).parquet(f"{folder}/{name}")
+
+        nodes = stored(distinct, "distinct")
         cap_share = _VECTORS_PER_CAP / max(nodes.count(), 1)
         filters = CapFilters.design(cap_share, min_cosine, recall, seed)
-        centres = _crowd_centres(nodes, crowd_cosine)
-        decode = partial(_list_decode, filters=filters, centres=centres, crowd_cosine=crowd_cosine)
-        added = StructType.fromDDL("filters array<long>, crowd long")
-        return settle(nodes.mapInArrow(decode, StructType([*nodes.schema, *added])))
-
-
-def _crowd_centres(nodes: DataFrame, crowd_cosine: float) -> list[np.ndarray]:
-    """Return the mean directions of the large, tight groups in a sample."""
-    sample = nodes.orderBy("content").select("vector").take(CROWD_SAMPLE)
-    centres = []
-    for _, alike in groupby(sorted((row["vector"] for row in sample), key=len), len):
-        units = _unit_vectors(pa.array(list(alike)))
-        is_near = units @ units.T >= crowd_cosine
-        neighbours = is_near.sum(axis=1)
-        while neighbours.max() >= _CROWD_MEMBERS:
-            members = np.flatnonzero(is_near[neighbours.argmax()])
-            total = units[members].sum(axis=0)
-            centres.append(total / np.linalg.norm(total))
-            neighbours -= is_near[:, members].sum(axis=1)
-            is_near[:, members] = False
-    return centres
+        schema = StructType([*nodes.schema, *StructType.fromDDL("filters array<long>")])
+        decoded = nodes.mapInArrow(partial(_list_decode, filters=filters), schema)
+        return settle(with_crowds(stored(decoded, "decoded"), min_cosine, tile_vectors))
 
 
 def _list_decode(
-    batches: Iterator[pa.RecordBatch],
-    filters: CapFilters,
-    centres: list[np.ndarray],
-    crowd_cosine: float,
+    batches: Iterator[pa.RecordBatch], filters: CapFilters
 ) -> Iterator[pa.RecordBatch]:
-    """Add each vector's `crowd`, or -1, and the `filters` it passes. Each dimension has its own."""
+    """Add the `filters` that each vector passes. Each dimension has its own."""
     matrices = cache(filters.word_matrices)
     per_dimension = filters.codes * filters.words**filters.books
     for batch in batches:
@@ -156,23 +134,11 @@ def _list_decode(
         for alike in (batch[rows] for rows in runs(batch["vector"].value_lengths().to_numpy())):
             for start in range(0, len(alike), _VECTORS_PER_DECODING):
                 part = alike.slice(start, _VECTORS_PER_DECODING)
-                units = _unit_vectors(part["vector"])
+                units = unit_vectors(part["vector"])
                 counts, passed = filters.passed(units, matrices(units.shape[1]))
                 numbers = units.shape[1] * per_dimension + passed
                 lists = pa.ListArray.from_arrays(offsets_of(counts), numbers)
-                crowds = np.full(len(part), -1)
-                for number, centre in enumerate(centres):
-                    if len(centre) == units.shape[1]:
-                        crowds[(crowds < 0) & (units @ centre >= crowd_cosine)] = number
-                yield part.append_column("filters", lists).append_column("crowd", pa.array(crowds))
-
-
-def _within_crowds(decoded: DataFrame) -> DataFrame:
-    """Link each member of a crowd to all others. The sample bounds the number of crowds."""
-    members = decoded.where("crowd >= 0")
-    crowds = members.groupBy("crowd").agg(F.sum("copies").alias("n"), F.min("node").alias("root"))
-    counted = members.join(F.broadcast(crowds), "crowd")
-    return counted.selectExpr("node", "n - copies AS links", "root")
+                yield part.append_column("filters", lists)
 
 
 def _tiles(decoded: DataFrame, tile_vectors: int) -> DataFrame:
@@ -216,7 +182,7 @@ def _compared(tiles: DataFrame, passes: int, min_cosine: float) -> DataFrame:
 def _verify(tile: pa.Table, min_cosine: float) -> pa.Table:
     """Return each linked `node` of a tile with its `links` and the `root` of its component."""
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    units, blocks = _unit_vectors(tile["vector"]), tile["block"].to_numpy()
+    units, blocks = unit_vectors(tile["vector"]), tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     crowds = tile["crowd"].to_numpy()
     is_open = (crowds[left, None] != crowds[right]) | (crowds[right] < 0)
@@ -248,10 +214,3 @@ def _first_met_here(
     passes[numbers[rows[is_earlier]], columns] = 1
     is_first = (passes @ passes.T)[numbers[ones], numbers[others]] == 0
     return ones[is_first], others[is_first]
-
-
-def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
-    matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

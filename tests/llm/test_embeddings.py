@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from sealframe.llm import queries
 from sealframe.llm.cap_filters import CapFilters
-from sealframe.llm.embeddings import _tiles, near_duplicate_vectors
+from sealframe.llm.embeddings import _decoded_nodes, _tiles, near_duplicate_vectors
 from tests.llm.corpus import in_any_order, smallest_ids, stored, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -96,6 +98,17 @@ def test_a_crowd_of_a_third_of_the_rows_is_not_paired_with_itself(spark):
     assert max(sizes) < 2 * 64 and sum(sizes) < 35_000
 
 
+def test_crowds_are_found_however_small_a_share_of_the_rows_they_are(spark):
+    draw = np.random.default_rng(5)
+    centres = np.repeat(units(draw.standard_normal((600, 64))), 300, axis=0)
+    vectors = pa.table({"id": range(len(centres)), "vector": list(turned(centres, 0.999, draw))})
+    rows = spark.createDataFrame(vectors).selectExpr("*", "id AS content")
+    members = _decoded_nodes(rows, 0.9, 0.995, 256, 0).where("crowd >= 0")
+    crowds = members.groupBy("crowd").agg(F.count("*"), F.expr("count(DISTINCT first_id div 300)"))
+    _, sizes, groups = np.array(crowds.collect()).T
+    assert (groups == 1).all() and (sizes >= 270).sum() >= 0.95 * 600
+
+
 def test_odd_rows(spark):
     unsound = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(100 + i, vector) for i, vector in enumerate(unsound * 2)]
