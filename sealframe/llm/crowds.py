@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sealframe.llm.cap_filters import unit_vectors
-from sealframe.llm.frames import settle
+from sealframe.llm.frames import settle, settle_and_measure
 from sealframe.operators.joins import counted_lookup
 
 # Crowds are sought among about so many vectors of a filter, and need so many members there.
@@ -40,10 +40,12 @@ def with_crowds(nodes: DataFrame, min_cosine: float, filter_vectors: int) -> Dat
     passed = nodes.select("node", F.explode("filters").alias("filter"))
 
     schema = to_arrow_schema(StructType.fromDDL(_CENTRES))
-    samples = _sampled(passed, filter_vectors).join(vectors, "node").groupBy("filter")
-    centres = settle(
-        samples.applyInArrow(lambda sample: _centres(sample, crowd_cosine, schema), _CENTRES)
-    )
+    samples = settle(_sampled(passed, filter_vectors)).join(vectors, "node").groupBy("filter")
+    found = samples.applyInArrow(lambda sample: _centres(sample, crowd_cosine, schema), _CENTRES)
+    centres, filters_with_centres = settle_and_measure(found, F.count("*"))
+    if not filters_with_centres:
+        return nodes.withColumn("crowd", F.lit(-1).cast("long"))
+
     # Only ids are joined at first, so that a vector goes to none but the filters with a centre.
     due = counted_lookup(passed, centres.drop("centres"), "filter", "count", "semi")
     near = settle(

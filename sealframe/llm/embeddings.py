@@ -126,7 +126,7 @@ def _decoded_nodes(
 def _list_decode(
     batches: Iterator[pa.RecordBatch], filters: CapFilters
 ) -> Iterator[pa.RecordBatch]:
-    """Add the `filters` that each vector passes. Each dimension has its own."""
+    """Add the `filters` that each vector passes, in rising order. Each dimension has its own."""
     matrices = cache(filters.word_matrices)
     per_dimension = filters.codes * filters.words**filters.books
     for batch in batches:
@@ -144,9 +144,14 @@ def _list_decode(
 def _tiles(decoded: DataFrame, tile_vectors: int) -> DataFrame:
     """Deal a filter's vectors into `block`s, and send each to every pair `low`, `high` it is in.
 
-    The filter's largest crowd gets the last blocks, which aren't paired with one another.
+    The filter's largest crowd gets the last blocks, which aren't paired with one another. Of its
+    other filters, a vector takes along only the `earlier` ones.
     """
-    members = decoded.withColumn("filter", F.explode("filters"))
+    members = (
+        decoded.select("*", F.posexplode("filters").alias("place", "filter"))
+        .withColumn("earlier", F.slice("filters", 1, "place"))
+        .drop("filters", "place")
+    )
     largest = F.expr("max(if(crowd >= 0, (count, crowd), NULL)) AS largest")
     by_crowd = members.groupBy("filter", "crowd").count()
     sizes = by_crowd.groupBy("filter").agg(F.sum("count").alias("count"), largest)
@@ -205,12 +210,10 @@ def _first_met_here(
     is_paired = np.zeros(len(tile), bool)
     is_paired[ones] = is_paired[others] = True
     numbers = np.cumsum(is_paired) - 1
-    rows = pc.list_parent_indices(tile["filters"]).to_numpy()
-    filters = pc.list_flatten(tile["filters"]).to_numpy()
-    is_earlier = is_paired[rows] & (filters < tile["filter"][0].as_py())
+    lists = tile["earlier"].filter(is_paired).combine_chunks()
 
-    earlier, columns = np.unique(filters[is_earlier], return_inverse=True)
-    passes = np.zeros((is_paired.sum(), len(earlier)), np.float32)
-    passes[numbers[rows[is_earlier]], columns] = 1
+    earlier, columns = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    passes = np.zeros((len(lists), len(earlier)), np.float32)
+    passes[lists.value_parent_indices().to_numpy(), columns] = 1
     is_first = (passes @ passes.T)[numbers[ones], numbers[others]] == 0
     return ones[is_first], others[is_first]
