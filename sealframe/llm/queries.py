@@ -3,6 +3,8 @@
 Large outputs, such as cleaned texts and token ids, are reported by their size and digest.
 """
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -168,7 +170,7 @@ def archived_pages(spark: SparkSession, data_dir: Folders, out_dir: str | None =
     """Archive all pages as captured now, read the archives back and list their merged index."""
     pages = read_corpus_table(spark, data_dir, "pages")
     folder = out_dir or new_folder(spark, "archives")
-    manifest = warc.write_archives(pages, folder, F.current_timestamp())
+    manifest = warc.write_archives(pages, folder, F.lit(datetime.datetime.now(datetime.UTC)))
     index = capture_index.capture_histories(warc.read_archives(manifest, with_payloads=False))
     described = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     return index.select(*described, "url_key", "capture_no")

@@ -64,6 +64,8 @@ def write_archives(
     null URL is `about:blank`, and a null time is the start of 1970. Characters that can't stand in
     a URL are percent-encoded. A page of any size is one record. Other columns are ignored, and no
     pages give no archives. A folder that already has a manifest is refused.
+
+    The pages are read twice. `captured_at` may read the clock, except where it has to break a tie.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     captures = spread(pages).select(
@@ -76,13 +78,24 @@ def write_archives(
     captures = captures.selectExpr(
         "struct(page_id IS NULL AS unnamed, page_id, url, seconds) AS page", "payload", "content"
     )
+    latest_first = F.col("page").withField("seconds", -F.col("page.seconds"))
     repeated = (
         captures.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min("page").alias("original"), F.count("*").alias("copies"))
+        .agg(
+            F.min("page").alias("original"),
+            (F.min("page")["seconds"] < -F.min(latest_first)["seconds"]).alias("recaptured"),
+            F.count("*").alias("copies"),
+        )
         .where("copies > 1")
     )
-    marked = counted_lookup(captures, settle(repeated), "content", "copies").drop("copies")
+    # A clock has moved on by the second reading. So an original is known by its id and URL, unless
+    # it was captured at several times, and it keeps the time by which its revisits name it.
+    same_page = F.col("page").dropFields("seconds") == F.col("original").dropFields("seconds")
+    page = F.when(same_page & ~F.col("recaptured"), F.col("original")).otherwise(F.col("page"))
+    marked = counted_lookup(captures, settle(repeated), "content", "copies").select(
+        "content", page.alias("page"), "payload", "original"
+    )
     write = partial(_write, folder=folder, archive_bytes=archive_bytes, level=level)
     manifest = marked.mapInArrow(write, "archive string, records long, bytes long")
     with releasing_shuffles(pages.sparkSession):

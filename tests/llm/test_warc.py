@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import time
 from collections import Counter
 from pathlib import Path
 
@@ -42,6 +43,18 @@ def archive(spark, pages, folder, **options):
     return warc.write_archives(pages, str(folder), F.timestamp_seconds("seconds"), **options)
 
 
+@pytest.fixture
+def slow_grouping(monkeypatch):
+    """Let the clock move on between finding the repeated payloads and writing the records."""
+    lookup = warc.counted_lookup
+
+    def late_lookup(*arguments):
+        time.sleep(1)
+        return lookup(*arguments)
+
+    monkeypatch.setattr(warc, "counted_lookup", late_lookup)
+
+
 def test_odd_pages_come_back(spark, tmp_path, no_broadcast):
     records = warc.read_archives(archive(spark, [page for page, *_ in ODD_PAGES], tmp_path))
     columns = ["page_id", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
@@ -66,6 +79,37 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
     assert records.where("record_type = 'revisit'").select("page_id").collect() == [(3,)]
 
 
+def test_revisits_name_a_stored_response_while_the_clock_runs(spark, tmp_path, slow_grouping):
+    pages = [
+        (1, "http://a.example/", "same", None),
+        (2, "http://a.example/", "same", None),
+        (3, "http://b.example/", "same", 10),
+        (None, "http://a.example/", "unnamed", None),
+        (None, "http://b.example/", "unnamed", None),
+    ]
+    captured_at = F.coalesce(F.timestamp_seconds("seconds"), F.current_timestamp())
+    manifest = warc.write_archives(table(spark, pages, SCHEMA), str(tmp_path), captured_at)
+    written = b"".join(Path(row.archive).read_bytes() for row in manifest.collect())
+    records = [record for *_, record in warc_format.read_records(io.BytesIO(written))]
+    responses = {
+        (fields["warc-record-id"], fields["warc-date"]): payload
+        for fields, _, payload in records
+        if fields["warc-type"] == "response"
+    }
+    revisited = [
+        responses.get((fields["warc-refers-to"], fields["warc-refers-to-date"]))
+        for fields, *_ in records
+        if fields["warc-type"] == "revisit"
+    ]
+    assert len(responses) == 2 and Counter(revisited) == {b"same": 2, b"unnamed": 1}
+
+
+def test_later_captures_of_a_page_revisit_its_first(spark, tmp_path):
+    pages = [(1, "http://a.example/", "same", seconds) for seconds in (30, 10, 20)]
+    records = warc.read_archives(archive(spark, pages, tmp_path)).orderBy("date").collect()
+    assert [row.record_type for row in records] == ["response", "revisit", "revisit"]
+
+
 def test_the_index_is_in_order_and_a_hot_url_spans_parts(spark, tmp_path):
     hosts = [i % 50 if i % 3 else "hot" for i in range(3000)]
     pages = [(i, f"http://{host}.example/", f"{i}", i * 7919 % 500) for i, host in enumerate(hosts)]
@@ -120,3 +164,18 @@ def test_report_on_stored_pages(spark, tables):
         expected.append((page_id, len(html.encode()), digest(html), *kind))
     report = queries.archived_pages(spark, tables).collect()
     assert in_any_order(row[:5] for row in report) == in_any_order(expected)
+
+
+def test_report_on_repeated_pages(spark, tmp_path, slow_grouping):
+    pages = [
+        (4, FORGED, "revisit", 1),
+        (1, FORGED, "response", None),
+        (2, None, "response", None),
+        (3, "", "revisit", 2),
+        (0, "alone", "response", None),
+    ]
+    rows = [(i, "http://a.example/", html, None) for i, html, *_ in pages]
+    table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(i, len((html or "").encode()), digest(html), *kind) for i, html, *kind in pages]
+    report = queries.archived_pages(spark, str(tmp_path)).orderBy("capture_no").collect()
+    assert [row[:5] for row in report] == sorted(expected)
